@@ -1,10 +1,13 @@
 """One pass of the whole system, for deployments that run it as a single periodic job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chainsift.domain.requests import answer_requests
 from chainsift.jobs.publishing import publish_newest, publish_requested
 from chainsift.jobs.training import Trainer
+from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
@@ -12,14 +15,16 @@ from chainsift.streaming.landing import start_landing
 from chainsift.streaming.scoring import start_scoring
 
 
-def run_fraud_check(tables: Tables, topic: Topic, store: Store) -> DataFrame:
+def run_fraud_check(
+    tables: Tables, topic: Topic, store: Store, indexes: Sequence[Index] = ()
+) -> DataFrame:
     """Publish, land, train and score, then return the answers to all verdict requests.
 
     Every step hands over through the topic or the store, as when the jobs run on their own.
     """
     publish_newest(tables, topic)
-    publish_requested(tables, topic, store.index.read("address"), store.root / "rejected_requests")
+    publish_requested(tables, topic, store.index.read("address"), store.rejected_requests_folder)
     start_landing(topic.stream(), store).awaitTermination()
     Trainer(store.landed(), store.models).train()
-    start_scoring(topic.stream(), store, store.models.newest()).awaitTermination()
+    start_scoring(topic.stream(), store, store.models.newest(), indexes).awaitTermination()
     return answer_requests(tables["score_requests"], store.verdicts())

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.errors import SetupError
 from chainsift.functions.times import MICROS
 from chainsift.models.clusters import ClusterModel
 from chainsift.schemas import STRINGS, TABLES, record
@@ -37,7 +38,7 @@ def newest_model(table: DataFrame) -> ClusterModel:
     """The highest version in a table of saved models."""
     models = _highest(table, 1)
     if not models:
-        raise LookupError("no model has been saved yet")
+        raise SetupError("no model has been saved yet")
     return models[0]
 
 
@@ -45,7 +46,7 @@ def all_models(table: DataFrame) -> list[ClusterModel]:
     """Every version in a table of saved models, ascending."""
     models = _highest(table, MAX_VERSIONS + 1)
     if len(models) > MAX_VERSIONS:
-        raise ValueError(f"more than {MAX_VERSIONS} model versions; archive the oldest")
+        raise SetupError(f"more than {MAX_VERSIONS} model versions; archive the oldest")
     return models[::-1]
 
 

@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainsift.errors import SetupError
+
 
 class Folder:
     """A location on a Hadoop-compatible file system."""
@@ -64,7 +66,7 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        raise SetupError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chainsift-"))
     return context.getCheckpointDir()
 

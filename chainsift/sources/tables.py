@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainsift.errors import SetupError
 from chainsift.operators.unions import union_all
 from chainsift.schemas import TABLES, record
+from chainsift.sources.folders import Folder
 from chainsift.sources.formats import FILE_FORMATS, STREAM_OPTIONS
 
 
@@ -81,6 +83,11 @@ class Tables:
         self._folder = folder
         self._sources = sources or {}
 
+    def __contains__(self, name: str) -> bool:
+        if name in self._sources or self._folder is None:
+            return name in self._sources
+        return Folder(self.spark, self.sources(name)[0].path).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         return union_all(source.read(self.spark, TABLES[name]) for source in self.sources(name))
 
@@ -92,7 +99,7 @@ class Tables:
         if name in self._sources:
             return self._sources[name]
         if self._folder is None:
-            raise LookupError(f"no source is given for table {name}")
+            raise SetupError(f"no source is given for table {name}")
         return [Source(f"{self._folder}/{name}.parquet")]
 
 

@@ -48,6 +48,7 @@ class Store:
             root / "index", record(_SCORING, _INDEX_ORDER), ["address"], _INDEX_ORDER.names
         )
         self.arrivals_folder = root / "arrivals"
+        self.rejected_requests_folder = root / "rejected_requests"
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root.path}/checkpoints/{job}"

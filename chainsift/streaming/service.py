@@ -60,7 +60,6 @@ class Service:
         new contracts meet the newest model.
         """
         tables, topic, store = self._tables, self._topic, self._store
-        store.adopt_log(tables["prediction_log"])
         consumers = start_consumers(topic.stream(), store, indexes=self._indexes, trigger=LIVE)
         self.queries.extend(consumers)
         for consumer in consumers:
