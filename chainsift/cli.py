@@ -3,10 +3,11 @@
 import argparse
 import inspect
 import time
-from argparse import Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainsift import defaults
 from chainsift.deployment import Deployment, read_settings
@@ -17,18 +18,34 @@ from chainsift.jobs.extract import Extract, row_counts
 from chainsift.jobs.fraud_check import run_fraud_check
 from chainsift.jobs.publishing import publish_newest, publish_registry, publish_requested
 from chainsift.jobs.training import Trainer, train_due_nights
-from chainsift.plans import catalog
+from chainsift.models.registry import load_spark_ml_model
+from chainsift.plans.catalog import queries
+from chainsift.schemas import TABLES, pick
 from chainsift.session import build_session
 from chainsift.sources.folders import Folder
 from chainsift.sources.formats import FILE_FORMATS
-from chainsift.streaming.landing import start_landing
-from chainsift.streaming.runner import CATCH_UP, LIVE, Trigger, await_all
-from chainsift.streaming.scoring import start_consumers, start_scoring
+from chainsift.sources.literals import literal_table
+from chainsift.streaming.catalog import STREAMS
+from chainsift.streaming.runner import CATCH_UP, await_all
 from chainsift.streaming.service import Service
 
 Command = Callable[[Deployment, Namespace], DataFrame | None]
 
 
+def _requests(site: Deployment, endpoint: str, addresses: Sequence[str]) -> DataFrame:
+    """A request for each of the addresses, or the table of requests if there are none."""
+    if not addresses:
+        return site.tables["score_requests"]
+    schema = pick(TABLES["score_requests"], ["request_id", "endpoint", "address"])
+    asked = [(number, endpoint, address) for number, address in enumerate(addresses, start=1)]
+    return literal_table(site.spark, asked, schema)
+
+
+def _saved_models(site: Deployment) -> DataFrame:
+    saved = site.store.models.table().select("model_version", "saved_at", "verdicts")
+    return saved.orderBy(F.desc("model_version"))
+
+
 def extract(site: Deployment, args: Namespace) -> DataFrame:
     """Extract wallets, contracts, transactions, lending events, tokens and transfers to files."""
     output, file_format = Folder(site.spark, args.output), FILE_FORMATS.get(args.format)
@@ -41,9 +58,10 @@ def discover(site: Deployment, args: Namespace) -> DataFrame:
 
 
 def intake(site: Deployment, args: Namespace) -> DataFrame:
-    """Publish the requested contracts that haven't been scored."""
-    scored, rejects = site.store.index.read("address"), site.store.rejected_requests_folder
-    return publish_requested(site.tables, site.topic, scored, rejects, args.list_cap)
+    """Publish the named or else the requested contracts, unless they have been scored."""
+    requests, store = _requests(site, "predict", args.addresses), site.store
+    scored, rejects = store.index.read("address"), store.rejected_requests_folder
+    return publish_requested(requests, scored, rejects, site.tables, site.topic, args.list_cap)
 
 
 def backfill(site: Deployment, args: Namespace) -> DataFrame:
@@ -51,25 +69,10 @@ def backfill(site: Deployment, args: Namespace) -> DataFrame:
     return publish_registry(site.tables, site.topic, args.chain, args.list_cap)
 
 
-def _trigger(args: Namespace) -> Trigger:
-    return LIVE if args.follow else CATCH_UP
-
-
-def land(site: Deployment, args: Namespace) -> None:
-    """Land the topic as a table."""
-    start_landing(site.topic.stream(), site.store, _trigger(args)).awaitTermination()
-
-
-def score(site: Deployment, args: Namespace) -> None:
-    """Score the topic into the prediction log and the index."""
-    records = site.topic.stream()
-    await_all([start_scoring(records, site.store, indexes=site.indexes, trigger=_trigger(args))])
-
-
-def consume(site: Deployment, args: Namespace) -> None:
-    """Land and score the topic, each at its own pace."""
-    records = site.topic.stream()
-    await_all(start_consumers(records, site.store, indexes=site.indexes, trigger=_trigger(args)))
+def stream(site: Deployment, args: Namespace) -> None:
+    """Run streaming jobs side by side, each from its saved position."""
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else CATCH_UP
+    await_all([STREAMS[job](site, trigger) for job in dict.fromkeys(args.jobs)])
 
 
 def train(site: Deployment, args: Namespace) -> DataFrame:
@@ -77,22 +80,29 @@ def train(site: Deployment, args: Namespace) -> DataFrame:
     landed, models = site.store.landed(), site.store.models
     if args.nightly:
         train_due_nights(landed, models, time.time())
-    elif args.warm_start:
-        Trainer(landed, models).warm_start()
+        return _saved_models(site)
+    trainer = Trainer(landed, models)
+    if trainer.points.isEmpty():
+        raise SetupError("no usable message has been landed yet")
+    if args.warm_start:
+        trainer.warm_start()
     else:
-        Trainer(landed, models).train()
-    saved = models.table().select("model_version", "saved_at", "verdicts")
-    return saved.orderBy("model_version", ascending=False)
+        trainer.train()
+    return _saved_models(site)
+
+
+def adopt(site: Deployment, args: Namespace) -> DataFrame:
+    """Make a scaler and a k-means model that Spark ML saved the current model."""
+    site.store.models.save(load_spark_ml_model(args.scaler, args.kmeans))
+    return _saved_models(site)
 
 
 def lookup(site: Deployment, args: Namespace) -> DataFrame:
-    """Give the verdicts on the addresses, or answer the table of requests if none are named."""
+    """Give the verdicts on the named contracts, or else answer the table of requests."""
+    verdicts = site.store.verdicts()
     if args.addresses:
-        asked = [(number, "result", address) for number, address in enumerate(args.addresses, 1)]
-        requests = site.spark.createDataFrame(asked, ["request_id", "endpoint", "address"])
-    else:
-        requests = site.tables["score_requests"]
-    return answer_requests(requests, site.store.verdicts())
+        verdicts = verdicts.where(F.col("address").isin([text.lower() for text in args.addresses]))
+    return answer_requests(_requests(site, "result", args.addresses), verdicts)
 
 
 def dashboards(site: Deployment, args: Namespace) -> DataFrame:
@@ -113,26 +123,38 @@ def serve(site: Deployment, args: Namespace) -> None:
 
 
 def query(site: Deployment, args: Namespace) -> DataFrame:
-    """Run a named query; "query --help" lists them."""
-    return catalog.queries()[args.name](site.spark, site.tables)
+    """Run a named query."""
+    return queries()[args.name](site.spark, site.tables)
+
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number above zero")
+    return int(text)
 
-def _query_list() -> str:
-    purposes = {name: inspect.getdoc(run).splitlines()[0] for name, run in catalog.queries().items()}
-    return "queries:\n" + "\n".join(f"  {name}: {purpose}" for name, purpose in purposes.items())
 
+def _listing(title: str, functions: Mapping[str, Callable]) -> str:
+    lines = (f"  {name}: {inspect.getdoc(f).splitlines()[0]}" for name, f in functions.items())
+    return "\n".join([f"{title}:", *lines])
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("chainsift", description="Flag risky smart contracts.")
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("chainsift", description="Flag risky smart contracts.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    def add(command: Command) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    def add(command: Command, epilog: str | None = None) -> ArgumentParser:
+        sub = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(command=command)
         sub.add_argument("--config", metavar="FILE", help="TOML file of the deployment")
         sub.add_argument("--data", metavar="FOLDER", help="folder of the source tables")
         sub.add_argument("--store", metavar="FOLDER", help="root of the store")
-        if inspect.signature(command).return_annotation is DataFrame:
+        if command not in (stream, serve):
             sub.add_argument("--save", metavar="FOLDER", help="new folder for the whole result")
             sub.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
         return sub
@@ -144,27 +166,35 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--format", choices=FILE_FORMATS, help="default: JSON lines, transfers as CSV")
 
     publishers = {command: add(command) for command in (discover, intake, backfill)}
-    publishers[discover].add_argument("--contracts", type=int, default=defaults.DISCOVERY_SIZE)
-    for command, sub in publishers.items():
-        sub.add_argument("--list-cap", type=int, default=defaults.LIST_CAP)
-        if command is not intake:
-            sub.add_argument("--chain", default=defaults.SCORED_CHAIN)
-
-    for command in (land, score, consume):
-        add(command).add_argument("--follow", action="store_true", help="wait for new records")
+    for sub in publishers.values():
+        sub.add_argument("--list-cap", type=_positive, default=defaults.LIST_CAP)
+    for command in (discover, backfill):
+        publishers[command].add_argument("--chain", default=defaults.SCORED_CHAIN)
+    publishers[intake].add_argument("addresses", nargs="*", metavar="ADDRESS")
+    publishers[discover].add_argument(
+        "--contracts", type=_positive, default=defaults.DISCOVERY_SIZE
+    )
+
+    sub = add(stream, _listing("jobs", STREAMS))
+    sub.add_argument("jobs", nargs="+", choices=STREAMS, metavar="JOB")
+    sub.add_argument(
+        "--every", metavar="SECONDS", type=_positive, help="keep running, at this interval"
+    )
 
     mode = add(train).add_mutually_exclusive_group()
     mode.add_argument("--warm-start", action="store_true", help="start from the current centres")
-    mode.add_argument("--nightly", action="store_true", help="fit each midnight's model that is due")
+    mode.add_argument("--nightly", action="store_true", help="fit the nightly models that are due")
+
+    sub = add(adopt)
+    sub.add_argument("scaler", help="folder of a StandardScalerModel")
+    sub.add_argument("kmeans", help="folder of a KMeansModel")
 
     add(lookup).add_argument("addresses", nargs="*", metavar="ADDRESS")
     add(dashboards).add_argument("output", help="folder of the feeds")
     add(check)
     add(serve)
-
-    sub = add(query)
-    sub.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    sub.epilog, sub.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+    sub = add(query, _listing("queries", queries()))
+    sub.add_argument("name", choices=queries(), metavar="NAME")
     return parser
 
 

@@ -6,7 +6,7 @@ import tomllib
 from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,8 @@ from chainsift.store import Store
 
 _SETTINGS = {"data", "store", "sources", "kafka", "indexes"}
 
+T = TypeVar("T")
+
 
 def _with_environment(value: Any) -> Any:
     """Fill each ``${NAME}`` from the environment, so that no secret has to be in the file."""
@@ -39,40 +41,50 @@ def _variable(name: str) -> str:
 
 
 def read_settings(path: str) -> dict[str, Any]:
-    """The settings in a TOML file. A misspelt name is refused, where it would silently do nothing."""
-    settings = _with_environment(tomllib.loads(Path(path).read_text()))
+    """The settings in a TOML file. A misspelt name is refused, as it would silently do nothing."""
+    try:
+        settings = _with_environment(tomllib.loads(Path(path).read_text()))
+    except (OSError, tomllib.TOMLDecodeError) as problem:
+        raise SetupError(f"can't read {path}: {problem}") from problem
     unknown = (settings.keys() - _SETTINGS) | (settings.get("sources", {}).keys() - TABLES.keys())
     if unknown:
         raise SetupError(f"unknown names in {path}: {', '.join(sorted(unknown))}")
     return settings
 
 
+def _built(kind: type[T], *given: Any, **settings: Any) -> T:
+    try:
+        return kind(*given, **settings)
+    except TypeError as problem:
+        raise SetupError(f"wrong settings: {problem}") from problem
+
+
 class Deployment:
     """The parts that jobs are given, built from settings as they are first needed.
 
     ``data`` is a folder of source tables, and ``sources`` lists per table the arguments of each
-    ``Source`` that lies elsewhere. ``store`` is the root of the store. ``kafka`` holds the arguments
-    of a ``KafkaTopic``; without it, the topic is a folder in the store that follows on from the
-    table ``contract_messages``. ``indexes`` lists the arguments of each ``ExternalIndex``.
+    ``Source`` that lies elsewhere. ``store`` is the root of the store. ``kafka`` holds the
+    arguments of a ``KafkaTopic``; without it, the topic is a folder in the store that follows on
+    from the table ``contract_messages``. ``indexes`` lists the arguments of each ``ExternalIndex``.
     """
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):
         self.spark = spark
         self._settings = settings
         sources = {
-            table: [Source(**arguments) for arguments in entries]
+            table: [_built(Source, **arguments) for arguments in entries]
             for table, entries in settings.get("sources", {}).items()
         }
         self.tables = Tables(spark, settings.get("data"), sources)
-        self.indexes = [ExternalIndex(**arguments) for arguments in settings.get("indexes", [])]
+        self.indexes = [_built(ExternalIndex, **entry) for entry in settings.get("indexes", [])]
 
     @cached_property
     def store(self) -> Store:
-        """The store, which starts from the earlier saved models and predictions if there are any."""
+        """The store, which starts from the tables' saved models and predictions, if any."""
         if "store" not in self._settings:
             raise SetupError("this job needs a store")
-        models = self.tables["saved_models"] if "saved_models" in self.tables else None
-        store = Store(Folder(self.spark, self._settings["store"]), models)
+        inherited = self.tables if "saved_models" in self.tables else None
+        store = Store(Folder(self.spark, self._settings["store"]), inherited)
         if "prediction_log" in self.tables:
             store.adopt_log(self.tables["prediction_log"])
         return store
@@ -80,7 +92,7 @@ class Deployment:
     @cached_property
     def topic(self) -> Topic:
         if "kafka" in self._settings:
-            return KafkaTopic(self.spark, **self._settings["kafka"])
+            return _built(KafkaTopic, self.spark, **self._settings["kafka"])
         archived = "contract_messages" in self.tables
         archive = self.tables.sources("contract_messages") if archived else []
         return FolderTopic(self.store.root / "topic", archive)

@@ -1,8 +1,8 @@
 """Views of the transaction tables.
 
 Sources deliver some rows more than once. Copies are equal in every column, so they are removed by
-``distinct`` over the row's identity and just the columns in use, which aggregates by hash and starts
-on the map side.
+``distinct`` over the row's identity and just the columns in use, which aggregates by hash and
+starts on the map side.
 """
 
 from collections.abc import Sequence
@@ -44,9 +44,14 @@ def receiver() -> Column:
     return F.lower("to_address").alias("receiver")
 
 
-def each_party() -> Column:
-    """A row for the sender and one for the receiver as ``address``; one only if they are the same."""
-    return F.explode(F.array_distinct(F.array(sender(), receiver()))).alias("address")
+def by_party(transactions: DataFrame) -> DataFrame:
+    """Each row under its sender's and under its receiver's ``address``; once if they are equal."""
+    parties = F.explode(F.array("sender", F.nullif("receiver", "sender")))
+    return (
+        transactions.select("*", sender(), receiver())
+        .withColumn("address", parties)
+        .where(F.col("address").isNotNull())
+    )
 
 
 def succeeded() -> Column:

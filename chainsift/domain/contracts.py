@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.bytecode import code_bytes, opcode_counts
+from chainsift.functions.evaluation import computed_once
 
 
 def with_code(contracts: DataFrame) -> DataFrame:
+    """Add the bytes of ``bytecode`` as ``code``, which is null unless that is valid."""
+    return contracts.withColumn("code", computed_once(code_bytes(F.col("bytecode"))))
+
+
+def with_valid_code(contracts: DataFrame) -> DataFrame:
     """The rows whose ``bytecode`` is valid, with its bytes as ``code``."""
-    decoded = contracts.withColumn("code", code_bytes(F.col("bytecode")))
-    return decoded.where(F.col("code").isNotNull())
+    return with_code(contracts).where(F.col("code").isNotNull())
 
 
 def contract_features(contracts: DataFrame, *keep: str) -> DataFrame:
     """The opcode ``counts`` and the columns ``keep`` of the rows whose ``bytecode`` is valid."""
-    return with_code(contracts).select(*keep, opcode_counts(F.col("code")).alias("counts"))
+    return with_valid_code(contracts).select(*keep, opcode_counts(F.col("code")).alias("counts"))

@@ -84,5 +84,6 @@ def feeds(index: DataFrame) -> dict[str, DataFrame]:
     summary = summary_panel(index)
     overview = _as_feed(summary, "overview", F.lit("all"), summary.drop("verdict").columns)
     supply = _as_feed(supply_panel(index), "supply_digits", F.col("supply_digits"), ["contracts"])
-    daily = _as_feed(activity_panel(index), "daily", F.col("activity_day"), ["tx_count", "contracts"])
+    days = activity_panel(index)
+    daily = _as_feed(days, "daily", F.col("activity_day"), ["tx_count", "contracts"])
     return {"verdicts": overview.unionByName(supply), "activity": daily}

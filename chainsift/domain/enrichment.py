@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from chainsift.defaults import LIST_CAP, SCORED_CHAIN
 from chainsift.domain.addresses import address_list, by_address
-from chainsift.domain.chain import each_party, on_chain
+from chainsift.domain.chain import by_party, on_chain
+from chainsift.functions.payloads import LISTS, entries
 from chainsift.functions.times import format_clock
-from chainsift.operators.keyed import first_distinct_per_key
+from chainsift.operators.lists import first_distinct, leading_rows
+from chainsift.operators.unions import union_named
 from chainsift.schemas import MESSAGE
 from chainsift.sources.tables import Tables
 
@@ -25,43 +27,41 @@ _ENTRY_COLUMNS = {
 }
 
 _CHAIN_ORDER = ("block_number", "transaction_index", "hash", "trace_index")
+_DETAILS = tuple(column for column in _ENTRY_COLUMNS.values() if column not in _CHAIN_ORDER)
 
 
-def list_entries(
+def transaction_lists(
     addresses: DataFrame,
     tables: Tables,
-    columns: Sequence[str],
+    details: Sequence[Column | str] = _DETAILS,
     chain: str = SCORED_CHAIN,
     cap: int = LIST_CAP,
 ) -> DataFrame:
-    """The first ``cap`` distinct transactions from or to each of a list of addresses.
+    """Per listed ``address`` that has any, its first ``cap`` distinct transactions of each kind.
 
-    One row per ``address``, ``list_name`` and ``list_position``, with the transaction's ``columns``.
-    List ``tx`` holds transactions, failed ones included, and ``itx`` internal ones, which are
-    recorded for the scored chain only.
+    The array ``tx`` holds transactions from or to it, failed ones included, and ``itx`` internal
+    ones, which are recorded for the scored chain only. An entry has the columns that place it on
+    the chain, followed by ``details``.
     """
-    outer = on_chain(tables["chain_transactions"], chain).withColumn("trace_index", F.lit(0))
-    inner = tables["internal_transactions"].where(F.lit(chain == SCORED_CHAIN))
-    needed = dict.fromkeys([*_CHAIN_ORDER, *columns])
-
-    def as_list(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(each_party(), F.lit(name).alias("list_name"), *needed)
-
-    entries = as_list(outer, "tx").unionByName(as_list(inner, "itx"))
-    return first_distinct_per_key(
-        entries, addresses, ["address", "list_name"], _CHAIN_ORDER, cap, "list_position"
-    )
+    kinds = {
+        "tx": on_chain(tables["chain_transactions"], chain).withColumn("trace_index", F.lit(0)),
+        "itx": tables["internal_transactions"].where(F.lit(chain == SCORED_CHAIN)),
+    }
+    alike = {name: rows.select(*_CHAIN_ORDER, *_DETAILS) for name, rows in kinds.items()}
+    candidates = by_party(union_named(alike, "list_name"))
+    kept = leading_rows(candidates, addresses, ["address", "list_name"], _CHAIN_ORDER, cap)
+    entry = F.struct(*_CHAIN_ORDER, *details)
+    lists = (first_distinct(F.when(F.col("list_name") == name, entry), cap) for name in LISTS)
+    return kept.groupBy("address").agg(*lists).toDF("address", *LISTS)
 
 
-def _collected(list_name: str) -> Column:
-    """One of an address's lists, which the cap bounds, as an ordered array."""
-    entry = F.struct(*[F.col(c).cast("string").alias(name) for name, c in _ENTRY_COLUMNS.items()])
-    placed = F.when(F.col("list_name") == list_name, F.struct("list_position", entry.alias("entry")))
-    return F.sort_array(F.collect_list(placed))["entry"].alias(list_name)
+def _as_text(entry: Column) -> Column:
+    fields = _ENTRY_COLUMNS.items()
+    return F.struct(*[entry[column].cast("string").alias(name) for name, column in fields])
 
 
 def _greatest(rows: DataFrame, column: str, addresses: DataFrame) -> DataFrame:
-    """One value per listed address, where a table may hold several. A short list is applied first."""
+    """One value per listed address, where a table may hold several."""
     per_address = by_address(rows).groupBy("address").agg(F.max(column).alias(column))
     return per_address.join(addresses, "address", "left_semi")
 
@@ -76,26 +76,21 @@ def build_messages(
     decides whether the large tables are filtered by a broadcast or joined by a shuffle.
     """
     addresses = address_list(contracts)
-    lists = (
-        list_entries(addresses, tables, list(_ENTRY_COLUMNS.values()), chain, cap)
-        .groupBy("address")
-        .agg(_collected("tx"), _collected("itx"))
-    )
+    lists = transaction_lists(addresses, tables, chain=chain, cap=cap)
     codes = _greatest(on_chain(tables["smart_contracts"], chain), "bytecode", addresses)
     supplies = _greatest(on_chain(tables["tokens"], chain), "total_supply", addresses)
     fields = {
         "address": F.col("spelling"),
         "bytecode": F.coalesce("bytecode", F.lit("0x")),
         "timestamp": format_clock(F.current_timestamp()),
-        "tx": F.coalesce("tx", F.array()),
-        "itx": F.coalesce("itx", F.array()),
         "supply": F.coalesce("total_supply", F.lit("0")),
+        **{name: F.transform(entries(name), _as_text) for name in LISTS},
     }
+    # Lists and code are far wider than the optimizer can tell, and already partitioned by address.
     return (
         by_address(contracts.select("address", F.col("address").alias("spelling")))
-        .join(codes, "address", "left")
         .join(supplies, "address", "left")
-        # The lists are far wider than the optimizer can tell, and already partitioned by address.
+        .join(codes.hint("merge"), "address", "left")
         .join(lists.hint("merge"), "address", "left")
         .select(*[fields[name].alias(name) for name in MESSAGE.names])
     )

@@ -4,13 +4,14 @@ A record is *readable* if its payload is one complete JSON object, and *usable*
 has a non-empty address and valid code. A bad record never raises; it gets a reason.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsift.domain.contracts import contract_features
+from chainsift.domain.contracts import contract_features, with_code
 from chainsift.functions.bytecode import code_fault
-from chainsift.functions.payloads import message_fields, parse_message
+from chainsift.functions.evaluation import computed_once
+from chainsift.functions.payloads import LISTS, message_fields, parse_message
 from chainsift.functions.text import is_filled
 from chainsift.schemas import MESSAGE, record
 
@@ -22,24 +23,20 @@ def decode(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     reason = F.when(~is_filled("payload"), "empty_payload").when(
         F.col("message").isNull(), "not_json_object"
     )
-    # Filters can't be pushed below a generator. Below a projection, each would parse once more.
-    message = F.explode(F.array(parse_message(F.col("payload"), schema)))
+    message = computed_once(parse_message(F.col("payload"), schema))
     return records.withColumn("message", message).select(
         *records.columns, "message.*", reason.alias("reason")
     )
 
 
-def _usability() -> Column:
-    return F.coalesce(
+def screen(records: DataFrame, *more: StructType) -> DataFrame:
+    """Every record with ``address``, ``code``, ``more`` fields, and a ``reason`` if unusable."""
+    reason = F.coalesce(
         F.col("reason"),
         F.when(~is_filled("address"), "missing_address"),
-        code_fault(F.col("bytecode")),
+        code_fault(F.col("bytecode"), F.col("code")),
     )
-
-
-def screen(records: DataFrame, *more: StructType) -> DataFrame:
-    """Every record with address, bytecode and ``more`` fields, and a ``reason`` if it isn't usable."""
-    return decode(records, record(_ESSENTIALS, *more)).withColumn("reason", _usability())
+    return with_code(decode(records, record(_ESSENTIALS, *more))).withColumn("reason", reason)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -66,6 +63,16 @@ def usable_messages(records: DataFrame, *more: StructType) -> DataFrame:
     return accepted(screen(records, *more))
 
 
+def each_entry(messages: DataFrame) -> DataFrame:
+    """A row per ``entry`` of the two lists, with its ``list_name`` and ``list_position`` from 1."""
+    others = messages.drop(*LISTS).columns
+    return (
+        messages.unpivot(others, list(LISTS), "list_name", "entries")
+        .select(*others, "list_name", F.posexplode("entries").alias("list_position", "entry"))
+        .withColumn("list_position", F.col("list_position") + 1)
+    )
+
+
 def message_features(messages: DataFrame, *keep: str) -> DataFrame:
     """The opcode ``counts`` and the columns ``keep`` of the usable among decoded messages."""
     return contract_features(messages.where(is_filled("address")), *keep)

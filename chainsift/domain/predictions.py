@@ -10,7 +10,8 @@ from chainsift.operators.keyed import latest_per_key
 
 def latest_predictions(log: DataFrame, *columns: str) -> DataFrame:
     """One row per lower-cased ``address``, with the ``columns`` of its latest log row."""
-    return latest_per_key(by_address(log).select("address", "log_id", *columns), ["address"], ["log_id"])
+    rows = by_address(log).select("address", "log_id", *columns)
+    return latest_per_key(rows, ["address"], ["log_id"])
 
 
 def current_verdicts(log: DataFrame) -> DataFrame:
@@ -27,5 +28,5 @@ def risky_addresses(log: DataFrame) -> DataFrame:
 
 
 def rating() -> Column:
-    """A log row's ``log_id`` and ``verdict``. Of several ratings, the greatest is the one in force."""
+    """A log row's ``log_id`` and ``verdict``. Of several ratings, the greatest is in force."""
     return F.struct("log_id", verdict_of(F.col("prediction")).alias("verdict")).alias("rating")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.text import is_address, is_filled
 from chainsift.functions.verdicts import answer
-from chainsift.operators.keyed import lookup, with_membership
+from chainsift.operators.keyed import lookup
+from chainsift.operators.unions import union_named
 
 
 def scoring_requests(requests: DataFrame) -> DataFrame:
@@ -25,34 +26,41 @@ def malformed_requests(requests: DataFrame) -> DataFrame:
 
 
 def first_requests(requests: DataFrame) -> DataFrame:
-    """Per properly named ``contract`` (lower-cased), its first ``request_id`` and its ``address``."""
+    """Per properly named ``contract`` (lower-cased), its first ``request_id`` and ``address``."""
     return (
         scoring_requests(requests)
         .where(is_address("address"))
         .groupBy(F.lower("address").alias("contract"))
-        .agg(F.min("request_id").alias("request_id"), F.min_by("address", "request_id").alias("address"))
+        .agg(
+            F.min("request_id").alias("request_id"),
+            F.min_by("address", "request_id").alias("address"),
+        )
     )
 
 
 def triage(requests: DataFrame, scored: DataFrame, queued: DataFrame) -> DataFrame:
-    """The ``outcome`` of each scoring request, given the address lists ``scored`` and ``queued``.
+    """The ``outcome`` of each scoring request, given the addresses ``scored`` and ``queued``.
 
     It is the first that applies of ``invalid``, ``already_scored``, ``queued`` (the first request
     for an address that isn't waiting yet) and ``already_queued``.
     """
-    contracts = first_requests(requests).select("contract", F.col("request_id").alias("first_id"))
-    contracts = with_membership(contracts, scored.toDF("contract"), "scored")
-    contracts = with_membership(contracts, queued.toDF("contract"), "waiting")
+    firsts = first_requests(requests).select("contract", F.col("request_id").alias("first_id"))
+    known = (
+        union_named({True: scored.select("address"), False: queued.select("address")}, "scored")
+        .groupBy(F.lower("address").alias("contract"))
+        .agg(F.bool_or("scored").alias("scored"))
+        .join(firsts, "contract", "left_semi")
+    )
     outcome = (
         F.when(F.col("contract").isNull(), "invalid")
         .when(F.col("scored"), "already_scored")
-        .when(~F.col("waiting") & (F.col("request_id") == F.col("first_id")), "queued")
+        .when(F.col("scored").isNull() & (F.col("request_id") == F.col("first_id")), "queued")
         .otherwise("already_queued")
     )
     asked = scoring_requests(requests).withColumn(
         "contract", F.when(is_address("address"), F.lower("address"))
     )
-    return lookup(asked, contracts, ["contract"]).select(
+    return lookup(asked, firsts.join(known, "contract", "left"), ["contract"]).select(
         "request_id", "address", outcome.alias("outcome")
     )
 

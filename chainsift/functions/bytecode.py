@@ -6,11 +6,12 @@ none. Its bytes are the digit pairs from the left; a lone last digit is one byte
 
 from collections.abc import Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+
+from chainsift.functions.kernels import byte_counts
+from chainsift.schemas import INTS
 
 # The EVM opcodes whose counts are the model's features, in feature order, with their byte values.
 OPCODES = {
@@ -32,31 +33,27 @@ _PUSH = r"(?s)(?=[\x60-\x7f])(?:{})".format(
 )
 
 
-def hex_digits(bytecode: Column) -> Column:
-    """The text after any prefix, as binary, on which Spark slices without walking characters."""
-    text = bytecode.cast("binary")
-    return F.when(bytecode.startswith("0x"), F.substr(text, F.lit(3))).otherwise(text)
-
-
 def code_bytes(bytecode: Column) -> Column:
     """The bytes of valid code, null for null and for any other text."""
-    digits = hex_digits(bytecode)
-    length = F.length(digits)
+    # Spark slices binary without walking the characters.
+    text = bytecode.cast("binary")
+    digits = F.when(bytecode.startswith("0x"), F.substr(text, F.lit(3))).otherwise(text)
     # ``unhex`` would pad an odd number of digits on the left and so shift every byte.
-    paired = F.when(length % 2 == 0, digits).otherwise(F.overlay(digits, F.lit(b"0"), length, 0))
-    return F.unhex(paired.cast("string"))
+    padded = F.overlay(digits, F.lit(b"0"), F.length(digits), 0)
+    return F.unhex(F.when(F.length(text) % 2 == 0, digits).otherwise(padded).cast("string"))
 
 
-def code_fault(bytecode: Column) -> Column:
-    """Why the code can't be used: ``missing_bytecode`` or ``bad_bytecode``; null if it is valid."""
-    return F.when(bytecode.isNull(), "missing_bytecode").when(
-        code_bytes(bytecode).isNull(), "bad_bytecode"
-    )
+def code_fault(bytecode: Column, decoded: Column) -> Column:
+    """Why text can't be used as code, given anything that ``code_bytes`` made of it.
+
+    The reasons are ``missing_bytecode`` and ``bad_bytecode``; valid code has none.
+    """
+    return F.when(bytecode.isNull(), "missing_bytecode").when(decoded.isNull(), "bad_bytecode")
 
 
-def code_fingerprint(bytecode: Column) -> Column:
-    """A SHA-256 digest that is equal for codes with the same digits, whatever case and prefix."""
-    return F.unhex(F.sha2(F.lower(hex_digits(bytecode).cast("string")), 256))
+def digest(code: Column) -> Column:
+    """The 32 bytes of SHA-256, which stand in for code in a shuffle."""
+    return F.unhex(F.sha2(code, 256))
 
 
 def instructions_only(code: Column) -> Column:
@@ -66,24 +63,14 @@ def instructions_only(code: Column) -> Column:
 
 
 def count_bytes(code: Column, values: Iterable[int]) -> Column:
-    """An array that says how often each of the byte ``values`` occurs in binary code.
-
-    This is the library's only Python kernel. Built-in functions need a pass over the code per
-    value, while ``bincount`` takes one. The function is nested so that it is shipped by value and
-    executors don't need this package.
-    """
+    """An array that says how often each of the byte ``values`` occurs in binary code."""
     wanted = list(values)
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def byte_counts(codes: pa.Array) -> pa.Array:
-        counts = np.zeros((len(codes), 256), np.int32)
-        for row, content in zip(counts, codes.to_pylist()):
-            if content:
-                row[:] = np.bincount(np.frombuffer(content, np.uint8), minlength=256)
-        offsets = np.arange(len(codes) + 1, dtype=np.int32) * len(wanted)
-        return pa.ListArray.from_arrays(offsets, counts[:, wanted].ravel(), mask=codes.is_null())
+    @F.arrow_udf(INTS)
+    def counted(codes: pa.Array) -> pa.Array:
+        return byte_counts(codes, wanted)
 
-    return byte_counts(code)
+    return counted(code)
 
 
 def opcode_counts(code: Column) -> Column:

@@ -1,12 +1,16 @@
 """Strict decoding, and encoding, of the JSON payloads of the contract topic."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from chainsift.schemas import BIGINT, MESSAGE, MESSAGE_ENTRY, STRING, pick, record
+from chainsift.schemas import BOOLEAN, MESSAGE, MESSAGE_ENTRY, STRING, pick, record
+
+# A message's lists of transactions and of internal transactions.
+LISTS = ("tx", "itx")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -14,29 +18,24 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A JSON key that no payload holds, because no sender can guess it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def _parse_flawless(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is exactly one JSON object that fits ``schema``, else null.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
-    the middle of a three-element list, between two markers that hold its own hash: both markers
-    come back in place only if there was exactly one value between them.
+    the first of two items in a list. The second, a seal, comes back in its place only if exactly
+    one value stood before it.
     """
-    seal = F.xxhash64(text)
-    marker = F.concat(F.lit('{"\\u0000seal":'), seal.cast("string"), F.lit("}"))
-    wrapped = F.concat(F.lit('{"items":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
-    envelope = record(items=ArrayType(record(schema, **{"\0seal": BIGINT})), fault=STRING)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = record(fault=STRING, **{_SEAL: ArrayType(record(schema, **{_SEAL: BOOLEAN}))})
 
     def unwrap(parsed: Column) -> Column:
-        opening, message, closing = (F.get(parsed["items"], index) for index in range(3))
-        intact = (
-            parsed["fault"].isNull()
-            & (F.size(parsed["items"]) == 3)
-            & (opening["\0seal"] == seal)
-            & (closing["\0seal"] == opening["\0seal"])
-            & message.isNotNull()
-        )
-        return F.when(intact, F.struct(*[message[name].alias(name) for name in schema.names]))
+        items = parsed[_SEAL]
+        intact = parsed["fault"].isNull() & F.get(items, 1)[_SEAL]
+        return F.when(intact, F.get(items, 0).dropFields(_SEAL))
 
     # A one-element ``transform`` binds the parsed value, so that it is computed once.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap)[0]
@@ -44,8 +43,8 @@ def _parse_flawless(text: Column, schema: StructType) -> Column:
 
 def message_fields(*names: str, entry: Sequence[str] = tuple(MESSAGE_ENTRY.names)) -> StructType:
     """The part of the message schema that a job needs. The parser skips the rest unconverted."""
-    entries = ArrayType(pick(MESSAGE_ENTRY, entry))
-    return record(**{name: STRING if MESSAGE[name].dataType == STRING else entries for name in names})
+    lists = dict.fromkeys(LISTS, ArrayType(pick(MESSAGE_ENTRY, entry)))
+    return record(**{name: lists.get(name, MESSAGE[name].dataType) for name in names})
 
 
 def parse_message(payload: Column, schema: StructType = MESSAGE) -> Column:

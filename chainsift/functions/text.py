@@ -49,5 +49,5 @@ def wei(text: Column | str) -> Column:
 
 
 def significant_digits(text: Column | str) -> Column:
-    """A whole number of any length without its leading zeros: empty for zero, null for other text."""
+    """A whole number of any length without leading zeros: empty for zero, null for other text."""
     return F.when(_matches(text, "[0-9]++"), F.ltrim(text, F.lit("0")))

@@ -28,7 +28,7 @@ def prediction_of(verdict: Column) -> Column:
 
 
 def answer(address: Column, verdict: Column) -> dict[str, Column]:
-    """The ``status`` and ``verdict`` told to a user. ``verdict`` is null where nothing is stored."""
+    """The ``status`` and ``verdict`` told to a user, from the stored verdict or a null."""
     status = (
         F.when(~is_filled(address), "Invalid")
         .when(verdict.isNull(), "Not Found")

@@ -20,6 +20,6 @@ def write_feeds(index: DataFrame, folder: Folder) -> DataFrame:
 
     All panels are computed from one snapshot of the index, so that they agree with each other.
     """
-    computed = feeds(materialize(index.select("address", *INDEX_COLUMNS)))
-    writes = [partial(replace_table, computed[name], folder / name, JSON_LINES) for name in computed]
-    return union_named(dict(zip(computed, concurrently(folder.spark, writes))), "dashboard")
+    named = feeds(materialize(index.select("address", *INDEX_COLUMNS)))
+    writes = [partial(replace_table, named[name], folder / name, JSON_LINES) for name in named]
+    return union_named(dict(zip(named, concurrently(folder.spark, writes))), "dashboard")

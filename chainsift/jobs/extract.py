@@ -54,31 +54,30 @@ class Extract:
     ) -> DataFrame:
         return replace_table(rows, self.output / name, self.file_format or usual, partition_by)
 
+    def _wallets(self) -> DataFrame:
+        return active_wallets(self.tables["wallets"], self.chains, self.cutoff)
+
+    def _contracts(self) -> DataFrame:
+        return on_chains(self.tables["smart_contracts"], self.chains)
+
     def wallets(self) -> DataFrame:
-        active = active_wallets(self.tables["wallets"], self.chains, self.cutoff)
-        return self._write("wallets", active.drop("last_updated_at"))
+        return self._write("wallets", self._wallets().drop("last_updated_at"))
+
+    def wallet_addresses(self) -> DataFrame:
+        return self._write("wallet_addresses", address_list(self._wallets()))
 
     def multichain_wallets(self) -> DataFrame:
         active = active_multichain_wallets(self.tables["multichain_wallets"], self.chains)
         return self._write("multichain_wallets", active.drop("last_updated_at"))
 
     def smart_contracts(self) -> DataFrame:
-        return self._write("smart_contracts", on_chains(self.tables["smart_contracts"], self.chains))
+        return self._write("smart_contracts", self._contracts())
 
-    def wallet_addresses(self, wallets: DataFrame | None = None) -> DataFrame:
-        """The addresses of the extracted ``wallets``, or of those that would be extracted."""
-        if wallets is None:
-            wallets = active_wallets(self.tables["wallets"], self.chains, self.cutoff)
-        return self._write("wallet_addresses", address_list(wallets))
-
-    def contract_addresses(self, contracts: DataFrame | None = None) -> DataFrame:
-        """The addresses of the extracted ``contracts``, or of those that would be extracted."""
-        if contracts is None:
-            contracts = on_chains(self.tables["smart_contracts"], self.chains)
-        return self._write("contract_addresses", address_list(contracts))
+    def contract_addresses(self) -> DataFrame:
+        return self._write("contract_addresses", address_list(self._contracts()))
 
     def chain_transactions(self, wallet_addresses: DataFrame) -> DataFrame:
-        """Successful transactions since the cutoff that a listed address sent, on whichever chain."""
+        """Successful transactions since the cutoff that a listed address sent, on any chain."""
         recent = successful_since(self.tables["chain_transactions"], self.chains, self.cutoff)
         sent = listed_in(recent, "from_address", wallet_addresses)
         return self._write("chain_transactions", sent, "chain_id")
@@ -97,30 +96,22 @@ class Extract:
         registered = listed_in(transfers, "contract_address", contract_addresses)
         return self._write("token_transfers", registered, "chain_id", usual=CSV)
 
-    def _wallet_stages(self) -> Datasets:
-        wallets = self.wallets()
-        addresses = self.wallet_addresses(wallets)
-        return {
-            "wallets": wallets,
-            "wallet_addresses": addresses,
-            "chain_transactions": self.chain_transactions(addresses),
-        }
-
-    def _contract_stages(self) -> Datasets:
-        contracts = self.smart_contracts()
-        addresses = self.contract_addresses(contracts)
-        return {
-            "smart_contracts": contracts,
-            "contract_addresses": addresses,
-            "token_transfers": self.token_transfers(addresses),
-        }
+    def _list_and_transactions(self) -> Datasets:
+        listed = self.wallet_addresses()
+        return {"wallet_addresses": listed, "chain_transactions": self.chain_transactions(listed)}
+
+    def _list_and_transfers(self) -> Datasets:
+        listed = self.contract_addresses()
+        return {"contract_addresses": listed, "token_transfers": self.token_transfers(listed)}
 
     def run(self) -> Datasets:
         """Write all nine datasets, independent ones side by side, and return them by name."""
         branches = [
-            self._wallet_stages,
-            self._contract_stages,
+            self._list_and_transactions,
+            self._list_and_transfers,
+            lambda: {"wallets": self.wallets()},
             lambda: {"multichain_wallets": self.multichain_wallets()},
+            lambda: {"smart_contracts": self.smart_contracts()},
             lambda: {"lending_events": self.lending_events()},
             lambda: {"tokens": self.tokens()},
         ]
@@ -129,9 +120,10 @@ class Extract:
 
 
 def row_counts(datasets: Datasets) -> DataFrame:
-    """The ``row_count`` per ``dataset`` and ``chain_id``, which is "all" for those that have none."""
+    """The ``row_count`` per ``dataset`` and ``chain_id``, which is "all" where there is none."""
+    no_chain = F.lit("all").alias("chain_id")
     chains = {
-        name: rows.select("chain_id" if "chain_id" in rows.columns else F.lit("all")).toDF("chain_id")
+        name: rows.select("chain_id" if "chain_id" in rows.columns else no_chain)
         for name, rows in datasets.items()
     }
     together = union_named(chains, "dataset")

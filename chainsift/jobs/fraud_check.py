@@ -1,12 +1,16 @@
 """One pass of the whole system, for deployments that run it as a single periodic job."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chainsift.domain.enrichment import build_messages
 from chainsift.domain.requests import answer_requests
-from chainsift.jobs.publishing import publish_newest, publish_requested
+from chainsift.jobs.publishing import newest_creations, take_requests
 from chainsift.jobs.training import Trainer
+from chainsift.operators.unions import union_all
+from chainsift.session import concurrently
 from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
@@ -22,9 +26,13 @@ def run_fraud_check(
 
     Every step hands over through the topic or the store, as when the jobs run on their own.
     """
-    publish_newest(tables, topic)
-    publish_requested(tables, topic, store.index.read("address"), store.rejected_requests_folder)
+    requests = tables["score_requests"]
+    scored, rejects = store.index.read("address"), store.rejected_requests_folder
+    finders = [partial(newest_creations, tables), partial(take_requests, requests, scored, rejects)]
+    contracts = union_all(found.select("address") for found in concurrently(tables.spark, finders))
+    # Published together, discovered and requested contracts share the passes over the chain.
+    topic.publish(build_messages(contracts, tables))
     start_landing(topic.stream(), store).awaitTermination()
     Trainer(store.landed(), store.models).train()
     start_scoring(topic.stream(), store, store.models.newest(), indexes).awaitTermination()
-    return answer_requests(tables["score_requests"], store.verdicts())
+    return answer_requests(requests, store.verdicts())

@@ -13,6 +13,25 @@ from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 
 
+def newest_creations(
+    tables: Tables, chain: str = SCORED_CHAIN, contracts: int = DISCOVERY_SIZE
+) -> DataFrame:
+    """A chain's newest creations, as a written table."""
+    made = creations(tables["chain_transactions"], chain)
+    return materialize(made.orderBy(*newest_first()).limit(contracts))
+
+
+def take_requests(requests: DataFrame, scored: DataFrame, rejects: Folder) -> DataFrame:
+    """The requested contracts that aren't on the address list ``scored``, as a written table.
+
+    Each has its first ``request_id``, and its ``address`` as spelled there. Requests without a
+    proper address replace the dataset ``rejects``, each with its reason.
+    """
+    replace_table(malformed_requests(requests), rejects)
+    unscored = first_requests(requests).join(scored.toDF("contract"), "contract", "left_anti")
+    return materialize(unscored.select("request_id", "address"))
+
+
 def publish_newest(
     tables: Tables,
     topic: Topic,
@@ -20,27 +39,24 @@ def publish_newest(
     contracts: int = DISCOVERY_SIZE,
     list_cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Publish a message for each of a chain's newest creations, and return those creations."""
-    made = creations(tables["chain_transactions"], chain)
-    newest = materialize(made.orderBy(*newest_first()).limit(contracts))
+    """Publish a message for each of the ``newest_creations``, and return those."""
+    newest = newest_creations(tables, chain, contracts)
     topic.publish(build_messages(newest, tables, chain, list_cap))
     return newest
 
 
 def publish_requested(
-    tables: Tables, topic: Topic, scored: DataFrame, rejects: Folder, list_cap: int = LIST_CAP
+    requests: DataFrame,
+    scored: DataFrame,
+    rejects: Folder,
+    tables: Tables,
+    topic: Topic,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Publish a message for each requested contract that isn't on the address list ``scored``.
-
-    Requests without a proper address replace the dataset ``rejects``, each with its reason. Returns
-    the first ``request_id`` for each published ``address``, which is spelled as in that request.
-    """
-    requests = tables["score_requests"]
-    replace_table(malformed_requests(requests), rejects)
-    unscored = first_requests(requests).join(scored.toDF("contract"), "contract", "left_anti")
-    wanted = materialize(unscored.select("request_id", "address"))
-    topic.publish(build_messages(wanted, tables, cap=list_cap))
-    return wanted
+    """Publish a message for each contract that ``take_requests`` accepts, and return those."""
+    requested = take_requests(requests, scored, rejects)
+    topic.publish(build_messages(requested, tables, cap=list_cap))
+    return requested
 
 
 def publish_registry(

@@ -1,5 +1,6 @@
 """Train the scorer's model on decoded messages, such as the landed table."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,52 +10,56 @@ from pyspark.sql import functions as F
 from chainsift.domain.messages import message_features
 from chainsift.functions.times import DAY, MICROS, floor_div
 from chainsift.models.clusters import ClusterModel
+from chainsift.models.fits import Fit, weighted_points
 from chainsift.models.registry import ModelRegistry
-from chainsift.models.training import fit_clusters, refine_clusters, weighted_points
+from chainsift.models.training import fit_clusters, fit_history, refine
 from chainsift.session import concurrently
 
 
 class Trainer:
     """Fits and saves models. The messages are read once, however many models are fitted.
 
-    Every usable message is one training row, repeats included; the others are left out. ``points``
-    holds them by ``night``: the UTC midnight, in epoch seconds, that ends their day of arrival.
+    Every usable message is one training row, repeats included; the others are left out. The
+    ``time`` of their ``points`` is the UTC midnight that ends the day of arrival, in epoch seconds.
     """
 
     def __init__(self, messages: DataFrame, registry: ModelRegistry):
         night = (floor_div(F.unix_seconds("arrived_at"), DAY) + 1) * DAY
-        self.points = weighted_points(message_features(messages, "arrived_at"), night.alias("night"))
+        self.points = weighted_points(message_features(messages, "arrived_at"), night.alias("time"))
         self._registry = registry
 
+    def _save(self, fit: Fit, version: int | None = None, saved_at: int | None = None) -> Fit:
+        saved = self._registry.save(replace(fit.model, version=version, saved_at=saved_at))
+        return replace(fit, model=saved)
+
     def train(self) -> ClusterModel:
         """Fit scaler and clusters from scratch and make them the current model."""
         return self._registry.save(fit_clusters(self.points))
 
-    def warm_start(self) -> ClusterModel:
+    def warm_start(self) -> Fit:
         """Move the current model's centres to the data and save that as the next version."""
-        return self._registry.save(refine_clusters(self.points, self._registry.newest()))
+        return self._save(*refine(self.points, [self._registry.newest()], tolerance=0))
 
-    def rows_per_night(self) -> dict[int, int]:
-        """How many training rows each night adds, in order: one entry per day with any."""
-        return dict(sorted(self.points.groupBy("night").sum("weight").collect()))
+    def nights(self) -> list[int]:
+        """The midnights that end a day on which a training row arrived, in order."""
+        return sorted(row.time for row in self.points.select("time").distinct().collect())
 
-    def train_night(self, night: int) -> ClusterModel:
-        """Fit the model of all that arrived before a midnight, and save it as that night's version."""
-        model = fit_clusters(self.points.where(F.col("night") <= night))
-        return self._registry.save(replace(model, version=night, saved_at=night * MICROS))
+    def train_nights(self, nights: Sequence[int]) -> list[Fit]:
+        """For each midnight, fit all that arrived before it and save that as the night's version.
 
-    def train_nights(self, nights: list[int]) -> list[ClusterModel]:
-        """Nights don't depend on each other, so a backlog of them is fitted side by side."""
-        fits = [partial(self.train_night, night) for night in nights]
-        return concurrently(self.points.sparkSession, fits)
+        The nights share their passes over the data, so a backlog is read as often as one night.
+        """
+        fits = zip(fit_history(self.points, nights), nights)
+        saves = [partial(self._save, fit, night, night * MICROS) for fit, night in fits]
+        return concurrently(self.points.sparkSession, saves)
 
 
-def train_due_nights(messages: DataFrame, registry: ModelRegistry, now: float) -> list[ClusterModel]:
-    """Make up for each midnight between the last saved model and ``now`` that ended a day with news."""
-    last_saved = max((model.saved_at // MICROS for model in registry.all()), default=0)
-    since, until = (F.timestamp_seconds(F.lit(int(time // DAY * DAY))) for time in (last_saved, now))
+def train_due_nights(messages: DataFrame, registry: ModelRegistry, now: float) -> list[Fit]:
+    """Make up for each midnight since the last saved model that ended a day with messages."""
+    last_saved = registry.last_saved() or 0
+    since, until = (F.timestamp_seconds(F.lit(int(at // DAY * DAY))) for at in (last_saved, now))
     complete_days = messages.where(F.col("arrived_at") < until)
     if complete_days.where(F.col("arrived_at") >= since).isEmpty():
         return []
     trainer = Trainer(complete_days, registry)
-    return trainer.train_nights([night for night in trainer.rows_per_night() if night > last_saved])
+    return trainer.train_nights([night for night in trainer.nights() if night > last_saved])

@@ -2,20 +2,21 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainsift.models.clusters import FEATURES
-from chainsift.models.training import weighted_points
+from chainsift.models.fits import weighted_points
 from chainsift.schemas import DOUBLE, DOUBLES, record
 from chainsift.session import concurrently
 from chainsift.sources.folders import Folder
+from chainsift.sources.literals import literal_table
 from chainsift.sources.sinks import Dataset
 
 FOLDS = 5
@@ -26,7 +27,7 @@ _SAVED = record(coefficients=DOUBLES, intercept=DOUBLE, held_out_auc=DOUBLE)
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Log-odds per feature. ``held_out_auc`` is None unless both labels were there to measure it."""
+    """Log-odds per feature. ``held_out_auc`` is None unless there were labels of both kinds."""
 
     coefficients: Sequence[float]
     intercept: float
@@ -38,8 +39,7 @@ class RiskModel:
         return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + self.intercept)))
 
     def save(self, folder: Folder) -> None:
-        fields = [F.lit(getattr(self, f.name)).cast(f.dataType).alias(f.name) for f in _SAVED]
-        Dataset(folder, _SAVED).replace(folder.spark.range(1, numPartitions=1).select(*fields))
+        Dataset(folder, _SAVED).replace(literal_table(folder.spark, [astuple(self)], _SAVED))
 
     @classmethod
     def load(cls, folder: Folder) -> "RiskModel":
@@ -51,45 +51,55 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("counts"), FOLDS)
 
 
-def _fit(points: DataFrame) -> RiskModel:
-    """Both labels weigh the same in total, so 0.5 is where the evidence for them is even.
+def _evidence() -> Column:
+    """Copies add less than new code would, or one mass-produced contract would decide the model."""
+    return F.sqrt("weight")
 
-    Copies add less than new code would, or one mass-produced contract would decide the model.
-    """
-    points = points.withColumn("weight", F.sqrt("weight"))
-    totals = dict(points.groupBy("is_malicious").sum("weight").collect())
-    malicious, harmless = totals.get(True, 0), totals.get(False, 0)
+
+def _fit(points: DataFrame, totals: Sequence[Row], folds: set[int]) -> RiskModel:
+    """Fit some ``folds``. Both labels weigh the same in total, so 0.5 means even evidence."""
+    malicious, harmless = (
+        math.fsum(t.evidence for t in totals if t.fold in folds and t.is_malicious == label)
+        for label in (True, False)
+    )
     if not (malicious and harmless):
         # Nothing tells codes apart, so all get the smoothed share of malicious labels.
         return RiskModel([0.0 for _ in FEATURES], math.log((malicious + 1) / (harmless + 2)))
     label_total = F.when(F.col("is_malicious"), malicious).otherwise(harmless)
-    examples = points.select(
+    examples = points.where(F.col("fold").isin(folds)).select(
         array_to_vector(F.transform("counts", F.log1p)).alias("features"),
         F.col("is_malicious").cast("double").alias("label"),
-        (F.col("weight") * (malicious + harmless) / label_total).alias("weight"),
+        (_evidence() * (malicious + harmless) / label_total).alias("weight"),
+    )
+    # With ten features, its Newton steps take a fraction of the passes of ``LogisticRegression``.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=_REGULARISATION, weightCol="weight"
     )
-    fitted = LogisticRegression(regParam=_REGULARISATION, weightCol="weight").fit(examples)
+    fitted = regression.fit(examples)
     return RiskModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def _area_under_curve(scored_points: DataFrame) -> float | None:
-    if scored_points.select("is_malicious").distinct().count() < 2:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk_score", weightCol="weight")
-    return evaluator.evaluate(scored_points.withColumn("label", F.col("is_malicious").cast("double")))
-
-
 def fit_risk_model(rows: DataFrame) -> tuple[RiskModel, Column]:
     """Learn ``is_malicious`` from ``counts``, where it isn't null.
 
     Returns the model of all labels, and an expression that scores a row with the model that was
     fitted without its fold. Those held-out scores are what ``held_out_auc`` measures.
     """
-    points = weighted_points(rows.where(F.col("is_malicious").isNotNull()), "is_malicious")
-    subsets = [points, *(points.where(_fold() != fold) for fold in range(FOLDS))]
-    final, *blind = concurrently(rows.sparkSession, [partial(_fit, subset) for subset in subsets])
+    labelled = rows.where(F.col("is_malicious").isNotNull())
+    points = weighted_points(labelled, "is_malicious").withColumn("fold", _fold())
+    totals = points.groupBy("fold", "is_malicious").agg(F.sum(_evidence()).alias("evidence"))
+    totals = totals.collect()
+
+    every_fold = set(range(FOLDS))
+    subsets = [every_fold, *(every_fold - {fold} for fold in range(FOLDS))]
+    fits = [partial(_fit, points, totals, folds) for folds in subsets]
+    final, *blind = concurrently(rows.sparkSession, fits)
     held_out = F.coalesce(
         *[F.when(_fold() == fold, model.risk_score()) for fold, model in enumerate(blind)]
     )
-    auc = _area_under_curve(points.withColumn("risk_score", held_out))
-    return RiskModel(final.coefficients, final.intercept, auc), held_out
+
+    if len({total.is_malicious for total in totals}) == 2:
+        scored = points.withColumns({"score": held_out, "label": F.col("is_malicious").cast("int")})
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight")
+        final = replace(final, held_out_auc=evaluator.evaluate(scored))
+    return final, held_out

@@ -8,13 +8,15 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chainsift.functions.bytecode import OPCODES
+from chainsift.functions.kernels import Geometry, nearest_centres
 from chainsift.functions.verdicts import RISKY, SAFE
-from chainsift.schemas import BIGINT, DOUBLES, STRINGS, record
+from chainsift.schemas import BIGINT, DOUBLES, INTS, STRINGS, record
 
 FEATURES = range(len(OPCODES))
 
@@ -32,7 +34,7 @@ _MODEL = record(
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """A scaler, cluster centres in scaled coordinates, and the verdict that each cluster stands for.
+    """A scaler, cluster centres in scaled coordinates, and the verdict of each cluster.
 
     ``version`` and ``saved_at`` (epoch microseconds) are set once the model is saved.
     """
@@ -43,42 +45,47 @@ class ClusterModel:
     version: int | None = None
     saved_at: int | None = None
 
+    @property
+    def geometry(self) -> Geometry:
+        return self.feature_std, self.centres
+
     def column(self) -> Column:
         """The model as a struct with the same fields."""
-        return model_array([self])[0]
+        return _model_array([self])[0]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """``assign_clusters`` under this model."""
         return assign_clusters(rows, self.column(), len(self.centres))
 
 
-def model_array(models: Sequence[ClusterModel]) -> Column:
+def _model_array(models: Sequence[ClusterModel]) -> Column:
     return F.from_json(F.lit(json.dumps([asdict(model) for model in models])), ArrayType(_MODEL))
 
 
 def model_in_force(models: Sequence[ClusterModel], instant: Column) -> Column:
-    """The highest version saved by ``instant``, or else the lowest. ``models`` ascend by version."""
-    saved = F.transform(model_array(models)["saved_at"], lambda at, index: F.when(at <= F.unix_micros(instant), index))
-    return model_array(models)[F.zeroifnull(F.array_max(saved))]
+    """The last of ``models`` that was saved by ``instant``, or else the first."""
+    choices, now = _model_array(models), F.unix_micros(instant)
+    saved_by_then = F.transform(choices["saved_at"], lambda at, index: F.when(at <= now, index))
+    return choices[F.zeroifnull(F.array_max(saved_by_then))]
 
 
 def with_scaled(rows: DataFrame, model: Column) -> DataFrame:
     """Add the ``model`` and the ``SCALED`` counts: each over its deviation, or 0 if that is 0."""
-    quotient = "IF(model.feature_std[{0}] = 0, counts[{0}] * 0D, counts[{0}] / model.feature_std[{0}])"
-    scaled = [f"{quotient.format(feature)} AS {name}" for feature, name in enumerate(SCALED)]
+    terms = [(f"counts[{i}]", f"model.feature_std[{i}]", name) for i, name in enumerate(SCALED)]
+    scaled = [f"IF({std} = 0, {n} * 0D, {n} / {std}) AS {name}" for n, std, name in terms]
     return rows.withColumn("model", model).selectExpr("*", *scaled)
 
 
 def squared_distance(point: str) -> Column:
-    """The squared Euclidean distance from the ``SCALED`` counts to the array ``point`` (SQL text)."""
+    """The squared distance from the ``SCALED`` counts to the array ``point``, given as SQL."""
     return F.expr(" + ".join(f"pow({name} - {point}[{i}], 2)" for i, name in enumerate(SCALED)))
 
 
 def assign_clusters(rows: DataFrame, model: Column, k: int = 2) -> DataFrame:
     """Add ``model``, the nearest ``cluster``, its ``verdict`` and the squared distance as ``cost``.
 
-    Ties go to the lower cluster, and null ``counts`` give nulls. ``model`` may differ from row to
-    row, or be a generator that scores each row under several models of ``k`` clusters.
+    Ties go to the lower cluster, and null ``counts`` give nulls. ``model`` has ``k`` clusters and
+    may differ from row to row.
     """
     distances = F.array(*[squared_distance(f"model.centres[{cluster}]") for cluster in range(k)])
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
@@ -89,3 +96,14 @@ def assign_clusters(rows: DataFrame, model: Column, k: int = 2) -> DataFrame:
         .withColumn("verdict", F.get("model.verdicts", "cluster"))
         .drop("distances", *SCALED)
     )
+
+
+def clusters_under(models: Sequence[ClusterModel]) -> Column:
+    """An array with the cluster of a row's non-null ``counts`` under each of ``models``."""
+    geometries = [model.geometry for model in models]
+
+    @F.arrow_udf(INTS)
+    def clusters(batch: pa.Array) -> pa.Array:
+        return nearest_centres(batch, geometries)
+
+    return clusters("counts")

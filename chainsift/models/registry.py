@@ -1,14 +1,18 @@
 """Saved versions of the two-cluster model. The highest version is the current one."""
 
 import time
+from collections.abc import Callable
 from dataclasses import replace
 
+import numpy as np
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.errors import SetupError
 from chainsift.functions.times import MICROS
-from chainsift.models.clusters import ClusterModel
+from chainsift.models.clusters import FEATURES, ClusterModel
 from chainsift.schemas import STRINGS, TABLES, record
 from chainsift.sources.folders import Folder
 
@@ -25,45 +29,57 @@ def _with_verdicts(table: DataFrame) -> DataFrame:
 
 
 def _highest(table: DataFrame, versions: int) -> list[ClusterModel]:
-    rows = _with_verdicts(table).withColumn("saved_at", F.unix_micros("saved_at"))
-    return [
-        ClusterModel(
-            row.feature_std, [row.centre_0, row.centre_1], row.verdicts, row.model_version, row.saved_at
-        )
-        for row in rows.orderBy(F.desc("model_version")).take(versions)
-    ]
+    rows = _with_verdicts(table).select(
+        "feature_std",
+        F.array("centre_0", "centre_1").alias("centres"),
+        "verdicts",
+        F.col("model_version").alias("version"),
+        F.unix_micros("saved_at").alias("saved_at"),
+    )
+    highest = rows.orderBy(F.desc("version")).take(versions)
+    if not highest:
+        raise SetupError("no model has been saved yet")
+    return [ClusterModel(**row.asDict()) for row in highest]
 
 
 def newest_model(table: DataFrame) -> ClusterModel:
     """The highest version in a table of saved models."""
-    models = _highest(table, 1)
-    if not models:
-        raise SetupError("no model has been saved yet")
-    return models[0]
+    return _highest(table, 1)[0]
 
 
 def all_models(table: DataFrame) -> list[ClusterModel]:
-    """Every version in a table of saved models, ascending."""
+    """Every version in a table of saved models, ascending. There must be one."""
     models = _highest(table, MAX_VERSIONS + 1)
     if len(models) > MAX_VERSIONS:
         raise SetupError(f"more than {MAX_VERSIONS} model versions; archive the oldest")
     return models[::-1]
 
 
+def load_spark_ml_model(scaler_path: str, kmeans_path: str) -> ClusterModel:
+    """A model from a saved ``StandardScalerModel`` and ``KMeansModel`` of the opcode counts."""
+    scaler, kmeans = StandardScalerModel.load(scaler_path), KMeansModel.load(kmeans_path)
+    centres = np.array(kmeans.clusterCenters())
+    if scaler.getWithMean() or not scaler.getWithStd():
+        raise SetupError("the scaler must divide by the deviations without centring")
+    if centres.shape != (2, len(FEATURES)) or kmeans.getDistanceMeasure() != "euclidean":
+        raise SetupError(f"the model must have two Euclidean clusters of {len(FEATURES)} features")
+    return ClusterModel(scaler.std.toArray().tolist(), centres.tolist())
+
+
 class ModelRegistry:
     """Models in a folder, each a one-row table named ``<version>.<revision>``.
 
     A model appears whole or not at all. Saving a version again adds a revision that replaces it and
-    no other. The models of the table ``inherited`` count as saved before all of them.
+    no other. ``inherited`` reads a table of models that are saved elsewhere; they count as well.
     """
 
-    def __init__(self, folder: Folder, inherited: DataFrame | None = None):
+    def __init__(self, folder: Folder, inherited: Callable[[], DataFrame] | None = None):
         self._folder = folder
         self._inherited = inherited
 
     def _revisions(self) -> dict[int, int]:
-        saved = (name.split(".") for name in self._folder.names() if name[0].isdigit())
-        return dict(sorted((int(version), int(revision)) for version, revision in saved))
+        saved = self._folder.matches(r"(-?\d+)\.(\d+)")
+        return dict(sorted((int(name[1]), int(name[2])) for name in saved))
 
     def table(self) -> DataFrame:
         """One row per version, as saved right now."""
@@ -72,7 +88,7 @@ class ModelRegistry:
         own = spark.read.schema(_SAVED).parquet(*paths)
         if self._inherited is None:
             return own
-        kept = self._inherited.where(~F.col("model_version").isin(list(revisions)))
+        kept = self._inherited().where(~F.col("model_version").isin(list(revisions)))
         return own.unionByName(_with_verdicts(kept))
 
     def newest(self) -> ClusterModel:
@@ -81,6 +97,10 @@ class ModelRegistry:
     def all(self) -> list[ClusterModel]:
         return all_models(self.table())
 
+    def last_saved(self) -> int | None:
+        """When a model was last saved, in epoch seconds."""
+        return self.table().agg(F.unix_seconds(F.max("saved_at"))).first()[0]
+
     def save(self, model: ClusterModel) -> ClusterModel:
         """Save a model under its version, or as the new current one if it has none.
 
@@ -88,8 +108,8 @@ class ModelRegistry:
         """
         now = time.time_ns() // 1_000
         if model.version is None:
-            taken = [saved.version + 1 for saved in _highest(self.table(), 1)]
-            model = replace(model, version=max([now // MICROS, *taken]))
+            following = F.greatest(F.max("model_version") + 1, F.lit(now // MICROS))
+            model = replace(model, version=self.table().agg(following).first()[0])
         if model.saved_at is None:
             model = replace(model, saved_at=now)
         fields = model.column()

@@ -1,13 +1,15 @@
-"""Fit the scaler and the clusters.
+"""Fit the scaler and the clusters to weighted points.
 
-Most contracts are copies of others, so all fitting works on *points*: the distinct ``counts``, each
-with the number of its rows as ``weight``. The results are those of fitting the rows themselves.
+A single model from scratch is fitted by Spark's ``KMeans``. That can't start from given centres,
+and it reads the data anew for every model. So warm starts and whole series of models are refined by
+``refine``, in which all models share each pass over the data.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,78 +17,35 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.verdicts import RISKY, SAFE
 from chainsift.models.clusters import FEATURES, SCALED, ClusterModel, with_scaled
-from chainsift.sources.folders import materialize
+from chainsift.models.fits import Fit, measure
 
 MAX_ITERATIONS = 20
 SEED = 17
 
-# Fixes the layout that k-means samples its start from, whatever the cluster or the input files.
-_POINTS_PER_PARTITION = 50_000
-
-
-def weighted_points(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """The points of rows with ``counts``, kept apart ``by`` further columns, as a written table."""
-    return materialize(rows.groupBy(*by, "counts").agg(F.count("*").alias("weight")))
-
-
-@dataclass(frozen=True)
-class Moments:
-    """Sums over a set of points. Being exact, they don't depend on the order of the rows."""
-
-    rows: int
-    sums: Sequence[int]
-    squares: Sequence[int]
-
-    @staticmethod
-    def aggregates() -> list[Column]:
-        def per_feature(term: str) -> Column:
-            sums = (f"sum(CAST(weight AS DECIMAL(18)) * {term.format(i)})" for i in FEATURES)
-            return F.expr(f"array({', '.join(sums)})")
-
-        return [
-            F.sum("weight").alias("rows"),
-            per_feature("counts[{0}]").alias("sums"),
-            per_feature("(BIGINT(counts[{0}]) * counts[{0}])").alias("squares"),
-        ]
-
-    @classmethod
-    def of(cls, row) -> "Moments":
-        """From a row with the columns of ``aggregates``, which are null where there were no points."""
-        sums, squares = ([int(value or 0) for value in values] for values in (row.sums, row.squares))
-        return cls(row.rows or 0, sums, squares)
-
-    def squared_deviations(self) -> list[float]:
-        """Per feature, the summed squared distance of the counts from their mean."""
-        pairs = zip(self.sums, self.squares)
-        return [(self.rows * square - total**2) / max(self.rows, 1) for total, square in pairs]
-
-    def std(self) -> list[float]:
-        """The sample standard deviations; 0 for fewer than two rows."""
-        return [math.sqrt(value / max(self.rows - 1, 1)) for value in self.squared_deviations()]
+# Many clusters settle more slowly than two, and their costs only compare once they have.
+_SWEEP_ITERATIONS = 100
 
-    def scaled_mean(self, feature_std: Sequence[float]) -> list[float]:
-        pairs = zip(self.sums, feature_std)
-        return [total / self.rows / std if std else 0.0 for total, std in pairs]
+# A model has settled when moving its centres would save no more than this share of its cost.
+_SETTLED = 0.001
 
-    def scaled_spread(self, feature_std: Sequence[float]) -> float:
-        """The mean squared distance of the scaled rows from their mean."""
-        pairs = zip(self.squared_deviations(), feature_std)
-        return sum(value / std**2 for value, std in pairs if std) / self.rows
+# Fixes the layout that k-means samples its start from, whatever the cluster or the input files.
+_POINTS_PER_PARTITION = 50_000
 
+_UNSCALED = ClusterModel([1.0 for _ in FEATURES], [[0.0 for _ in FEATURES]])
 
-def cluster_moments(points: DataFrame, model: ClusterModel) -> dict[int, Moments]:
-    """The moments of the points nearest to each centre; empty clusters are left out."""
-    per_cluster = model.assign(points).groupBy("cluster").agg(*Moments.aggregates())
-    return {row.cluster: Moments.of(row) for row in per_cluster.collect()}
 
+def _standardised(unscaled: Fit) -> Fit:
+    variances = unscaled.scatters[0].diagonal().clip(min=0) / max(unscaled.sizes[0] - 1, 1)
+    scaler = replace(_UNSCALED, feature_std=np.sqrt(variances).tolist())
+    return Fit(Fit(scaler, unscaled.products).recentred(), unscaled.products)
 
-def fit_scaler(points: DataFrame) -> ClusterModel:
-    """The model with one cluster: the sample deviations, without centring, and the scaled mean."""
-    return _single_cluster(Moments.of(points.agg(*Moments.aggregates()).first()))
 
+def fit_scaler(points: DataFrame) -> Fit:
+    """The model with one cluster: the sample deviations, without centring, and the scaled mean.
 
-def _single_cluster(moments: Moments) -> ClusterModel:
-    return ClusterModel(moments.std(), [moments.scaled_mean(moments.std())])
+    The deviations of fewer than two rows are 0.
+    """
+    return _standardised(*measure(points, [_UNSCALED]))
 
 
 def fit_clusters(
@@ -95,14 +54,13 @@ def fit_clusters(
     """Fit the scaler and then Euclidean k-means. The same points always give the same model.
 
     Clusters are numbered by the size of their code, smallest first, so that the numbers keep their
-    meaning from one fit to the next. With fewer than ``k`` different points, the last centre repeats.
+    meaning from one fit to the next. With fewer than ``k`` different points, the last one repeats.
     """
-    totals = points.agg(F.count("*").alias("points"), *Moments.aggregates()).first()
-    model = _single_cluster(Moments.of(totals))
+    model = fit_scaler(points).model
     centres = model.centres
     if k > 1 and any(model.feature_std):
         laid_out = (
-            points.repartition(math.ceil(totals.points / _POINTS_PER_PARTITION), "counts")
+            points.repartition(math.ceil(points.count() / _POINTS_PER_PARTITION), "counts")
             .groupBy("counts")
             .agg(F.sum("weight").alias("weight"))
             .sortWithinPartitions("counts")
@@ -111,36 +69,59 @@ def fit_clusters(
             array_to_vector(F.array(*SCALED)).alias("features"), "weight"
         )
         kmeans = KMeans(k=k, maxIter=max_iterations, initSteps=3, weightCol="weight", seed=seed)
-        centres = sorted((centre.tolist() for centre in kmeans.fit(vectors).clusterCenters()), key=sum)
+        centres = sorted(np.array(kmeans.fit(vectors).clusterCenters()).tolist(), key=sum)
     return replace(model, centres=[*centres, *centres[-1:] * (k - len(centres))])
 
 
-def refine_clusters(
-    points: DataFrame, start: ClusterModel, max_iterations: int = MAX_ITERATIONS
-) -> ClusterModel:
-    """Continue k-means from a model's centres, which Spark's estimator can't be given.
+def refine(
+    points: DataFrame,
+    starts: Sequence[ClusterModel],
+    horizons: Sequence[int] | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = _SETTLED,
+) -> list[Fit]:
+    """Continue k-means from each of ``starts`` until it has settled, and return the final fits.
 
-    The scaler, the cluster numbers and their verdicts are kept. A centre without rows stays.
+    Scalers, cluster numbers and verdicts are kept. A centre without rows stays where it is.
     """
-    model = replace(start, version=None, saved_at=None)
+    fits = measure(points, starts, horizons)
     for _ in range(max_iterations):
-        moments = cluster_moments(points, model)
-        centres = [
-            moments[cluster].scaled_mean(model.feature_std) if cluster in moments else centre
-            for cluster, centre in enumerate(model.centres)
-        ]
-        if centres == model.centres:
+        moving = [i for i, fit in enumerate(fits) if fit.slacks.sum() > tolerance * fit.costs.sum()]
+        if not moving:
             break
-        model = replace(model, centres=centres)
-    return model
+        moved = [fits[i].recentred() for i in moving]
+        own_horizons = horizons and [horizons[i] for i in moving]
+        for i, fit in zip(moving, measure(points, moved, own_horizons)):
+            fits[i] = fit
+    return fits
+
+
+def fit_history(points: DataFrame, horizons: Sequence[int]) -> list[Fit]:
+    """For each horizon, a scaler and two clusters for the points up to that ``time``.
+
+    No model depends on which others are fitted with it.
+    """
+    unscaled = measure(points, [_UNSCALED] * len(horizons), horizons)
+    return refine(points, [_standardised(fit).split() for fit in unscaled], horizons)
+
+
+def fit_sweep(points: DataFrame, max_k: int) -> list[Fit]:
+    """Models with 1 to ``max_k`` clusters. Each starts as a split of the one before it."""
+    fits = [fit_scaler(points)]
+    while len(fits) < max_k:
+        fits = measure(points, [*(fit.recentred() for fit in fits), fits[-1].split()])
+    return refine(points, [fit.recentred() for fit in fits], max_iterations=_SWEEP_ITERATIONS)
 
 
 def label_counts() -> list[Column]:
     """Aggregates over points with ``is_malicious``: how many rows are labelled, and how."""
     reviewed = F.sum(F.when(F.col("is_malicious").isNotNull(), F.col("weight")).otherwise(0))
     malicious = F.sum(F.when(F.col("is_malicious"), F.col("weight")).otherwise(0))
-    share = F.zeroifnull(F.try_divide(malicious, reviewed))
-    return [reviewed.alias("reviewed"), malicious.alias("malicious"), share.alias("malicious_share")]
+    return [
+        reviewed.alias("reviewed"),
+        malicious.alias("malicious"),
+        F.zeroifnull(F.try_divide(malicious, reviewed)).alias("malicious_share"),
+    ]
 
 
 def name_clusters(points: DataFrame, model: ClusterModel) -> ClusterModel:
@@ -150,16 +131,3 @@ def name_clusters(points: DataFrame, model: ClusterModel) -> ClusterModel:
     clusters = range(len(model.centres))
     risky = max(clusters, key=lambda cluster: shares.get(cluster, 0))
     return replace(model, verdicts=[RISKY if cluster == risky else SAFE for cluster in clusters])
-
-
-def describe_clusters(points: DataFrame, model: ClusterModel) -> DataFrame:
-    """Every ``cluster`` with its ``centre``, and the ``cluster_size`` and ``cost`` of its points."""
-    members = model.assign(points).select("cluster", "weight", "cost")
-    clusters = points.sparkSession.range(len(model.centres), numPartitions=1)
-    placeholders = clusters.select(F.col("id").cast("int"), F.lit(0), F.lit(0.0))
-    return (
-        members.union(placeholders)
-        .groupBy("cluster")
-        .agg(F.sum("weight").alias("cluster_size"), F.sum(F.col("weight") * F.col("cost")).alias("cost"))
-        .select("cluster", model.column()["centres"][F.col("cluster")].alias("centre"), "cluster_size", "cost")
-    )

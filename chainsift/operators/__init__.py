@@ -1 +1 @@
-"""DataFrame transformations that know nothing about chains and stay parallel when one key is hot."""
+"""Transformations that know nothing about chains and stay parallel when one key is hot."""

@@ -5,8 +5,6 @@ and a lost executor costs part of one iteration. Hubs meet only ``min`` aggregat
 joins; no list of neighbours is ever built.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,51 @@ from chainsift.operators.keyed import lookup
 from chainsift.operators.unions import union_all
 from chainsift.sources.folders import materialize
 
-# After this many levels, edges into settled vertices are dropped, so that a long thin tail of the
+# After this many levels, edges into settled vertices are dropped, so that the thin end of the
 # search doesn't pay for the whole graph at every level.
-_PRUNE_EVERY = 5
+_PRUNE_EVERY = 4
+
+# Payment graphs are shallow but for long chains. From this depth on, those are crossed in leaps.
+_LEAP_AFTER = 3 * _PRUNE_EVERY
+
+_MAX_HOPS = 2**31 - 1
+
+
+def _with_shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Move the start of each edge back along the only way into it, unless that has been reached.
+
+    Distances stay the same and edges get no more, but each call halves the steps along a chain.
+    Edges that can't be on a shortest path are dropped.
+    """
+    ways_in = edges.toDF("earlier", "src", "lead").unionByName(
+        reached.select(F.col("vertex").alias("src")), allowMissingColumns=True
+    )
+    only_way = F.when(F.count("*") == 1, F.min(F.struct("earlier", "lead"))).alias("way")
+    return (
+        lookup(edges, ways_in.groupBy("src").agg(only_way), ["src"], "inner")
+        .groupBy(F.coalesce("way.earlier", "src").alias("src"), "vertex")
+        .agg(F.min(F.col("length") + F.zeroifnull("way.lead")).alias("length"))
+        .where((F.col("src") != F.col("vertex")) & (F.col("length") <= _MAX_HOPS))
+    )
+
+
+def _search_in_leaps(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``frontier`` and all beyond it, by Bellman-Ford over ever longer shortcuts."""
+    edges = edges.select("src", "vertex", F.lit(1).cast("bigint").alias("length"))
+    best = frontier.withColumn("improved", F.lit(True))
+    while not best.where("improved").isEmpty():
+        edges = materialize(_with_shortcuts(edges, best))
+        improved = best.where("improved").withColumnRenamed("vertex", "src")
+        offers = lookup(edges, improved, ["src"], "inner").select(
+            "vertex", (F.col("hops") + F.col("length")).alias("hops"), "source", "improved"
+        )
+        best = materialize(
+            offers.unionByName(best.withColumn("improved", F.lit(False)))
+            .groupBy("vertex")
+            .agg(F.min(F.struct("hops", "source", "improved")).alias("least"))
+            .select("vertex", "least.*")
+        )
+    return best.select("vertex", "source", F.col("hops").cast("int"))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -28,17 +68,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     edges = materialize(edges.select("src", F.col("dst").alias("vertex")).distinct())
     frontier = materialize(sources.select("vertex", F.col("vertex").alias("source")).distinct())
     levels, still_entered = [], []
-    for hops in count():
+    for hops in range(_LEAP_AFTER):
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             return union_all(levels)
         still_entered.append(frontier.select("vertex"))
         settled = union_all(still_entered)
-        if len(still_entered) == _PRUNE_EVERY:
-            edges, still_entered = materialize(lookup(edges, settled, ["vertex"], "left_anti")), []
         reached = lookup(edges, frontier.withColumnRenamed("vertex", "src"), ["src"], "inner")
         nearest = reached.groupBy("vertex").agg(F.min("source").alias("source"))
         frontier = materialize(nearest.join(settled, "vertex", "left_anti"))
+        if len(still_entered) == _PRUNE_EVERY:
+            edges, still_entered = materialize(lookup(edges, settled, ["vertex"], "left_anti")), []
+    rest = _search_in_leaps(edges, frontier.withColumn("hops", F.lit(_LEAP_AFTER)))
+    return union_all([*levels, rest])
 
 
 def _relabel(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
@@ -51,23 +93,32 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``vertex``, the ``leader`` with the least hash among itself and its neighbours."""
+    lots = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id"))
+        for end in ("src", "dst")
+    ]
+    return (
+        edges.withColumn("drawn", F.least(*lots))
+        .withColumn("vertex", F.explode(F.array("src", "dst")))
+        .groupBy("vertex")
+        .agg(F.min("drawn")["id"].alias("leader"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` that has an edge to another one, with a ``component`` named after a member.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex merges into the
-    member of its neighbourhood with the least hash. The graph loses a constant share of its vertices
-    each time, so even long chains take a logarithmic number of iterations.
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex merges into its
+    leader. The graph loses a constant share of its vertices with each new hash, so even long chains
+    take a logarithmic number of iterations. A hash serves twice, because a hub takes on the least
+    of its neighbours' the first time, and with that absorbs them all the second.
     """
     edges = _simple(edges)
     contractions = []
     while not edges.isEmpty():
-        seed = F.lit(len(contractions))
-        lots = [F.struct(F.xxhash64(end, seed).alias("lot"), F.col(end).alias("id")) for end in ("src", "dst")]
-        leaders = materialize(
-            edges.select(F.explode(F.array("src", "dst")).alias("vertex"), F.least(*lots).alias("drawn"))
-            .groupBy("vertex")
-            .agg(F.min("drawn")["id"].alias("leader"))
-        )
+        leaders = materialize(_leaders(edges, seed=len(contractions) // 2))
         contractions.append(leaders)
         edges = _simple(_relabel(_relabel(edges, "src", leaders), "dst", leaders))
 

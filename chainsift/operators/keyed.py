@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsift.sources.folders import materialize
-
 # Into how many independent parts the rows of one key are split before they are ranked.
-_SALTS = 64
+_SALTS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with possibly hot keys to a table with one row per key.
+    """Join rows with possibly hot keys to a table with one row per key, of the same types.
 
     Spark broadcasts the table if its size allows, and otherwise splits the hot partitions of
     ``rows``. But it splits only a join whose partitioning nothing else relies on, and a table with
-    unique keys usually comes straight from an aggregation by them. Joining on the keys' hash as well
-    gives the join a partitioning of its own, so that it can always be split.
+    unique keys usually comes straight from an aggregation by them. Joining on the keys' hash as
+    well gives the join a partitioning of its own, so that it can always be split.
     """
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(
@@ -39,9 +37,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-def _keep_leading(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str
+def top_per_bounded_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str
 ) -> DataFrame:
+    """Like ``top_per_key`` in one shuffle, where the rows of a key are known to be few."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= n)
 
@@ -51,33 +50,9 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``n`` rows of each key in a total ``order``, numbered from 1 in column ``rank``.
 
-    Meant for ``n`` up to about a thousand. The rows of a key compete in salted parts first, so the
-    last step sees a bounded number of them however many there are.
+    Meant for ``n`` up to a thousand, of which a map task passes on only its own first ``n``. Those
+    compete in salted parts, so the last step sees a bounded number however many tasks there are.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), _SALTS)
-    finalists = _keep_leading(rows, [*keys, salt], order, n, rank)
-    return _keep_leading(finalists, keys, order, n, rank)
-
-
-def first_distinct_per_key(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, rank: str
-) -> DataFrame:
-    """The first ``n`` distinct rows of each key, numbered from 1 in column ``rank``.
-
-    Meant for large ``n`` and wide rows. Only keys that match a row of ``wanted`` take part. Rows
-    equal in ``keys`` and ``order`` must be copies.
-
-    A first pass reads only those columns and finds for each key a limit that at least ``n`` rows
-    reach: the key's rows are hashed into parts, each part names its first ``n / parts`` rows, and
-    the last of them all is the limit. It lies just past the true ``n``-th row. The second pass
-    drops the rows beyond it before it ranks, so no task sorts much more than ``n`` rows of a key.
-    """
-    position = F.struct(*order)
-    positions = lookup(rows.select(*keys, *order), wanted, wanted.columns, "left_semi").distinct()
-    salt = F.pmod(F.xxhash64(*order), _SALTS)
-    leaders = _keep_leading(positions, [*keys, salt], order, -(-n // _SALTS), rank)
-    limits = leaders.groupBy(*keys).agg(F.when(F.count("*") >= n, F.max(position)).alias("_limit"))
-
-    limited = lookup(rows, materialize(limits), keys, "inner")
-    kept = limited.where(F.col("_limit").isNull() | (position <= F.col("_limit"))).drop("_limit")
-    return _keep_leading(kept.distinct().repartition(*wanted.columns), keys, order, n, rank)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    finalists = top_per_bounded_key(salted, [*keys, "_salt"], order, n, rank).drop("_salt")
+    return top_per_bounded_key(finalists, keys, order, n, rank)

@@ -5,37 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.operators.keyed import top_per_key
+from chainsift.operators.keyed import top_per_bounded_key, top_per_key
 from chainsift.sources.folders import materialize
 
 
-def time_at_top(rows: DataFrame, row_id: str, step: str, order: Sequence[Column], n: int) -> DataFrame:
-    """For each row that is ever among the first ``n``: ``row_id``, ``first_step`` and ``last_step``.
+def time_at_top(
+    rows: DataFrame, row_id: str, step: str, order: Sequence[Column], n: int
+) -> DataFrame:
+    """The ``row_id``, ``first_step`` and ``last_step`` of each row ever among the first ``n``.
 
     A row joins at its ``step``, a whole number, and competes in ``order`` with all rows of that and
     earlier steps. Steps are counted up to the last one at which any row joins.
 
-    Replaying the steps one by one would be sequential, and ranking every prefix quadratic. Instead
-    the best ``n`` are found for aligned spans of 1, 2, 4, ... steps. The history before any step is
-    a union of at most one span per size, so each step ranks only ``n * log(steps)`` rows.
+    Only the best ``n`` of each step can matter, so all further work is bounded by the number of
+    steps. Replaying them one by one would be sequential, and ranking every prefix quadratic.
+    Instead the best ``n`` are found for aligned spans of 1, 2, 4, ... steps. The history before a
+    step is a union of at most one span per size, so each step ranks only ``n * log(steps)`` rows.
     """
     entrants = materialize(top_per_key(rows, [step], order, n, "_rank").drop("_rank"))
     first, last = entrants.agg(F.zeroifnull(F.min(step)), F.zeroifnull(F.max(step))).first()
 
     # At each size, spans pair up; the earlier span of a pair lies wholly before the later one.
-    sizes = F.sequence(F.lit(0), F.lit(max((last - first).bit_length() - 1, 0)))
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(max((last - first).bit_length() - 1, 0))))
     span = F.call_function("shiftright", F.col(step) - first, F.col("_size"))
-    placed = entrants.withColumn("_size", F.explode(sizes)).withColumn("_pair", F.shiftright(span, 1))
-    earlier = top_per_key(placed.where(span % 2 == 0), ["_size", "_pair"], order, n, "_rank")
-    later = placed.where(span % 2 == 1).select("_size", "_pair", F.col(step).alias("_now")).distinct()
+    placed = entrants.withColumn("_size", sizes).withColumn("_pair", F.shiftright(span, 1))
+    pair = ["_size", "_pair"]
+    earlier = top_per_bounded_key(placed.where(span % 2 == 0), pair, order, n, "_rank")
+    later = placed.where(span % 2 == 1).select(*pair, F.col(step).alias("_now")).distinct()
     contenders = (
-        earlier.join(later, ["_size", "_pair"])
+        earlier.join(later, pair)
         .select(*entrants.columns, "_now")
         .unionByName(entrants.withColumn("_now", F.col(step)))
     )
 
     # At most ``n`` rows join at a step, so a row that is pushed out lands within the first ``2n``.
-    standings = top_per_key(contenders, ["_now"], order, 2 * n, "_rank")
+    standings = top_per_bounded_key(contenders, ["_now"], order, 2 * n, "_rank")
     pushed_out = F.min(F.when(F.col("_rank") > n, F.col("_now")))
     return (
         standings.groupBy(row_id, F.col(step).alias("first_step"))

@@ -13,11 +13,13 @@ Query = Callable[[SparkSession, Data], DataFrame]
 
 AREAS = (
     "extract",
+    "audit",
     "wallets",
     "traffic",
     "discovery",
     "messages",
     "features",
+    "lookalikes",
     "training",
     "clusters",
     "requests",

@@ -1,26 +1,34 @@
 """The registry under the saved models: verdicts, and how far the clusters can be trusted."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsift.domain.contracts import contract_features
 from chainsift.functions.bytecode import code_bytes, opcode_counts, per_opcode
 from chainsift.functions.verdicts import RISKY, SAFE, prediction_of
-from chainsift.models.clusters import assign_clusters, model_array, squared_distance, with_scaled
+from chainsift.models.clusters import clusters_under, squared_distance, with_scaled
+from chainsift.models.fits import Fit, measure, weighted_points
 from chainsift.models.registry import all_models, newest_model
-from chainsift.models.training import cluster_moments, label_counts, weighted_points
+from chainsift.models.training import label_counts
 from chainsift.operators.keyed import top_per_key
+from chainsift.schemas import BIGINT, INT, record
 from chainsift.sources.folders import output_folder
+from chainsift.sources.literals import literal_table
 from chainsift.sources.sinks import replace_table
 from chainsift.sources.tables import Data, tables_of
 
+_MODEL_CLUSTER = record(model_version=BIGINT, cluster=INT)
+_MODEL_STEP = record(model_version=BIGINT, previous_version=BIGINT)
+
 
 def score_batch(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Score the whole registry with the newest saved model; invalid code gets no prediction."""
     tables = tables_of(spark, data)
+    model = newest_model(tables["saved_models"])
     counts = opcode_counts(code_bytes(F.col("bytecode")))
-    features = tables["smart_contracts"].select("contract_id", "address", counts.alias("counts"))
-    predictions = newest_model(tables["saved_models"]).assign(features).select(
+    predictions = model.assign(tables["smart_contracts"].withColumn("counts", counts)).select(
         "contract_id",
         "address",
         F.col("model.version").alias("model_version"),
@@ -34,17 +42,19 @@ def score_batch(spark: SparkSession, data: Data, output: str | None = None) -> D
 def cluster_labels(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Name the clusters of every saved model: the larger share of malicious labels is risky."""
     tables = tables_of(spark, data)
-    saved = tables["saved_models"]
-    points = weighted_points(contract_features(tables["smart_contracts"], "is_malicious"), "is_malicious")
-    members = assign_clusters(points, F.explode(model_array(all_models(saved)))).select(
-        F.col("model.version").alias("model_version"), "cluster", "is_malicious", "weight"
+    models = all_models(tables["saved_models"])
+    versions = [model.version for model in models]
+    members = (
+        contract_features(tables["smart_contracts"], "is_malicious")
+        .select("*", F.posexplode(clusters_under(models)).alias("index", "cluster"))
+        .withColumns({"model_version": F.lit(versions)[F.col("index")], "weight": F.lit(1)})
     )
-    every_cluster = saved.select("model_version", F.explode(F.lit([0, 1])).alias("cluster"))
+    every_cluster = literal_table(spark, product(versions, [0, 1]), _MODEL_CLUSTER)
     by_share = Window.partitionBy("model_version").orderBy(F.desc("malicious_share"), "cluster")
     names = (
         members.unionByName(every_cluster, allowMissingColumns=True)
-        .groupBy("model_version", "cluster")
-        .agg(F.zeroifnull(F.sum("weight")).alias("contracts"), *label_counts())
+        .groupBy(*_MODEL_CLUSTER.names)
+        .agg(F.count("weight").alias("contracts"), *label_counts())
         .withColumn("verdict", F.when(F.row_number().over(by_share) == 1, RISKY).otherwise(SAFE))
     )
     return replace_table(names, output_folder(spark, output) / "cluster_labels")
@@ -57,21 +67,27 @@ def model_version_drift(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = tables_of(spark, data)
     models = all_models(tables["saved_models"])
-    steps = F.arrays_zip(model_array(models[:-1]).alias("earlier"), model_array(models[1:]).alias("later"))
-    points = weighted_points(contract_features(tables["smart_contracts"])).select("*", F.inline(steps))
-    before = assign_clusters(points, F.col("earlier")).withColumnRenamed("cluster", "was")
+    versions = [model.version for model in models]
+    step, later = F.col("step"), F.slice("clusters", 2, len(models))
+    moves = (
+        contract_features(tables["smart_contracts"])
+        .withColumn("clusters", clusters_under(models))
+        .select("clusters", F.posexplode(later).alias("step", "now"))
+        .select(
+            F.lit(versions)[step + 1].alias("model_version"),
+            F.lit(versions)[step].alias("previous_version"),
+            F.col("clusters")[step].alias("was"),
+            "now",
+        )
+    )
 
     def contracts(was: int, now: int) -> Column:
-        matches = (F.col("was") == was) & (F.col("cluster") == now)
-        return F.sum(F.when(matches, F.col("weight")).otherwise(0))
+        return F.count_if((F.col("was") == was) & (F.col("now") == now))
 
-    versions = F.col("later.version").alias("model_version"), F.col("earlier.version").alias("previous_version")
-    every_step = spark.range(1, numPartitions=1).select(F.inline(steps)).select(*versions)
+    every_step = literal_table(spark, zip(versions[1:], versions), _MODEL_STEP)
     return (
-        assign_clusters(before, F.col("later"))
-        .select(*versions, "was", "cluster", "weight")
-        .unionByName(every_step, allowMissingColumns=True)
-        .groupBy("model_version", "previous_version")
+        moves.unionByName(every_step, allowMissingColumns=True)
+        .groupBy(*_MODEL_STEP.names)
         .agg(
             contracts(0, 0).alias("stayed_0"),
             contracts(1, 1).alias("stayed_1"),
@@ -85,7 +101,8 @@ def model_version_drift(spark: SparkSession, data: Data) -> DataFrame:
 def cluster_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The unscaled opcode counts in each cluster of the newest model: mean, median and maximum."""
     tables = tables_of(spark, data)
-    members = newest_model(tables["saved_models"]).assign(contract_features(tables["smart_contracts"]))
+    model = newest_model(tables["saved_models"])
+    members = model.assign(contract_features(tables["smart_contracts"]))
     n, contracts = F.col("n"), F.col("contracts")
     # A count can't exceed the length of the code, so the histogram behind the median stays small.
     return (
@@ -103,33 +120,37 @@ def cluster_profile(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _with_silhouette(members: DataFrame, fit: Fit) -> DataFrame:
+    """A row's mean squared distance to a cluster's rows is that to their mean plus their spread."""
+    if not fit.sizes.all():
+        return members.withColumn("silhouette", F.lit(0.0))
+    spreads = (fit.spreads / fit.sizes).tolist()
+    apart = [squared_distance(f"means[{i}]") + spread for i, spread in enumerate(spreads)]
+    cluster = F.col("cluster")
+    size = F.lit(fit.sizes.tolist())[cluster]
+    own, other = F.try_divide(F.col("apart")[cluster] * size, size - 1), F.col("apart")[1 - cluster]
+    return (
+        with_scaled(members, fit.model.column())
+        .withColumn("means", F.lit(fit.means.tolist()))
+        .withColumn("apart", F.array(*apart))
+        .withColumn("silhouette", F.zeroifnull(F.try_divide(other - own, F.greatest(own, other))))
+    )
+
+
 def cluster_silhouette(spark: SparkSession, data: Data) -> DataFrame:
     """Size, cost and mean silhouette of the newest model's clusters, by squared distance.
 
-    A row's mean squared distance to a cluster's rows is its squared distance to their mean plus
-    their spread. So two passes give the exact result, and no pair of rows is ever formed.
+    Two passes give the exact result, and no pair of rows is ever formed.
     """
     tables = tables_of(spark, data)
     model = newest_model(tables["saved_models"])
     points = weighted_points(contract_features(tables["smart_contracts"]))
-    moments = cluster_moments(points, model)
-    members = with_scaled(model.assign(points), model.column())
-
-    silhouette = F.lit(0.0)
-    if len(moments) == 2:
-        clusters, std, cluster = [moments[0], moments[1]], model.feature_std, F.col("cluster")
-        apart = [squared_distance(f"means[{i}]") + c.scaled_spread(std) for i, c in enumerate(clusters)]
-        members = members.withColumn("means", F.lit([c.scaled_mean(std) for c in clusters]))
-        members = members.withColumn("apart", F.array(*apart))
-        size = F.lit([c.rows for c in clusters])[cluster]
-        own, other = F.try_divide(F.col("apart")[cluster] * size, size - 1), F.col("apart")[1 - cluster]
-        silhouette = F.zeroifnull(F.try_divide(other - own, F.greatest(own, other)))
-
+    members = _with_silhouette(model.assign(points), *measure(points, [model]))
     weight = F.col("weight")
     return members.groupBy("cluster").agg(
         F.sum(weight).alias("contracts"),
         F.sum(weight * F.col("cost")).alias("cost"),
-        (F.sum(weight * silhouette) / F.sum(weight)).alias("mean_silhouette"),
+        (F.sum(weight * F.col("silhouette")) / F.sum(weight)).alias("mean_silhouette"),
     )
 
 

@@ -19,7 +19,8 @@ shares AS (
            coalesce(avg(is_malicious::INT), 0) AS malicious_share
     FROM (SELECT model_version, unnest([0, 1]) AS cluster FROM saved_models)
     LEFT JOIN assigned USING (model_version, cluster) GROUP BY ALL)
-SELECT *, IF(row_number() OVER (PARTITION BY model_version ORDER BY malicious_share DESC, cluster) = 1,
+SELECT *, IF(row_number() OVER (PARTITION BY model_version
+                                ORDER BY malicious_share DESC, cluster) = 1,
              'RISKY', 'SAFE') AS verdict
 FROM shares
 """
@@ -30,7 +31,8 @@ steps AS (
     SELECT model_version, lag(model_version) OVER (ORDER BY model_version) AS previous_version
     FROM saved_models QUALIFY previous_version IS NOT NULL),
 moves AS (
-    SELECT *, lag(cluster) OVER (PARTITION BY contract_id ORDER BY model_version) AS was FROM assigned)
+    SELECT *, lag(cluster) OVER (PARTITION BY contract_id ORDER BY model_version) AS was
+    FROM assigned)
 SELECT model_version, previous_version,
        count(*) FILTER (was = 0 AND cluster = 0) AS stayed_0,
        count(*) FILTER (was = 1 AND cluster = 1) AS stayed_1,
@@ -63,7 +65,8 @@ FROM members GROUP BY cluster
 CENTRE_OUTLIERS = f"""
 {_CLUSTERED}
 SELECT cluster,
-       row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, contract_id)::INT AS outlier_rank,
+       row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, contract_id)::INT
+           AS outlier_rank,
        contract_id, address, distance
 FROM newest QUALIFY outlier_rank <= 100
 """

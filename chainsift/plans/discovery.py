@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.defaults import DISCOVERY_SIZE, LIST_CAP, SCORED_CHAIN
-from chainsift.domain.addresses import address_list
-from chainsift.domain.chain import creations, newest_first, on_chain, receiver, sender
-from chainsift.domain.enrichment import list_entries
-from chainsift.domain.messages import readable_messages, usable_messages
-from chainsift.functions.payloads import list_lengths, transaction_times
-from chainsift.functions.times import HOUR, floor_div
+from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.chain import creations, newest_first, on_chain, receiver
+from chainsift.domain.enrichment import transaction_lists
+from chainsift.domain.messages import each_entry, readable_messages, usable_messages
+from chainsift.functions.payloads import LISTS, list_lengths, message_fields, transaction_times
+from chainsift.functions.times import HOUR, day_of_epoch, floor_div
 from chainsift.jobs.publishing import publish_newest, publish_registry
 from chainsift.operators.leaderboard import time_at_top
+from chainsift.operators.ordered import exact_median
 from chainsift.sources.folders import materialize, scratch
 from chainsift.sources.tables import Data, tables_of
 from chainsift.sources.topics import FolderTopic
@@ -35,7 +36,8 @@ def message_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Publish a message for every registered contract, and summarise each as decoded again."""
     topic = FolderTopic(scratch(spark))
     publish_registry(tables_of(spark, data), topic)
-    return readable_messages(topic.read()).select(
+    fields = message_fields("address", "bytecode", "supply", *LISTS, entry=["timeStamp"])
+    return readable_messages(topic.read(), fields).select(
         "address",
         F.length("bytecode").alias("bytecode_length"),
         "supply",
@@ -48,21 +50,21 @@ def tx_lists(spark: SparkSession, data: Data, list_cap: int = LIST_CAP) -> DataF
     """The entries of each registered contract's two transaction lists, with their direction."""
     tables = tables_of(spark, data)
     registered = address_list(on_chain(tables["smart_contracts"]))
-    details = ["block_timestamp", "value_wei", "from_address", "to_address"]
     direction = (
-        F.when(sender() == receiver(), "self")
-        .when(sender() == F.col("address"), "out")
+        F.when(F.col("sender") == F.col("receiver"), "self")
+        .when(F.col("sender") == F.col("address"), "out")
         .otherwise("in")
     )
-    return list_entries(registered, tables, details, cap=list_cap).select(
+    details = ["block_timestamp", "value_wei", direction.alias("direction")]
+    return each_entry(transaction_lists(registered, tables, details, cap=list_cap)).select(
         "address",
         "list_name",
         "list_position",
-        "hash",
-        "block_number",
-        "block_timestamp",
-        "value_wei",
-        direction.alias("direction"),
+        "entry.hash",
+        "entry.block_number",
+        "entry.block_timestamp",
+        "entry.value_wei",
+        "entry.direction",
     )
 
 
@@ -85,14 +87,46 @@ def discover_hourly(spark: SparkSession, data: Data, contracts: int = DISCOVERY_
     )
 
 
+def _created_contracts(transactions: DataFrame) -> DataFrame:
+    made = creations(transactions)
+    return made.groupBy("address").agg(F.min("block_timestamp").alias("created_at"))
+
+
+def discovery_latency(spark: SparkSession, data: Data) -> DataFrame:
+    """Per UTC day of creation: how many contracts reached the topic, and after how many seconds.
+
+    A scam does most of its harm early, so this bounds how useful a verdict can be. The delay runs
+    from a contract's first creation to its first usable message.
+    """
+    tables = tables_of(spark, data)
+    sent = by_address(usable_messages(tables["contract_messages"]))
+    first_sent = sent.groupBy("address").agg(F.unix_seconds(F.min("arrived_at")).alias("sent_at"))
+    day = day_of_epoch("created_at").alias("creation_day")
+    histogram = materialize(
+        _created_contracts(tables["chain_transactions"])
+        .join(first_sent, "address", "left")
+        .groupBy(day, (F.col("sent_at") - F.col("created_at")).alias("delay"))
+        .agg(F.count("*").alias("created"), F.count("sent_at").alias("published"))
+    )
+    medians = exact_median(histogram, ["creation_day"], "delay", "published", width=HOUR)
+    return (
+        histogram.groupBy("creation_day")
+        .agg(
+            F.sum("created").alias("created"),
+            F.sum("published").alias("published"),
+            F.max("delay").alias("max_delay"),
+        )
+        .join(medians.withColumnRenamed("median", "median_delay"), "creation_day", "left")
+    )
+
+
 def discovery_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Created contracts that are neither in the prediction log nor usable on the topic."""
     tables = tables_of(spark, data)
     transactions = tables["chain_transactions"]
     on_topic = usable_messages(tables["contract_messages"]).select("address")
     covered = address_list(on_topic.union(tables["prediction_log"].select("address")))
-    created = creations(transactions).groupBy("address").agg(F.min("block_timestamp").alias("created_at"))
-    gaps = materialize(created.join(covered, "address", "left_anti"))
+    gaps = materialize(_created_contracts(transactions).join(covered, "address", "left_anti"))
     calls = (
         on_chain(transactions)
         .groupBy(receiver().alias("address"))

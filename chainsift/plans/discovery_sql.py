@@ -1,6 +1,14 @@
 """The results of the discovery queries in plain DuckDB SQL."""
 
-from chainsift.plans.shared_sql import CHAIN, ENRICHED, LIST_LENGTHS, LOG, MESSAGES, TIME_LIST
+from chainsift.plans.shared_sql import (
+    CHAIN,
+    ENRICHED,
+    LIST_LENGTHS,
+    LOG,
+    MESSAGES,
+    TIME_LIST,
+    day_of,
+)
 
 _NEWEST_FIRST = "block_number DESC, transaction_index, hash"
 
@@ -46,6 +54,17 @@ SELECT hash, address, count(run) AS times_published, to_timestamp(min(run)) AS f
 FROM creations LEFT JOIN published USING (hash) GROUP BY ALL
 """
 
+DISCOVERY_LATENCY = f"""
+WITH {CHAIN}, {MESSAGES},
+delays AS (
+    SELECT min(block_timestamp) AS created_at,
+           epoch_us(min(arrived_at)) // 1000000 - min(block_timestamp) AS delay
+    FROM creations c LEFT JOIN usable u ON lower(u.address) = c.address GROUP BY c.address)
+SELECT {day_of("created_at")} AS creation_day, count(*) AS created, count(delay) AS published,
+       max(delay) AS max_delay, median(delay)::DOUBLE AS median_delay
+FROM delays GROUP BY creation_day
+"""
+
 DISCOVERY_GAPS = f"""
 WITH {CHAIN}, {LOG}, {MESSAGES}
 SELECT address, min(block_timestamp) AS created_at,

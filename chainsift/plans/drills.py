@@ -43,7 +43,7 @@ def stream_land_restart(spark: SparkSession, data: Data) -> DataFrame:
 def stream_score_restart(spark: SparkSession, data: Data) -> DataFrame:
     """Let the scorer fail between log and index, restart it, and set the index against the log."""
     tables = tables_of(spark, data)
-    store = Store(scratch(spark), tables["saved_models"])
+    store = Store(scratch(spark), tables)
     replay = Replay(tables["contract_messages"], "record_offset")
     model, outage = store.models.newest(), _Outage()
 
@@ -58,6 +58,7 @@ def stream_score_restart(spark: SparkSession, data: Data) -> DataFrame:
                 raise
             score()
 
-    logged = by_address(store.predictions.read()).groupBy("address").agg(F.count("*").alias("log_rows"))
+    log = by_address(store.predictions.read())
+    logged = log.groupBy("address").agg(F.count("*").alias("log_rows"))
     index = store.index.read("address", "origin_id", "prediction")
     return index.withColumnRenamed("origin_id", "record_offset").join(logged, "address", "left")

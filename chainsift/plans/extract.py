@@ -24,8 +24,7 @@ def extract_all(spark: SparkSession, data: Data, output: str | None = None) -> D
 def wallet_extract(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Extract the active wallets and their address list, and summarise each written document."""
     extract = _extract(spark, data, output)
-    wallets = extract.wallets()
-    extract.wallet_addresses(wallets)
+    wallets, _ = concurrently(spark, [extract.wallets, extract.wallet_addresses])
     return wallets.select(
         "wallet_id",
         "address",
@@ -56,8 +55,7 @@ def multi_wallet_extract(spark: SparkSession, data: Data, output: str | None = N
 def contract_extract(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Extract the registered contracts and their address list; the code is shown by its length."""
     extract = _extract(spark, data, output)
-    contracts = extract.smart_contracts()
-    extract.contract_addresses(contracts)
+    contracts, _ = concurrently(spark, [extract.smart_contracts, extract.contract_addresses])
     return contracts.withColumn("bytecode_length", F.length("bytecode")).drop(
         "bytecode", "is_malicious"
     )

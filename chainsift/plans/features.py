@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.domain.contracts import contract_features, with_code
+from chainsift.domain.contracts import contract_features, with_code, with_valid_code
 from chainsift.domain.messages import record_features
 from chainsift.functions.bytecode import (
     OPCODES,
     code_fault,
-    code_fingerprint,
     count_bytes,
     instructions_only,
     opcode_counts,
@@ -18,8 +17,9 @@ from chainsift.functions.times import utc_day
 from chainsift.models.clusters import FEATURES, SCALED, with_scaled
 from chainsift.models.registry import newest_model
 from chainsift.models.training import fit_scaler
-from chainsift.operators.keyed import lookup
+from chainsift.schemas import INT, record
 from chainsift.sources.folders import materialize, output_folder
+from chainsift.sources.literals import literal_table
 from chainsift.sources.sinks import replace_table
 from chainsift.sources.tables import Data, tables_of
 
@@ -29,11 +29,8 @@ _PERCENTILE_LEVELS = [25, 50, 75, 90, 99]
 _QUANTILE_ACCURACY = 2_000
 
 
-def _count_table(contracts: DataFrame, size_name: str) -> DataFrame:
-    """The size of each contract's ``code`` and a column for each of its opcode counts."""
-    counted = contracts.withColumn("counts", opcode_counts(F.col("code")))
-    counts = [F.col("counts")[i].alias(f"n_{opcode.lower()}") for i, opcode in enumerate(OPCODES)]
-    return counted.select("contract_id", F.length("code").alias(size_name), *counts)
+def _count_columns() -> list[Column]:
+    return [F.col("counts")[i].alias(f"n_{opcode.lower()}") for i, opcode in enumerate(OPCODES)]
 
 
 def _each_byte_value() -> Column:
@@ -43,33 +40,49 @@ def _each_byte_value() -> Column:
 def opcode_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The model's ten opcode counts per registered contract. Every byte counts, push data included.
 
-    Contracts with missing or invalid code go to a quarantine table instead.
+    Contracts with missing or invalid code go to a quarantine table instead. The code is read once
+    for both.
     """
-    contracts = tables_of(spark, data)["smart_contracts"].select("contract_id", "bytecode")
-    faulty = contracts.withColumn("reason", code_fault(F.col("bytecode"))).dropna(subset="reason")
+    code, bytecode = F.col("code"), F.col("bytecode")
+    counted = materialize(
+        with_code(tables_of(spark, data)["smart_contracts"]).select(
+            "contract_id",
+            F.length(code).alias("code_bytes"),
+            opcode_counts(code).alias("counts"),
+            F.when(code.isNull(), bytecode).alias("bytecode"),
+            code_fault(bytecode, code).alias("reason"),
+        )
+    )
+    valid = F.col("reason").isNull()
+    faulty = counted.where(~valid).select("contract_id", "bytecode", "reason")
     replace_table(faulty, output_folder(spark, output) / "invalid_code")
-    return _count_table(with_code(contracts), "code_bytes")
+    return counted.where(valid).select("contract_id", "code_bytes", *_count_columns())
 
 
 def opcode_features_skip_push(spark: SparkSession, data: Data) -> DataFrame:
     """The ten opcode counts among real instructions, without the data bytes of pushes."""
-    contracts = with_code(tables_of(spark, data)["smart_contracts"])
-    return _count_table(contracts.withColumn("code", instructions_only(F.col("code"))), "instructions")
+    return (
+        with_valid_code(tables_of(spark, data)["smart_contracts"])
+        .withColumn("code", instructions_only(F.col("code")))
+        .withColumn("counts", opcode_counts(F.col("code")))
+        .select("contract_id", F.length("code").alias("instructions"), *_count_columns())
+    )
 
 
 def opcode_histogram(spark: SparkSession, data: Data) -> DataFrame:
     """How often each byte value occurs in each registered contract's code, if at all."""
-    contracts = with_code(tables_of(spark, data)["smart_contracts"])
+    contracts = with_valid_code(tables_of(spark, data)["smart_contracts"])
     return contracts.select("contract_id", _each_byte_value()).where(F.col("occurrences") > 0)
 
 
 def opcode_signal(spark: SparkSession, data: Data) -> DataFrame:
     """For each of the 256 byte values, its use by contracts labelled malicious and harmless."""
     malicious, occurrences = F.col("is_malicious"), F.col("occurrences")
-    labelled = with_code(tables_of(spark, data)["smart_contracts"].where(malicious.isNotNull()))
-    every_value = spark.range(256, numPartitions=1).select(F.col("id").cast("int").alias("byte_value"))
+    labelled = tables_of(spark, data)["smart_contracts"].where(malicious.isNotNull())
+    every_value = literal_table(spark, zip(range(256)), record(byte_value=INT))
     return (
-        labelled.select("is_malicious", _each_byte_value())
+        with_valid_code(labelled)
+        .select("is_malicious", _each_byte_value())
         .unionByName(every_value, allowMissingColumns=True)
         .groupBy("byte_value")
         .agg(
@@ -84,12 +97,15 @@ def opcode_signal(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_opcode_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated quantiles of each opcode count over the registry, to show the long tails."""
-    features = contract_features(tables_of(spark, data)["smart_contracts"])
     shares = [level / 100 for level in _PERCENTILE_LEVELS]
-    quantiles = [F.percentile_approx(F.col("counts")[i], shares, _QUANTILE_ACCURACY) for i in FEATURES]
     return (
-        features.agg(F.count("*").alias("contracts"), F.array(*quantiles).alias("quantiles"))
-        .select("contracts", per_opcode(quantiles="quantiles"))
+        contract_features(tables_of(spark, data)["smart_contracts"])
+        .select(per_opcode(n="counts"))
+        .groupBy("opcode")
+        .agg(
+            F.count("*").alias("contracts"),
+            F.percentile_approx("n", shares, _QUANTILE_ACCURACY).alias("quantiles"),
+        )
         .select("opcode", "contracts", F.posexplode("quantiles").alias("index", "approx_count"))
         .withColumn("percentile_level", F.lit(_PERCENTILE_LEVELS)[F.col("index")])
         .select("opcode", "percentile_level", "contracts", "approx_count")
@@ -97,7 +113,7 @@ def approx_opcode_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def scaler_stats(spark: SparkSession, data: Data) -> DataFrame:
-    """Per opcode, the statistics of its count over the usable messages that the scaler learns from."""
+    """Per opcode, the statistics of its count over the usable messages, which the scaler learns."""
     statistics = {
         "mean_count": F.avg,
         "feature_std": lambda count: F.zeroifnull(F.stddev_samp(count)),
@@ -118,18 +134,19 @@ def scaler_stats(spark: SparkSession, data: Data) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data: Data) -> DataFrame:
     """Fit the scaler on the registry and give each contract's scaled opcode counts."""
-    features = materialize(contract_features(tables_of(spark, data)["smart_contracts"], "contract_id"))
-    scaler = fit_scaler(features.withColumn("weight", F.lit(1)))
+    contracts = tables_of(spark, data)["smart_contracts"]
+    features = materialize(contract_features(contracts, "contract_id"))
+    scaler = fit_scaler(features.withColumn("weight", F.lit(1))).model
     return with_scaled(features, scaler.column()).select("contract_id", *SCALED)
 
 
 def feature_drift_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Per day of arrival and opcode, the spread of its count against the newest saved scaler's."""
     tables = tables_of(spark, data)
-    expected = F.lit(newest_model(tables["saved_models"]).feature_std)
+    cells = per_opcode(n="counts", expected=F.lit(newest_model(tables["saved_models"]).feature_std))
     return (
         record_features(tables["contract_messages"], "arrived_at")
-        .select(utc_day("arrived_at").alias("arrival_day"), per_opcode(n="counts", expected=expected))
+        .select(utc_day("arrived_at").alias("arrival_day"), cells)
         .groupBy("arrival_day", "opcode", "expected")
         .agg(
             F.count("*").alias("messages"),
@@ -139,26 +156,3 @@ def feature_drift_daily(spark: SparkSession, data: Data) -> DataFrame:
         .withColumn("std_ratio", F.try_divide("day_std", "expected"))
         .drop("expected")
     )
-
-
-def malicious_code_matches(spark: SparkSession, data: Data) -> DataFrame:
-    """Unlabelled contracts whose non-empty code is that of a contract labelled malicious."""
-    malicious = F.col("is_malicious")
-    contracts = (
-        with_code(tables_of(spark, data)["smart_contracts"])
-        .where(F.length("code") > 0)
-        .withColumn("fingerprint", code_fingerprint(F.col("bytecode")))
-    )
-    known_bad = (
-        contracts.where(malicious.isNotNull())
-        .groupBy("fingerprint")
-        .agg(
-            F.count_if(malicious).alias("malicious_matches"),
-            F.count_if(~malicious).alias("harmless_matches"),
-            F.min(F.when(malicious, F.col("contract_id"))).alias("example_id"),
-        )
-        .where(F.col("malicious_matches") > 0)
-    )
-    unlabelled = contracts.where(malicious.isNull())
-    suspects = unlabelled.select("fingerprint", "contract_id", "address", "chain_id")
-    return lookup(suspects, known_bad, ["fingerprint"], "inner").drop("fingerprint")

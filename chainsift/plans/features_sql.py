@@ -1,6 +1,7 @@
 """The results of the exact feature queries in plain DuckDB SQL."""
 
 from chainsift.plans.shared_sql import (
+    CODES,
     CONTRACT_FEATURES,
     EACH_OPCODE,
     MESSAGE_FEATURES,
@@ -21,6 +22,16 @@ WITH {CONTRACT_FEATURES}
 SELECT contract_id, len(bytes)::INT AS code_bytes, {_per_opcode("{n} AS n_{name}")} FROM features
 """
 
+OPCODE_FEATURES_SKIP_PUSH = f"""
+WITH {CODES},
+counted AS (
+    SELECT *, [len([i FOR i IN instructions IF i = printf('%02x', value)])
+               FOR value IN {OPCODE_BYTES}]::INT[] AS counts
+    FROM disassembled)
+SELECT contract_id, len(instructions)::INT AS instructions, {_per_opcode("{n} AS n_{name}")}
+FROM counted
+"""
+
 OPCODE_HISTOGRAM = f"""
 WITH {CONTRACT_FEATURES}
 SELECT contract_id, byte_value, count(*)::INT AS occurrences
@@ -66,15 +77,3 @@ SELECT arrival_day, opcode, count(*) AS messages, avg(n) AS mean_count, stddev_s
        stddev_samp(n) / nullif(max(expected), 0) AS std_ratio
 FROM cells GROUP BY ALL
 """
-
-MALICIOUS_CODE_MATCHES = f"""
-WITH codes AS (
-    SELECT *, lower(regexp_replace(bytecode, '^0x', '')) AS digits
-    FROM smart_contracts WHERE {VALID_CODE} AND digits <> '')
-SELECT c.contract_id, c.address, c.chain_id,
-       count(*) FILTER (twin.is_malicious) AS malicious_matches,
-       count(*) FILTER (NOT twin.is_malicious) AS harmless_matches,
-       min(twin.contract_id) FILTER (twin.is_malicious) AS example_id
-FROM codes c JOIN codes twin USING (digits)
-WHERE c.is_malicious IS NULL GROUP BY ALL HAVING malicious_matches > 0
-"""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.domain.addresses import by_address, listed_in
-from chainsift.domain.chain import each_party, on_chain
-from chainsift.domain.messages import readable_messages, rejected, screen
-from chainsift.functions.payloads import entries, list_lengths, message_fields
+from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.chain import by_party, on_chain
+from chainsift.domain.messages import each_entry, readable_messages, rejected, screen
+from chainsift.functions.payloads import LISTS, entries, list_lengths, message_fields
 from chainsift.functions.text import is_filled, lower_or_null, whole_number
 from chainsift.functions.times import HOUR, parse_clock
+from chainsift.operators.keyed import lookup
 from chainsift.operators.ordered import join_as_of
 from chainsift.sources.folders import materialize, output_folder
 from chainsift.sources.sinks import replace_table
@@ -18,24 +19,19 @@ from chainsift.sources.tables import Data, tables_of
 def message_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """One typed row for each entry of each readable message's two transaction lists."""
     entry = ["hash", "blockNumber", "timeStamp", "from", "to", "value"]
-    fields = message_fields("address", "tx", "itx", entry=entry)
-    return (
-        readable_messages(tables_of(spark, data)["contract_messages"], fields)
-        .withColumn("address", lower_or_null("address"))
-        .unpivot(["record_offset", "address"], ["tx", "itx"], "list_name", "entries")
-        .select("record_offset", "address", "list_name", F.posexplode("entries").alias("index", "entry"))
-        .select(
-            "record_offset",
-            "list_name",
-            (F.col("index") + 1).alias("list_position"),
-            "address",
-            "entry.hash",
-            whole_number("entry.blockNumber").alias("block_number"),
-            whole_number("entry.timeStamp").alias("block_timestamp"),
-            lower_or_null("entry.from").alias("from_address"),
-            lower_or_null("entry.to").alias("to_address"),
-            F.col("entry.value").alias("value_wei"),
-        )
+    fields = message_fields("address", *LISTS, entry=entry)
+    messages = readable_messages(tables_of(spark, data)["contract_messages"], fields)
+    return each_entry(messages.withColumn("address", lower_or_null("address"))).select(
+        "record_offset",
+        "list_name",
+        "list_position",
+        "address",
+        "entry.hash",
+        whole_number("entry.blockNumber").alias("block_number"),
+        whole_number("entry.timeStamp").alias("block_timestamp"),
+        lower_or_null("entry.from").alias("from_address"),
+        lower_or_null("entry.to").alias("to_address"),
+        F.col("entry.value").alias("value_wei"),
     )
 
 
@@ -48,21 +44,22 @@ def message_quarantine(spark: SparkSession, data: Data, output: str | None = Non
 
 
 def contract_activity(spark: SparkSession, data: Data) -> DataFrame:
-    """Per contract, its last message's list lengths beside the history that all its messages show."""
-    fields = message_fields("address", "tx", "itx", entry=["hash", "timeStamp"])
+    """Per contract, its last message's list lengths beside the history of all its messages."""
+    fields = message_fields("address", *LISTS, entry=["hash", "timeStamp"])
     messages = readable_messages(tables_of(spark, data)["contract_messages"], fields)
+    every_entry = F.posexplode_outer(F.concat(*map(entries, LISTS)))
+    lengths = "num_transactions", "num_internal_transactions"
     time = whole_number("entry.timeStamp")
     return (
         by_address(messages.where(is_filled("address")))
         .select("*", *list_lengths())
-        .select("*", F.posexplode_outer(F.concat(entries("tx"), entries("itx"))).alias("index", "entry"))
+        .select("*", every_entry.alias("index", "entry"))
         .groupBy("address")
         .agg(
             # Every message has exactly one row that is its first entry or stands in for it.
             F.count_if(F.zeroifnull("index") == 0).alias("messages"),
             F.max("record_offset").alias("last_offset"),
-            F.max_by("num_transactions", "record_offset").alias("num_transactions"),
-            F.max_by("num_internal_transactions", "record_offset").alias("num_internal_transactions"),
+            *[F.max_by(length, "record_offset").alias(length) for length in lengths],
             F.count_distinct("entry.hash").alias("known_hashes"),
             F.min(time).alias("first_seen"),
             F.max(time).alias("last_seen"),
@@ -84,9 +81,10 @@ def throttled_messages(spark: SparkSession, data: Data) -> DataFrame:
             "record_offset", "address", sent_at.alias("sent_at")
         )
     )
-    parties = on_chain(tables["chain_transactions"]).select(each_party(), "hash", "block_timestamp")
+    parties = by_party(on_chain(tables["chain_transactions"]))
     transactions = (
-        listed_in(parties, "address", suspects.select("address").distinct())
+        lookup(parties, address_list(suspects), ["address"], "left_semi")
+        .select("address", "hash", "block_timestamp")
         .distinct()
         .withColumns({"sent_at": F.col("block_timestamp"), "missed_transactions": F.lit(1)})
     )

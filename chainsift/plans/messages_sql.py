@@ -47,7 +47,8 @@ THROTTLED_MESSAGES = rf"""
 WITH {MESSAGES}, {CHAIN},
 suspects AS (
     SELECT record_offset, lower(address) AS address,
-           IF(regexp_full_match("timestamp", '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'),
+           IF(regexp_full_match("timestamp",
+                                '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'),
               TRY_CAST("timestamp" AS TIMESTAMP), NULL) AS clock,
            floor(coalesce(epoch(clock), epoch(arrived_at)))::BIGINT AS sent_at
     FROM messages m WHERE address <> '' AND coalesce(len(m.tx), 0) = 0)

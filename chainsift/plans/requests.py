@@ -7,7 +7,7 @@ from chainsift.domain.addresses import address_list, by_address
 from chainsift.domain.messages import readable_messages
 from chainsift.domain.predictions import current_verdicts, rating
 from chainsift.domain.requests import answer_requests, scoring_requests, verdict_requests
-from chainsift.functions.payloads import list_lengths
+from chainsift.functions.payloads import LISTS, list_lengths, message_fields
 from chainsift.functions.text import is_address, is_filled, lower_or_null
 from chainsift.functions.times import MICROS, utc_day
 from chainsift.functions.verdicts import answer
@@ -23,10 +23,12 @@ def request_intake(spark: SparkSession, data: Data) -> DataFrame:
     """Publish a message for each requested, unscored contract, spelled as first requested."""
     tables, folder = tables_of(spark, data), scratch(spark)
     topic = FolderTopic(folder / "topic")
-    scored = address_list(tables["prediction_log"])
-    requested = publish_requested(tables, topic, scored, folder / "rejected_requests")
-    published = readable_messages(topic.read()).select("address", "bytecode", "supply", *list_lengths())
-    return requested.join(published, "address").select("request_id", *published.columns)
+    scored, rejects = address_list(tables["prediction_log"]), folder / "rejected_requests"
+    requested = publish_requested(tables["score_requests"], scored, rejects, tables, topic)
+    fields = message_fields("address", "bytecode", "supply", *LISTS, entry=["blockNumber"])
+    messages = readable_messages(topic.read(), fields)
+    published = messages.select("address", "bytecode", "supply", *list_lengths())
+    return published.join(requested, "address", "left").select("request_id", *published.columns)
 
 
 def result_lookup(spark: SparkSession, data: Data) -> DataFrame:
@@ -40,7 +42,9 @@ def result_lookup_as_of(spark: SparkSession, data: Data) -> DataFrame:
     tables = tables_of(spark, data)
     log = tables["prediction_log"]
     asked = verdict_requests(tables["score_requests"]).select(
-        "request_id", F.lower("address").alias("address"), F.unix_micros("requested_at").alias("time")
+        "request_id",
+        F.lower("address").alias("address"),
+        F.unix_micros("requested_at").alias("time"),
     )
     ratings = by_address(log).select("address", F.unix_micros("scored_at").alias("time"), rating())
     rated = join_as_of(asked, ratings, "address", "time", "rating", F.max, width=600 * MICROS)
@@ -76,8 +80,9 @@ def score_worklist(spark: SparkSession, data: Data) -> DataFrame:
 def request_wait_times(spark: SparkSession, data: Data) -> DataFrame:
     """Per day, how many scoring requests found a prediction, waited for one or never got one."""
     tables = tables_of(spark, data)
-    first_scored = by_address(tables["prediction_log"]).groupBy("address").agg(F.min("scored_at").alias("scored_at"))
-    asked = scoring_requests(tables["score_requests"]).withColumn("address", lower_or_null("address"))
+    log, requests = tables["prediction_log"], tables["score_requests"]
+    first_scored = by_address(log).groupBy("address").agg(F.min("scored_at").alias("scored_at"))
+    asked = scoring_requests(requests).withColumn("address", lower_or_null("address"))
     wait = F.unix_micros("scored_at") - F.unix_micros("requested_at")
     classes = {
         "invalid": F.col("address").isNull(),

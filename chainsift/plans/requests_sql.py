@@ -11,7 +11,8 @@ WITH {CHAIN}, {LOG},
 firsts AS (
     SELECT min(request_id) AS request_id, arg_min(address, request_id) AS spelling
     FROM score_requests
-    WHERE endpoint = 'predict' AND {PROPER_ADDRESS} AND lower(address) NOT IN (SELECT address FROM log)
+    WHERE endpoint = 'predict' AND {PROPER_ADDRESS}
+      AND lower(address) NOT IN (SELECT address FROM log)
     GROUP BY lower(address)),
 wanted AS (SELECT lower(spelling) AS address FROM firsts), {ENRICHED}
 SELECT request_id, spelling AS address, bytecode, supply, {LIST_LENGTHS}
@@ -29,7 +30,8 @@ WITH {LOG},
 told AS (
     SELECT request_id, l.address, l.log_id, l.verdict, {_STATUS}
     FROM score_requests r
-    LEFT JOIN log l ON l.address = lower(r.address) AND r.address <> '' AND scored_at <= requested_at
+    LEFT JOIN log l
+        ON l.address = lower(r.address) AND r.address <> '' AND scored_at <= requested_at
     WHERE endpoint = 'result'
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY l.log_id DESC) = 1)
 SELECT request_id, status, told.log_id, IF(status = 'Completed', told.verdict, NULL) AS verdict,

@@ -19,7 +19,7 @@ from chainsift.functions.verdicts import RISKY, SAFE
 from chainsift.operators.graph import connected_components, nearest_sources
 from chainsift.operators.keyed import lookup
 from chainsift.sources.folders import materialize
-from chainsift.sources.tables import Data, tables_of
+from chainsift.sources.tables import Data, Tables, tables_of
 
 
 def top_risky_contracts(spark: SparkSession, data: Data, contracts: int = 100) -> DataFrame:
@@ -68,10 +68,9 @@ def deployer_risk(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def contract_fund_flows(spark: SparkSession, data: Data) -> DataFrame:
-    """Each scored contract's verdict, the wei it took from and paid to others, and its top payee."""
-    tables = tables_of(spark, data)
-    pairs = (
+def _paid_between(tables: Tables) -> DataFrame:
+    """The total ``value`` of the distinct payments from each ``sender`` to another ``receiver``."""
+    return (
         payments(tables["chain_transactions"], tables["internal_transactions"])
         .where(F.col("sender") != F.col("receiver"))
         .select("hash", "trace_index", "sender", "receiver", wei("value_wei").alias("value"))
@@ -80,9 +79,41 @@ def contract_fund_flows(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("sender", "receiver")
         .agg(F.sum("value").alias("value"))
     )
+
+
+def deployer_payouts(spark: SparkSession, data: Data) -> DataFrame:
+    """Contracts that paid their own deployer, beside what they took from everyone else.
+
+    A ``payout_share`` near 1 means that the deployer has drained the users' money. It is null if no
+    one else paid in. A contract that several creations name belongs to the smallest deployer.
+    """
+    tables = tables_of(spark, data)
+    made = creations(tables["chain_transactions"])
+    deployers = made.groupBy("address").agg(F.min("deployer").alias("deployer"))
+    sides = _paid_between(tables).withColumn("address", F.explode(F.array("sender", "receiver")))
+    pays, value = F.col("address") == F.col("sender"), F.col("value")
+    taken = F.zeroifnull(F.sum(F.when(~pays & (F.col("sender") != F.col("deployer")), value)))
+    paid_out = F.sum(F.when(pays & (F.col("receiver") == F.col("deployer")), value))
+    return (
+        lookup(sides, deployers, ["address"], "inner")
+        .groupBy("address", "deployer")
+        .agg(
+            taken.alias("taken_wei"),
+            paid_out.alias("payout_wei"),
+            F.try_divide(paid_out.cast("double"), taken.cast("double")).alias("payout_share"),
+        )
+        .where(F.col("payout_wei").isNotNull())
+        .join(current_verdicts(tables["prediction_log"]), "address", "left")
+    )
+
+
+def contract_fund_flows(spark: SparkSession, data: Data) -> DataFrame:
+    """Each scored contract's verdict, the wei it took in and paid out, and its top payee."""
+    tables = tables_of(spark, data)
     pays, value = F.col("side") == 0, F.col("value")
     flows = (
-        pairs.select("*", F.posexplode(F.array("sender", "receiver")).alias("side", "address"))
+        _paid_between(tables)
+        .select("*", F.posexplode(F.array("sender", "receiver")).alias("side", "address"))
         .groupBy("address")
         .agg(
             F.sum(F.when(~pays, value)).alias("in_wei"),
@@ -101,7 +132,8 @@ def risky_fund_tracing(spark: SparkSession, data: Data) -> DataFrame:
     tables = tables_of(spark, data)
     sources = address_list(on_chain(tables["smart_contracts"]).where("is_malicious"))
     paid = payments(tables["chain_transactions"], tables["internal_transactions"])
-    reached = nearest_sources(paid.select("sender", "receiver").toDF("src", "dst"), sources.toDF("vertex"))
+    edges = paid.select("sender", "receiver").toDF("src", "dst")
+    reached = nearest_sources(edges, sources.toDF("vertex"))
     return reached.select("vertex", "hops", "source").toDF("address", "hops", "nearest_source")
 
 

@@ -24,11 +24,26 @@ SELECT deployer, contracts, risky, safe, contracts - risky - safe AS unrated,
 FROM records
 """
 
-CONTRACT_FUND_FLOWS = f"""
-WITH {CHAIN}, {LOG},
+_PAIRS = f"""
 pairs AS (
     SELECT sender, receiver, sum({WEI_OR_ZERO}) AS wei FROM payments
     WHERE sender <> receiver AND length(value_wei) <= 30 GROUP BY ALL)
+"""
+
+DEPLOYER_PAYOUTS = f"""
+WITH {CHAIN}, {LOG}, {_PAIRS},
+deployed AS (SELECT address, min(sender) AS deployer FROM creations GROUP BY address),
+totals AS (
+    SELECT address, deployer,
+           sum(IF(receiver = address AND sender <> deployer, wei, 0))::DECIMAL(38, 0) AS taken_wei,
+           sum(IF(sender = address AND receiver = deployer, wei, 0))::DECIMAL(38, 0) AS payout_wei
+    FROM deployed JOIN pairs ON address IN (sender, receiver) GROUP BY ALL)
+SELECT totals.*, payout_wei::DOUBLE / nullif(taken_wei, 0)::DOUBLE AS payout_share, verdict
+FROM totals LEFT JOIN latest USING (address) WHERE payout_wei > 0
+"""
+
+CONTRACT_FUND_FLOWS = f"""
+WITH {CHAIN}, {LOG}, {_PAIRS}
 SELECT address, verdict,
        sum(IF(receiver = address, wei, 0))::DECIMAL(38, 0) AS in_wei,
        sum(IF(sender = address, wei, 0))::DECIMAL(38, 0) AS out_wei,
@@ -43,7 +58,8 @@ reached(address, hops, nearest_source) USING KEY (address) AS (
     SELECT DISTINCT lower(address), 0, lower(address) FROM smart_contracts
     WHERE chain_id = '0x38' AND is_malicious AND address IS NOT NULL
     UNION ALL
-    SELECT receiver, min(hops) + 1, min(nearest_source) FROM reached JOIN payments ON sender = address
+    SELECT receiver, min(hops) + 1, min(nearest_source)
+    FROM reached JOIN payments ON sender = address
     WHERE receiver NOT IN (SELECT address FROM recurring.reached) GROUP BY receiver)
 FROM reached
 """

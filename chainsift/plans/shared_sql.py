@@ -133,17 +133,28 @@ EACH_OPCODE = f"unnest({OPCODE_NAMES}) AS opcode"
 
 
 def _features(table: str) -> str:
+    counts = ", ".join(f"len([b FOR b IN bytes IF b = {value}])" for value in OPCODE_BYTES)
     return f"""
 decoded AS (
     SELECT *, [TRY_CAST('0x' || pair AS INT)
                FOR pair IN regexp_extract_all(regexp_replace(bytecode, '^0x', ''), '..?')] AS bytes
     FROM {table} WHERE {VALID_CODE}),
-features AS (
-    SELECT *, [{", ".join(f"len([b FOR b IN bytes IF b = {value}])" for value in OPCODE_BYTES)}]::INT[]
-           AS counts
-    FROM decoded)"""
+features AS (SELECT *, [{counts}]::INT[] AS counts FROM decoded)"""
 
 
+_PUSH_WITH_DATA = "|".join(f"{0x5F + width:x}.{{0,{2 * width}}}" for width in range(1, 33))
+
+# The registry's valid code as hex digits, and as its instructions with every push as PUSH1.
+CODES = f"""
+codes AS (
+    SELECT *, lower(regexp_replace(bytecode, '^0x', '')) AS digits
+    FROM smart_contracts WHERE {VALID_CODE}),
+disassembled AS (
+    SELECT *, [IF(step SIMILAR TO '[67].+', '60', lpad(step, 2, '0'))
+               FOR step IN regexp_extract_all(digits, '{_PUSH_WITH_DATA}|..?')] AS instructions
+    FROM codes)
+"""
+
 CONTRACT_FEATURES = _features("smart_contracts")
 MESSAGE_FEATURES = f"{MESSAGES}, {_features('usable')}"
 

@@ -24,12 +24,7 @@ from chainsift.streaming.scoring import start_consumers, start_scoring
 
 def _fresh_store(spark: SparkSession, data: Data) -> tuple[Tables, Store]:
     tables = tables_of(spark, data)
-    return tables, Store(scratch(spark))
-
-
-def _store_with_models(spark: SparkSession, data: Data) -> tuple[Tables, Store]:
-    tables = tables_of(spark, data)
-    return tables, Store(scratch(spark), tables["saved_models"])
+    return tables, Store(scratch(spark), inherited=tables)
 
 
 def stream_land(spark: SparkSession, data: Data) -> DataFrame:
@@ -41,23 +36,26 @@ def stream_land(spark: SparkSession, data: Data) -> DataFrame:
 
 def stream_score(spark: SparkSession, data: Data) -> DataFrame:
     """Score the topic with the newest saved model; the log keeps each address as it was sent."""
-    tables, store = _store_with_models(spark, data)
-    start_scoring(tables.stream("contract_messages"), store, store.models.newest()).awaitTermination()
+    tables, store = _fresh_store(spark, data)
+    model = store.models.newest()
+    start_scoring(tables.stream("contract_messages"), store, model).awaitTermination()
     return store.predictions.read().select("record_offset", *PREDICTION.names)
 
 
 def stream_score_model_refresh(spark: SparkSession, data: Data) -> DataFrame:
-    """Score each message with the model that was in force when it arrived, and say which that was."""
-    tables, store = _store_with_models(spark, data)
+    """Score each message with the model in force when it arrived, and say which that was."""
+    tables, store = _fresh_store(spark, data)
     start_scoring(tables.stream("contract_messages"), store).awaitTermination()
-    return store.predictions.read().select("record_offset", "address", "model_version", "prediction")
+    log = store.predictions.read()
+    return log.select("record_offset", "address", "model_version", "prediction")
 
 
 def verdict_index_upsert(spark: SparkSession, data: Data) -> DataFrame:
-    """Start the index from the prediction log and merge the topic's newly scored messages over it."""
-    tables, store = _store_with_models(spark, data)
+    """Start the index from the prediction log and merge the topic's scored messages over it."""
+    tables, store = _fresh_store(spark, data)
     store.adopt_log(tables["prediction_log"])
-    start_scoring(tables.stream("contract_messages"), store, store.models.newest()).awaitTermination()
+    model = store.models.newest()
+    start_scoring(tables.stream("contract_messages"), store, model).awaitTermination()
     return store.index.read(
         "address",
         "prediction",
@@ -71,7 +69,7 @@ def verdict_index_upsert(spark: SparkSession, data: Data) -> DataFrame:
 
 def stream_two_consumers(spark: SparkSession, data: Data) -> DataFrame:
     """Land and score the topic side by side, and reconcile per day what each has stored."""
-    tables, store = _store_with_models(spark, data)
+    tables, store = _fresh_store(spark, data)
     await_all(start_consumers(tables.stream("contract_messages"), store, store.models.newest()))
     log = store.predictions.read()
     stages = {
@@ -98,7 +96,7 @@ def stream_dedup(spark: SparkSession, data: Data) -> DataFrame:
 
 def stream_verdict_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Count the topic's risky, safe and rejected records per UTC hour of arrival."""
-    tables, store = _store_with_models(spark, data)
+    tables, store = _fresh_store(spark, data)
     records = tables.stream("contract_messages")
     monitors.start_verdict_counts(records, store, store.models.newest()).awaitTermination()
     return monitors.hourly_counts(store).read("hour_start", "risky", "safe", "rejected")
@@ -119,7 +117,7 @@ def stream_request_match(spark: SparkSession, data: Data) -> DataFrame:
     tables, store = _fresh_store(spark, data)
     streams = tables.stream("score_requests"), tables.stream("contract_messages")
     requests.start_request_matching(*streams, store).awaitTermination()
-    return requests.request_matches(store).read("request_id", "address", "record_offset", "delay_ms")
+    return requests.request_matches(store).read().drop("revision")
 
 
 def stream_risky_tx_alerts(spark: SparkSession, data: Data) -> DataFrame:

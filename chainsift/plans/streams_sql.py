@@ -48,7 +48,8 @@ FROM latest ANTI JOIN fresh USING (address)
 STREAM_TWO_CONSUMERS = f"""
 {_SCORED}
 SELECT {utc("r.arrived_at")}::DATE AS arrival_day, count(*) AS records,
-       count(m.arrived_at) AS landed, count(cluster) AS scored, count(*) FILTER (cluster = 0) AS risky
+       count(m.arrived_at) AS landed, count(cluster) AS scored,
+       count(*) FILTER (cluster = 0) AS risky
 FROM contract_messages r LEFT JOIN messages m USING (record_offset)
 LEFT JOIN newest USING (record_offset) GROUP BY 1
 """
@@ -74,7 +75,8 @@ WITH {LOG}
 SELECT request_id, address,
        CASE WHEN proper IS NOT TRUE THEN 'invalid'
             WHEN lower(address) IN (SELECT address FROM log) THEN 'already_scored'
-            WHEN request_id = min(request_id) OVER (PARTITION BY proper, lower(address)) THEN 'queued'
+            WHEN request_id = min(request_id) OVER (PARTITION BY proper, lower(address))
+                THEN 'queued'
             ELSE 'already_queued' END AS outcome
 FROM (SELECT *, {PROPER_ADDRESS} AS proper FROM score_requests WHERE endpoint = 'predict')
 """

@@ -21,7 +21,7 @@ def _topic(tables: Tables, root: Folder) -> FolderTopic:
 
 
 def fraud_check_end_to_end(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """From no predictions to an answer for every verdict request: publish, land, train and score."""
+    """From no predictions to an answer for every verdict request: publish, land, train, score."""
     tables, root = tables_of(spark, data), output_folder(spark, output)
     return run_fraud_check(tables, _topic(tables, root), Store(root))
 
@@ -33,7 +33,7 @@ def scheduled_system_run(spark: SparkSession, data: Data, output: str | None = N
     log), and whether discovery or a request put the contract on the topic.
     """
     tables, root = tables_of(spark, data), output_folder(spark, output)
-    store = Store(root, tables["saved_models"])
+    store = Store(root, tables)
     store.adopt_log(tables["prediction_log"])
     with Service(tables, _topic(tables, root), store) as service:
         service.catch_up()

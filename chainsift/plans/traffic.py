@@ -33,15 +33,16 @@ def chain_daily_activity(spark: SparkSession, data: Data) -> DataFrame:
     tables = tables_of(spark, data)
     day = day_of_epoch("block_timestamp").alias("activity_day")
     keys = ["chain_id", "activity_day"]
+    flags = succeeded().alias("succeeded"), is_creation().alias("created")
     transactions = (
         tables["chain_transactions"]
-        .select("chain_id", "hash", day, sender(), succeeded().alias("ok"), is_creation().alias("new"))
+        .select("chain_id", "hash", day, sender(), *flags)
         .distinct()
         .groupBy(*keys)
         .agg(
             F.count("*").alias("tx_count"),
-            F.count_if("ok").alias("successful"),
-            F.count_if("new").alias("creations"),
+            F.count_if("succeeded").alias("successful"),
+            F.count_if("created").alias("creations"),
             F.count_distinct("sender").alias("senders"),
         )
     )
@@ -55,7 +56,7 @@ def chain_daily_activity(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def contract_creations(spark: SparkSession, data: Data) -> DataFrame:
-    """Every attempt to create a contract, on any chain, and whether the registry knows the result."""
+    """Every attempt to create a contract, on any chain, and whether the result is registered."""
     tables = tables_of(spark, data)
     attempts = (
         tables["chain_transactions"]
@@ -71,7 +72,8 @@ def contract_creations(spark: SparkSession, data: Data) -> DataFrame:
         )
         .distinct()
     )
-    registry = tables["smart_contracts"].select("chain_id", F.lower("address").alias("contract_address"))
+    registered_as = F.lower("address").alias("contract_address")
+    registry = tables["smart_contracts"].select("chain_id", registered_as)
     return with_membership(attempts, registry, "registered").select(*attempts.columns, "registered")
 
 
@@ -123,7 +125,7 @@ def token_activity(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_contract_callers(spark: SparkSession, data: Data) -> DataFrame:
-    """Per called registered contract: when it was last called, and about how many senders did so."""
+    """Per called registered contract: its last call, and about how many senders called it."""
     tables = tables_of(spark, data)
     # The sketch would skip empty text, so it is given hashes.
     caller = F.when(F.col("from_address").isNotNull(), F.xxhash64(sender()))
@@ -138,7 +140,7 @@ def approx_contract_callers(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_hot_addresses(spark: SparkSession, data: Data) -> DataFrame:
-    """The receivers of about 1% or more of a chain's rows, found in one pass that shuffles sketches.
+    """The receivers of about 1% or more of a chain's rows, from one pass that shuffles sketches.
 
     Every receiver with 1% is reported and none with less than 0.5%.
     """

@@ -1,30 +1,38 @@
 """Fitting models, and what came of it."""
 
-from functools import partial
-from itertools import accumulate
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.domain.contracts import contract_features
 from chainsift.domain.messages import readable_messages
-from chainsift.functions.bytecode import per_opcode
+from chainsift.functions.bytecode import OPCODES
 from chainsift.functions.payloads import message_fields
-from chainsift.functions.times import utc_day
 from chainsift.jobs.training import Trainer
 from chainsift.models.classifier import fit_risk_model
-from chainsift.models.clusters import ClusterModel
+from chainsift.models.fits import Fit, measure, weighted_points
 from chainsift.models.registry import ModelRegistry
-from chainsift.models.training import describe_clusters, fit_clusters, name_clusters, weighted_points
-from chainsift.operators.unions import union_named
-from chainsift.session import concurrently
+from chainsift.models.training import fit_clusters, fit_sweep, name_clusters
+from chainsift.schemas import BIGINT, DATE, DOUBLE, DOUBLES, INT, STRING, record
 from chainsift.sources.folders import materialize, output_folder
+from chainsift.sources.literals import literal_table
 from chainsift.sources.tables import Data, Tables, tables_of
 from chainsift.store import Store
 from chainsift.streaming.landing import start_landing
 
-# Many clusters settle more slowly than two, and their costs only compare once they have.
-_SWEEP_ITERATIONS = 100
+_COORDINATE = record(
+    cluster=INT, opcode=STRING, feature_std=DOUBLE, centre=DOUBLE, cluster_size=BIGINT
+)
+_NIGHTLY_COORDINATE = record(
+    run_date=DATE,
+    opcode=STRING,
+    training_rows=BIGINT,
+    feature_std=DOUBLE,
+    centre_0=DOUBLE,
+    centre_1=DOUBLE,
+)
+_SWEPT_CLUSTER = record(k=INT, cluster=INT, centre=DOUBLES, cluster_size=BIGINT, cost=DOUBLE)
 
 
 def _topic_trainer(tables: Tables, registry: ModelRegistry) -> Trainer:
@@ -32,47 +40,45 @@ def _topic_trainer(tables: Tables, registry: ModelRegistry) -> Trainer:
     return Trainer(readable_messages(tables["contract_messages"], fields), registry)
 
 
-def _coordinates(points: DataFrame, model: ClusterModel) -> DataFrame:
-    coordinates = per_opcode(feature_std=F.lit(model.feature_std), centre="centre")
-    return describe_clusters(points, model).select("cluster", coordinates, "cluster_size")
+def _coordinates(spark: SparkSession, fit: Fit) -> DataFrame:
+    rows = (
+        (cluster, *coordinate, fit.sizes[cluster])
+        for cluster, centre in enumerate(fit.model.centres)
+        for coordinate in zip(OPCODES, fit.model.feature_std, centre)
+    )
+    return literal_table(spark, rows, _COORDINATE)
 
 
 def train_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Land the topic, fit and save the two-cluster model, and show it as the scorer would load it."""
+    """Land the topic, fit and save the two-cluster model, and show it as the scorer loads it."""
     store = Store(output_folder(spark, output))
     start_landing(tables_of(spark, data).stream("contract_messages"), store).awaitTermination()
     trainer = Trainer(store.landed(), store.models)
     trainer.train()
-    return _coordinates(trainer.points, store.models.newest())
+    return _coordinates(spark, *measure(trainer.points, [store.models.newest()]))
 
 
 def kmeans_warm_start(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Retrain from the newest saved centres, so that cluster numbers keep their meaning."""
     tables = tables_of(spark, data)
-    registry = Store(output_folder(spark, output), tables["saved_models"]).models
-    trainer = _topic_trainer(tables, registry)
-    return _coordinates(trainer.points, trainer.warm_start()).drop("feature_std")
+    trainer = _topic_trainer(tables, Store(output_folder(spark, output), tables).models)
+    return _coordinates(spark, trainer.warm_start()).drop("feature_std")
 
 
 def retrain_daily(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Fit and save a model for each midnight, on all that had arrived by then, and list them."""
-    registry = Store(output_folder(spark, output)).models
-    trainer = _topic_trainer(tables_of(spark, data), registry)
-    added = trainer.rows_per_night()
-    trainer.train_nights(list(added))
-    nights = spark.createDataFrame(
-        list(zip(added, accumulate(added.values()))), "model_version bigint, training_rows bigint"
-    )
-    vectors = {name: name for name in ("feature_std", "centre_0", "centre_1")}
-    return (
-        nights.join(registry.table(), "model_version")
-        .select(utc_day("saved_at").alias("run_date"), "training_rows", per_opcode(**vectors))
-        .select("run_date", "opcode", "training_rows", *vectors)
+    trainer = _topic_trainer(tables_of(spark, data), Store(output_folder(spark, output)).models)
+    nights = trainer.nights()
+    rows = (
+        (datetime.fromtimestamp(night, UTC).date(), opcode, fit.sizes.sum(), *numbers)
+        for night, fit in zip(nights, trainer.train_nights(nights))
+        for opcode, *numbers in zip(OPCODES, fit.model.feature_std, *fit.model.centres)
     )
+    return literal_table(spark, rows, _NIGHTLY_COORDINATE)
 
 
 def train_and_score(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Cluster the registry, name the clusters from its labels, and give every contract a verdict."""
+    """Cluster the registry, name the clusters from its labels, and give each contract a verdict."""
     contracts = tables_of(spark, data)["smart_contracts"]
     features = materialize(contract_features(contracts, "contract_id", "is_malicious"))
     points = weighted_points(features, "is_malicious")
@@ -83,19 +89,18 @@ def train_and_score(spark: SparkSession, data: Data, output: str | None = None)
 
 
 def choose_cluster_count(spark: SparkSession, data: Data, max_k: int = 8) -> DataFrame:
-    """Centre, size and cost of every cluster of the registry, for 1 to ``max_k`` clusters."""
+    """Centre, size and cost of the registry's non-empty clusters, for 1 to ``max_k`` of them."""
     points = weighted_points(contract_features(tables_of(spark, data)["smart_contracts"]))
-    fits = [partial(fit_clusters, points, k, _SWEEP_ITERATIONS) for k in range(1, max_k + 1)]
-    models = concurrently(spark, fits)
-    return (
-        union_named({len(model.centres): describe_clusters(points, model) for model in models}, "k")
-        .where(F.col("cluster_size") > 0)
-        .withColumn("cluster", F.row_number().over(Window.partitionBy("k").orderBy("cluster")) - 1)
+    rows = (
+        (k, number, fit.model.centres[cluster], fit.sizes[cluster], fit.costs[cluster])
+        for k, fit in enumerate(fit_sweep(points, max_k), start=1)
+        for number, cluster in enumerate(fit.sizes.nonzero()[0])
     )
+    return literal_table(spark, rows, _SWEPT_CLUSTER)
 
 
 def malicious_classifier(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Learn fraud from the labelled contracts, save the model, and give every contract a risk score.
+    """Learn fraud from the labelled contracts, save the model, and give each contract a risk score.
 
     A labelled contract is scored by a model that saw neither its label nor that of any copy.
     """

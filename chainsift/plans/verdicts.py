@@ -52,8 +52,9 @@ def dashboard_feeds(spark: SparkSession, data: Data, output: str | None = None)
 def verdict_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each contract's periods of unchanged verdict; a period ends when the next begins."""
     log = by_address(tables_of(spark, data)["prediction_log"])
-    scorings = log.select("address", "log_id", "scored_at", verdict_of(F.col("prediction")).alias("verdict"))
-    return runs(scorings.distinct(), "address", "log_id", "verdict", "scored_at", width=2**22).select(
+    verdict = verdict_of(F.col("prediction")).alias("verdict")
+    scorings = log.select("address", "log_id", "scored_at", verdict).distinct()
+    return runs(scorings, "address", "log_id", "verdict", "scored_at", width=2**22).select(
         "address",
         F.col("run").cast("int").alias("period_number"),
         "verdict",

@@ -27,8 +27,11 @@ def wallet_last_active(spark: SparkSession, data: Data) -> DataFrame:
         .when(F.col("last_active") < CUTOFF, "stale")
         .otherwise("kept")
     )
-    wallets = tables_of(spark, data)["wallets"].withColumn("last_active", last_active())
-    return wallets.select("wallet_id", "address", "chain_id", "last_active", outcome.alias("outcome"))
+    return (
+        tables_of(spark, data)["wallets"]
+        .withColumn("last_active", last_active())
+        .select("wallet_id", "address", "chain_id", "last_active", outcome.alias("outcome"))
+    )
 
 
 def wallet_daily_activity(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -87,7 +90,7 @@ def wallet_tx_profile(spark: SparkSession, data: Data) -> DataFrame:
         wei("value_wei").alias("value"),
         (whole_number("gas_price", kind="decimal(18,0)") * gas_used).alias("fee"),
     )
-    return (
+    profiles = (
         sent.distinct()
         .groupBy("chain_id", "address")
         .agg(
@@ -97,9 +100,9 @@ def wallet_tx_profile(spark: SparkSession, data: Data) -> DataFrame:
             F.zeroifnull(F.sum("value")).alias("sent_wei"),
             F.zeroifnull(F.sum("fee")).alias("fee_wei"),
         )
-        .join(address_list(active_wallets(tables["wallets"])), "address", "left_semi")
-        .select("chain_id", "address", "tx_count", "active_days", "receivers", "sent_wei", "fee_wei")
     )
+    active = address_list(active_wallets(tables["wallets"]))
+    return profiles.join(active, "address", "left_semi").select(*profiles.columns)
 
 
 def lending_totals(spark: SparkSession, data: Data) -> DataFrame:

@@ -57,7 +57,8 @@ SELECT chain_id, lower(from_address) AS address, count(*) AS tx_count,
        count(DISTINCT block_timestamp // 86400) AS active_days,
        count(DISTINCT lower(to_address)) AS receivers,
        sum({WEI_OR_ZERO})::DECIMAL(38, 0) AS sent_wei,
-       sum(coalesce({number("gas_price")}::HUGEINT * receipt_gas_used, 0))::DECIMAL(38, 0) AS fee_wei
+       sum(coalesce({number("gas_price")}::HUGEINT * receipt_gas_used, 0))::DECIMAL(38, 0)
+           AS fee_wei
 FROM (SELECT DISTINCT * FROM extracted) GROUP BY ALL
 """
 

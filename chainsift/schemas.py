@@ -17,6 +17,7 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 STRINGS = T.ArrayType(STRING)
+INTS = T.ArrayType(INT)
 DOUBLES = T.ArrayType(DOUBLE)
 
 _COUNTS = T.MapType(STRING, BIGINT)

@@ -2,18 +2,28 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results don't depend on these settings; they only make output readable and skewed joins fast.
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# No result depends on these, and each gives way to a value that the cluster sets.
+_TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # Hashes, addresses and code are hex text, which Snappy hardly shrinks.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A message may take megabytes, so the usual 4,096 rows of a read batch may not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Outputs have a handful of partitions. Keeping a file open for each saves sorting the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 _CONCURRENT_JOBS = 8
@@ -21,9 +31,15 @@ _CONCURRENT_JOBS = 8
 T = TypeVar("T")
 
 
-def build_session(name: str = "chainsift", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "chainsift", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The session for a job. Master and resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP | dict(settings or {}))
+    spark = builder.getOrCreate()
+    for key, value in _TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -31,6 +47,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Results keep the order of ``actions``. Every action ends before the first failure is raised.
     """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,15 +31,15 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def names(self, prefix: str = "") -> list[str]:
-        """What follows ``prefix`` in the names of the entries that start with it."""
+    def matches(self, pattern: str) -> list[re.Match]:
+        """The names of the entries that match a regular expression as a whole."""
         entries = self._files.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        tried = (re.fullmatch(pattern, entry.getPath().getName()) for entry in entries)
+        return [match for match in tried if match]
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``prefix`` and a number, ascending."""
-        return sorted(int(name) for name in self.names(prefix) if name.lstrip("-").isdigit())
+        return sorted(int(name[1]) for name in self.matches(rf"{re.escape(prefix)}(\d+)"))
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder; an existing target is never touched."""

@@ -13,6 +13,19 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For whole messages: unique hex text, from a few bytes to megabytes a row. The writer looks at the
+# size of a page more often than usual, so that a run of large rows can't outgrow its buffer.
+MESSAGE_PARQUET = FileFormat(
+    "parquet",
+    write_options={
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "parquet.enable.dictionary": "false",
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "100",
+    },
+)
+
 JSON_LINES = FileFormat("json", read_options={"encoding": "UTF-8", "mode": "FAILFAST"})
 
 # A header, quotes doubled inside quoted text, an empty field for null and "" for empty text.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.sources.folders import scratch
+from chainsift.sources.formats import MESSAGE_PARQUET
 
 
 class Replay:
@@ -23,7 +24,8 @@ class Replay:
 
         cuts = table.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.01)
         delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+        writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.options(**MESSAGE_PARQUET.write_options).parquet(self._waiting.path)
         self.stream = spark.readStream.schema(table.schema).parquet(
             self._arrived.path, recursiveFileLookup=True
         )

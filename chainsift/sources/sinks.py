@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsift.operators.keyed import latest_per_key, lookup
+from chainsift.operators.keyed import latest_per_key
 from chainsift.schemas import BIGINT, record
-from chainsift.sources.folders import Folder
+from chainsift.sources.folders import Folder, materialize
 from chainsift.sources.formats import PARQUET, FileFormat
+from chainsift.sources.literals import literal_table
 
 
 class Dataset:
@@ -50,7 +51,7 @@ class Dataset:
         """The rows of the given or else the current version; none before the first write."""
         spark = self.folder.spark
         if version is None and (version := self.version()) is None:
-            return spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(spark, [], self.schema)
         path = f"{self.folder.path}/v{version}"
         rows = spark.read.load(path, self._format.name, self.schema, **self._format.read_options)
         return rows.select(*self.schema.names)
@@ -95,20 +96,18 @@ class BatchLog:
     ) -> DataFrame:
         """Append those of ``rows`` whose keys no earlier batch holds, and return them as stored.
 
-        Rows with equal keys must be equal in the column ``time``. Only the stored rows within the
-        batch's span of it are compared, and Parquet statistics skip the others. That finds a copy
-        however late it comes, without streaming state that would grow forever.
+        A key occurs once in ``rows``, and always with the same ``time``. Only the stored rows in
+        the batch's span of that are compared, and Parquet statistics skip the others. This finds a
+        copy however late it comes, without streaming state that would grow forever.
         """
         earlier = self.read(before=batch_id)
         if not earlier.inputFiles():
             return self.append(rows, batch_id)
-        rows = rows.persist()
-        try:
-            first, last = rows.agg(F.min(time), F.max(time)).first()
-            seen = earlier.where(F.col(time).between(first, last)).select(*keys)
-            return self.append(lookup(rows, seen, keys, "left_anti"), batch_id)
-        finally:
-            rows.unpersist()
+        rows, keys = materialize(rows), list(keys)
+        first, last = rows.agg(F.min(time), F.max(time)).first()
+        # A small batch is broadcast to the stored rows, which then aren't shuffled.
+        seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
+        return self.append(rows.join(seen, keys, "left_anti"), batch_id)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to, but not including, ``before``."""

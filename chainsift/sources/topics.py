@@ -15,12 +15,13 @@ from chainsift.functions.payloads import message_payload
 from chainsift.operators.unions import union_all
 from chainsift.schemas import TOPIC_RECORD
 from chainsift.sources.folders import Folder
+from chainsift.sources.formats import MESSAGE_PARQUET
 from chainsift.sources.tables import Source
 
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Append rows of the message schema. ``delivery`` names the call, to tell a repeat of it."""
+        """Append rows of the message schema. ``delivery`` names the call, to tell a repeat."""
 
     def read(self) -> DataFrame:
         """All records so far."""
@@ -50,7 +51,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
 
-    Publishing is at least once. A repeated message is scored again and replaces itself in the index.
+    Publishing is at least once. A repeated message is scored again and replaces its index entry.
     """
 
     def __init__(
@@ -72,7 +73,7 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, one subfolder per publication. One application publishes.
+    """A topic kept as Parquet, in subfolders ``<first offset>-<delivery>``, with one publisher.
 
     The records of ``archive`` come first; they are read in place and not copied. Offsets are unique
     and rise from one publication to the next, with gaps. A repeated ``delivery`` is ignored.
@@ -83,20 +84,29 @@ class FolderTopic:
         self._sources = [*archive, Source(folder.path, options={"recursiveFileLookup": "true"})]
         self._publishing = threading.Lock()
 
+    def _next_offset(self, publications: Mapping[int, str]) -> int:
+        """Looks only at the latest publication, or at the archive before the first."""
+        start = max(publications, default=-1)
+        if publications:
+            latest = Source(f"{self._folder.path}/{start}-{publications[start]}")
+            records = latest.read(self._folder.spark, TOPIC_RECORD)
+        else:
+            records = self.read()
+        return records.agg(F.greatest(F.max("record_offset"), F.lit(start))).first()[0] + 1
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        name = delivery or uuid.uuid4().hex
         with self._publishing:
-            if (self._folder / name).exists():
+            publications = {int(name[1]): name[2] for name in self._folder.matches(r"(\d+)-(.+)")}
+            if delivery in publications.values():
                 return
-            last_offset = self.read().agg(F.max("record_offset")).first()[0]
-            first_offset = 0 if last_offset is None else last_offset + 1
+            start = self._next_offset(publications)
             records = messages.select(
-                (F.monotonically_increasing_id() + first_offset).alias("record_offset"),
+                (F.monotonically_increasing_id() + start).alias("record_offset"),
                 F.current_timestamp().alias("arrived_at"),
                 message_payload().alias("payload"),
             )
-            with self._folder.staging(name) as path:
-                records.write.parquet(path)
+            with self._folder.staging(f"{start}-{delivery or uuid.uuid4().hex}") as path:
+                records.write.options(**MESSAGE_PARQUET.write_options).parquet(path)
 
     def read(self) -> DataFrame:
         return union_all(part.read(self._folder.spark, TOPIC_RECORD) for part in self._sources)

@@ -19,6 +19,7 @@ from chainsift.schemas import (
 )
 from chainsift.sources.folders import Folder
 from chainsift.sources.sinks import BatchLog, KeyedTable
+from chainsift.sources.tables import Tables
 
 LANDED = "landed"
 QUARANTINED = "quarantined"
@@ -36,11 +37,12 @@ class Store:
     """The service's tables, models and stream positions. They belong together: move them as one.
 
     ``predictions`` logs every scoring, ``index`` holds each address's latest, and ``unscorable``
-    the records that the scorer set aside. ``inherited_models`` is a table of earlier saved models.
+    the records that the scorer set aside. ``models`` include the ``saved_models`` of ``inherited``.
     """
 
-    def __init__(self, root: Folder, inherited_models: DataFrame | None = None):
+    def __init__(self, root: Folder, inherited: Tables | None = None):
         self.root = root
+        inherited_models = (lambda: inherited["saved_models"]) if inherited else None
         self.models = ModelRegistry(root / "models", inherited_models)
         self.predictions = BatchLog(root / "predictions", record(RECORD_POSITION, _SCORING))
         self.unscorable = BatchLog(root / "unscorable", _REJECTED)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.domain.messages import decode, without_good_payloads
+from chainsift.sources.formats import MESSAGE_PARQUET
 from chainsift.store import LANDED, QUARANTINED, Store
 from chainsift.streaming.runner import CATCH_UP, Trigger, writer
 
@@ -17,6 +18,5 @@ def start_landing(records: DataFrame, store: Store, trigger: Trigger = CATCH_UP)
     """
     outcome = F.when(F.col("reason").isNull(), LANDED).otherwise(QUARANTINED)
     arrivals = without_good_payloads(decode(records)).withColumn("outcome", outcome)
-    return writer(arrivals, store, "landing", trigger).start(
-        store.arrivals_folder.path, format="parquet", partitionBy="outcome"
-    )
+    sink = writer(arrivals, store, "landing", trigger).options(**MESSAGE_PARQUET.write_options)
+    return sink.start(store.arrivals_folder.path, format="parquet", partitionBy="outcome")

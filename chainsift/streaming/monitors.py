@@ -11,6 +11,7 @@ from chainsift.functions.times import utc_day
 from chainsift.functions.verdicts import RISKY, SAFE
 from chainsift.models.clusters import ClusterModel
 from chainsift.schemas import BIGINT, DATE, RECORD_POSITION, STRING, TIMESTAMP, record
+from chainsift.sources.folders import materialize
 from chainsift.sources.sinks import BatchLog, KeyedTable
 from chainsift.store import Store
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
@@ -36,14 +37,12 @@ def start_daily_dedup(
         passed.append_unseen(firsts, batch_id, keys, time="arrival_day")
 
     messages = by_address(usable_messages(records, message_fields("supply")))
-    dated = messages.select(
-        "address", utc_day("arrived_at").alias("arrival_day"), "record_offset", "arrived_at", "supply"
-    )
+    dated = messages.withColumn("arrival_day", utc_day("arrived_at")).select(*passed.schema.names)
     return start_batches(dated, store, "daily_dedup", trigger, handle)
 
 
 def hourly_counts(store: Store) -> KeyedTable:
-    """Records per UTC hour of arrival. An hour's counts only grow, so its fullest row is its latest."""
+    """Records per UTC hour of arrival. Counts only grow, so the fullest row is the latest."""
     counts = dict.fromkeys(("risky", "safe", "rejected", "records"), BIGINT)
     schema = record(hour_start=TIMESTAMP, **counts)
     return KeyedTable(store.root / "hourly_counts", schema, ["hour_start"], ["records"])
@@ -66,4 +65,9 @@ def start_verdict_counts(
             F.count("*").alias("records"),
         )
     )
-    return start_batches(counts, store, "verdict_counts", trigger, hourly_counts(store).merge, "update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The state advances only if the batch is computed, even one that is stored already.
+        hourly_counts(store).merge(materialize(batch), batch_id)
+
+    return start_batches(counts, store, "verdict_counts", trigger, handle, "update")

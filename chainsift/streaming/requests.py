@@ -12,6 +12,7 @@ from chainsift.functions.text import is_filled
 from chainsift.functions.times import MICROS, floor_div
 from chainsift.operators.ordered import join_as_of
 from chainsift.schemas import BIGINT, STRING, record
+from chainsift.sources.folders import materialize
 from chainsift.sources.sinks import BatchLog, KeyedTable
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
@@ -19,6 +20,7 @@ from chainsift.store import Store
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 _REQUEST = record(request_id=BIGINT, address=STRING)
+_EVENT = record(_REQUEST, record_offset=BIGINT, time=BIGINT)
 
 
 def request_outcomes(store: Store) -> BatchLog:
@@ -39,7 +41,7 @@ def answers(store: Store) -> BatchLog:
 def _enqueue(requests: DataFrame, batch_id: int, scored: DataFrame, store: Store) -> DataFrame:
     """Record the outcomes of a batch and return what it adds to the queue."""
     queue = work_queue(store)
-    waiting = address_list(queue.read(before=batch_id))
+    waiting = queue.read(before=batch_id)
     outcomes = request_outcomes(store).append(triage(requests, scored, waiting), batch_id)
     return queue.append(outcomes.where(F.col("outcome") == "queued"), batch_id)
 
@@ -64,9 +66,9 @@ def start_request_desk(
     """Answer verdict requests from the index, and queue and publish the contracts it lacks."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = store.verdicts()
+        verdicts = materialize(store.verdicts().join(address_list(batch), "address", "left_semi"))
         answers(store).append(answer_requests(batch, verdicts), batch_id)
-        queued = _enqueue(batch, batch_id, verdicts.select("address"), store)
+        queued = _enqueue(batch, batch_id, verdicts, store)
         if not queued.isEmpty():
             topic.publish(build_messages(queued, tables), f"requests-{batch_id}")
 
@@ -114,7 +116,7 @@ def start_request_matching(
     as slim events, and each batch settles again the requests within reach of its span of time.
     """
     within = within_seconds * MICROS
-    events = BatchLog(store.root / "request_events", record(_REQUEST, record_offset=BIGINT, time=BIGINT))
+    events = BatchLog(store.root / "request_events", _EVENT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first, last = events.append(batch, batch_id).agg(F.min("time"), F.max("time")).first()
@@ -126,7 +128,8 @@ def start_request_matching(
             nearby.where(F.col("record_offset").isNotNull()),
             within,
         )
-        request_matches(store).merge(matches.withColumn("revision", F.lit(batch_id).cast(BIGINT)), batch_id)
+        revised = matches.withColumn("revision", F.lit(batch_id).cast(BIGINT))
+        request_matches(store).merge(revised, batch_id)
 
     asked = scoring_requests(requests).where(is_filled("address"))
     asked = asked.select("request_id", "address", F.unix_micros("requested_at").alias("time"))

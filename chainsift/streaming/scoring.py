@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.domain.addresses import by_address
 from chainsift.domain.messages import accepted, rejected, screen, without_good_payloads
-from chainsift.functions.bytecode import code_bytes, opcode_counts
+from chainsift.functions.bytecode import opcode_counts
 from chainsift.functions.payloads import list_lengths, message_fields, transaction_times
 from chainsift.functions.verdicts import prediction_of
 from chainsift.models.clusters import ClusterModel, assign_clusters, model_in_force
@@ -21,7 +21,7 @@ from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 def with_verdicts(screened: DataFrame, model: Column) -> DataFrame:
     """Assign screened records to clusters; the ``verdict`` is null for those with a ``reason``."""
-    code = F.when(F.col("reason").isNull(), code_bytes(F.col("bytecode")))
+    code = F.when(F.col("reason").isNull(), F.col("code"))
     return assign_clusters(screened.withColumn("counts", opcode_counts(code)), model)
 
 
@@ -42,8 +42,8 @@ def score_records(records: DataFrame, model: Column) -> DataFrame:
 
 
 def _index_entries(predictions: DataFrame) -> DataFrame:
-    latest = latest_per_key(by_address(predictions).drop("arrived_at"), ["address"], ["record_offset"])
-    return latest.withColumn("origin", F.lit("topic")).withColumnRenamed("record_offset", "origin_id")
+    entries = by_address(predictions).withColumnRenamed("record_offset", "origin_id")
+    return latest_per_key(entries, ["address"], ["origin_id"]).withColumn("origin", F.lit("topic"))
 
 
 def start_scoring(
@@ -75,6 +75,8 @@ def start_scoring(
         for index in [*indexes, store.index]:
             index.merge(_index_entries(logged), batch_id)
 
+    # A missing model is reported at once, and not when the first record comes.
+    current()
     return start_batches(records, store, "scoring", trigger, handle)
 
 
@@ -85,8 +87,8 @@ def start_consumers(
     indexes: Sequence[Index] = (),
     trigger: Trigger = CATCH_UP,
 ) -> list[StreamingQuery]:
-    """Start landing and scoring. Each reads the whole topic at its own pace and can stop alone."""
+    """Start scoring and landing. Each reads the whole topic at its own pace and can stop alone."""
     return [
-        start_landing(records, store, trigger),
         start_scoring(records, store, model, indexes, trigger),
+        start_landing(records, store, trigger),
     ]

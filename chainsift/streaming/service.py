@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.jobs.training import train_due_nights
+from chainsift.sources.folders import scratch_scope
 from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
+from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
 from chainsift.streaming.runner import CATCH_UP, HOURLY, LIVE, NIGHTLY, Trigger, start_batches
-from chainsift.streaming.scoring import start_consumers
+from chainsift.streaming.scoring import start_scoring
 from chainsift.streaming.transactions import start_discovery
 
 
@@ -39,46 +41,53 @@ class Service:
         self._topic = topic
         self._store = store
         self._indexes = indexes
-        self.queries: list[StreamingQuery] = []
+        self.queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "Service":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        for query in self.queries:
+        for query in self.queries.values():
             query.stop()
 
-    def _track(self, query: StreamingQuery) -> StreamingQuery:
-        self.queries.append(query)
-        return query
-
     def catch_up(self) -> None:
         """Start the always-on jobs, and return once everything outstanding has been scored.
 
-        The backlog is worked off from its old end: the topic, the missed nights, waiting requests
-        and the missed hours of discovery. So nothing is queued that the topic already holds, and
-        new contracts meet the newest model.
+        The backlog is worked off from its old end: the topic, the missed nights, and then waiting
+        requests and the missed hours of discovery. So nothing is queued that the topic already
+        holds, and new contracts meet the newest model.
         """
-        tables, topic, store = self._tables, self._topic, self._store
-        consumers = start_consumers(topic.stream(), store, indexes=self._indexes, trigger=LIVE)
-        self.queries.extend(consumers)
-        for consumer in consumers:
-            consumer.processAllAvailable()
-        train_due_nights(store.landed(), store.models, time.time())
-        self._track(start_request_desk(tables, topic, store, LIVE)).processAllAvailable()
-        self._track(start_discovery(tables, topic, store, trigger=CATCH_UP)).awaitTermination()
-        for consumer in consumers:
-            consumer.processAllAvailable()
+        tables, topic, store, queries = self._tables, self._topic, self._store, self.queries
+        queries["landing"] = start_landing(topic.stream(), store, LIVE)
+        queries["scoring"] = start_scoring(topic.stream(), store, None, self._indexes, LIVE)
+        self.settle()
+        with scratch_scope():
+            train_due_nights(store.landed(), store.models, time.time())
+        queries["requests"] = start_request_desk(tables, topic, store, LIVE)
+        queries["requests"].processAllAvailable()
+        queries["discovery"] = start_discovery(tables, topic, store, trigger=CATCH_UP)
+        queries["discovery"].awaitTermination()
+        self.settle()
+
+    def settle(self) -> None:
+        """Return once all requests and records that have arrived so far are handled."""
+        for job in ("requests", "landing", "scoring"):
+            if job in self.queries:
+                self.queries[job].processAllAvailable()
 
     def start_timers(self) -> None:
         """From now on, discover on every hour and retrain at every UTC midnight."""
-        self._track(start_discovery(self._tables, self._topic, self._store, trigger=HOURLY))
-        self._track(start_retraining(self._store))
+        tables, topic, store = self._tables, self._topic, self._store
+        self.queries["discovery"] = start_discovery(tables, topic, store, trigger=HOURLY)
+        self.queries["retraining"] = start_retraining(store)
+
+    def wait(self) -> None:
+        """Return when one of the queries is stopped, or raise when one fails."""
+        while not any(query.awaitTermination(1) for query in self.queries.values()):
+            pass
 
     def run_forever(self) -> None:
-        """Run until one of the queries fails. A restart resumes each from its own position."""
+        """Catch up and keep running. After a restart, each job resumes from its own position."""
         self.catch_up()
         self.start_timers()
-        running = [query for query in self.queries if query.isActive or query.exception()]
-        while not any(query.awaitTermination(1) for query in running):
-            pass
+        self.wait()

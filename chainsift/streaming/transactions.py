@@ -107,7 +107,7 @@ def start_discovery(
     contracts: int = DISCOVERY_SIZE,
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Publish the newest ``contracts`` creations among the transactions delivered since the last run.
+    """Publish the newest ``contracts`` creations among those delivered since the last run.
 
     A run that covers several hours of the chain, as after an outage, takes that many from each.
     No creation is published twice.
