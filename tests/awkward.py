@@ -12,25 +12,43 @@ from tests.support import address, at
 
 CHAINS = ["0x38"] * 6 + ["0x1", "0x89", "56"]
 SECONDS = [-86_401, -1, 0, 1, 59, 60, 61, 599, 600, 3_599, 3_600, 7_200, 86_399, 86_400, 200_000]
-AMOUNTS = ["1", "1", "7", "007", "5" * 20, "9" * 30, "1" * 31, "0", "000", "", "-4", " 5", "6\n", None]
+AMOUNTS = ["1", "1", "7", "007", "5" * 20, "9" * 30]
+AMOUNTS += ["1" * 31, "0", "000", "", "-4", " 5", "6\n", None]
 NUMBERS = [0.0, 1.5, -2.25, 1e-7, 12_345.125, None]
-NAMES = ["plain", "", " padded ", 'a "quoted", name', "two\r\nlines\n", "Ünï çødé \u2028 😀", "\\N", None]
-TIME_KEYS = [str(CUTOFF + step) for step in (-86_400, -1, 0, 86_400)] + [
-    f"0{CUTOFF}", "999999999", "9" * 18, "9" * 19, "total", "", f" {CUTOFF}", "-5", "１２"
-]
-CODES = [
-    "0x", "", "0x0", "0x6", "0x556", "0x5506", "5550", "0x5550", "0XF3", "0xF3f3", "f3F3", "0xzz",
-    "0x55\n", " 0x55", "0x0x55", "0x5５", "0x60556055", "0x" + "5650" * 9, "0x" + "528b9190" * 5, None,
-]
+NAMES = ["plain", "", " padded ", 'a "quoted", name', "two\r\nlines\n", "Ünï \u2028 😀", "\\N", None]
+TIME_KEYS = [str(CUTOFF + step) for step in (-86_400, -1, 0, 86_400)]
+TIME_KEYS += [f"0{CUTOFF}", "999999999", "9" * 18, "9" * 19, "total", "", f" {CUTOFF}", "-5", "１２"]
+CODES = ["0x", "", "0x0", "0x6", "0x556", "0x5506", "5550", "0x5550", "0xF3f3", "f3F3"]
+CODES += ["0x60556055", "0x60aa61aa", "0x" + "5650" * 9, "0x" + "528b9190" * 5]
+CODES += ["0XF3", "0xzz", "0x55\n", " 0x55", "0x0x55", "0x5５", None]
+EVENT_TYPES = ["DEPOSIT", "Withdraw", "borrow", "REPAY", "liquidate", " REPAY", None]
 UNREADABLE = [
-    None, b"", b" ", b"null", b"[]", b"12", b'"text"', b"ping", b'{"address": "0x1", "bytecode": "0x',
-    b'[{"address": "0x1", "bytecode": "0x"}]', b'{"address": "0x1", "bytecode": "0x"} tail',
-    b'{"address": "0x1", "bytecode": "0x"}{}', b'{"address": "\xff", "bytecode": "0x"}',
+    None,
+    b"",
+    b" ",
+    b"null",
+    b"[]",
+    b"12",
+    b'"text"',
+    b"ping",
+    b'{"address": "0x1", "bytecode": "0x',
+    b'[{"address": "0x1", "bytecode": "0x"}]',
+    b'{"address": "0x1", "bytecode": "0x"} tail',
+    b'{"address": "0x1", "bytecode": "0x"}{}',
+    b'{"address": "\xff", "bytecode": "0x"}',
     b"{'address': '0x1', 'bytecode': '0x'}",
 ]
 CLOCKS = [
-    "2023-10-10 00:00:00", "2023-10-10 00:00:59.999999", "2023-10-10 01:00:00.5", "2023-02-30 00:00:00",
-    "2023-10-10 24:00:00", "2023-10-10T00:00:00", "2023-10-10 00:00:00.1234567", "unknown", 5, None,
+    "2023-10-10 00:00:00",
+    "2023-10-10 00:00:59.999999",
+    "2023-10-10 01:00:00.5",
+    "2023-02-30 00:00:00",
+    "2023-10-10 24:00:00",
+    "2023-10-10T00:00:00",
+    "2023-10-10 00:00:00.1234567",
+    "unknown",
+    5,
+    None,
 ]
 
 
@@ -122,7 +140,7 @@ def _entries(draw: _Draw):
         return dict(draw.sample(list(fields.items()), draw.randrange(5, 9)))
 
     if draw.random() < 0.45:
-        return draw.choice([[], [], None, "try later", 7, entry(), [entry(), 1], [[entry()], entry()]])
+        return draw.choice([[], [], None, "busy", 7, entry(), [entry(), 1], [[entry()], entry()]])
     return [draw.choice([entry(), entry(), entry(), None]) for _ in range(draw.randrange(1, 4))]
 
 
@@ -168,7 +186,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         for chain in sorted(set(draw.sample(CHAINS, 2)))
     ]
     internal = [
-        _call(draw, number // 3) | {"trace_index": number % 3, "is_error": draw.choice([False, False, True, None])}
+        _call(draw, number // 3)
+        | {"trace_index": number % 3, "is_error": draw.choice([False, False, True, None])}
         for number in range(60)
     ]
     transfers = [
@@ -190,13 +209,14 @@ def tables(seed: int) -> dict[str, list[dict]]:
             "log_index": number % 2,
             "chain_id": draw.choice([*CHAINS, "0xa"]),
             "block_timestamp": draw.choice([None, *(CUTOFF + seconds for seconds in SECONDS)]),
-            "event_type": draw.choice(["DEPOSIT", "Withdraw", "borrow", "REPAY", "liquidate", " REPAY", None]),
+            "event_type": draw.choice(EVENT_TYPES),
             "reserve": draw.choice([draw.spelling(address(1)), "", None]),
             "wallet": draw.address(),
             "amount": draw.choice(NUMBERS),
         }
         for number in range(120)
     ]
+    listings = {(draw.address() or "", draw.choice(CHAINS)) for _ in range(40)}
     tokens = [
         {
             "address": spelled,
@@ -205,7 +225,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
             "symbol": draw.choice(NAMES),
             "total_supply": draw.choice([*AMOUNTS, "8" * 78]),
         }
-        for spelled, chain in sorted({(draw.address() or "", draw.choice(CHAINS)) for _ in range(40)})
+        for spelled, chain in sorted(listings)
     ]
     contracts = [
         {

@@ -14,23 +14,20 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Marquesas",
     }
     session = build_session("chainsift-tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def sample_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +40,12 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), saved_models=awkward.saved_models())
 
 
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
+def data(request) -> str:
+    """Each of the three sets of source tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))

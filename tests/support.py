@@ -51,6 +51,16 @@ def run_sql(statement: str, data: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def frame_of(spark, rows: list[dict], schema):
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def evaluate(spark, values: list, expression) -> list:
+    """What a function of one column makes of each of the values."""
+    frame = spark.createDataFrame(pa.table({"value": values}))
+    return frame.select(expression(frame["value"])).toArrow().column(0).to_pylist()
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -62,7 +72,8 @@ def tuples_of(frame) -> list[tuple]:
 def _sort_key(row) -> list:
     """Exact values first, so that rounding errors can't change the order. Nulls come last."""
     values = sorted(row, key=lambda value: value is None or isinstance(value, float))
-    return [(v is None, type(v).__name__, repr(v) if isinstance(v, list | dict | None) else v) for v in values]
+    comparable = [repr(v) if isinstance(v, list | dict | None) else v for v in values]
+    return [(v is None, type(v).__name__, key) for v, key in zip(values, comparable)]
 
 
 def _alike(left, right) -> bool:
