@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -26,7 +27,7 @@ from chainsift.sources.folders import Folder
 from chainsift.sources.formats import FILE_FORMATS
 from chainsift.sources.literals import literal_table
 from chainsift.streaming.catalog import STREAMS
-from chainsift.streaming.runner import CATCH_UP, await_all
+from chainsift.streaming.runner import CATCH_UP, await_all, every
 from chainsift.streaming.service import Service
 
 Command = Callable[[Deployment, Namespace], DataFrame | None]
@@ -71,17 +72,18 @@ def backfill(site: Deployment, args: Namespace) -> DataFrame:
 
 def stream(site: Deployment, args: Namespace) -> None:
     """Run streaming jobs side by side, each from its saved position."""
-    trigger = {"processingTime": f"{args.every} seconds"} if args.every else CATCH_UP
+    trigger = every(args.every) if args.every else CATCH_UP
     await_all([STREAMS[job](site, trigger) for job in dict.fromkeys(args.jobs)])
 
 
 def train(site: Deployment, args: Namespace) -> DataFrame:
     """Train on the landed table and save the model."""
     landed, models = site.store.landed(), site.store.models
+    contracts = site.tables["smart_contracts"] if "smart_contracts" in site.tables else None
     if args.nightly:
-        train_due_nights(landed, models, time.time())
+        train_due_nights(landed, models, time.time(), contracts)
         return _saved_models(site)
-    trainer = Trainer(landed, models)
+    trainer = Trainer(landed, models, contracts)
     if trainer.points.isEmpty():
         raise SetupError("no usable message has been landed yet")
     if args.warm_start:
@@ -118,7 +120,7 @@ def check(site: Deployment, args: Namespace) -> DataFrame:
 
 def serve(site: Deployment, args: Namespace) -> None:
     """Run the standing system until it is stopped."""
-    with Service(site.tables, site.topic, site.store, site.indexes) as service:
+    with Service(site.tables, site.topic, site.store, site.indexes, every(args.every)) as service:
         service.run_forever()
 
 
@@ -192,7 +194,9 @@ def _parser() -> ArgumentParser:
     add(lookup).add_argument("addresses", nargs="*", metavar="ADDRESS")
     add(dashboards).add_argument("output", help="folder of the feeds")
     add(check)
-    add(serve)
+    add(serve).add_argument(
+        "--every", metavar="SECONDS", type=_positive, default=10, help="of the always-on jobs"
+    )
     sub = add(query, _listing("queries", queries()))
     sub.add_argument("name", choices=queries(), metavar="NAME")
     return parser
@@ -201,6 +205,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         settings = read_settings(args.config) if args.config else {}
         settings |= {name: value for name in ("data", "store") if (value := getattr(args, name))}

@@ -63,9 +63,13 @@ def is_creation_attempt() -> Column:
     return F.col("to_address").isNull() & (F.col("input_data") != "0x")
 
 
+def names_contract() -> Column:
+    return F.col("receipt_contract_address").isNotNull()
+
+
 def is_creation() -> Column:
     """Whether a creation attempt has a receipt that names the contract."""
-    return is_creation_attempt() & F.col("receipt_contract_address").isNotNull()
+    return is_creation_attempt() & names_contract()
 
 
 def newest_first() -> list[Column]:

@@ -1,6 +1,6 @@
 """Questions about the maps of wallet documents. All are answered inside the row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +24,19 @@ def present_keys(mapping: Column | str, wanted: Sequence[str]) -> Column:
     return F.array_intersect(F.lit(list(wanted)), F.map_keys(mapping))
 
 
-def all_keys(mappings: Column) -> Column:
-    """The distinct keys of an array of maps, some of which may be null."""
-    return F.array_distinct(F.flatten(F.transform(F.array_compact(mappings), F.map_keys)))
+def zipped(left: Column, right: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each key of either map, ``combine`` of its two values. A null map counts as empty."""
+    left, right = (F.coalesce(mapping, F.create_map()) for mapping in (left, right))
+    return F.map_zip_with(left, right, lambda _, one, other: combine(one, other))
+
+
+def inner_totals(nested: Column | str) -> Column:
+    """For each key of the inner maps of a map of counts, its sum over them. Nulls add 0."""
+
+    def add(so_far: Column, inner: Column) -> Column:
+        return zipped(so_far, inner, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+    return F.aggregate(F.map_values(nested), F.create_map().cast("map<string,bigint>"), add)
 
 
 def inner_entries(nested: Column | str) -> Column:

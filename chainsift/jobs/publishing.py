@@ -1,10 +1,11 @@
 """The three ways onto the contract topic: discovery, users' requests and a backfill."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainsift.defaults import DISCOVERY_SIZE, LIST_CAP, SCORED_CHAIN
 from chainsift.domain.addresses import address_list
-from chainsift.domain.chain import creations, newest_first, on_chain
+from chainsift.domain.chain import creations, names_contract, newest_first, on_chain
 from chainsift.domain.enrichment import build_messages
 from chainsift.domain.requests import first_requests, malformed_requests
 from chainsift.sources.folders import Folder, materialize
@@ -16,9 +17,20 @@ from chainsift.sources.topics import Topic
 def newest_creations(
     tables: Tables, chain: str = SCORED_CHAIN, contracts: int = DISCOVERY_SIZE
 ) -> DataFrame:
-    """A chain's newest creations, as a written table."""
-    made = creations(tables["chain_transactions"], chain)
-    return materialize(made.orderBy(*newest_first()).limit(contracts))
+    """A chain's newest creations, as a written table.
+
+    The receipts alone show cheaply which blocks are likely to hold them, and a scan of those skips
+    the call data of all others. The whole chain is searched only if they turn out to hold too few.
+    """
+
+    def newest_among(rows: DataFrame) -> DataFrame:
+        return materialize(creations(rows, chain).orderBy(*newest_first()).limit(contracts))
+
+    transactions, block = on_chain(tables["chain_transactions"], chain), F.col("block_number")
+    blocks = transactions.where(names_contract()).select(block).distinct()
+    (oldest,) = blocks.orderBy(block.desc()).limit(2 * contracts).agg(F.min(block)).first()
+    newest = newest_among(transactions.where(block >= oldest))
+    return newest if newest.count() == contracts else newest_among(transactions)
 
 
 def take_requests(requests: DataFrame, scored: DataFrame, rejects: Folder) -> DataFrame:

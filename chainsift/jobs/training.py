@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.domain.contracts import contract_features
 from chainsift.domain.messages import message_features
 from chainsift.functions.times import DAY, MICROS, floor_div
 from chainsift.models.clusters import ClusterModel
 from chainsift.models.fits import Fit, weighted_points
 from chainsift.models.registry import ModelRegistry
-from chainsift.models.training import fit_clusters, fit_history, refine
+from chainsift.models.training import fit_clusters, fit_history, name_clusters, refine
 from chainsift.session import concurrently
 
 
@@ -21,24 +22,34 @@ class Trainer:
 
     Every usable message is one training row, repeats included; the others are left out. The
     ``time`` of their ``points`` is the UTC midnight that ends the day of arrival, in epoch seconds.
+
+    The labels of ``contracts`` name the clusters of models that are fitted from scratch. Without
+    any, cluster 0 is the risky one.
     """
 
-    def __init__(self, messages: DataFrame, registry: ModelRegistry):
+    def __init__(
+        self, messages: DataFrame, registry: ModelRegistry, contracts: DataFrame | None = None
+    ):
         night = (floor_div(F.unix_seconds("arrived_at"), DAY) + 1) * DAY
         self.points = weighted_points(message_features(messages, "arrived_at"), night.alias("time"))
         self._registry = registry
+        self._contracts = contracts
 
-    def _save(self, fit: Fit, version: int | None = None, saved_at: int | None = None) -> Fit:
-        saved = self._registry.save(replace(fit.model, version=version, saved_at=saved_at))
-        return replace(fit, model=saved)
+    def _named(self, models: Sequence[ClusterModel]) -> Sequence[ClusterModel]:
+        if self._contracts is None or not models:
+            return models
+        labelled = self._contracts.where(F.col("is_malicious").isNotNull())
+        return name_clusters(contract_features(labelled, "is_malicious"), models)
 
     def train(self) -> ClusterModel:
         """Fit scaler and clusters from scratch and make them the current model."""
-        return self._registry.save(fit_clusters(self.points))
+        return self._registry.save(*self._named([fit_clusters(self.points)]))
 
     def warm_start(self) -> Fit:
         """Move the current model's centres to the data and save that as the next version."""
-        return self._save(*refine(self.points, [self._registry.newest()], tolerance=0))
+        start = replace(self._registry.newest(), version=None, saved_at=None)
+        (fit,) = refine(self.points, [start], tolerance=0)
+        return replace(fit, model=self._registry.save(fit.model))
 
     def nights(self) -> list[int]:
         """The midnights that end a day on which a training row arrived, in order."""
@@ -49,17 +60,23 @@ class Trainer:
 
         The nights share their passes over the data, so a backlog is read as often as one night.
         """
-        fits = zip(fit_history(self.points, nights), nights)
-        saves = [partial(self._save, fit, night, night * MICROS) for fit, night in fits]
-        return concurrently(self.points.sparkSession, saves)
+        fits = fit_history(self.points, nights)
+        saves = [
+            partial(self._registry.save, replace(model, version=night, saved_at=night * MICROS))
+            for model, night in zip(self._named([fit.model for fit in fits]), nights)
+        ]
+        saved = concurrently(self.points.sparkSession, saves)
+        return [replace(fit, model=model) for fit, model in zip(fits, saved)]
 
 
-def train_due_nights(messages: DataFrame, registry: ModelRegistry, now: float) -> list[Fit]:
+def train_due_nights(
+    messages: DataFrame, registry: ModelRegistry, now: float, contracts: DataFrame | None = None
+) -> list[Fit]:
     """Make up for each midnight since the last saved model that ended a day with messages."""
     last_saved = registry.last_saved() or 0
     since, until = (F.timestamp_seconds(F.lit(int(at // DAY * DAY))) for at in (last_saved, now))
     complete_days = messages.where(F.col("arrived_at") < until)
     if complete_days.where(F.col("arrived_at") >= since).isEmpty():
         return []
-    trainer = Trainer(complete_days, registry)
+    trainer = Trainer(complete_days, registry, contracts)
     return trainer.train_nights([night for night in trainer.nights() if night > last_saved])

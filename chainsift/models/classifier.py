@@ -1,5 +1,6 @@
 """A supervised risk score: logistic regression on the logarithms of the opcode counts."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
@@ -21,9 +22,13 @@ from chainsift.sources.sinks import Dataset
 
 FOLDS = 5
 
-_REGULARISATION = 0.01
+# The penalty on large coefficients is that of a fixed prior, so it fades as labels accumulate.
+_PRIOR_WEIGHT = 30
+
 _SAVED = record(coefficients=DOUBLES, intercept=DOUBLE, held_out_auc=DOUBLE)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -73,7 +78,7 @@ def _fit(points: DataFrame, totals: Sequence[Row], folds: set[int]) -> RiskModel
     )
     # With ten features, its Newton steps take a fraction of the passes of ``LogisticRegression``.
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_REGULARISATION, weightCol="weight"
+        family="binomial", regParam=_PRIOR_WEIGHT / (malicious + harmless), weightCol="weight"
     )
     fitted = regression.fit(examples)
     return RiskModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
@@ -102,4 +107,5 @@ def fit_risk_model(rows: DataFrame) -> tuple[RiskModel, Column]:
         scored = points.withColumns({"score": held_out, "label": F.col("is_malicious").cast("int")})
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight")
         final = replace(final, held_out_auc=evaluator.evaluate(scored))
+        _log.info("area under the ROC curve on held-out labels: %.3f", final.held_out_auc)
     return final, held_out

@@ -1,5 +1,6 @@
 """Saved versions of the two-cluster model. The highest version is the current one."""
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -21,6 +22,8 @@ MAX_VERSIONS = 10_000
 
 _SAVED = record(TABLES["saved_models"], verdicts=STRINGS)
 
+_log = logging.getLogger(__name__)
+
 
 def _with_verdicts(table: DataFrame) -> DataFrame:
     if "verdicts" in table.columns:
@@ -124,4 +127,5 @@ class ModelRegistry:
         revision = self._revisions().get(model.version, 0) + 1
         with self._folder.staging(f"{model.version}.{revision}") as path:
             row.write.parquet(path)
+        _log.info("saved model version %d in %s", model.version, self._folder.path)
         return model

@@ -5,19 +5,20 @@ and it reads the data anew for every model. So warm starts and whole series of m
 ``refine``, in which all models share each pass over the data.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.verdicts import RISKY, SAFE
-from chainsift.models.clusters import FEATURES, SCALED, ClusterModel, with_scaled
+from chainsift.models.clusters import FEATURES, SCALED, ClusterModel, clusters_under, with_scaled
 from chainsift.models.fits import Fit, measure
+from chainsift.schemas import INT, record
+from chainsift.sources.literals import literal_table
 
 MAX_ITERATIONS = 20
 SEED = 17
@@ -28,8 +29,9 @@ _SWEEP_ITERATIONS = 100
 # A model has settled when moving its centres would save no more than this share of its cost.
 _SETTLED = 0.001
 
-# Fixes the layout that k-means samples its start from, whatever the cluster or the input files.
-_POINTS_PER_PARTITION = 50_000
+# These fix the layout that k-means samples its start from, whatever the cluster or the input files.
+_POINTS_PER_PARTITION = 500_000
+_MIN_PARTITIONS = 8
 
 _UNSCALED = ClusterModel([1.0 for _ in FEATURES], [[0.0 for _ in FEATURES]])
 
@@ -59,8 +61,9 @@ def fit_clusters(
     model = fit_scaler(points).model
     centres = model.centres
     if k > 1 and any(model.feature_std):
+        partitions = max(points.count() // _POINTS_PER_PARTITION, _MIN_PARTITIONS)
         laid_out = (
-            points.repartition(math.ceil(points.count() / _POINTS_PER_PARTITION), "counts")
+            points.repartition(partitions, "counts")
             .groupBy("counts")
             .agg(F.sum("weight").alias("weight"))
             .sortWithinPartitions("counts")
@@ -68,6 +71,7 @@ def fit_clusters(
         vectors = with_scaled(laid_out, model.column()).select(
             array_to_vector(F.array(*SCALED)).alias("features"), "weight"
         )
+        # With the usual two steps, the start misses a lone outlier once in a few thousand fits.
         kmeans = KMeans(k=k, maxIter=max_iterations, initSteps=3, weightCol="weight", seed=seed)
         centres = sorted(np.array(kmeans.fit(vectors).clusterCenters()).tolist(), key=sum)
     return replace(model, centres=[*centres, *centres[-1:] * (k - len(centres))])
@@ -113,21 +117,32 @@ def fit_sweep(points: DataFrame, max_k: int) -> list[Fit]:
     return refine(points, [fit.recentred() for fit in fits], max_iterations=_SWEEP_ITERATIONS)
 
 
-def label_counts() -> list[Column]:
-    """Aggregates over points with ``is_malicious``: how many rows are labelled, and how."""
-    reviewed = F.sum(F.when(F.col("is_malicious").isNotNull(), F.col("weight")).otherwise(0))
-    malicious = F.sum(F.when(F.col("is_malicious"), F.col("weight")).otherwise(0))
-    return [
-        reviewed.alias("reviewed"),
-        malicious.alias("malicious"),
-        F.zeroifnull(F.try_divide(malicious, reviewed)).alias("malicious_share"),
-    ]
-
-
-def name_clusters(points: DataFrame, model: ClusterModel) -> ClusterModel:
-    """Call the cluster with the largest share of malicious labels risky, the lowest on a tie."""
-    labelled = model.assign(points).groupBy("cluster").agg(*label_counts())
-    shares = {row.cluster: row.malicious_share for row in labelled.collect()}
-    clusters = range(len(model.centres))
-    risky = max(clusters, key=lambda cluster: shares.get(cluster, 0))
-    return replace(model, verdicts=[RISKY if cluster == risky else SAFE for cluster in clusters])
+def label_counts(contracts: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """The labels in each ``cluster`` of each ``model`` (its index), and the ``verdict`` they give.
+
+    ``contracts`` have ``counts`` and ``is_malicious``. A model's risky cluster is the one with the
+    largest share of malicious labels, the lowest on a tie. Empty clusters get a row too.
+    """
+    clusters = [(i, cluster) for i, m in enumerate(models) for cluster in range(len(m.centres))]
+    every_cluster = literal_table(contracts.sparkSession, clusters, record(model=INT, cluster=INT))
+    by_share = Window.partitionBy("model").orderBy(F.desc("malicious_share"), "cluster")
+    return (
+        contracts.select("*", F.posexplode(clusters_under(models)).alias("model", "cluster"))
+        .unionByName(every_cluster, allowMissingColumns=True)
+        .groupBy("model", "cluster")
+        .agg(
+            F.count("counts").alias("contracts"),
+            F.count("is_malicious").alias("reviewed"),
+            F.count_if("is_malicious").alias("malicious"),
+        )
+        .withColumn("malicious_share", F.zeroifnull(F.try_divide("malicious", "reviewed")))
+        .withColumn("verdict", F.when(F.row_number().over(by_share) == 1, RISKY).otherwise(SAFE))
+    )
+
+
+def name_clusters(contracts: DataFrame, models: Sequence[ClusterModel]) -> list[ClusterModel]:
+    """The models with the verdicts that ``label_counts`` gives their clusters."""
+    verdicts = [[SAFE] * len(model.centres) for model in models]
+    for row in label_counts(contracts, models).collect():
+        verdicts[row.model][row.cluster] = row.verdict
+    return [replace(model, verdicts=names) for model, names in zip(models, verdicts)]

@@ -6,6 +6,7 @@ the key's other slices. The width affects speed, never results: a task sees at m
 distinct positions of a key, or one row for each of its slices.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,6 +26,12 @@ def _within_slice(keys: Sequence[str], position: str) -> WindowSpec:
     return Window.partitionBy(*keys, "_slice").orderBy(position)
 
 
+def balanced_width(rows: DataFrame, position: str) -> int:
+    """The width that makes as many slices as each has positions, where no natural one is known."""
+    first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    return math.isqrt(last - first) + 1
+
+
 def join_as_of(
     probes: DataFrame,
     events: DataFrame,

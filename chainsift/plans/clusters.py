@@ -1,25 +1,22 @@
 """The registry under the saved models: verdicts, and how far the clusters can be trusted."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.domain.contracts import contract_features
 from chainsift.functions.bytecode import code_bytes, opcode_counts, per_opcode
-from chainsift.functions.verdicts import RISKY, SAFE, prediction_of
+from chainsift.functions.verdicts import prediction_of
 from chainsift.models.clusters import clusters_under, squared_distance, with_scaled
 from chainsift.models.fits import Fit, measure, weighted_points
 from chainsift.models.registry import all_models, newest_model
 from chainsift.models.training import label_counts
 from chainsift.operators.keyed import top_per_key
-from chainsift.schemas import BIGINT, INT, record
+from chainsift.schemas import BIGINT, record
 from chainsift.sources.folders import output_folder
 from chainsift.sources.literals import literal_table
 from chainsift.sources.sinks import replace_table
 from chainsift.sources.tables import Data, tables_of
 
-_MODEL_CLUSTER = record(model_version=BIGINT, cluster=INT)
 _MODEL_STEP = record(model_version=BIGINT, previous_version=BIGINT)
 
 
@@ -43,19 +40,11 @@ def cluster_labels(spark: SparkSession, data: Data, output: str | None = None) -
     """Name the clusters of every saved model: the larger share of malicious labels is risky."""
     tables = tables_of(spark, data)
     models = all_models(tables["saved_models"])
-    versions = [model.version for model in models]
-    members = (
-        contract_features(tables["smart_contracts"], "is_malicious")
-        .select("*", F.posexplode(clusters_under(models)).alias("index", "cluster"))
-        .withColumns({"model_version": F.lit(versions)[F.col("index")], "weight": F.lit(1)})
-    )
-    every_cluster = literal_table(spark, product(versions, [0, 1]), _MODEL_CLUSTER)
-    by_share = Window.partitionBy("model_version").orderBy(F.desc("malicious_share"), "cluster")
+    versions = F.lit([model.version for model in models]).cast("array<bigint>")
     names = (
-        members.unionByName(every_cluster, allowMissingColumns=True)
-        .groupBy(*_MODEL_CLUSTER.names)
-        .agg(F.count("weight").alias("contracts"), *label_counts())
-        .withColumn("verdict", F.when(F.row_number().over(by_share) == 1, RISKY).otherwise(SAFE))
+        label_counts(contract_features(tables["smart_contracts"], "is_malicious"), models)
+        .withColumn("model", versions[F.col("model")])
+        .withColumnRenamed("model", "model_version")
     )
     return replace_table(names, output_folder(spark, output) / "cluster_labels")
 

@@ -81,9 +81,8 @@ def train_and_score(spark: SparkSession, data: Data, output: str | None = None)
     """Cluster the registry, name the clusters from its labels, and give each contract a verdict."""
     contracts = tables_of(spark, data)["smart_contracts"]
     features = materialize(contract_features(contracts, "contract_id", "is_malicious"))
-    points = weighted_points(features, "is_malicious")
     registry = Store(output_folder(spark, output)).models
-    registry.save(name_clusters(points, fit_clusters(points)))
+    registry.save(*name_clusters(features, [fit_clusters(weighted_points(features))]))
     scored = registry.newest().assign(features)
     return scored.select("contract_id", "cluster", F.sqrt("cost").alias("distance"), "verdict")
 

@@ -1,5 +1,7 @@
 """Reports on wallets: their documents, their transactions and their lending."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from chainsift.domain.addresses import address_list
 from chainsift.domain.chain import receiver, sender, successful_since
 from chainsift.domain.predictions import risky_addresses
 from chainsift.domain.wallets import active_wallets, last_active
-from chainsift.functions.maps import all_keys, total
+from chainsift.functions.maps import inner_totals, zipped
 from chainsift.functions.text import WEI, wei, whole_number
 from chainsift.functions.times import DAY, day_of_epoch, floor_div
 from chainsift.operators.keyed import with_membership
@@ -34,45 +36,43 @@ def wallet_last_active(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _pair(first: str, second: str) -> Callable[[Column, Column], Column]:
+    return lambda one, other: F.struct(one.alias(first), other.alias(second))
+
+
 def wallet_daily_activity(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Export the wallet documents as JSON lines, and load those as one row per wallet and day.
 
     A day is a key of 1 to 10 digits in any of the three daily maps.
     """
-    daily_maps = {
-        "all_transactions": F.col("daily_all_transactions"),
-        "sent_transactions": F.col("daily_number_of_transactions"),
-        "amount": F.col("daily_transaction_amounts"),
-    }
     folder = output_folder(spark, output) / "wallet_documents"
     documents = replace_table(tables_of(spark, data)["wallets"], folder, JSON_LINES)
+    counts = zipped(
+        F.col("daily_all_transactions"),
+        F.col("daily_number_of_transactions"),
+        _pair("all_transactions", "sent_transactions"),
+    )
+    days = zipped(counts, F.col("daily_transaction_amounts"), _pair("counts", "amount"))
+    activity_day = day_of_epoch(whole_number("day_key", max_digits=10)).alias("activity_day")
     return (
-        documents.withColumn("day_key", F.explode(all_keys(F.array(*daily_maps.values()))))
-        .select(
-            "wallet_id",
-            "day_key",
-            day_of_epoch(whole_number("day_key", max_digits=10)).alias("activity_day"),
-            *[days[F.col("day_key")].alias(name) for name, days in daily_maps.items()],
-        )
+        documents.select("wallet_id", F.explode(days).alias("day_key", "day"))
+        .select("wallet_id", "day_key", activity_day, "day.counts.*", "day.amount")
         .where(F.col("activity_day").isNotNull())
     )
 
 
 def multichain_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a multichain wallet's stated transactions differ from its chains' sum."""
-    stated, day = F.col("daily_number_of_transactions"), F.col("day_key")
-    per_chain = F.coalesce(F.map_values("daily_number_of_transactions_in_each_chain"), F.array())
+    days = zipped(
+        F.col("daily_number_of_transactions"),
+        inner_totals("daily_number_of_transactions_in_each_chain"),
+        _pair("stated_count", "chain_count"),
+    )
     return (
         tables_of(spark, data)["multichain_wallets"]
-        .withColumn("per_chain", per_chain)
-        .withColumn("day_key", F.explode(all_keys(F.concat("per_chain", F.array(stated)))))
-        .select(
-            "wallet_id",
-            "day_key",
-            "address",
-            F.zeroifnull(stated[day]).alias("stated_count"),
-            total(F.transform("per_chain", lambda days: days[day])).alias("chain_count"),
-        )
+        .select("wallet_id", "address", F.explode(days).alias("day_key", "day"))
+        .select("wallet_id", "day_key", "address", "day.*")
+        .fillna(0)
         .where(F.col("stated_count") != F.col("chain_count"))
     )
 

@@ -4,6 +4,7 @@ Every write goes to a new folder that becomes visible in one rename. Nothing is
 removed, so readers are never disturbed and a failed job leaves the earlier state in force.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -18,6 +19,8 @@ from chainsift.sources.folders import Folder, materialize
 from chainsift.sources.formats import PARQUET, FileFormat
 from chainsift.sources.literals import literal_table
 
+_log = logging.getLogger(__name__)
+
 
 class Dataset:
     """A table that each run replaces: versions ``v1``, ``v2``, ..., of which the highest counts."""
@@ -45,6 +48,7 @@ class Dataset:
         writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
         with self.folder.staging(f"v{version}") as path:
             writer.save(path, self._format.name, **self._format.write_options)
+        _log.info("wrote %s/v%d", self.folder.path, version)
         return self.read(version)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -79,13 +83,12 @@ class BatchLog:
         self.schema = schema
         self._partition_by = partition_by
 
-    def batches(self) -> list[int]:
-        return self.folder.numbers("batch_id=")
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         batch = self.folder / f"batch_id={batch_id}"
-        if not batch.exists():
+        if batch.exists():
+            _log.info("kept %s, which was stored before a restart", batch.path)
+        else:
             with self.folder.staging(f"batch_id={batch_id}") as path:
                 rows.select(*self.schema.names).write.partitionBy(*self._partition_by).parquet(path)
         stored = self.folder.spark.read.schema(self.schema).parquet(batch.path)
@@ -109,11 +112,12 @@ class BatchLog:
         seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
         return self.append(rows.join(seen, keys, "left_anti"), batch_id)
 
-    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of the batches from ``since`` up to, but not including, ``before``."""
-        schema = record(self.schema, batch_id=BIGINT)
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.create().path)
-        rows = rows.where(F.col("batch_id") >= since)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those ``before`` a given one."""
+        spark = self.folder.spark
+        if not self.folder.exists():
+            return literal_table(spark, [], self.schema)
+        rows = spark.read.schema(record(self.schema, batch_id=BIGINT)).parquet(self.folder.path)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.select(*self.schema.names)
@@ -140,7 +144,7 @@ class KeyedTable:
 
     A merge costs as much as its batch, not as the table: it logs the batch's rows as changes, which
     reads apply to the last snapshot. Every ``snapshot_every`` batches, they are folded into a new
-    one. Snapshot ``n`` holds everything before batch ``n``.
+    one. Snapshot ``n`` holds everything before batch ``n``, and has a log of its own.
     """
 
     def __init__(
@@ -149,31 +153,36 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         order: Sequence[str],
-        snapshot_every: int = 100,
+        snapshot_every: int = 500,
     ):
         self.schema = schema
+        self._folder = folder
         self._snapshots = Dataset(folder / "snapshots", schema)
-        self._changes = BatchLog(folder / "changes", schema)
         self._keys = keys
         self._order = order
         self._snapshot_every = snapshot_every
 
+    def _changes(self, snapshot: int) -> BatchLog:
+        return BatchLog(self._folder / f"changes/v{snapshot}", self.schema)
+
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, one per key, unless it has a snapshot."""
         if self._snapshots.version() is None:
             self._snapshots.replace(rows, version=0)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.append(rows, batch_id)
-        if batch_id + 1 - (self._snapshots.version() or 0) >= self._snapshot_every:
+        snapshot = self._snapshots.version() or 0
+        if batch_id >= snapshot:
+            self._changes(snapshot).append(rows, batch_id)
+        if batch_id + 1 >= snapshot + self._snapshot_every:
             self._snapshots.replace(self.read(), version=batch_id + 1)
 
     def read(self, *columns: str) -> DataFrame:
         """The current rows. Naming the ``columns`` that are needed spares reading the others."""
         columns = columns or self.schema.names
-        version = self._snapshots.version()
-        rows = self._changes.read(since=version or 0)
-        if version is not None:
-            rows = rows.unionByName(self._snapshots.read(version))
+        snapshot = self._snapshots.version()
+        rows = self._changes(snapshot or 0).read()
+        if snapshot is not None:
+            rows = rows.unionByName(self._snapshots.read(snapshot))
         needed = dict.fromkeys([*self._keys, *self._order, *columns])
         return latest_per_key(rows.select(*needed), self._keys, self._order).select(*columns)

@@ -21,7 +21,7 @@ class Source:
     Files are named by ``path``. Connectors such as ``jdbc`` or ``mongodb`` are set up through
     ``options``, which is also where their partitioning and credentials go. ``chain_id`` tags the
     rows of a source that holds one chain and has no such column. ``fields`` maps column names to
-    the source's own, where they differ.
+    the source's own, where they differ by more than the source's use of ``camel_case``.
     """
 
     path: str | None = None
@@ -29,6 +29,7 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict)
     chain_id: str | None = None
     fields: Mapping[str, str] = field(default_factory=dict)
+    camel_case: bool = False
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.read.format(self.format).options(**self._options())
@@ -52,18 +53,23 @@ class Source:
         known = FILE_FORMATS.get(self.format)
         return {**(known.read_options if known else {}), **self.options}
 
+    def _field(self, column: str) -> str:
+        if column in self.fields or not self.camel_case:
+            return self.fields.get(column, column)
+        first, *others = column.split("_")
+        return first + "".join(word.upper() if word == "usd" else word.title() for word in others)
+
     def _stored(self, schema: StructType) -> StructType:
         columns = [column for column in schema if not (self.chain_id and column.name == "chain_id")]
-        return record(**{self.fields.get(c.name, c.name): c.dataType for c in columns})
+        return record(**{self._field(c.name): c.dataType for c in columns})
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if self.chain_id:
-            rows = rows.withColumn("chain_id", F.lit(self.chain_id))
-        if self.fields:
-            rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.fields.items()})
+            rows = rows.withColumn(self._field("chain_id"), F.lit(self.chain_id))
         if rows.schema == schema:
             return rows
-        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in schema])
+        columns = [F.col(self._field(c.name)).cast(c.dataType).alias(c.name) for c in schema]
+        return rows.select(*columns)
 
 
 class Tables:

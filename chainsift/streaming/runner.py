@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,16 @@ from chainsift.store import Store
 # The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, bool | str]
 
-CATCH_UP: Trigger = {"availableNow": True}
-LIVE: Trigger = {"processingTime": "1 second"}
+_log = logging.getLogger(__name__)
+
+
+def every(seconds: int) -> Trigger:
+    """Spark fires this at multiples of the interval since the epoch, so a day's at UTC midnight."""
+    return {"processingTime": f"{seconds} seconds"}
 
-# Spark fires these at multiples of the interval since the epoch: on the hour, and at UTC midnight.
-HOURLY: Trigger = {"processingTime": "1 hour"}
-NIGHTLY: Trigger = {"processingTime": "1 day"}
+
+CATCH_UP: Trigger = {"availableNow": True}
+LIVE = every(1)
 
 
 def writer(stream: DataFrame, store: Store, job: str, trigger: Trigger) -> DataStreamWriter:
@@ -42,6 +47,7 @@ def start_batches(
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
+        _log.info("%s has handled batch %d", job, batch_id)
 
     named = writer(stream, store, job, trigger)
     return named.outputMode(output_mode).foreachBatch(handle_in_scope).start()

@@ -3,9 +3,9 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsift.functions.times import DAY, HOUR
 from chainsift.jobs.training import train_due_nights
 from chainsift.sources.folders import scratch_scope
 from chainsift.sources.sinks import Index
@@ -14,21 +14,11 @@ from chainsift.sources.topics import Topic
 from chainsift.store import Store
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
-from chainsift.streaming.runner import CATCH_UP, HOURLY, LIVE, NIGHTLY, Trigger, start_batches
+from chainsift.streaming.runner import CATCH_UP, LIVE, Trigger, every, start_batches
 from chainsift.streaming.scoring import start_scoring
 from chainsift.streaming.transactions import start_discovery
 
 
-def start_retraining(store: Store, trigger: Trigger = NIGHTLY) -> StreamingQuery:
-    """At every trigger, fit the nightly models that are due, on the landed table."""
-
-    def handle(tick: DataFrame, batch_id: int) -> None:
-        train_due_nights(store.landed(), store.models, time.time())
-
-    ticks = store.root.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return start_batches(ticks, store, "retraining", trigger, handle)
-
-
 class Service:
     """Landing, scoring and the request desk always on; discovery hourly; retraining at midnight.
 
@@ -36,11 +26,19 @@ class Service:
     own or inherited, before the first message is scored.
     """
 
-    def __init__(self, tables: Tables, topic: Topic, store: Store, indexes: Sequence[Index] = ()):
+    def __init__(
+        self,
+        tables: Tables,
+        topic: Topic,
+        store: Store,
+        indexes: Sequence[Index] = (),
+        trigger: Trigger = LIVE,
+    ):
         self._tables = tables
         self._topic = topic
         self._store = store
         self._indexes = indexes
+        self._trigger = trigger
         self.queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "Service":
@@ -50,6 +48,10 @@ class Service:
         for query in self.queries.values():
             query.stop()
 
+    def _retrain(self) -> None:
+        store, contracts = self._store, self._tables["smart_contracts"]
+        train_due_nights(store.landed(), store.models, time.time(), contracts)
+
     def catch_up(self) -> None:
         """Start the always-on jobs, and return once everything outstanding has been scored.
 
@@ -58,12 +60,14 @@ class Service:
         holds, and new contracts meet the newest model.
         """
         tables, topic, store, queries = self._tables, self._topic, self._store, self.queries
-        queries["landing"] = start_landing(topic.stream(), store, LIVE)
-        queries["scoring"] = start_scoring(topic.stream(), store, None, self._indexes, LIVE)
+        queries["landing"] = start_landing(topic.stream(), store, self._trigger)
+        queries["scoring"] = start_scoring(
+            topic.stream(), store, indexes=self._indexes, trigger=self._trigger
+        )
         self.settle()
         with scratch_scope():
-            train_due_nights(store.landed(), store.models, time.time())
-        queries["requests"] = start_request_desk(tables, topic, store, LIVE)
+            self._retrain()
+        queries["requests"] = start_request_desk(tables, topic, store, self._trigger)
         queries["requests"].processAllAvailable()
         queries["discovery"] = start_discovery(tables, topic, store, trigger=CATCH_UP)
         queries["discovery"].awaitTermination()
@@ -78,8 +82,11 @@ class Service:
     def start_timers(self) -> None:
         """From now on, discover on every hour and retrain at every UTC midnight."""
         tables, topic, store = self._tables, self._topic, self._store
-        self.queries["discovery"] = start_discovery(tables, topic, store, trigger=HOURLY)
-        self.queries["retraining"] = start_retraining(store)
+        self.queries["discovery"] = start_discovery(tables, topic, store, trigger=every(HOUR))
+        ticks = tables.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        self.queries["retraining"] = start_batches(
+            ticks, store, "retraining", every(DAY), lambda *_: self._retrain()
+        )
 
     def wait(self) -> None:
         """Return when one of the queries is stopped, or raise when one fails."""

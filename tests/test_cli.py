@@ -1,4 +1,5 @@
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,19 +82,11 @@ def test_the_help_explains_every_query(capsys):
     assert all(f"  {name}: " in listing for name in queries())
 
 
-def test_a_deployment_is_read_from_a_file_and_the_environment(spark, tmp_path, monkeypatch):
-    # The hosts and the password are made up for the test.
+def test_the_example_deployment_takes_its_secrets_from_the_environment(spark, monkeypatch):
+    # The host and the password are made up for the test.
+    monkeypatch.setenv("DOCUMENTS_URI", "mongodb://documents.example")
     monkeypatch.setenv("TRANSFERS_PASSWORD", "not-a-secret")
-    (tmp_path / "site.toml").write_text("""
-        kafka = { servers = "broker.example:9092", name = "contracts" }
-        indexes = [{ format = "es", options = { "es.mapping.id" = "address" } }]
-
-        [[sources.token_transfers]]
-        format = "jdbc"
-        chain_id = "0x1"
-        options = { url = "jdbc:postgresql://db.example/x", password = "${TRANSFERS_PASSWORD}" }
-    """)
-    site = Deployment(spark, read_settings(str(tmp_path / "site.toml")))
+    site = Deployment(spark, read_settings(str(Path(__file__).parents[1] / "examples/site.toml")))
     (source,) = site.tables.sources("token_transfers")
     assert (source.chain_id, source.options["password"]) == ("0x1", "not-a-secret")
     assert isinstance(site.topic, KafkaTopic) and site.indexes[0].format == "es"

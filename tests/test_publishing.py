@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from chainsift.jobs.publishing import publish_newest, publish_requested
+from chainsift.jobs.publishing import newest_creations, publish_newest, publish_requested
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import FolderTopic
 from tests.support import address, rows_of, tuples_of, write_tables
@@ -55,6 +55,13 @@ def test_discovery_publishes_the_newest_contracts_with_capped_lists(tables, topi
     assert started <= datetime.fromisoformat(f"{known['timestamp']}Z") <= datetime.now(UTC)
 
 
+def test_discovery_looks_past_blocks_whose_receipts_mislead(spark, tmp_path):
+    payments = [creation(block, 0, block) | {"input_data": "0x"} for block in range(10, 20)]
+    data = write_tables(tmp_path, chain_transactions=[creation(1, 0, 1), *payments])
+    newest = newest_creations(Tables(spark, data), contracts=1)
+    assert tuples_of(newest.select("address")) == [(address(1),)]
+
+
 def test_another_chain_gets_nothing_of_the_scored_one(tables, topic):
     publish_newest(tables, topic, chain="0x1")
     (message,) = published(topic).values()

@@ -50,6 +50,15 @@ def test_repeating_a_night_replaces_only_that_version(folder, messages):
     assert [model.geometry for model in registry.all()] == [model.geometry for model in nightly]
 
 
+def test_labels_decide_which_cluster_is_risky(spark, folder, messages):
+    labelled = [("", False), ("55" * 4 + "50" * 3, True), ("", None)]
+    contracts = spark.createDataFrame(labelled, ["bytecode", "is_malicious"])
+    trainer = Trainer(messages, ModelRegistry(folder), contracts)
+    models = [trainer.train(), *(fit.model for fit in trainer.train_nights(trainer.nights()))]
+    assert [model.verdicts for model in models] == [["SAFE", "RISKY"]] * 4
+    assert trainer.warm_start().model.verdicts == ["SAFE", "RISKY"]
+
+
 def test_only_complete_days_with_messages_are_due(folder, messages):
     def trained_by(day: float) -> list[int]:
         fits = train_due_nights(messages, ModelRegistry(folder), CUTOFF + day * DAY)

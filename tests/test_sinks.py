@@ -54,7 +54,7 @@ def test_a_replayed_batch_is_logged_once(folder, frame):
     assert tuples_of(log.append(frame(("a", 99)), 0)) == [("a", 1)]
     log.append(frame(("b", 2)), 1)
     assert tuples_of(log.read()) == [("a", 1), ("b", 2)]
-    assert (tuples_of(log.read(before=1)), tuples_of(log.read(since=1))) == ([("a", 1)], [("b", 2)])
+    assert tuples_of(log.read(before=1)) == [("a", 1)]
 
 
 def test_a_copy_is_found_however_late_it_comes(folder, frame):

@@ -31,12 +31,17 @@ def test_one_source_per_chain_makes_one_table(spark, tmp_path):
     assert [row[:3] for row in tuples_of(tokens)] == [("0x1", "a", "One"), ("0x89", "b", "Two")]
 
 
-def test_documents_may_have_any_keys(spark, tmp_path):
-    documents = [{"wallet_id": str(day), "daily_all_transactions": {day: 1}} for day in range(3)]
+def test_documents_may_have_camel_case_fields_and_any_keys(spark, tmp_path):
+    documents = [
+        {"_id": f"w{day}", "balanceInUSD": 1.5, "dailyAllTransactions": {day: 1}} for day in (7, 8)
+    ]
     (tmp_path / "wallets.json").write_text("\n".join(map(json.dumps, documents)))
-    wallets = Tables(spark, sources={"wallets": [Source(str(tmp_path), "json")]})["wallets"]
-    days = [row.daily_all_transactions for row in wallets.collect()]
-    assert days == [{"0": 1}, {"1": 1}, {"2": 1}]
+    source = Source(str(tmp_path), "json", fields={"wallet_id": "_id"}, camel_case=True)
+    wallets = Tables(spark, sources={"wallets": [source]})["wallets"]
+    assert wallets.select("wallet_id", "balance_in_usd", "daily_all_transactions").collect() == [
+        ("w7", 1.5, {"7": 1}),
+        ("w8", 1.5, {"8": 1}),
+    ]
 
 
 def test_a_table_without_a_source_is_reported(spark):
