@@ -16,8 +16,18 @@ def address_list(rows: DataFrame) -> DataFrame:
     return by_address(rows).select("address").distinct()
 
 
+def only_listed(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The rows whose lower-cased ``address`` is on an address list."""
+    return lookup(rows, addresses, ["address"], "left_semi")
+
+
+def not_listed(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The rows whose lower-cased ``address`` isn't on an address list."""
+    return lookup(rows, addresses, ["address"], "left_anti")
+
+
 def listed_in(rows: DataFrame, column: str, addresses: DataFrame) -> DataFrame:
-    """The rows, unchanged, whose ``column`` is on an address list."""
+    """The rows, unchanged, whose ``column`` is on an address list in whatever case."""
     keyed = rows.withColumn("_address", F.lower(column))
     listed = addresses.select(F.col("address").alias("_address"))
     return lookup(keyed, listed, ["_address"], "left_semi").select(*rows.columns)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.bytecode import code_bytes, opcode_counts
-from chainsift.functions.evaluation import computed_once
+from chainsift.functions.evaluation import computed_here
 
 
 def with_code(contracts: DataFrame) -> DataFrame:
     """Add the bytes of ``bytecode`` as ``code``, which is null unless that is valid."""
-    return contracts.withColumn("code", computed_once(code_bytes(F.col("bytecode"))))
+    return contracts.withColumn("code", computed_here(code_bytes(F.col("bytecode"))))
 
 
 def with_valid_code(contracts: DataFrame) -> DataFrame:

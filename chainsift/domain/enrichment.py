@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.defaults import LIST_CAP, SCORED_CHAIN
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, only_listed
 from chainsift.domain.chain import by_party, on_chain
 from chainsift.functions.payloads import LISTS, entries
 from chainsift.functions.times import format_clock
@@ -63,7 +63,7 @@ def _as_text(entry: Column) -> Column:
 def _greatest(rows: DataFrame, column: str, addresses: DataFrame) -> DataFrame:
     """One value per listed address, where a table may hold several."""
     per_address = by_address(rows).groupBy("address").agg(F.max(column).alias(column))
-    return per_address.join(addresses, "address", "left_semi")
+    return only_listed(per_address, addresses)
 
 
 def build_messages(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from chainsift.domain.contracts import contract_features, with_code
 from chainsift.functions.bytecode import code_fault
-from chainsift.functions.evaluation import computed_once
+from chainsift.functions.evaluation import computed_here
 from chainsift.functions.payloads import LISTS, message_fields, parse_message
 from chainsift.functions.text import is_filled
 from chainsift.schemas import MESSAGE, record
@@ -23,7 +23,7 @@ def decode(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     reason = F.when(~is_filled("payload"), "empty_payload").when(
         F.col("message").isNull(), "not_json_object"
     )
-    message = computed_once(parse_message(F.col("payload"), schema))
+    message = computed_here(parse_message(F.col("payload"), schema))
     return records.withColumn("message", message).select(
         *records.columns, "message.*", reason.alias("reason")
     )
@@ -51,8 +51,9 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def without_good_payloads(checked: DataFrame) -> DataFrame:
-    """Null the payloads that have been decoded, before the rows are stored or cached."""
-    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    """Null the payloads that have been decoded, so that no later step carries them along."""
+    kept = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return checked.withColumn("payload", computed_here(kept))
 
 
 def readable_messages(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:

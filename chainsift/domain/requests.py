@@ -49,7 +49,7 @@ def triage(requests: DataFrame, scored: DataFrame, queued: DataFrame) -> DataFra
         union_named({True: scored.select("address"), False: queued.select("address")}, "scored")
         .groupBy(F.lower("address").alias("contract"))
         .agg(F.bool_or("scored").alias("scored"))
-        .join(firsts, "contract", "left_semi")
+        .transform(lookup, firsts, ["contract"], "left_semi")
     )
     outcome = (
         F.when(F.col("contract").isNull(), "invalid")

@@ -1,13 +1,13 @@
-"""Control over how often Spark computes a costly expression."""
+"""Control over where in a plan Spark computes an expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(costly: Column) -> Column:
-    """The same value, for a column that later steps filter on.
+def computed_here(value: Column) -> Column:
+    """The same value, computed once and at this point of the plan.
 
-    Spark pushes a filter below a projection by copying the expression into it, and then computes
-    both. It can't push one below a generator.
+    Spark merges projections, and pushes a filter below one by copying the expressions into it, so
+    that they run twice. It can do neither with a generator.
     """
-    return F.explode(F.array(costly))
+    return F.explode(F.array(value))

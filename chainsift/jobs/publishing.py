@@ -8,6 +8,7 @@ from chainsift.domain.addresses import address_list
 from chainsift.domain.chain import creations, names_contract, newest_first, on_chain
 from chainsift.domain.enrichment import build_messages
 from chainsift.domain.requests import first_requests, malformed_requests
+from chainsift.operators.keyed import lookup
 from chainsift.sources.folders import Folder, materialize
 from chainsift.sources.sinks import replace_table
 from chainsift.sources.tables import Tables
@@ -40,7 +41,7 @@ def take_requests(requests: DataFrame, scored: DataFrame, rejects: Folder) -> Da
     proper address replace the dataset ``rejects``, each with its reason.
     """
     replace_table(malformed_requests(requests), rejects)
-    unscored = first_requests(requests).join(scored.toDF("contract"), "contract", "left_anti")
+    unscored = lookup(first_requests(requests), scored.toDF("contract"), ["contract"], "left_anti")
     return materialize(unscored.select("request_id", "address"))
 
 

@@ -76,7 +76,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         settled = union_all(still_entered)
         reached = lookup(edges, frontier.withColumnRenamed("vertex", "src"), ["src"], "inner")
         nearest = reached.groupBy("vertex").agg(F.min("source").alias("source"))
-        frontier = materialize(nearest.join(settled, "vertex", "left_anti"))
+        frontier = materialize(lookup(nearest, settled, ["vertex"], "left_anti"))
         if len(still_entered) == _PRUNE_EVERY:
             edges, still_entered = materialize(lookup(edges, settled, ["vertex"], "left_anti")), []
     rest = _search_in_leaps(edges, frontier.withColumn("hops", F.lit(_LEAP_AFTER)))

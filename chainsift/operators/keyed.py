@@ -16,6 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``rows``. But it splits only a join whose partitioning nothing else relies on, and a table with
     unique keys usually comes straight from an aggregation by them. Joining on the keys' hash as
     well gives the join a partitioning of its own, so that it can always be split.
+
+    Semi and anti joins need this even after an aggregation. Spark moves them below it when it
+    expects to broadcast the table. If the table then turns out larger, a plain join would become a
+    shuffle of all the rows by their keys.
     """
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(

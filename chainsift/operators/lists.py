@@ -41,7 +41,7 @@ def leading_rows(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"), F.min(lead).alias("_first"), F.max(lead).alias("_last"))
         # Spark moves this below the aggregation if ``wanted`` is small enough to broadcast.
-        .join(wanted, wanted.columns, "left_semi")
+        .transform(lookup, wanted, wanted.columns, "left_semi")
     )
     is_crowded = F.col("_rows") > n
     first, last, crowded = census.agg(F.min("_first"), F.max("_last"), F.some(is_crowded)).first()

@@ -1,22 +1,26 @@
-"""Running totals, as-of joins, runs and medians that never sort a whole key in one task.
+"""As-of joins, runs and medians that never sort a whole key in one task.
 
-A window partitioned by key alone would. These operators cut each key's ordering into slices of a
-fixed ``width`` instead. Slices are worked on in parallel, and only one summary row per slice meets
-the key's other slices. The width affects speed, never results: a task sees at most ``width``
-distinct positions of a key, or one row for each of its slices.
+A window partitioned by key alone would. These operators cut each key's ordering into slices
+instead. Slices are worked on in parallel, and only one summary row per slice meets the key's other
+slices. Their ``width`` affects speed, never results: a task sees the distinct positions of one
+slice of a key, or one row for each of its slices.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainsift.functions.times import floor_div
 from chainsift.operators.keyed import lookup
+from chainsift.sources.folders import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
+_MAX_SLICES = 4_096
+
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -26,10 +30,13 @@ def _within_slice(keys: Sequence[str], position: str) -> WindowSpec:
     return Window.partitionBy(*keys, "_slice").orderBy(position)
 
 
-def balanced_width(rows: DataFrame, position: str) -> int:
-    """The width that makes as many slices as each has positions, where no natural one is known."""
-    first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
-    return math.isqrt(last - first) + 1
+def _with_even_slices(rows: DataFrame, position: str) -> DataFrame:
+    """Add ``_slice``, cut at the quantiles of a position that has no natural unit."""
+    slices = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    cuts = rows.approxQuantile(position, [n / slices for n in range(1, slices)], 0.5 / slices)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    sliced = Bucketizer(splits=splits, inputCol=position, outputCol="_slice").transform(rows)
+    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 
 
 def join_as_of(
@@ -69,17 +76,18 @@ def join_as_of(
     return lookup(probes, states, [key, time])
 
 
-def runs(rows: DataFrame, key: str, position: str, state: str, time: str, width: int) -> DataFrame:
-    """The longest stretches of equal, non-null ``state`` in each key's rows.
+def runs(rows: DataFrame, key: str, position: str, state: str, time: str) -> DataFrame:
+    """The longest stretches of equal, non-null ``state`` in each key's distinct rows.
 
-    ``position`` is a whole number that orders the rows and is unique within a key. Returns ``key``,
-    ``run`` (from 1), ``state``, ``length``, ``starts`` (the first row's ``time``) and ``ends`` (the
-    start of the next run, null for the last).
+    ``position`` is a number that orders the rows; those that share it within a key are copies.
+    Returns ``key``, ``run`` (from 1), ``state``, ``length``, ``starts`` (the first row's ``time``)
+    and ``ends`` (the start of the next run, null for the last).
     """
     in_slice = _within_slice([key], position)
     changed = ~F.col(state).eqNullSafe(F.lag(state).over(in_slice))
-    pieces = (
-        rows.withColumn("_slice", floor_div(position, width))
+    pieces = materialize(
+        _with_even_slices(rows.select(key, position, state, time), position)
+        .distinct()
         .withColumn("_changed", changed)
         .withColumn("_piece", F.count_if("_changed").over(in_slice))
         .groupBy(key, "_slice", "_piece", state)

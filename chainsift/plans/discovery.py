@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.defaults import DISCOVERY_SIZE, LIST_CAP, SCORED_CHAIN
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, not_listed, only_listed
 from chainsift.domain.chain import creations, newest_first, on_chain, receiver
 from chainsift.domain.enrichment import transaction_lists
 from chainsift.domain.messages import each_entry, readable_messages, usable_messages
@@ -126,11 +126,10 @@ def discovery_gaps(spark: SparkSession, data: Data) -> DataFrame:
     transactions = tables["chain_transactions"]
     on_topic = usable_messages(tables["contract_messages"]).select("address")
     covered = address_list(on_topic.union(tables["prediction_log"].select("address")))
-    gaps = materialize(_created_contracts(transactions).join(covered, "address", "left_anti"))
+    gaps = materialize(not_listed(_created_contracts(transactions), covered))
     calls = (
         on_chain(transactions)
         .groupBy(receiver().alias("address"))
         .agg(F.count_distinct("hash").alias("calls"))
-        .join(gaps, "address", "left_semi")
     )
-    return gaps.join(calls, "address", "left").fillna({"calls": 0})
+    return gaps.join(only_listed(calls, gaps), "address", "left").fillna({"calls": 0})

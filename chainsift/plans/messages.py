@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, only_listed
 from chainsift.domain.chain import by_party, on_chain
 from chainsift.domain.messages import each_entry, readable_messages, rejected, screen
 from chainsift.functions.payloads import LISTS, entries, list_lengths, message_fields
 from chainsift.functions.text import is_filled, lower_or_null, whole_number
 from chainsift.functions.times import HOUR, parse_clock
-from chainsift.operators.keyed import lookup
 from chainsift.operators.ordered import join_as_of
 from chainsift.sources.folders import materialize, output_folder
 from chainsift.sources.sinks import replace_table
@@ -83,7 +82,7 @@ def throttled_messages(spark: SparkSession, data: Data) -> DataFrame:
     )
     parties = by_party(on_chain(tables["chain_transactions"]))
     transactions = (
-        lookup(parties, address_list(suspects), ["address"], "left_semi")
+        only_listed(parties, address_list(suspects))
         .select("address", "hash", "block_timestamp")
         .distinct()
         .withColumns({"sent_at": F.col("block_timestamp"), "missed_transactions": F.lit(1)})

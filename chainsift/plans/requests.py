@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, not_listed
 from chainsift.domain.messages import readable_messages
 from chainsift.domain.predictions import current_verdicts, rating
 from chainsift.domain.requests import answer_requests, scoring_requests, verdict_requests
@@ -72,7 +72,7 @@ def score_worklist(spark: SparkSession, data: Data) -> DataFrame:
             F.min("requested_at").alias("first_requested_at"),
             F.max("requested_at").alias("last_requested_at"),
         )
-        .join(address_list(tables["prediction_log"]), "address", "left_anti")
+        .transform(not_listed, address_list(tables["prediction_log"]))
         .withColumn("well_formed", is_address("address"))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainsift.domain.addresses import address_list
+from chainsift.domain.addresses import address_list, only_listed
 from chainsift.domain.chain import (
     creations,
     internal_payments,
@@ -36,7 +36,7 @@ def top_risky_contracts(spark: SparkSession, data: Data, contracts: int = 100) -
             F.count("*").alias("calls"),
             F.zeroifnull(F.sum("value")).alias("received_wei"),
         )
-        .join(risky_addresses(tables["prediction_log"]), "address", "left_semi")
+        .transform(only_listed, risky_addresses(tables["prediction_log"]))
         .orderBy(*most_called)
         .limit(contracts)
         .select(F.row_number().over(Window.orderBy(*most_called)).alias("risk_rank"), "*")
@@ -146,7 +146,7 @@ def scam_rings(spark: SparkSession, data: Data) -> DataFrame:
     risky = materialize(risky_addresses(tables["prediction_log"]))
     deployed_by = creations(tables["chain_transactions"]).select("address", "deployer")
     pays = internal_payments(tables["internal_transactions"]).select("sender", "receiver")
-    links = lookup(deployed_by.union(pays), risky, ["address"], "left_semi").toDF("src", "dst")
+    links = only_listed(deployed_by.union(pays), risky).toDF("src", "dst")
 
     members = (
         connected_components(links)

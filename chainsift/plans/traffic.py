@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.defaults import SCORED_CHAIN
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, only_listed
 from chainsift.domain.chain import (
     is_creation,
     is_creation_attempt,
@@ -15,7 +15,7 @@ from chainsift.domain.chain import (
 )
 from chainsift.domain.predictions import current_verdicts
 from chainsift.functions.times import day_of_epoch
-from chainsift.operators.keyed import with_membership
+from chainsift.operators.keyed import lookup, with_membership
 from chainsift.sources.tables import Data, tables_of
 
 # 2**13 registers give a standard error of about 1%. Sketches of few callers stay small and exact.
@@ -112,7 +112,7 @@ def token_activity(spark: SparkSession, data: Data) -> DataFrame:
     verdicts = current_verdicts(tables["prediction_log"])
     return (
         activity.join(symbols, token, "left")
-        .join(address_list(on_chains(tables["smart_contracts"])), "address", "left_semi")
+        .transform(only_listed, address_list(on_chains(tables["smart_contracts"])))
         .join(verdicts, "address", "left")
         .select(
             "chain_id",
@@ -135,7 +135,7 @@ def approx_contract_callers(spark: SparkSession, data: Data) -> DataFrame:
         tables["chain_transactions"]
         .groupBy("chain_id", receiver().alias("address"))
         .agg(F.max("block_timestamp").alias("last_called_at"), callers.alias("approx_callers"))
-        .join(registered, ["chain_id", "address"], "left_semi")
+        .transform(lookup, registered, ["chain_id", "address"], "left_semi")
     )
 
 

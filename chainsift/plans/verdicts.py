@@ -10,7 +10,7 @@ from chainsift.domain.predictions import current_verdicts, latest_predictions
 from chainsift.functions.verdicts import verdict_of
 from chainsift.jobs.dashboards import INDEX_COLUMNS, write_feeds
 from chainsift.operators.keyed import latest_per_key
-from chainsift.operators.ordered import balanced_width, runs
+from chainsift.operators.ordered import runs
 from chainsift.sources.folders import output_folder
 from chainsift.sources.sinks import replace_table
 from chainsift.sources.tables import Data, tables_of
@@ -52,10 +52,8 @@ def dashboard_feeds(spark: SparkSession, data: Data, output: str | None = None)
 def verdict_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each contract's periods of unchanged verdict; a period ends when the next begins."""
     log = by_address(tables_of(spark, data)["prediction_log"])
-    verdict = verdict_of(F.col("prediction")).alias("verdict")
-    scorings = log.select("address", "log_id", "scored_at", verdict).distinct()
-    width = balanced_width(log, "log_id")
-    return runs(scorings, "address", "log_id", "verdict", "scored_at", width).select(
+    scorings = log.withColumn("verdict", verdict_of(F.col("prediction")))
+    return runs(scorings, "address", "log_id", "verdict", "scored_at").select(
         "address",
         F.col("run").cast("int").alias("period_number"),
         "verdict",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.defaults import CHAINS, CUTOFF, SCORED_CHAIN
-from chainsift.domain.addresses import address_list
+from chainsift.domain.addresses import address_list, only_listed
 from chainsift.domain.chain import receiver, sender, successful_since
 from chainsift.domain.predictions import risky_addresses
 from chainsift.domain.wallets import active_wallets, last_active
@@ -102,7 +102,7 @@ def wallet_tx_profile(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     active = address_list(active_wallets(tables["wallets"]))
-    return profiles.join(active, "address", "left_semi").select(*profiles.columns)
+    return only_listed(profiles, active).select(*profiles.columns)
 
 
 def lending_totals(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsift.domain.addresses import address_list, by_address
+from chainsift.domain.addresses import address_list, by_address, only_listed
 from chainsift.domain.enrichment import build_messages
 from chainsift.domain.messages import usable_messages
 from chainsift.domain.requests import answer_requests, scoring_requests, triage
@@ -66,7 +66,7 @@ def start_request_desk(
     """Answer verdict requests from the index, and queue and publish the contracts it lacks."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(store.verdicts().join(address_list(batch), "address", "left_semi"))
+        verdicts = materialize(only_listed(store.verdicts(), address_list(batch)))
         answers(store).append(answer_requests(batch, verdicts), batch_id)
         queued = _enqueue(batch, batch_id, verdicts, store)
         if not queued.isEmpty():

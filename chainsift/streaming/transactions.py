@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.defaults import CHAINS, CUTOFF, DISCOVERY_SIZE
-from chainsift.domain.addresses import by_address, listed_in
+from chainsift.domain.addresses import address_list, by_address, listed_in, only_listed
 from chainsift.domain.chain import (
     EXTRACTED_FIELDS,
     creations,
@@ -81,7 +81,7 @@ def start_payment_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         paid = materialize(batch)
-        relevant = listed_in(ratings, "address", paid.select("address").distinct())
+        relevant = only_listed(ratings, address_list(paid))
         rated = join_as_of(paid, relevant, "address", "block_timestamp", "rating", F.max, HOUR)
         risky = (
             rated.where(F.col("rating.verdict") == RISKY)

@@ -22,20 +22,38 @@ def draw() -> random.Random:
     return random.Random(11)
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_lets_spark_split_the_hot_key(spark, how):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share a key, and a table of keys, on a cluster in miniature."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000).alias("key")
     rows = spark.range(30_000, numPartitions=6).select(key, F.sha1(F.hex("id")).alias("load"))
-    table = spark.range(900).select(key).groupBy("key").count()
-    tiny_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    miniature = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, tiny_cluster):
-        regrouped = lookup(rows, table, ["key"], how).groupBy("key")
-        assert "skew=true" in final_plan(regrouped.agg(F.sum(F.hash("*"))))
+    with settings(spark, miniature):
+        yield rows, spark.range(900).select(key).groupBy("key").count()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_lets_spark_split_the_hot_key(spark, skewed, how):
+    regrouped = lookup(*skewed, ["key"], how).groupBy("key").agg(F.sum(F.hash("*")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "skew=true" in final_plan(regrouped)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_table_larger_than_expected_never_gathers_the_hot_key(spark, skewed, how):
+    def gathers_keys(joined) -> bool:
+        plan = final_plan(joined)
+        return "SortMergeJoin" in plan and "skew=true" not in plan
+
+    rows, table = skewed
+    totals = rows.groupBy("key").agg(F.max("load"))
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        assert gathers_keys(totals.join(table, "key", how))
+        assert not gathers_keys(lookup(totals, table, ["key"], how))
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
@@ -92,10 +110,10 @@ def test_join_as_of(spark, draw, aggregate, by_hand, width):
     assert tuples_of(joined.select("id", "value")) == expected
 
 
-@pytest.mark.parametrize("width", [1, 16, 10_000])
-def test_runs_are_joined_across_slices(spark, draw, width):
+@pytest.mark.parametrize("partitions", ["1", "8", "50"])
+def test_runs_are_joined_across_slices(spark, draw, partitions):
     rows = sorted(
-        (draw.choice(KEYS), position, draw.choice("xxxy"), draw.randrange(99))
+        (draw.choice(KEYS), position**7, draw.choice("xxxy"), draw.randrange(99))
         for position in draw.sample(range(-200, 200), 250)
     )
     expected = []
@@ -105,7 +123,9 @@ def test_runs_are_joined_across_slices(spark, draw, width):
         for i, stretch in enumerate(stretches):
             expected.append((key, i + 1, stretch[0][2], len(stretch), starts[i], starts[i + 1]))
     columns = ["key", "position", "state", "time"]
-    assert tuples_of(runs(spark.createDataFrame(rows, columns), *columns, width)) == expected
+    with_copies = spark.createDataFrame(rows + rows[::3], columns)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert tuples_of(runs(with_copies, *columns)) == expected
 
 
 @pytest.mark.parametrize("width", [1, 10, 10_000])
