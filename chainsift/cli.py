@@ -42,6 +42,10 @@ def _requests(site: Deployment, endpoint: str, addresses: Sequence[str]) -> Data
     return literal_table(site.spark, asked, schema)
 
 
+def _labelled(site: Deployment) -> DataFrame | None:
+    return site.tables["smart_contracts"] if "smart_contracts" in site.tables else None
+
+
 def _saved_models(site: Deployment) -> DataFrame:
     saved = site.store.models.table().select("model_version", "saved_at", "verdicts")
     return saved.orderBy(F.desc("model_version"))
@@ -78,8 +82,7 @@ def stream(site: Deployment, args: Namespace) -> None:
 
 def train(site: Deployment, args: Namespace) -> DataFrame:
     """Train on the landed table and save the model."""
-    landed, models = site.store.landed(), site.store.models
-    contracts = site.tables["smart_contracts"] if "smart_contracts" in site.tables else None
+    landed, models, contracts = site.store.landed(), site.store.models, _labelled(site)
     if args.nightly:
         train_due_nights(landed, models, time.time(), contracts)
         return _saved_models(site)
@@ -115,7 +118,7 @@ def dashboards(site: Deployment, args: Namespace) -> DataFrame:
 
 def check(site: Deployment, args: Namespace) -> DataFrame:
     """Run the whole system once and answer the verdict requests."""
-    return run_fraud_check(site.tables, site.topic, site.store, site.indexes)
+    return run_fraud_check(site.tables, site.topic, site.store, site.indexes, _labelled(site))
 
 
 def serve(site: Deployment, args: Namespace) -> None:
@@ -213,6 +216,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = args.command(Deployment(build_session(), settings), args)
     except SetupError as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")
     if result is None:
         return
     if args.save:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.defaults import LIST_CAP, SCORED_CHAIN
-from chainsift.domain.addresses import address_list, by_address, only_listed
+from chainsift.domain.addresses import by_address, only_listed
 from chainsift.domain.chain import by_party, on_chain
 from chainsift.functions.payloads import LISTS, entries
 from chainsift.functions.times import format_clock
@@ -75,7 +75,7 @@ def build_messages(
     empty lists. ``contracts`` is read several times and should be a written table: its size then
     decides whether the large tables are filtered by a broadcast or joined by a shuffle.
     """
-    addresses = address_list(contracts)
+    addresses = by_address(contracts.select("address"))
     lists = transaction_lists(addresses, tables, chain=chain, cap=cap)
     codes = _greatest(on_chain(tables["smart_contracts"], chain), "bytecode", addresses)
     supplies = _greatest(on_chain(tables["tokens"], chain), "total_supply", addresses)

@@ -20,11 +20,16 @@ from chainsift.streaming.scoring import start_scoring
 
 
 def run_fraud_check(
-    tables: Tables, topic: Topic, store: Store, indexes: Sequence[Index] = ()
+    tables: Tables,
+    topic: Topic,
+    store: Store,
+    indexes: Sequence[Index] = (),
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Publish, land, train and score, then return the answers to all verdict requests.
 
-    Every step hands over through the topic or the store, as when the jobs run on their own.
+    Every step hands over through the topic or the store, as when the jobs run on their own. The
+    contracts ``labelled`` name the clusters; without them, cluster 0 is the risky one.
     """
     requests = tables["score_requests"]
     scored, rejects = store.index.read("address"), store.rejected_requests_folder
@@ -33,6 +38,6 @@ def run_fraud_check(
     # Published together, discovered and requested contracts share the passes over the chain.
     topic.publish(build_messages(contracts, tables))
     start_landing(topic.stream(), store).awaitTermination()
-    Trainer(store.landed(), store.models).train()
+    Trainer(store.landed(), store.models, labelled).train()
     start_scoring(topic.stream(), store, store.models.newest(), indexes).awaitTermination()
     return answer_requests(requests, store.verdicts())

@@ -29,6 +29,9 @@ _SWEEP_ITERATIONS = 100
 # A model has settled when moving its centres would save no more than this share of its cost.
 _SETTLED = 0.001
 
+# Spark's estimator asks instead how far a centre may still move, in standard deviations.
+_STILL = 0.01
+
 # These fix the layout that k-means samples its start from, whatever the cluster or the input files.
 _POINTS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
@@ -72,7 +75,9 @@ def fit_clusters(
             array_to_vector(F.array(*SCALED)).alias("features"), "weight"
         )
         # With the usual two steps, the start misses a lone outlier once in a few thousand fits.
-        kmeans = KMeans(k=k, maxIter=max_iterations, initSteps=3, weightCol="weight", seed=seed)
+        kmeans = KMeans(
+            k=k, maxIter=max_iterations, tol=_STILL, initSteps=3, weightCol="weight", seed=seed
+        )
         centres = sorted(np.array(kmeans.fit(vectors).clusterCenters()).tolist(), key=sum)
     return replace(model, centres=[*centres, *centres[-1:] * (k - len(centres))])
 

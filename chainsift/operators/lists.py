@@ -28,10 +28,10 @@ def _limits(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
 def leading_rows(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
 ) -> DataFrame:
-    """The rows of the ``wanted`` keys, cut down to little more than each key's first ``n``.
+    """The rows of the ``wanted`` keys, each cut to its first ``n`` and at most as many more.
 
-    ``wanted`` holds distinct values of some of the ``keys``. The columns of ``order`` are never
-    null, and rows equal in ``keys`` and ``order`` are copies, which count once but stay.
+    ``wanted`` holds values of some of the ``keys``. The columns of ``order`` are never null, and
+    rows equal in ``keys`` and ``order`` are copies, which count once but stay.
 
     A census over the narrow columns comes first. It finds the few keys that need a limit, and the
     range of ``order`` that is of interest, so that the scan of the wide columns can skip the rest.
@@ -43,7 +43,7 @@ def leading_rows(
         # Spark moves this below the aggregation if ``wanted`` is small enough to broadcast.
         .transform(lookup, wanted, wanted.columns, "left_semi")
     )
-    is_crowded = F.col("_rows") > n
+    is_crowded = F.col("_rows") > 2 * n
     first, last, crowded = census.agg(F.min("_first"), F.max("_last"), F.some(is_crowded)).first()
     rows = rows.where(lead.between(first, last))
     if crowded:

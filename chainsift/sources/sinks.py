@@ -103,10 +103,9 @@ class BatchLog:
         the batch's span of that are compared, and Parquet statistics skip the others. This finds a
         copy however late it comes, without streaming state that would grow forever.
         """
-        earlier = self.read(before=batch_id)
-        if not earlier.inputFiles():
+        if not self.folder.exists():
             return self.append(rows, batch_id)
-        rows, keys = materialize(rows), list(keys)
+        rows, keys, earlier = materialize(rows), list(keys), self.read(before=batch_id)
         first, last = rows.agg(F.min(time), F.max(time)).first()
         # A small batch is broadcast to the stored rows, which then aren't shuffled.
         seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")

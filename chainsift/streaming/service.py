@@ -14,7 +14,7 @@ from chainsift.sources.topics import Topic
 from chainsift.store import Store
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
-from chainsift.streaming.runner import CATCH_UP, LIVE, Trigger, every, start_batches
+from chainsift.streaming.runner import CATCH_UP, LIVE, Trigger, await_all, every, start_batches
 from chainsift.streaming.scoring import start_scoring
 from chainsift.streaming.transactions import start_discovery
 
@@ -90,8 +90,9 @@ class Service:
 
     def wait(self) -> None:
         """Return when one of the queries is stopped, or raise when one fails."""
-        while not any(query.awaitTermination(1) for query in self.queries.values()):
-            pass
+        while all(query.isActive for query in self.queries.values()):
+            time.sleep(1)
+        await_all(query for query in self.queries.values() if not query.isActive)
 
     def run_forever(self) -> None:
         """Catch up and keep running. After a restart, each job resumes from its own position."""
