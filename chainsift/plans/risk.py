@@ -82,18 +82,18 @@ def _paid_between(tables: Tables) -> DataFrame:
 
 
 def deployer_payouts(spark: SparkSession, data: Data) -> DataFrame:
-    """Contracts that paid their own deployer, beside what they took from everyone else.
+    """Per created contract that moved money: what it took from users and paid to its deployer.
 
     A ``payout_share`` near 1 means that the deployer has drained the users' money. It is null if no
-    one else paid in. A contract that several creations name belongs to the smallest deployer.
+    one else paid in. A contract that several creations name belongs to the least known deployer.
     """
     tables = tables_of(spark, data)
     made = creations(tables["chain_transactions"])
-    deployers = made.groupBy("address").agg(F.min("deployer").alias("deployer"))
+    deployers = made.groupBy("address").agg(F.min("deployer").alias("deployer")).dropna()
     sides = _paid_between(tables).withColumn("address", F.explode(F.array("sender", "receiver")))
     pays, value = F.col("address") == F.col("sender"), F.col("value")
     taken = F.zeroifnull(F.sum(F.when(~pays & (F.col("sender") != F.col("deployer")), value)))
-    paid_out = F.sum(F.when(pays & (F.col("receiver") == F.col("deployer")), value))
+    paid_out = F.zeroifnull(F.sum(F.when(pays & (F.col("receiver") == F.col("deployer")), value)))
     return (
         lookup(sides, deployers, ["address"], "inner")
         .groupBy("address", "deployer")
@@ -102,7 +102,6 @@ def deployer_payouts(spark: SparkSession, data: Data) -> DataFrame:
             paid_out.alias("payout_wei"),
             F.try_divide(paid_out.cast("double"), taken.cast("double")).alias("payout_share"),
         )
-        .where(F.col("payout_wei").isNotNull())
         .join(current_verdicts(tables["prediction_log"]), "address", "left")
     )
 

@@ -39,7 +39,7 @@ totals AS (
            sum(IF(sender = address AND receiver = deployer, wei, 0))::DECIMAL(38, 0) AS payout_wei
     FROM deployed JOIN pairs ON address IN (sender, receiver) GROUP BY ALL)
 SELECT totals.*, payout_wei::DOUBLE / nullif(taken_wei, 0)::DOUBLE AS payout_share, verdict
-FROM totals LEFT JOIN latest USING (address) WHERE payout_wei > 0
+FROM totals LEFT JOIN latest USING (address) WHERE deployer IS NOT NULL
 """
 
 CONTRACT_FUND_FLOWS = f"""
