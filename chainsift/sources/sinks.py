@@ -99,17 +99,17 @@ class BatchLog:
     ) -> DataFrame:
         """Append those of ``rows`` whose keys no earlier batch holds, and return them as stored.
 
-        A key occurs once in ``rows``, and always with the same ``time``. Only the stored rows in
-        the batch's span of that are compared, and Parquet statistics skip the others. This finds a
-        copy however late it comes, without streaming state that would grow forever.
+        A key occurs once in ``rows``, and always with the same ``time``. Files are sorted by that,
+        so Parquet statistics skip the stored rows outside the batch's span of it. This finds a copy
+        however late it comes, without streaming state that would grow forever.
         """
-        if not self.folder.exists():
-            return self.append(rows, batch_id)
-        rows, keys, earlier = materialize(rows), list(keys), self.read(before=batch_id)
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        # A small batch is broadcast to the stored rows, which then aren't shuffled.
-        seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
-        return self.append(rows.join(seen, keys, "left_anti"), batch_id)
+        if self.folder.exists():
+            rows, keys, earlier = materialize(rows), list(keys), self.read(before=batch_id)
+            first, last = rows.agg(F.min(time), F.max(time)).first()
+            # A small batch is broadcast to the stored rows, which then aren't shuffled.
+            seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
+            rows = rows.join(seen, keys, "left_anti")
+        return self.append(rows.sortWithinPartitions(*self._partition_by, time), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` a given one."""
@@ -132,7 +132,7 @@ class ExternalIndex:
     """An index behind a Spark connector, whose ``options`` name the key column as document id."""
 
     format: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()

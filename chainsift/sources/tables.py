@@ -26,7 +26,7 @@ class Source:
 
     path: str | None = None
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     chain_id: str | None = None
     fields: Mapping[str, str] = field(default_factory=dict)
     camel_case: bool = False

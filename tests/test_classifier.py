@@ -1,9 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 
 from chainsift.models.classifier import RiskModel
 from chainsift.plans.training import malicious_classifier
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.support import rows_of, write_tables
 
 
@@ -11,9 +13,30 @@ def scores_of(spark, data: str, output: str | None = None) -> dict[str, dict]:
     return {row["contract_id"]: row for row in rows_of(malicious_classifier(spark, data, output))}
 
 
-def test_held_out_scores_rank_malicious_contracts_first(spark, sample_data, folder):
-    rows = scores_of(spark, sample_data, folder.path).values()
-    assert len(rows) == len(by_hand.valid_contracts(sample_data))
+@pytest.fixture
+def noisy_data(tmp_path) -> str:
+    """Malicious code stores more often. Some labels are wrong or missing, and some code is odd."""
+    draw = random.Random(6)
+    codes = [(code, draw.choice([True, False, None])) for code in awkward.CODES]
+    for malicious in draw.choices([True, False], k=300):
+        stores = draw.randint(8, 30) if malicious else draw.randint(0, 10)
+        code = "55" * stores + "50" * draw.randrange(40)
+        codes.append((code, draw.choice([malicious] * 18 + [not malicious, None])))
+    contracts = [
+        {"contract_id": str(i), "bytecode": code, "is_malicious": label}
+        for i, (code, label) in enumerate(codes + codes[::7])
+    ]
+    return write_tables(tmp_path / "noisy", smart_contracts=contracts)
+
+
+@pytest.fixture(params=["sample_data", "noisy_data"])
+def labelled_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_held_out_scores_rank_malicious_contracts_first(spark, labelled_data, folder):
+    rows = scores_of(spark, labelled_data, folder.path).values()
+    assert len(rows) == len(by_hand.valid_contracts(labelled_data))
     assert all(row["flagged"] == (row["risk_score"] >= 0.5) for row in rows)
     malicious, harmless = (
         [row["risk_score"] for row in rows if row["is_malicious"] is label]

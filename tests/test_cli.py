@@ -89,6 +89,7 @@ def test_the_example_deployment_takes_its_secrets_from_the_environment(spark, mo
     site = Deployment(spark, read_settings(str(Path(__file__).parents[1] / "examples/site.toml")))
     (source,) = site.tables.sources("token_transfers")
     assert (source.chain_id, source.options["password"]) == ("0x1", "not-a-secret")
+    assert "not-a-secret" not in repr(source)
     assert isinstance(site.topic, KafkaTopic) and site.indexes[0].format == "es"
 
 

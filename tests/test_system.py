@@ -81,6 +81,19 @@ def test_the_service_catches_up_and_a_restart_repeats_nothing(spark, sample_data
     assert (rows_of(again), store.predictions.read().count()) == (index, scorings)
 
 
+def test_the_service_handles_every_odd_record_and_request(spark, awkward_data, folder):
+    index = rows_of(scheduled_system_run(spark, awkward_data, folder.path))
+    sent = {message["address"].lower() for message in by_hand.usable_messages(awkward_data)}
+    assert sent <= {row["address"] for row in index if row["verdict"] in ("RISKY", "SAFE")}
+
+    store = Store(folder)
+    handled = rows_of(answers(store).read()) + rows_of(request_outcomes(store).read())
+    asked = by_hand.table(awkward_data, "score_requests")
+    assert sorted(row["request_id"] for row in handled) == sorted(r["request_id"] for r in asked)
+    scorings = store.predictions.read().count() + store.unscorable.read().count()
+    assert scorings == store.arrivals().count()
+
+
 def test_the_service_starts_on_empty_tables(spark, empty_data):
     assert scheduled_system_run(spark, empty_data).isEmpty()
 
