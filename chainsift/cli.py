@@ -124,7 +124,8 @@ def check(site: Deployment, args: Namespace) -> DataFrame:
 def serve(site: Deployment, args: Namespace) -> None:
     """Run the standing system until it is stopped."""
     with Service(site.tables, site.topic, site.store, site.indexes, every(args.every)) as service:
-        service.run_forever()
+        service.start()
+        service.wait()
 
 
 def query(site: Deployment, args: Namespace) -> DataFrame:

@@ -81,7 +81,8 @@ def _fit(points: DataFrame, totals: Sequence[Row], folds: set[int]) -> RiskModel
         family="binomial", regParam=_PRIOR_WEIGHT / (malicious + harmless), weightCol="weight"
     )
     fitted = regression.fit(examples)
-    return RiskModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
+    # Further digits depend on the order in which the tasks' sums arrive.
+    return RiskModel(fitted.coefficients.toArray().round(8).tolist(), round(fitted.intercept, 8))
 
 
 def fit_risk_model(rows: DataFrame) -> tuple[RiskModel, Column]:

@@ -27,7 +27,7 @@ def fraud_check_end_to_end(spark: SparkSession, data: Data, output: str | None =
 
 
 def scheduled_system_run(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Run the standing system from the stored log and models until it has caught up.
+    """Start the standing system from the stored log and models; stop it once it has caught up.
 
     Returns the index: each contract's verdict, the model behind it (null for entries of the old
     log), and whether discovery or a request put the contract on the topic.
@@ -36,7 +36,7 @@ def scheduled_system_run(spark: SparkSession, data: Data, output: str | None = N
     store = Store(root, tables)
     store.adopt_log(tables["prediction_log"])
     with Service(tables, _topic(tables, root), store) as service:
-        service.catch_up()
+        service.start()
     index = store.index.read("address", "prediction", "origin", "model_version", "num_transactions")
     index = index.withColumn("prediction", verdict_of(F.col("prediction")))
     index = with_membership(index, address_list(discoveries(store).read()), "discovered")

@@ -53,6 +53,12 @@ def start_batches(
     return named.outputMode(output_mode).foreachBatch(handle_in_scope).start()
 
 
+def await_first_batch(query: StreamingQuery) -> None:
+    """Wait until a query has handled a batch or has stopped; raise if it fails."""
+    while not query.awaitTermination(0.1) and not query.recentProgress:
+        pass
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for independent queries. One that fails doesn't stop the others; it is raised last."""
     failures = []

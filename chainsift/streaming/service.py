@@ -3,19 +3,26 @@
 import time
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.functions.times import DAY, HOUR
 from chainsift.jobs.training import train_due_nights
-from chainsift.sources.folders import scratch_scope
 from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
-from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
-from chainsift.streaming.runner import CATCH_UP, LIVE, Trigger, await_all, every, start_batches
-from chainsift.streaming.scoring import start_scoring
+from chainsift.streaming.runner import (
+    CATCH_UP,
+    LIVE,
+    Trigger,
+    await_all,
+    await_first_batch,
+    every,
+    start_batches,
+)
+from chainsift.streaming.scoring import start_consumers
 from chainsift.streaming.transactions import start_discovery
 
 
@@ -48,29 +55,39 @@ class Service:
         for query in self.queries.values():
             query.stop()
 
-    def _retrain(self) -> None:
-        store, contracts = self._store, self._tables["smart_contracts"]
-        train_due_nights(store.landed(), store.models, time.time(), contracts)
+    def _start_retraining(self) -> StreamingQuery:
+        """Now and at every UTC midnight, fit the nightly models that are due."""
+        tables, store = self._tables, self._store
 
-    def catch_up(self) -> None:
-        """Start the always-on jobs, and return once everything outstanding has been scored.
+        def retrain(tick: DataFrame, batch_id: int) -> None:
+            train_due_nights(store.landed(), store.models, time.time(), tables["smart_contracts"])
 
-        The backlog is worked off from its old end: the topic, the missed nights, and then waiting
-        requests and the missed hours of discovery. So nothing is queued that the topic already
-        holds, and new contracts meet the newest model.
+        ticks = tables.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return start_batches(ticks, store, "retraining", every(DAY), retrain)
+
+    def start(self) -> None:
+        """Start all five jobs, and return once everything outstanding has been scored.
+
+        Each resumes from its own position, and the backlog is worked off from its old end: the
+        topic, the missed nights, waiting requests, and the missed hours of discovery. So nothing is
+        queued that the topic already holds, and new contracts meet the newest model.
         """
         tables, topic, store, queries = self._tables, self._topic, self._store, self.queries
-        queries["landing"] = start_landing(topic.stream(), store, self._trigger)
-        queries["scoring"] = start_scoring(
+        queries["scoring"], queries["landing"] = start_consumers(
             topic.stream(), store, indexes=self._indexes, trigger=self._trigger
         )
         self.settle()
-        with scratch_scope():
-            self._retrain()
+
+        queries["retraining"] = self._start_retraining()
+        await_first_batch(queries["retraining"])
+
         queries["requests"] = start_request_desk(tables, topic, store, self._trigger)
         queries["requests"].processAllAvailable()
+
+        # The backlog may take many batches, of which the hourly trigger would run one an hour.
         queries["discovery"] = start_discovery(tables, topic, store, trigger=CATCH_UP)
         queries["discovery"].awaitTermination()
+        queries["discovery"] = start_discovery(tables, topic, store, trigger=every(HOUR))
         self.settle()
 
     def settle(self) -> None:
@@ -93,9 +110,3 @@ class Service:
         while all(query.isActive for query in self.queries.values()):
             time.sleep(1)
         await_all(query for query in self.queries.values() if not query.isActive)
-
-    def run_forever(self) -> None:
-        """Catch up and keep running. After a restart, each job resumes from its own position."""
-        self.catch_up()
-        self.start_timers()
-        self.wait()

@@ -117,7 +117,7 @@ def service(spark, folder, tmp_path):
             (inbox / "_draft").rename(inbox / f"{request_id}.parquet")
             running.settle()
 
-        running.catch_up()
+        running.start()
         yield running, ask
 
 
@@ -134,11 +134,7 @@ def test_a_request_to_the_running_service_leads_to_a_verdict(service, folder):
 
 def test_the_timers_run_beside_the_other_jobs_and_a_stop_ends_the_service(service):
     running, _ = service
-    running.start_timers()
-    assert list(running.queries) == ["landing", "scoring", "requests", "discovery", "retraining"]
-    retraining = running.queries["retraining"]
-    while not retraining.recentProgress:
-        assert not retraining.awaitTermination(1)
-    assert all(query.isActive for query in running.queries.values())
+    active = {job for job, query in running.queries.items() if query.isActive}
+    assert active == {"landing", "scoring", "requests", "discovery", "retraining"}
     running.queries["landing"].stop()
     running.wait()
