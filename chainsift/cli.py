@@ -7,6 +7,7 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,7 +157,7 @@ def _parser() -> ArgumentParser:
             epilog=epilog,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, save=None)
         sub.add_argument("--config", metavar="FILE", help="TOML file of the deployment")
         sub.add_argument("--data", metavar="FOLDER", help="folder of the source tables")
         sub.add_argument("--store", metavar="FOLDER", help="root of the store")
@@ -169,7 +170,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("output", help="folder of the nine datasets")
     sub.add_argument("--chains", nargs="+", default=defaults.CHAINS)
     sub.add_argument("--cutoff", type=int, default=defaults.CUTOFF, help="in epoch seconds")
-    sub.add_argument("--format", choices=FILE_FORMATS, help="default: JSON lines, transfers as CSV")
+    sub.add_argument(
+        "--format", choices=["json", "parquet"], help="default: JSON lines, with transfers as CSV"
+    )
 
     publishers = {command: add(command) for command in (discover, intake, backfill)}
     for sub in publishers.values():
@@ -206,22 +209,27 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _run(args: Namespace) -> None:
+    settings = read_settings(args.config) if args.config else {}
+    settings |= {name: value for name in ("data", "store") if (value := getattr(args, name))}
+    site = Deployment(build_session(), settings)
+    if args.save and Folder(site.spark, args.save).exists():
+        raise SetupError(f"{args.save} exists already")
+    result = args.command(site, args)
+    if args.save:
+        result.write.parquet(args.save)
+    elif result is not None:
+        result.show(args.show, truncate=66)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        settings = read_settings(args.config) if args.config else {}
-        settings |= {name: value for name in ("data", "store") if (value := getattr(args, name))}
-        result = args.command(Deployment(build_session(), settings), args)
-    except SetupError as problem:
+        _run(args)
+    except (SetupError, AnalysisException) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
     except KeyboardInterrupt:
         parser.exit(130, f"{parser.prog}: stopped\n")
-    if result is None:
-        return
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=66)

@@ -37,6 +37,7 @@ def scheduled_system_run(spark: SparkSession, data: Data, output: str | None = N
     store.adopt_log(tables["prediction_log"])
     with Service(tables, _topic(tables, root), store) as service:
         service.start()
+        service.settle()
     index = store.index.read("address", "prediction", "origin", "model_version", "num_transactions")
     index = index.withColumn("prediction", verdict_of(F.col("prediction")))
     index = with_membership(index, address_list(discoveries(store).read()), "discovered")

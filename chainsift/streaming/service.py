@@ -1,7 +1,8 @@
 """The standing system: five streaming queries in one application, sharing a topic and a store."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
+from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
 from chainsift.streaming.runner import (
     CATCH_UP,
@@ -22,15 +24,15 @@ from chainsift.streaming.runner import (
     every,
     start_batches,
 )
-from chainsift.streaming.scoring import start_consumers
+from chainsift.streaming.scoring import start_scoring
 from chainsift.streaming.transactions import start_discovery
 
 
 class Service:
     """Landing, scoring and the request desk always on; discovery hourly; retraining at midnight.
 
-    Use it as a context manager, which stops the queries on leaving. The store needs a model, of its
-    own or inherited, before the first message is scored.
+    Use it as a context manager, which stops the queries on leaving. The store needs a first model,
+    of its own or inherited.
     """
 
     def __init__(
@@ -65,45 +67,37 @@ class Service:
         ticks = tables.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         return start_batches(ticks, store, "retraining", every(DAY), retrain)
 
+    def _catch_up_and_go_on(self, trigger: Trigger, **jobs: Callable[..., StreamingQuery]) -> None:
+        """Work off the jobs' backlogs without pausing between batches, then leave them running."""
+        for job, start in jobs.items():
+            self.queries[job] = start(trigger=CATCH_UP)
+        await_all(self.queries[job] for job in jobs)
+        for job, start in jobs.items():
+            self.queries[job] = start(trigger=trigger)
+
     def start(self) -> None:
-        """Start all five jobs, and return once everything outstanding has been scored.
+        """Start all five jobs, each from its own position, and return once they have caught up.
 
-        Each resumes from its own position, and the backlog is worked off from its old end: the
-        topic, the missed nights, waiting requests, and the missed hours of discovery. So nothing is
-        queued that the topic already holds, and new contracts meet the newest model.
+        The backlog is worked off from its old end: the topic, the missed nights, waiting requests,
+        and the missed hours of discovery. So nothing is queued that the topic already holds, and
+        new contracts meet the newest model.
         """
-        tables, topic, store, queries = self._tables, self._topic, self._store, self.queries
-        queries["scoring"], queries["landing"] = start_consumers(
-            topic.stream(), store, indexes=self._indexes, trigger=self._trigger
-        )
-        self.settle()
-
-        queries["retraining"] = self._start_retraining()
-        await_first_batch(queries["retraining"])
-
-        queries["requests"] = start_request_desk(tables, topic, store, self._trigger)
-        queries["requests"].processAllAvailable()
+        tables, topic, store = self._tables, self._topic, self._store
+        landing = partial(start_landing, topic.stream(), store)
+        scoring = partial(start_scoring, topic.stream(), store, indexes=self._indexes)
+        requests = partial(start_request_desk, tables, topic, store)
+        discovery = partial(start_discovery, tables, topic, store)
 
-        # The backlog may take many batches, of which the hourly trigger would run one an hour.
-        queries["discovery"] = start_discovery(tables, topic, store, trigger=CATCH_UP)
-        queries["discovery"].awaitTermination()
-        queries["discovery"] = start_discovery(tables, topic, store, trigger=every(HOUR))
-        self.settle()
+        self._catch_up_and_go_on(self._trigger, landing=landing, scoring=scoring)
+        self.queries["retraining"] = self._start_retraining()
+        await_first_batch(self.queries["retraining"])
+        self._catch_up_and_go_on(self._trigger, requests=requests)
+        self._catch_up_and_go_on(every(HOUR), discovery=discovery)
 
     def settle(self) -> None:
-        """Return once all requests and records that have arrived so far are handled."""
+        """Wait for a pause in the traffic, by which all requests and records are handled."""
         for job in ("requests", "landing", "scoring"):
-            if job in self.queries:
-                self.queries[job].processAllAvailable()
-
-    def start_timers(self) -> None:
-        """From now on, discover on every hour and retrain at every UTC midnight."""
-        tables, topic, store = self._tables, self._topic, self._store
-        self.queries["discovery"] = start_discovery(tables, topic, store, trigger=every(HOUR))
-        ticks = tables.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        self.queries["retraining"] = start_batches(
-            ticks, store, "retraining", every(DAY), lambda *_: self._retrain()
-        )
+            self.queries[job].processAllAvailable()
 
     def wait(self) -> None:
         """Return when one of the queries is stopped, or raise when one fails."""

@@ -75,6 +75,13 @@ def test_a_query_prints_its_rows(awkward_data, capsys):
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 
+def test_a_missing_table_or_a_taken_result_folder_is_reported(tmp_path, capsys):
+    for more, complaint in [([], "wallets.parquet"), (["--save", str(tmp_path)], "exists already")]:
+        with pytest.raises(SystemExit):
+            main(["query", "wallet_last_active", "--data", str(tmp_path), *more])
+        assert complaint in capsys.readouterr().err
+
+
 def test_the_help_explains_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

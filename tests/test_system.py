@@ -98,6 +98,18 @@ def test_the_service_starts_on_empty_tables(spark, empty_data):
     assert scheduled_system_run(spark, empty_data).isEmpty()
 
 
+def test_the_service_starts_although_the_topic_never_pauses(spark, empty_data, folder):
+    class BusyTopic(FolderTopic):
+        def stream(self):
+            ticks = spark.readStream.load(format="rate", rowsPerSecond=5, numPartitions=1)
+            return ticks.selectExpr("value record_offset", "timestamp arrived_at", "X'' payload")
+
+    tables = Tables(spark, empty_data)
+    with Service(tables, BusyTopic(folder / "topic"), Store(folder, tables)) as running:
+        running.start()
+        assert [query.isActive for query in running.queries.values()] == [True] * 5
+
+
 @pytest.fixture
 def service(spark, folder, tmp_path):
     """A running service, and a function that puts a request to it and waits for the effects."""
