@@ -43,8 +43,8 @@ FROM entries
 DISCOVER_HOURLY = f"""
 WITH {CHAIN},
 runs AS (
-    SELECT 3600 * unnest(generate_series(min(block_timestamp) // 3600 + 1,
-                                         max(block_timestamp) // 3600 + 1)) AS run
+    SELECT 3600 * unnest(generate_series(floor(min(block_timestamp) / 3600)::BIGINT + 1,
+                                         floor(max(block_timestamp) / 3600)::BIGINT + 1)) AS run
     FROM creations),
 published AS (
     SELECT hash, run FROM runs JOIN creations ON block_timestamp < run
@@ -58,7 +58,7 @@ DISCOVERY_LATENCY = f"""
 WITH {CHAIN}, {MESSAGES},
 delays AS (
     SELECT min(block_timestamp) AS created_at,
-           epoch_us(min(arrived_at)) // 1000000 - min(block_timestamp) AS delay
+           floor(epoch_us(min(arrived_at)) / 1e6)::BIGINT - min(block_timestamp) AS delay
     FROM creations c LEFT JOIN usable u ON lower(u.address) = c.address GROUP BY c.address)
 SELECT {day_of("created_at")} AS creation_day, count(*) AS created, count(delay) AS published,
        max(delay) AS max_delay, median(delay)::DOUBLE AS median_delay
