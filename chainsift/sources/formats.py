@@ -40,5 +40,8 @@ CSV = FileFormat(
 
 FILE_FORMATS = {known.name: known for known in (PARQUET, JSON_LINES, CSV)}
 
+# By default, a file stream skips files that were written a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Bounds a micro-batch, so that a backlog is worked off in steps that each keep their progress.
-STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * 2**30)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.sources.folders import scratch
-from chainsift.sources.formats import MESSAGE_PARQUET
+from chainsift.sources.formats import ANY_FILE_AGE, MESSAGE_PARQUET
 
 
 class Replay:
@@ -26,9 +26,8 @@ class Replay:
         delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
         writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.options(**MESSAGE_PARQUET.write_options).parquet(self._waiting.path)
-        self.stream = spark.readStream.schema(table.schema).parquet(
-            self._arrived.path, recursiveFileLookup=True
-        )
+        reader = spark.readStream.schema(table.schema).options(**ANY_FILE_AGE)
+        self.stream = reader.parquet(self._arrived.path, recursiveFileLookup=True)
 
     def __iter__(self) -> Iterator[int]:
         for number in self._waiting.numbers("delivery="):

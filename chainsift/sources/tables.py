@@ -11,7 +11,7 @@ from chainsift.errors import SetupError
 from chainsift.operators.unions import union_all
 from chainsift.schemas import TABLES, record
 from chainsift.sources.folders import Folder
-from chainsift.sources.formats import FILE_FORMATS, STREAM_OPTIONS
+from chainsift.sources.formats import ANY_FILE_AGE, BOUNDED_BATCHES, FILE_FORMATS
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Source:
         reader = spark.readStream.format(self.format).schema(self._stored(schema))
         options, path = self._options(), self.path
         if self.format in FILE_FORMATS:
-            if "maxFilesPerTrigger" not in options:
-                options = STREAM_OPTIONS | options
+            bound = {} if "maxFilesPerTrigger" in options else BOUNDED_BATCHES
+            options = ANY_FILE_AGE | bound | options
             # A file stream takes a folder or a pattern; as a pattern, a single file works too.
             parent, slash, name = path.rstrip("/").rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
