@@ -106,7 +106,9 @@ def fit_risk_model(rows: DataFrame) -> tuple[RiskModel, Column]:
 
     if len({total.is_malicious for total in totals}) == 2:
         scored = points.withColumns({"score": held_out, "label": F.col("is_malicious").cast("int")})
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight")
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", weightCol="weight", numBins=0
+        )
         final = replace(final, held_out_auc=evaluator.evaluate(scored))
         _log.info("area under the ROC curve on held-out labels: %.3f", final.held_out_auc)
     return final, held_out

@@ -1,27 +1,24 @@
 """Fit the scaler and the clusters to weighted points.
 
-A single model from scratch is fitted by Spark's ``KMeans``. That can't start from given centres,
-and it reads the data anew for every model. So warm starts and whole series of models are refined by
-``refine``, in which all models share each pass over the data.
+Spark's ``KMeans`` can't start from given centres, reads the data anew for every model, and draws a
+start that depends on how the rows are partitioned. Here a start is a split of the widest cluster,
+and ``refine`` lets any number of models share each pass over the data.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.verdicts import RISKY, SAFE
-from chainsift.models.clusters import FEATURES, SCALED, ClusterModel, clusters_under, with_scaled
+from chainsift.models.clusters import FEATURES, ClusterModel, clusters_under
 from chainsift.models.fits import Fit, measure
 from chainsift.schemas import INT, record
 from chainsift.sources.literals import literal_table
 
 MAX_ITERATIONS = 20
-SEED = 17
 
 # Many clusters settle more slowly than two, and their costs only compare once they have.
 _SWEEP_ITERATIONS = 100
@@ -29,13 +26,6 @@ _SWEEP_ITERATIONS = 100
 # A model has settled when moving its centres would save no more than this share of its cost.
 _SETTLED = 0.001
 
-# Spark's estimator asks instead how far a centre may still move, in standard deviations.
-_STILL = 0.01
-
-# These fix the layout that k-means samples its start from, whatever the cluster or the input files.
-_POINTS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
-
 _UNSCALED = ClusterModel([1.0 for _ in FEATURES], [[0.0 for _ in FEATURES]])
 
 
@@ -54,32 +44,17 @@ def fit_scaler(points: DataFrame) -> Fit:
 
 
 def fit_clusters(
-    points: DataFrame, k: int = 2, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+    points: DataFrame, k: int = 2, max_iterations: int = MAX_ITERATIONS
 ) -> ClusterModel:
     """Fit the scaler and then Euclidean k-means. The same points always give the same model.
 
     Clusters are numbered by the size of their code, smallest first, so that the numbers keep their
-    meaning from one fit to the next. With fewer than ``k`` different points, the last one repeats.
+    meaning from one fit to the next. With fewer than ``k`` different points, a centre repeats.
     """
-    model = fit_scaler(points).model
-    centres = model.centres
-    if k > 1 and any(model.feature_std):
-        partitions = max(points.count() // _POINTS_PER_PARTITION, _MIN_PARTITIONS)
-        laid_out = (
-            points.repartition(partitions, "counts")
-            .groupBy("counts")
-            .agg(F.sum("weight").alias("weight"))
-            .sortWithinPartitions("counts")
-        )
-        vectors = with_scaled(laid_out, model.column()).select(
-            array_to_vector(F.array(*SCALED)).alias("features"), "weight"
-        )
-        # With the usual two steps, the start misses a lone outlier once in a few thousand fits.
-        kmeans = KMeans(
-            k=k, maxIter=max_iterations, tol=_STILL, initSteps=3, weightCol="weight", seed=seed
-        )
-        centres = sorted(np.array(kmeans.fit(vectors).clusterCenters()).tolist(), key=sum)
-    return replace(model, centres=[*centres, *centres[-1:] * (k - len(centres))])
+    fit = fit_scaler(points)
+    for _ in range(k - 1):
+        (fit,) = refine(points, [fit.split()], max_iterations=max_iterations)
+    return replace(fit.model, centres=sorted(fit.model.centres, key=sum))
 
 
 def refine(

@@ -14,9 +14,8 @@ from chainsift.functions.bytecode import (
     per_opcode,
 )
 from chainsift.functions.times import utc_day
-from chainsift.models.clusters import FEATURES, SCALED, with_scaled
+from chainsift.models.clusters import FEATURES, SCALED, ClusterModel, with_scaled
 from chainsift.models.registry import newest_model
-from chainsift.models.training import fit_scaler
 from chainsift.schemas import INT, record
 from chainsift.sources.folders import materialize, output_folder
 from chainsift.sources.literals import literal_table
@@ -136,7 +135,8 @@ def scaled_features(spark: SparkSession, data: Data) -> DataFrame:
     """Fit the scaler on the registry and give each contract's scaled opcode counts."""
     contracts = tables_of(spark, data)["smart_contracts"]
     features = materialize(contract_features(contracts, "contract_id"))
-    scaler = fit_scaler(features.withColumn("weight", F.lit(1))).model
+    deviations = (F.zeroifnull(F.stddev_samp(F.col("counts")[i])) for i in FEATURES)
+    scaler = ClusterModel(list(features.agg(*deviations).first()), centres=[])
     return with_scaled(features, scaler.column()).select("contract_id", *SCALED)
 
 
