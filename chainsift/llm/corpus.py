@@ -46,7 +46,7 @@ def per_text(
 ) -> Column:
     """What ``kernel`` makes of each whole text, as a column of type ``result``.
 
-    The kernel gets about ``chunk_bytes`` at a time, so its memory is independent of Spark's batches.
+    The kernel gets about ``chunk_bytes`` at a time, however large Spark's batches are.
     """
 
     @F.arrow_udf(result)

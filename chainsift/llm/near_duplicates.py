@@ -173,7 +173,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     texts that may have to go are shuffled.
     """
     stays = F.bool_or(F.col("doc_id") == F.col("class_id")).alias("stays")
-    verdicts = duplicate_classes(docs, likeness).groupBy("doc_id").agg(stays, F.count("*").alias("n"))
+    classes = duplicate_classes(docs, likeness)
+    verdicts = classes.groupBy("doc_id").agg(stays, F.count("*").alias("n"))
     disputed = materialize(verdicts.where(~F.col("stays") | (F.col("n") > 1)))
     doubtful, safe = split_by_ids(docs, disputed)
     survivors = (

@@ -125,7 +125,7 @@ class QualityModel:
         return per_text(self._score, "double", column)
 
     def lines(self, column: str = "text") -> Column:
-        """The ``start`` and ``end`` of each line that isn't blank, and its chance to be ``good``."""
+        """The ``start`` and ``end`` of each line with a word, and its chance to be ``good``."""
         return per_text(self._label, "array<struct<start: long, end: long, good: double>>", column)
 
 

@@ -3,7 +3,7 @@
 A store is a folder with two Parquet tables, so Spark's commit protocol and any of its file systems
 apply. ``segments`` has one file per range of ``doc_id``, its shard. A row holds some whole
 documents: their ids and lengths, the tokens ``begin`` to ``end`` of the shard that they make up,
-and the uncompressed ``levels`` of their codes. ``shards``, written last, says where each one starts.
+and the uncompressed ``levels`` of their codes. ``shards``, written last, says where each starts.
 """
 
 from bisect import bisect_right

@@ -53,7 +53,7 @@ def test_the_sample_is_flagged_where_a_plain_search_finds_an_item(spark, sample_
         for doc_id, text in texts.items()
     }
     found = decontamination(spark, sample_data).drop("score")
-    assert tuples_of(found) == [(doc_id, bool(held[doc_id]), held[doc_id]) for doc_id in sorted(held)]
+    assert tuples_of(found) == sorted((doc_id, bool(ids), ids) for doc_id, ids in held.items())
 
 
 def test_an_item_is_found_at_every_place_of_a_text(spark, items):
@@ -85,7 +85,8 @@ def test_question_and_answer_are_verified_with_any_number_of_indexes(spark, item
     ]
     in_parts = Matching(index_words=100)
     assert tuples_of(find_leaks(docs, items, in_parts)) == tuples_of(leaks)
-    assert tuples_of(drop_contaminated(docs, items, in_parts)) == tuples_of(docs.where("doc_id > 3"))
+    kept = drop_contaminated(docs, items, in_parts)
+    assert tuples_of(kept) == tuples_of(docs.where("doc_id > 3"))
 
 
 def test_the_score_is_bm25_over_that_of_the_item_itself(spark, items):

@@ -35,9 +35,9 @@ def test_paragraphs_are_inserted_and_deleted_without_the_others(spark):
 
 
 def test_lanes_wrap_around(spark):
-    full = F.array_repeat(F.lit(2**31 - 1), LANES)
-    wrapped = insert(full, F.lit("a"))
-    row = spark.range(1).select(fingerprint(F.lit("a")), wrapped, delete(wrapped, F.lit("a"))).first()
+    text = F.lit("a")
+    wrapped = insert(F.array_repeat(F.lit(2**31 - 1), LANES), text)
+    row = spark.range(1).select(fingerprint(text), wrapped, delete(wrapped, text)).first()
     assert row[1] == [(lane - 1) % 2**32 - 2**31 for lane in row[0]]
     assert row[2] == [2**31 - 1] * LANES
 

@@ -69,7 +69,8 @@ def test_no_link_is_lost_in_crowds_chains_or_among_strays(spark, block_bytes):
         chain.append(edited(chain[-1], 3, rng))
     texts += chain + [f"{prose(3, 100)} {prose(number, 14)}" for number in range(100, 160)]
     rng.shuffle(texts)
-    classes = duplicate_classes(documents(spark, enumerate(texts)), Likeness(block_bytes=block_bytes))
+    docs = documents(spark, enumerate(texts))
+    classes = duplicate_classes(docs, Likeness(block_bytes=block_bytes))
     assert tuples_of(classes) == exact_classes(dict(enumerate(texts)))
 
 

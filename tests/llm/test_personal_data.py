@@ -45,7 +45,7 @@ def found_in(spark, texts: list[str], **options) -> list[list[tuple]]:
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
-    fragments = [*"@..+- (_😀é\n", "a@b.c", "1.2", "255", "256", "0" * 12, "+44", "4111" + "1111" * 3]
+    fragments = [*"@..+- (_😀é\n", "a@b.c", "1.2", "255", "256", "0" * 12, "+44", "4" + "1" * 15]
     rng = random.Random(0)
     texts = ["".join(rng.choices([*fragments, " test "], k=n % 40)) for n in range(3_000)]
     found = [[span[:3] for span in spans] for spans in found_in(spark, texts, kinds=BASE_KINDS)]
