@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from chainsift import defaults
 from chainsift.deployment import Deployment, read_settings
+from chainsift.domain.addresses import by_address
 from chainsift.domain.requests import answer_requests
 from chainsift.errors import SetupError
 from chainsift.jobs.dashboards import INDEX_COLUMNS, write_feeds
 from chainsift.jobs.extract import Extract, row_counts
 from chainsift.jobs.fraud_check import run_fraud_check
 from chainsift.jobs.publishing import publish_newest, publish_registry, publish_requested
-from chainsift.jobs.training import Trainer, train_due_nights
+from chainsift.jobs.training import Trainer, landed_points
 from chainsift.models.registry import load_spark_ml_model
 from chainsift.plans.catalog import queries
 from chainsift.schemas import TABLES, pick
@@ -43,12 +44,8 @@ def _requests(site: Deployment, endpoint: str, addresses: Sequence[str]) -> Data
     return literal_table(site.spark, asked, schema)
 
 
-def _labelled(site: Deployment) -> DataFrame | None:
-    return site.tables["smart_contracts"] if "smart_contracts" in site.tables else None
-
-
 def _saved_models(site: Deployment) -> DataFrame:
-    saved = site.store.models.table().select("model_version", "saved_at", "verdicts")
+    saved = site.store.models.table().select("model_version", "saved_at")
     return saved.orderBy(F.desc("model_version"))
 
 
@@ -66,7 +63,8 @@ def discover(site: Deployment, args: Namespace) -> DataFrame:
 def intake(site: Deployment, args: Namespace) -> DataFrame:
     """Publish the named or else the requested contracts, unless they have been scored."""
     requests, store = _requests(site, "predict", args.addresses), site.store
-    scored, rejects = store.index.read("address"), store.rejected_requests_folder
+    scored = store.index.read("address", wanted=by_address(requests))
+    rejects = store.rejected_requests_folder
     return publish_requested(requests, scored, rejects, site.tables, site.topic, args.list_cap)
 
 
@@ -83,14 +81,12 @@ def stream(site: Deployment, args: Namespace) -> None:
 
 def train(site: Deployment, args: Namespace) -> DataFrame:
     """Train on the landed table and save the model."""
-    landed, models, contracts = site.store.landed(), site.store.models, _labelled(site)
+    trainer = Trainer(landed_points(site.store), site.store.models)
     if args.nightly:
-        train_due_nights(landed, models, time.time(), contracts)
-        return _saved_models(site)
-    trainer = Trainer(landed, models, contracts)
-    if trainer.points.isEmpty():
+        trainer.train_due_nights(time.time())
+    elif trainer.points.isEmpty():
         raise SetupError("no usable message has been landed yet")
-    if args.warm_start:
+    elif args.warm_start:
         trainer.warm_start()
     else:
         trainer.train()
@@ -99,16 +95,20 @@ def train(site: Deployment, args: Namespace) -> DataFrame:
 
 def adopt(site: Deployment, args: Namespace) -> DataFrame:
     """Make a scaler and a k-means model that Spark ML saved the current model."""
-    site.store.models.save(load_spark_ml_model(args.scaler, args.kmeans))
+    models = site.store.models
+    models.save(*models.named([load_spark_ml_model(args.scaler, args.kmeans)]))
     return _saved_models(site)
 
 
 def lookup(site: Deployment, args: Namespace) -> DataFrame:
     """Give the verdicts on the named contracts, or else answer the table of requests."""
-    verdicts = site.store.verdicts()
-    if args.addresses:
-        verdicts = verdicts.where(F.col("address").isin([text.lower() for text in args.addresses]))
-    return answer_requests(_requests(site, "result", args.addresses), verdicts)
+    store, requests = site.store, _requests(site, "result", args.addresses)
+    return answer_requests(requests, store.verdicts(by_address(requests)))
+
+
+def message(site: Deployment, args: Namespace) -> DataFrame:
+    """Build the messages of the named contracts from the store's address book alone."""
+    return site.store.addresses.messages(_requests(site, "predict", args.addresses))
 
 
 def dashboards(site: Deployment, args: Namespace) -> DataFrame:
@@ -119,7 +119,7 @@ def dashboards(site: Deployment, args: Namespace) -> DataFrame:
 
 def check(site: Deployment, args: Namespace) -> DataFrame:
     """Run the whole system once and answer the verdict requests."""
-    return run_fraud_check(site.tables, site.topic, site.store, site.indexes, _labelled(site))
+    return run_fraud_check(site.tables, site.topic, site.store, site.indexes)
 
 
 def serve(site: Deployment, args: Namespace) -> None:
@@ -131,7 +131,7 @@ def serve(site: Deployment, args: Namespace) -> None:
 
 def query(site: Deployment, args: Namespace) -> DataFrame:
     """Run a named query."""
-    return queries()[args.name](site.spark, site.tables)
+    return queries()[args.name](site.spark, site.current_tables())
 
 
 def _positive(text: str) -> int:
@@ -199,6 +199,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("kmeans", help="folder of a KMeansModel")
 
     add(lookup).add_argument("addresses", nargs="*", metavar="ADDRESS")
+    add(message).add_argument("addresses", nargs="+", metavar="ADDRESS")
     add(dashboards).add_argument("output", help="folder of the feeds")
     add(check)
     add(serve).add_argument(

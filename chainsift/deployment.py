@@ -8,7 +8,7 @@ from functools import cached_property
 from pathlib import Path
 from typing import Any, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.errors import SetupError
 from chainsift.schemas import TABLES
@@ -16,7 +16,7 @@ from chainsift.sources.folders import Folder
 from chainsift.sources.sinks import ExternalIndex
 from chainsift.sources.tables import Source, Tables
 from chainsift.sources.topics import FolderTopic, KafkaTopic, Topic
-from chainsift.store import Store
+from chainsift.store import Store, as_log_rows
 
 _SETTINGS = {"data", "store", "sources", "kafka", "indexes"}
 
@@ -85,10 +85,27 @@ class Deployment:
             raise SetupError("this job needs a store")
         inherited = self.tables if "saved_models" in self.tables else None
         store = Store(Folder(self.spark, self._settings["store"]), inherited)
-        if "prediction_log" in self.tables:
-            store.adopt_log(self.tables["prediction_log"])
+        if "smart_contracts" in self.tables:
+            store.models.use_labels(lambda: self.tables["smart_contracts"])
+        if (log := self.earlier_log()) is not None:
+            store.adopt_log(log)
         return store
 
+    def earlier_log(self) -> DataFrame | None:
+        """The predictions from before the store, if there are any."""
+        return self.tables["prediction_log"] if "prediction_log" in self.tables else None
+
+    def _whole_log(self) -> DataFrame:
+        earlier, own = self.earlier_log(), as_log_rows(self.store.predictions.read())
+        return own if earlier is None else earlier.unionByName(own)
+
+    def current_tables(self) -> Tables:
+        """The tables for reports. With a store, its predictions and models follow the old ones."""
+        if "store" not in self._settings:
+            return self.tables
+        views = {"prediction_log": self._whole_log, "saved_models": self.store.models.table}
+        return self.tables.with_views(**views)
+
     @cached_property
     def topic(self) -> Topic:
         if "kafka" in self._settings:

@@ -1,6 +1,6 @@
 """Assemble a contract's message: its code, token supply and transaction lists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +26,52 @@ _ENTRY_COLUMNS = {
     "input": "input_data",
 }
 
-_CHAIN_ORDER = ("block_number", "transaction_index", "hash", "trace_index")
-_DETAILS = tuple(column for column in _ENTRY_COLUMNS.values() if column not in _CHAIN_ORDER)
+CHAIN_ORDER = ("block_number", "transaction_index", "hash", "trace_index")
+DETAILS = tuple(column for column in _ENTRY_COLUMNS.values() if column not in CHAIN_ORDER)
+
+
+def code_or_empty(bytecode: str = "bytecode") -> Column:
+    return F.coalesce(bytecode, F.lit("0x"))
+
+
+def supply_or_zero() -> Column:
+    return F.coalesce("total_supply", F.lit("0"))
+
+
+def list_entries(read: Callable[[str], DataFrame], chain: str = SCORED_CHAIN) -> DataFrame:
+    """Each transaction under its parties' ``address`` and its ``list_name``.
+
+    The list ``tx`` holds transactions, failed ones included, and ``itx`` internal ones, which are
+    recorded for the scored chain only. ``read`` gives a source table or stream by its name.
+    """
+    kinds = {
+        "tx": on_chain(read("chain_transactions"), chain).withColumn("trace_index", F.lit(0)),
+        "itx": read("internal_transactions").where(F.lit(chain == SCORED_CHAIN)),
+    }
+    alike = {name: rows.select(*CHAIN_ORDER, *DETAILS) for name, rows in kinds.items()}
+    return by_party(union_named(alike, "list_name"))
+
+
+def as_lists(details: Sequence[Column | str], cap: int) -> list[Column]:
+    """Aggregates of a bounded number of ``list_entries``: the first ``cap`` of each list."""
+    entry = F.struct(*CHAIN_ORDER, *details)
+    return [first_distinct(F.when(F.col("list_name") == n, entry), cap).alias(n) for n in LISTS]
 
 
 def transaction_lists(
     addresses: DataFrame,
     tables: Tables,
-    details: Sequence[Column | str] = _DETAILS,
+    details: Sequence[Column | str] = DETAILS,
     chain: str = SCORED_CHAIN,
     cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Per listed ``address`` that has any, its first ``cap`` distinct transactions of each kind.
+    """Per listed ``address`` that has any, its first ``cap`` distinct entries of each list.
 
-    The array ``tx`` holds transactions from or to it, failed ones included, and ``itx`` internal
-    ones, which are recorded for the scored chain only. An entry has the columns that place it on
-    the chain, followed by ``details``.
+    An entry has the columns that place it on the chain, followed by ``details``.
     """
-    kinds = {
-        "tx": on_chain(tables["chain_transactions"], chain).withColumn("trace_index", F.lit(0)),
-        "itx": tables["internal_transactions"].where(F.lit(chain == SCORED_CHAIN)),
-    }
-    alike = {name: rows.select(*_CHAIN_ORDER, *_DETAILS) for name, rows in kinds.items()}
-    candidates = by_party(union_named(alike, "list_name"))
-    kept = leading_rows(candidates, addresses, ["address", "list_name"], _CHAIN_ORDER, cap)
-    entry = F.struct(*_CHAIN_ORDER, *details)
-    lists = (first_distinct(F.when(F.col("list_name") == name, entry), cap) for name in LISTS)
-    return kept.groupBy("address").agg(*lists).toDF("address", *LISTS)
+    candidates = list_entries(lambda name: tables[name], chain)
+    kept = leading_rows(candidates, addresses, ["address", "list_name"], CHAIN_ORDER, cap)
+    return kept.groupBy("address").agg(*as_lists(details, cap))
 
 
 def _as_text(entry: Column) -> Column:
@@ -66,6 +85,21 @@ def _greatest(rows: DataFrame, column: str, addresses: DataFrame) -> DataFrame:
     return only_listed(per_address, addresses)
 
 
+def as_messages(contracts: DataFrame, *known: DataFrame) -> DataFrame:
+    """The messages of ``contracts``, from tables with lists, code and supply by ``address``."""
+    fields = {
+        "address": F.col("spelling"),
+        "bytecode": code_or_empty(),
+        "timestamp": format_clock(F.current_timestamp()),
+        "supply": supply_or_zero(),
+        **{name: F.transform(entries(name), _as_text) for name in LISTS},
+    }
+    rows = by_address(contracts.select("address", F.col("address").alias("spelling")))
+    for table in known:
+        rows = rows.join(table, "address", "left")
+    return rows.select(*[fields[name].alias(name) for name in MESSAGE.names])
+
+
 def build_messages(
     contracts: DataFrame, tables: Tables, chain: str = SCORED_CHAIN, cap: int = LIST_CAP
 ) -> DataFrame:
@@ -79,18 +113,5 @@ def build_messages(
     lists = transaction_lists(addresses, tables, chain=chain, cap=cap)
     codes = _greatest(on_chain(tables["smart_contracts"], chain), "bytecode", addresses)
     supplies = _greatest(on_chain(tables["tokens"], chain), "total_supply", addresses)
-    fields = {
-        "address": F.col("spelling"),
-        "bytecode": F.coalesce("bytecode", F.lit("0x")),
-        "timestamp": format_clock(F.current_timestamp()),
-        "supply": F.coalesce("total_supply", F.lit("0")),
-        **{name: F.transform(entries(name), _as_text) for name in LISTS},
-    }
     # Lists and code are far wider than the optimizer can tell, and already partitioned by address.
-    return (
-        by_address(contracts.select("address", F.col("address").alias("spelling")))
-        .join(supplies, "address", "left")
-        .join(codes.hint("merge"), "address", "left")
-        .join(lists.hint("merge"), "address", "left")
-        .select(*[fields[name].alias(name) for name in MESSAGE.names])
-    )
+    return as_messages(contracts, supplies, codes.hint("merge"), lists.hint("merge"))

@@ -66,10 +66,17 @@ def triage(requests: DataFrame, scored: DataFrame, queued: DataFrame) -> DataFra
 
 
 def answer_requests(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The ``status`` and ``verdict`` for each verdict request, from one ``verdict`` per address."""
+    """The ``status`` and ``verdict`` for each verdict request, from one ``verdict`` per address.
+
+    A verdict with a ``first_id`` holds only for the requests after that one.
+    """
+    verdict = F.col("verdict")
+    if "first_id" in verdicts.columns:
+        holds = F.col("first_id").isNull() | (F.col("request_id") > F.col("first_id"))
+        verdict = F.when(holds, verdict)
     asked = verdict_requests(requests).withColumn("contract", F.lower("address"))
     return (
         lookup(asked, verdicts.withColumnRenamed("address", "contract"), ["contract"])
-        .withColumns(answer(F.col("address"), F.col("verdict")))
+        .withColumns(answer(F.col("address"), verdict))
         .select("request_id", "address", "status", "verdict")
     )

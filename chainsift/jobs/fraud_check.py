@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from chainsift.domain.enrichment import build_messages
 from chainsift.domain.requests import answer_requests
 from chainsift.jobs.publishing import newest_creations, take_requests
-from chainsift.jobs.training import Trainer
+from chainsift.jobs.training import Trainer, landed_points
 from chainsift.operators.unions import union_all
 from chainsift.session import concurrently
 from chainsift.sources.sinks import Index
@@ -20,16 +20,11 @@ from chainsift.streaming.scoring import start_scoring
 
 
 def run_fraud_check(
-    tables: Tables,
-    topic: Topic,
-    store: Store,
-    indexes: Sequence[Index] = (),
-    labelled: DataFrame | None = None,
+    tables: Tables, topic: Topic, store: Store, indexes: Sequence[Index] = ()
 ) -> DataFrame:
     """Publish, land, train and score, then return the answers to all verdict requests.
 
-    Every step hands over through the topic or the store, as when the jobs run on their own. The
-    contracts ``labelled`` name the clusters; without them, cluster 0 is the risky one.
+    Every step hands over through the topic or the store, as when the jobs run on their own.
     """
     requests = tables["score_requests"]
     scored, rejects = store.index.read("address"), store.rejected_requests_folder
@@ -38,6 +33,7 @@ def run_fraud_check(
     # Published together, discovered and requested contracts share the passes over the chain.
     topic.publish(build_messages(contracts, tables))
     start_landing(topic.stream(), store).awaitTermination()
-    Trainer(store.landed(), store.models, labelled).train()
-    start_scoring(topic.stream(), store, store.models.newest(), indexes).awaitTermination()
+    Trainer(landed_points(store), store.models).train()
+    model, by_time = store.models.newest(), topic.ordered_by_time
+    start_scoring(topic.stream(), store, model, indexes, ordered_by_time=by_time).awaitTermination()
     return answer_requests(requests, store.verdicts())

@@ -2,48 +2,49 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.domain.contracts import contract_features
 from chainsift.domain.messages import message_features
 from chainsift.functions.times import DAY, MICROS, floor_div
 from chainsift.models.clusters import ClusterModel
-from chainsift.models.fits import Fit, weighted_points
+from chainsift.models.fits import Fit
 from chainsift.models.registry import ModelRegistry
-from chainsift.models.training import fit_clusters, fit_history, name_clusters, refine
-from chainsift.session import concurrently
+from chainsift.models.training import fit_clusters, fit_history, refine
+from chainsift.store import LANDED, Store
 
 
-class Trainer:
-    """Fits and saves models. The messages are read once, however many models are fitted.
+def nightly_points(messages: DataFrame) -> DataFrame:
+    """Every usable message as a training row, repeats included, collapsed into weighted points.
+
+    A point's ``time`` is the UTC midnight that ends its day of arrival, in epoch seconds.
+    """
+    night = (floor_div(F.unix_seconds("arrived_at"), DAY) + 1) * DAY
+    rows = message_features(messages, "arrived_at")
+    return rows.groupBy(night.alias("time"), "counts").agg(F.count("*").alias("weight"))
+
 
-    Every usable message is one training row, repeats included; the others are left out. The
-    ``time`` of their ``points`` is the UTC midnight that ends the day of arrival, in epoch seconds.
+def landed_points(store: Store) -> DataFrame:
+    """The points of all that has landed. They are kept, so only new arrivals are decoded."""
+    is_landed = F.col("outcome") == LANDED
+    store.points.follow(store.arrivals, lambda arrivals: nightly_points(arrivals.where(is_landed)))
+    return store.points.read()
 
-    The labels of ``contracts`` name the clusters of models that are fitted from scratch. Without
-    any, cluster 0 is the risky one.
+
+class Trainer:
+    """Fits models to ``nightly_points``, which should be a written table, and saves them.
+
+    The registry's labels name the clusters of models that are fitted from scratch.
     """
 
-    def __init__(
-        self, messages: DataFrame, registry: ModelRegistry, contracts: DataFrame | None = None
-    ):
-        night = (floor_div(F.unix_seconds("arrived_at"), DAY) + 1) * DAY
-        self.points = weighted_points(message_features(messages, "arrived_at"), night.alias("time"))
+    def __init__(self, points: DataFrame, registry: ModelRegistry):
+        self.points = points
         self._registry = registry
-        self._contracts = contracts
-
-    def _named(self, models: Sequence[ClusterModel]) -> Sequence[ClusterModel]:
-        if self._contracts is None or not models:
-            return models
-        labelled = self._contracts.where(F.col("is_malicious").isNotNull())
-        return name_clusters(contract_features(labelled, "is_malicious"), models)
 
     def train(self) -> ClusterModel:
         """Fit scaler and clusters from scratch and make them the current model."""
-        return self._registry.save(*self._named([fit_clusters(self.points)]))
+        return self._registry.save(*self._registry.named([fit_clusters(self.points)]))
 
     def warm_start(self) -> Fit:
         """Move the current model's centres to the data and save that as the next version."""
@@ -61,22 +62,13 @@ class Trainer:
         The nights share their passes over the data, so a backlog is read as often as one night.
         """
         fits = fit_history(self.points, nights)
-        saves = [
-            partial(self._registry.save, replace(model, version=night, saved_at=night * MICROS))
-            for model, night in zip(self._named([fit.model for fit in fits]), nights)
-        ]
-        saved = concurrently(self.points.sparkSession, saves)
-        return [replace(fit, model=model) for fit, model in zip(fits, saved)]
-
-
-def train_due_nights(
-    messages: DataFrame, registry: ModelRegistry, now: float, contracts: DataFrame | None = None
-) -> list[Fit]:
-    """Make up for each midnight since the last saved model that ended a day with messages."""
-    last_saved = registry.last_saved() or 0
-    since, until = (F.timestamp_seconds(F.lit(int(at // DAY * DAY))) for at in (last_saved, now))
-    complete_days = messages.where(F.col("arrived_at") < until)
-    if complete_days.where(F.col("arrived_at") >= since).isEmpty():
-        return []
-    trainer = Trainer(complete_days, registry, contracts)
-    return trainer.train_nights([night for night in trainer.nights() if night > last_saved])
+        named = self._registry.named([fit.model for fit in fits])
+        models = [replace(m, version=at, saved_at=at * MICROS) for m, at in zip(named, nights)]
+        if models:
+            self._registry.save_all(models)
+        return [replace(fit, model=model) for fit, model in zip(fits, models)]
+
+    def train_due_nights(self, now: float) -> list[Fit]:
+        """Make up for each midnight since the last saved model that ended a day with messages."""
+        last_saved = self._registry.last_saved() or 0
+        return self.train_nights([night for night in self.nights() if last_saved < night <= now])

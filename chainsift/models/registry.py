@@ -1,61 +1,61 @@
 """Saved versions of the two-cluster model. The highest version is the current one."""
 
 import logging
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsift.domain.contracts import contract_features
 from chainsift.errors import SetupError
 from chainsift.functions.times import MICROS
+from chainsift.functions.verdicts import RISKY
 from chainsift.models.clusters import FEATURES, ClusterModel
-from chainsift.schemas import STRINGS, TABLES, record
+from chainsift.models.training import name_clusters
+from chainsift.operators.unions import union_open
+from chainsift.schemas import BIGINT, DOUBLES, STRINGS, TABLES, record
 from chainsift.sources.folders import Folder
-
-# Models become part of query plans. This many, 27 years of nightly ones, take a few megabytes.
-MAX_VERSIONS = 10_000
+from chainsift.sources.literals import literal_table
+from chainsift.sources.logs import KeyedTable
 
 _SAVED = record(TABLES["saved_models"], verdicts=STRINGS)
+_NUMBERS = record(
+    model_version=BIGINT, saved_at=BIGINT, feature_std=DOUBLES, centre_0=DOUBLES, centre_1=DOUBLES
+)
 
 _log = logging.getLogger(__name__)
 
 
-def _with_verdicts(table: DataFrame) -> DataFrame:
-    if "verdicts" in table.columns:
-        return table
-    return table.withColumn("verdicts", F.lit(list(ClusterModel.verdicts)))
-
-
-def _highest(table: DataFrame, versions: int) -> list[ClusterModel]:
-    rows = _with_verdicts(table).select(
+def all_models(table: DataFrame) -> list[ClusterModel]:
+    """Every version in a table of saved models, ascending. There must be one."""
+    named = ["verdicts"] if "verdicts" in table.columns else []
+    rows = table.select(
         "feature_std",
         F.array("centre_0", "centre_1").alias("centres"),
-        "verdicts",
         F.col("model_version").alias("version"),
         F.unix_micros("saved_at").alias("saved_at"),
-    )
-    highest = rows.orderBy(F.desc("version")).take(versions)
-    if not highest:
+        *named,
+    ).collect()
+    if not rows:
         raise SetupError("no model has been saved yet")
-    return [ClusterModel(**row.asDict()) for row in highest]
+    return sorted((ClusterModel(**row.asDict()) for row in rows), key=lambda model: model.version)
 
 
-def newest_model(table: DataFrame) -> ClusterModel:
-    """The highest version in a table of saved models."""
-    return _highest(table, 1)[0]
+def _as_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFrame:
+    rows = [(m.version, m.saved_at, m.feature_std, *m.centres, m.verdicts) for m in models]
+    table = literal_table(spark, rows, record(_NUMBERS, verdicts=STRINGS))
+    return table.withColumn("saved_at", F.timestamp_micros("saved_at"))
 
 
-def all_models(table: DataFrame) -> list[ClusterModel]:
-    """Every version in a table of saved models, ascending. There must be one."""
-    models = _highest(table, MAX_VERSIONS + 1)
-    if len(models) > MAX_VERSIONS:
-        raise SetupError(f"more than {MAX_VERSIONS} model versions; archive the oldest")
-    return models[::-1]
+def newest_model(table: DataFrame) -> ClusterModel:
+    """The highest version in a table of saved models."""
+    return all_models(table.orderBy(F.desc("model_version")).limit(1))[0]
 
 
 def load_spark_ml_model(scaler_path: str, kmeans_path: str) -> ClusterModel:
@@ -70,39 +70,77 @@ def load_spark_ml_model(scaler_path: str, kmeans_path: str) -> ClusterModel:
 
 
 class ModelRegistry:
-    """Models in a folder, each a one-row table named ``<version>.<revision>``.
+    """Models in a folder. One appears whole or not at all, and saving a version again replaces it.
 
-    A model appears whole or not at all. Saving a version again adds a revision that replaces it and
-    no other. ``inherited`` reads a table of models that are saved elsewhere; they count as well.
+    ``inherited`` reads a table of models that are saved elsewhere; they count as well. Their
+    clusters have no names, and get them from ``named`` when they are first loaded.
     """
 
     def __init__(self, folder: Folder, inherited: Callable[[], DataFrame] | None = None):
-        self._folder = folder
+        self._own = KeyedTable(
+            folder, record(_SAVED, revision=BIGINT), ["model_version"], ["revision"]
+        )
         self._inherited = inherited
-
-    def _revisions(self) -> dict[int, int]:
-        saved = self._folder.matches(r"(-?\d+)\.(\d+)")
-        return dict(sorted((int(name[1]), int(name[2])) for name in saved))
-
-    def table(self) -> DataFrame:
-        """One row per version, as saved right now."""
-        spark, revisions = self._folder.spark, self._revisions()
-        paths = [f"{self._folder.path}/{version}.{number}" for version, number in revisions.items()]
-        own = spark.read.schema(_SAVED).parquet(*paths)
+        self._contracts: Callable[[], DataFrame] | None = None
+        self._inherited_verdicts: dict[int, Sequence[str]] = {}
+        self._saving = threading.Lock()
+
+    def use_labels(self, contracts: Callable[[], DataFrame]) -> None:
+        """From now on, name clusters by the labels in the registry that ``contracts`` reads."""
+        self._contracts, self._inherited_verdicts = contracts, {}
+
+    def named(self, models: Sequence[ClusterModel]) -> list[ClusterModel]:
+        """The models with the verdicts that the labels give. Without any, cluster 0 is risky."""
+        if self._contracts is None or not models:
+            return [replace(model, verdicts=list(ClusterModel.verdicts)) for model in models]
+        labelled = self._contracts().where(F.col("is_malicious").isNotNull())
+        return name_clusters(contract_features(labelled, "is_malicious"), models)
+
+    def _table(self) -> DataFrame:
+        own = self._own.read(*_SAVED.names)
         if self._inherited is None:
             return own
-        kept = self._inherited().where(~F.col("model_version").isin(list(revisions)))
-        return own.unionByName(_with_verdicts(kept))
+        return union_open([own, self._inherited().join(own, "model_version", "left_anti")])
+
+    def _with_verdicts(self, models: Sequence[ClusterModel]) -> list[ClusterModel]:
+        known = self._inherited_verdicts
+        nameless = [model for model in models if not model.verdicts and model.version not in known]
+        known |= {model.version: model.verdicts for model in self.named(nameless)}
+        return [replace(m, verdicts=m.verdicts or known[m.version]) for m in models]
 
     def newest(self) -> ClusterModel:
-        return newest_model(self.table())
+        return self._with_verdicts([newest_model(self._table())])[0]
 
     def all(self) -> list[ClusterModel]:
-        return all_models(self.table())
+        return self._with_verdicts(all_models(self._table()))
+
+    def in_force(self, first: int, last: int) -> list[ClusterModel]:
+        """What ``model_in_force`` needs of them between two instants, in epoch microseconds."""
+        table, version, saved_at = self._table(), F.col("model_version"), F.unix_micros("saved_at")
+        at_first = F.max(F.when(saved_at <= first, version))
+        (start,) = table.agg(F.coalesce(at_first, F.min(version))).first()
+        needed = (version == start) | ((version > start) & (saved_at <= last))
+        return self._with_verdicts(all_models(table.where(needed)))
+
+    def table(self) -> DataFrame:
+        """One row per version, numbered so that cluster 0 is the risky one, as reports assume."""
+        models = [] if self.last_saved() is None else self.all()
+        risky_first = [
+            m if m.verdicts[0] == RISKY else replace(m, centres=m.centres[::-1]) for m in models
+        ]
+        return _as_table(self._own.folder.spark, risky_first).drop("verdicts")
 
     def last_saved(self) -> int | None:
         """When a model was last saved, in epoch seconds."""
-        return self.table().agg(F.unix_seconds(F.max("saved_at"))).first()[0]
+        return self._table().agg(F.unix_seconds(F.max("saved_at"))).first()[0]
+
+    def save_all(self, models: Sequence[ClusterModel]) -> None:
+        """Save models that have their ``version`` and ``saved_at``, all or none."""
+        with self._saving:
+            revision = (self._own.last_batch() or 0) + 1
+            rows = _as_table(self._own.folder.spark, models).coalesce(1)
+            self._own.merge(rows.withColumn("revision", F.lit(revision).cast(BIGINT)), revision)
+        _log.info("saved versions %s in %s", [m.version for m in models], self._own.folder.path)
 
     def save(self, model: ClusterModel) -> ClusterModel:
         """Save a model under its version, or as the new current one if it has none.
@@ -112,20 +150,8 @@ class ModelRegistry:
         now = time.time_ns() // 1_000
         if model.version is None:
             following = F.greatest(F.max("model_version") + 1, F.lit(now // MICROS))
-            model = replace(model, version=self.table().agg(following).first()[0])
+            model = replace(model, version=self._table().agg(following).first()[0])
         if model.saved_at is None:
             model = replace(model, saved_at=now)
-        fields = model.column()
-        row = self._folder.spark.range(1, numPartitions=1).select(
-            fields["version"].alias("model_version"),
-            F.timestamp_micros(fields["saved_at"]).alias("saved_at"),
-            fields["feature_std"].alias("feature_std"),
-            fields["centres"][0].alias("centre_0"),
-            fields["centres"][1].alias("centre_1"),
-            fields["verdicts"].alias("verdicts"),
-        )
-        revision = self._revisions().get(model.version, 0) + 1
-        with self._folder.staging(f"{model.version}.{revision}") as path:
-            row.write.parquet(path)
-        _log.info("saved model version %d in %s", model.version, self._folder.path)
+        self.save_all([model])
         return model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainsift.operators.keyed import lookup
 from chainsift.operators.unions import union_all
-from chainsift.sources.folders import materialize
+from chainsift.sources.folders import Succession, materialize
 
 # After this many levels, edges into settled vertices are dropped, so that the thin end of the
 # search doesn't pay for the whole graph at every level.
@@ -44,13 +44,14 @@ def _search_in_leaps(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     """The ``frontier`` and all beyond it, by Bellman-Ford over ever longer shortcuts."""
     edges = edges.select("src", "vertex", F.lit(1).cast("bigint").alias("length"))
     best = frontier.withColumn("improved", F.lit(True))
+    shortened, relaxed = Succession(), Succession()
     while not best.where("improved").isEmpty():
-        edges = materialize(_with_shortcuts(edges, best))
+        edges = shortened.advance(_with_shortcuts(edges, best))
         improved = best.where("improved").withColumnRenamed("vertex", "src")
         offers = lookup(edges, improved, ["src"], "inner").select(
             "vertex", (F.col("hops") + F.col("length")).alias("hops"), "source", "improved"
         )
-        best = materialize(
+        best = relaxed.advance(
             offers.unionByName(best.withColumn("improved", F.lit(False)))
             .groupBy("vertex")
             .agg(F.min(F.struct("hops", "source", "improved")).alias("least"))
@@ -65,7 +66,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Returns every reachable ``vertex`` with its least number of ``hops`` and the smallest ``source``
     at that distance.
     """
-    edges = materialize(edges.select("src", F.col("dst").alias("vertex")).distinct())
+    pruned = Succession()
+    edges = pruned.advance(edges.select("src", F.col("dst").alias("vertex")).distinct())
     frontier = materialize(sources.select("vertex", F.col("vertex").alias("source")).distinct())
     levels, still_entered = [], []
     for hops in range(_LEAP_AFTER):
@@ -78,7 +80,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         nearest = reached.groupBy("vertex").agg(F.min("source").alias("source"))
         frontier = materialize(lookup(nearest, settled, ["vertex"], "left_anti"))
         if len(still_entered) == _PRUNE_EVERY:
-            edges, still_entered = materialize(lookup(edges, settled, ["vertex"], "left_anti")), []
+            edges = pruned.advance(lookup(edges, settled, ["vertex"], "left_anti"))
+            still_entered = []
     rest = _search_in_leaps(edges, frontier.withColumn("hops", F.lit(_LEAP_AFTER)))
     return union_all([*levels, rest])
 
@@ -90,7 +93,7 @@ def _relabel(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -115,12 +118,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     take a logarithmic number of iterations. A hash serves twice, because a hub takes on the least
     of its neighbours' the first time, and with that absorbs them all the second.
     """
-    edges = _simple(edges)
-    contractions = []
+    contracted, contractions = Succession(), []
+    edges = contracted.advance(_simple(edges))
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions) // 2))
         contractions.append(leaders)
-        edges = _simple(_relabel(_relabel(edges, "src", leaders), "dst", leaders))
+        relabelled = _relabel(_relabel(edges, "src", leaders), "dst", leaders)
+        edges = contracted.advance(_simple(relabelled))
 
     components = edges.toDF("vertex", "component")
     for leaders in reversed(contractions):

@@ -1,6 +1,6 @@
 """Joins and picks by key, for data in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +34,22 @@ def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame
     return lookup(rows, marked, members.columns).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
+    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``. A map task passes on one row per key."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``latest_per_key``, with the least ``order``."""
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def top_per_bounded_key(

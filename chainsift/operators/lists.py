@@ -26,9 +26,9 @@ def _limits(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
 
 
 def leading_rows(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str], n: int
+    rows: DataFrame, wanted: DataFrame | None, keys: Sequence[str], order: Sequence[str], n: int
 ) -> DataFrame:
-    """The rows of the ``wanted`` keys, each cut to its first ``n`` and at most as many more.
+    """The rows of the ``wanted`` or else all keys, each cut to its first ``n`` or up to twice that.
 
     ``wanted`` holds values of some of the ``keys``. The columns of ``order`` are never null, and
     rows equal in ``keys`` and ``order`` are copies, which count once but stay.
@@ -37,12 +37,13 @@ def leading_rows(
     range of ``order`` that is of interest, so that the scan of the wide columns can skip the rest.
     """
     lead = F.col(order[0])
-    census = materialize(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.min(lead).alias("_first"), F.max(lead).alias("_last"))
-        # Spark moves this below the aggregation if ``wanted`` is small enough to broadcast.
-        .transform(lookup, wanted, wanted.columns, "left_semi")
+    census = rows.groupBy(*keys).agg(
+        F.count("*").alias("_rows"), F.min(lead).alias("_first"), F.max(lead).alias("_last")
     )
+    if wanted is not None:
+        # Spark moves this below the aggregation if ``wanted`` is small enough to broadcast.
+        census = lookup(census, wanted, wanted.columns, "left_semi")
+    census = materialize(census)
     is_crowded = F.col("_rows") > 2 * n
     first, last, crowded = census.agg(F.min("_first"), F.max("_last"), F.some(is_crowded)).first()
     rows = rows.where(lead.between(first, last))
@@ -51,7 +52,7 @@ def leading_rows(
         limits = materialize(_limits(lookup(rows, crowded_keys, keys, "left_semi"), keys, order, n))
         within = F.col("_limit").isNull() | (F.struct(*order) <= F.col("_limit"))
         rows = lookup(rows, limits, keys).where(within).drop("_limit")
-    return lookup(rows, census.select(*keys), keys, "inner")
+    return rows if wanted is None else lookup(rows, census.select(*keys), keys, "inner")
 
 
 def first_distinct(value: Column, n: int) -> Column:

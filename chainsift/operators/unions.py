@@ -1,7 +1,7 @@
-"""Putting tables of the same shape together."""
+"""Putting tables together."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def union_open(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``parts``, with nulls in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def union_named(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of ``parts``, with the name of their part in a leading column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -1,17 +1,31 @@
 """Recovery drills: interrupt a streaming job on real data and show what it has stored afterwards.
 
-Exactly-once storage rests on the file system's renames, so run these on any new storage.
+Run these on any new storage before the service is trusted to it.
 """
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.domain.addresses import by_address
-from chainsift.sources.folders import scratch
+from chainsift.domain.messages import readable_messages
+from chainsift.functions.payloads import message_fields
+from chainsift.functions.times import utc_day
+from chainsift.functions.verdicts import PREDICTIONS
+from chainsift.models.clusters import FEATURES
+from chainsift.operators.keyed import with_membership
+from chainsift.operators.unions import union_open
+from chainsift.session import concurrently
+from chainsift.sources.folders import Folder, materialize, output_folder, scratch
+from chainsift.sources.logs import BatchLog
 from chainsift.sources.replay import Replay
 from chainsift.sources.tables import Data, tables_of
+from chainsift.sources.topics import FolderTopic
 from chainsift.store import Store
+from chainsift.streaming.discovery import start_discovery
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.scoring import start_scoring
 
@@ -37,7 +51,7 @@ def stream_land_restart(spark: SparkSession, data: Data) -> DataFrame:
     for _ in replay:
         start_landing(replay.stream, store).awaitTermination()
     start_landing(replay.stream, store).awaitTermination()
-    return store.arrivals().select("record_offset", "outcome", "address")
+    return store.arrivals.read().select("record_offset", "outcome", "address")
 
 
 def stream_score_restart(spark: SparkSession, data: Data) -> DataFrame:
@@ -62,3 +76,70 @@ def stream_score_restart(spark: SparkSession, data: Data) -> DataFrame:
     logged = log.groupBy("address").agg(F.count("*").alias("log_rows"))
     index = store.index.read("address", "origin_id", "prediction")
     return index.withColumnRenamed("origin_id", "record_offset").join(logged, "address", "left")
+
+
+def stream_discover_rescore(spark: SparkSession, data: Data) -> DataFrame:
+    """Discover and score with half of the registry, restart, and let the other half arrive.
+
+    Returns the index, with the length of the code that each verdict was made from, and whether
+    empty code would have got the other one.
+    """
+    tables, root = tables_of(spark, data), scratch(spark)
+    store, topic = Store(root, tables), FolderTopic(root / "topic")
+    model = store.models.newest()
+    registry = Replay(tables["smart_contracts"].withColumn("lot", F.hash("contract_id")), "lot")
+    delayed = tables.with_sources(smart_contracts=[registry.source])
+
+    def discover_and_score() -> None:
+        start_discovery(delayed, topic, store).awaitTermination()
+        start_scoring(topic.stream(), store, model).awaitTermination()
+
+    for _ in registry:
+        discover_and_score()
+
+    sent = readable_messages(topic.read(), message_fields("bytecode")).select(
+        F.col("record_offset").alias("origin_id"), F.length("bytecode").alias("bytecode_length")
+    )
+    empty = model.assign(spark.range(1).select(F.lit([0] * len(FEATURES)).alias("counts"))).first()
+    differs = (F.col("prediction") != PREDICTIONS[empty.verdict]).alias("differs_from_empty")
+    index = store.index.read("address", "origin_id", "prediction", "supply").join(sent, "origin_id")
+    return index.select("address", "bytecode_length", "prediction", differs, "supply")
+
+
+class _DyingLog(BatchLog):
+    """A log whose writer dies when it has written about half of a batch."""
+
+    def _write_batch(self, rows: DataFrame, batch_id: int, target: Folder) -> None:
+        super()._write_batch(rows.where(F.monotonically_increasing_id() % 2 == 0), batch_id, target)
+        raise InterruptedError("failure staged by the recovery drill")
+
+
+def _upkeep(root: Folder, dataset: str, rows: DataFrame, key: str, time: str) -> DataFrame:
+    rows, folder = materialize(rows), root / dataset
+    is_latest = utc_day(time) == rows.agg(F.max(utc_day(time))).first()[0]
+    log = BatchLog(folder, rows.schema)
+    for batch_id in (0, 1):
+        log.merge(rows.where(~is_latest & (F.pmod(key, F.lit(2)) == batch_id)), batch_id)
+    with suppress(InterruptedError):
+        _DyingLog(folder, rows.schema).merge(rows.where(is_latest), 2)
+    after_failure = log.read().select(key)
+    log.merge(rows.where(is_latest), 2)
+    log.compact()
+    kept = with_membership(log.read(), after_failure, "seen_after_failure")
+    return kept.withColumns({"dataset": F.lit(dataset), "item_id": F.col(key)})
+
+
+def object_store_upkeep(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Store messages, predictions and models; fail in the last day's batch, replay it, and compact.
+
+    Returns what the store holds in the end, and whether readers saw it right after the failure.
+    """
+    tables, root = tables_of(spark, data), output_folder(spark, output)
+    datasets = [
+        ("landed", readable_messages(tables["contract_messages"]), "record_offset", "arrived_at"),
+        ("predictions", tables["prediction_log"].distinct(), "log_id", "scored_at"),
+        ("models", tables["saved_models"], "model_version", "saved_at"),
+    ]
+    kept = union_open(concurrently(spark, [partial(_upkeep, root, *each) for each in datasets]))
+    shown = "dataset", "item_id", "seen_after_failure", "address", "supply", "prediction"
+    return kept.select(*shown)

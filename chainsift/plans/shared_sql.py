@@ -132,7 +132,7 @@ OPCODE_BYTES = [0x55, 0x50, 0x52, 0x90, 0x00, 0x88, 0xF3, 0x91, 0x8B, 0x56]
 EACH_OPCODE = f"unnest({OPCODE_NAMES}) AS opcode"
 
 
-def _features(table: str) -> str:
+def features_of(table: str) -> str:
     counts = ", ".join(f"len([b FOR b IN bytes IF b = {value}])" for value in OPCODE_BYTES)
     return f"""
 decoded AS (
@@ -144,19 +144,23 @@ features AS (SELECT *, [{counts}]::INT[] AS counts FROM decoded)"""
 
 _PUSH_WITH_DATA = "|".join(f"{0x5F + width:x}.{{0,{2 * width}}}" for width in range(1, 33))
 
-# The registry's valid code as hex digits, and as its instructions with every push as PUSH1.
+
+def instructions_of(digits: str) -> str:
+    """The instructions of code given as hex digits, with every push as PUSH1."""
+    return f"""[IF(step SIMILAR TO '[67].+', '60', lpad(step, 2, '0'))
+        FOR step IN regexp_extract_all({digits}, '{_PUSH_WITH_DATA}|..?')]"""
+
+
+# The registry's valid code as hex digits, and as its instructions.
 CODES = f"""
 codes AS (
     SELECT *, lower(regexp_replace(bytecode, '^0x', '')) AS digits
     FROM smart_contracts WHERE {VALID_CODE}),
-disassembled AS (
-    SELECT *, [IF(step SIMILAR TO '[67].+', '60', lpad(step, 2, '0'))
-               FOR step IN regexp_extract_all(digits, '{_PUSH_WITH_DATA}|..?')] AS instructions
-    FROM codes)
+disassembled AS (SELECT *, {instructions_of("digits")} AS instructions FROM codes)
 """
 
-CONTRACT_FEATURES = _features("smart_contracts")
-MESSAGE_FEATURES = f"{MESSAGES}, {_features('usable')}"
+CONTRACT_FEATURES = features_of("smart_contracts")
+MESSAGE_FEATURES = f"{MESSAGES}, {features_of('usable')}"
 
 # Follows one of the two feature expressions: each row under every model, and under the newest.
 ASSIGNED = """

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.domain.addresses import address_list
+from chainsift.domain.enrichment import code_or_empty, supply_or_zero
 from chainsift.domain.wallets import active_wallets
 from chainsift.functions.times import utc_day
 from chainsift.functions.verdicts import RISKY, verdict_of
 from chainsift.operators.unions import union_named
 from chainsift.schemas import PREDICTION
 from chainsift.sources.folders import materialize, scratch
-from chainsift.sources.replay import Replay
 from chainsift.sources.tables import Data, Tables, tables_of
 from chainsift.store import Store
 from chainsift.streaming import monitors, requests, transactions
+from chainsift.streaming.addresses import current_addresses
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.runner import await_all
 from chainsift.streaming.scoring import start_consumers, start_scoring
@@ -88,9 +89,7 @@ def stream_two_consumers(spark: SparkSession, data: Data) -> DataFrame:
 def stream_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """Let only each contract's first usable message of each UTC day pass."""
     tables, store = _fresh_store(spark, data)
-    replay = Replay(tables["contract_messages"], "record_offset")
-    for _ in replay:
-        monitors.start_daily_dedup(replay.stream, store).awaitTermination()
+    monitors.start_daily_dedup(tables.stream("contract_messages"), store).awaitTermination()
     return monitors.daily_firsts(store).read()
 
 
@@ -106,10 +105,8 @@ def stream_request_queue(spark: SparkSession, data: Data) -> DataFrame:
     """Queue each requested, unscored address once, and say what became of every request."""
     tables, store = _fresh_store(spark, data)
     scored = materialize(address_list(tables["prediction_log"]))
-    replay = Replay(tables["score_requests"], "request_id")
-    for _ in replay:
-        requests.start_request_queue(replay.stream, store, scored).awaitTermination()
-    return requests.request_outcomes(store).read()
+    requests.start_request_queue(tables.stream("score_requests"), store, scored).awaitTermination()
+    return requests.request_outcomes(store)
 
 
 def stream_request_match(spark: SparkSession, data: Data) -> DataFrame:
@@ -135,3 +132,15 @@ def stream_tx_extract(spark: SparkSession, data: Data) -> DataFrame:
     stream = tables.stream("chain_transactions")
     transactions.start_transaction_extract(stream, store, senders).awaitTermination()
     return transactions.extracted_transactions(store).read()
+
+
+def stream_address_store(spark: SparkSession, data: Data) -> DataFrame:
+    """Keep every address's transaction lists, code and supply in a store keyed by address."""
+    book = current_addresses(*_fresh_store(spark, data))
+    return book.read().select(
+        "address",
+        F.col("tx.hash").alias("tx_hashes"),
+        F.col("itx.hash").alias("itx_hashes"),
+        F.length(code_or_empty()).alias("bytecode_length"),
+        supply_or_zero().alias("supply"),
+    )

@@ -4,6 +4,7 @@ from chainsift.plans.shared_sql import (
     ABOVE_ZERO,
     ASSIGNED,
     CHAIN,
+    ENRICHED,
     EXTRACTED_TRANSACTIONS,
     LIST_LENGTHS,
     LOG,
@@ -101,3 +102,18 @@ QUALIFY log_id = max(log_id) OVER (PARTITION BY hash) AND prediction = '0'
 """
 
 STREAM_TX_EXTRACT = f"WITH {EXTRACTED_TRANSACTIONS} SELECT DISTINCT * FROM extracted"
+
+STREAM_ADDRESS_STORE = f"""
+WITH {CHAIN},
+wanted AS (
+    SELECT DISTINCT lower(address) AS address
+    FROM (SELECT unnest([sender, receiver]) AS address FROM tx
+          UNION SELECT unnest([sender, receiver]) FROM itx
+          UNION SELECT address FROM smart_contracts WHERE chain_id = '0x38'
+          UNION SELECT address FROM tokens WHERE chain_id = '0x38')
+    WHERE address IS NOT NULL),
+{ENRICHED}
+SELECT address, [e.hash FOR e IN tx] AS tx_hashes, [e.hash FOR e IN itx] AS itx_hashes,
+       length(bytecode)::INT AS bytecode_length, supply
+FROM enriched
+"""

@@ -11,9 +11,9 @@ from chainsift.sources.folders import Folder, output_folder
 from chainsift.sources.tables import Data, Tables, tables_of
 from chainsift.sources.topics import FolderTopic
 from chainsift.store import Store
+from chainsift.streaming.discovery import discoveries
 from chainsift.streaming.requests import work_queue
 from chainsift.streaming.service import Service
-from chainsift.streaming.transactions import discoveries
 
 
 def _topic(tables: Tables, root: Folder) -> FolderTopic:
@@ -40,6 +40,7 @@ def scheduled_system_run(spark: SparkSession, data: Data, output: str | None = N
         service.settle()
     index = store.index.read("address", "prediction", "origin", "model_version", "num_transactions")
     index = index.withColumn("prediction", verdict_of(F.col("prediction")))
-    index = with_membership(index, address_list(discoveries(store).read()), "discovered")
+    created = discoveries(store).read().where("created")
+    index = with_membership(index, created.select("address"), "discovered")
     index = with_membership(index, address_list(work_queue(store).read()), "requested")
     return index.withColumnRenamed("prediction", "verdict")

@@ -9,7 +9,7 @@ from chainsift.domain.contracts import contract_features
 from chainsift.domain.messages import readable_messages
 from chainsift.functions.bytecode import OPCODES
 from chainsift.functions.payloads import message_fields
-from chainsift.jobs.training import Trainer
+from chainsift.jobs.training import Trainer, landed_points, nightly_points
 from chainsift.models.classifier import fit_risk_model
 from chainsift.models.fits import Fit, measure, weighted_points
 from chainsift.models.registry import ModelRegistry
@@ -36,8 +36,8 @@ _SWEPT_CLUSTER = record(k=INT, cluster=INT, centre=DOUBLES, cluster_size=BIGINT,
 
 
 def _topic_trainer(tables: Tables, registry: ModelRegistry) -> Trainer:
-    fields = message_fields("address", "bytecode")
-    return Trainer(readable_messages(tables["contract_messages"], fields), registry)
+    messages = readable_messages(tables["contract_messages"], message_fields("address", "bytecode"))
+    return Trainer(materialize(nightly_points(messages)), registry)
 
 
 def _coordinates(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -53,7 +53,7 @@ def train_model(spark: SparkSession, data: Data, output: str | None = None) -> D
     """Land the topic, fit and save the two-cluster model, and show it as the scorer loads it."""
     store = Store(output_folder(spark, output))
     start_landing(tables_of(spark, data).stream("contract_messages"), store).awaitTermination()
-    trainer = Trainer(store.landed(), store.models)
+    trainer = Trainer(landed_points(store), store.models)
     trainer.train()
     return _coordinates(spark, *measure(trainer.points, [store.models.newest()]))
 

@@ -1,7 +1,7 @@
 """Declared schemas of the source tables and of the contract message.
 
-Nothing is ever inferred. Inference would cost a pass over the data, and would turn a document
-keyed by time or address into a struct with one field per key.
+Only the further fields that the extract passes through are inferred. Inference costs a pass over
+the data, and turns a document keyed by time or address into a struct with one field per key.
 """
 
 from collections.abc import Iterable
@@ -184,3 +184,6 @@ TABLES = {
         centre_1=DOUBLES,
     ),
 }
+
+# Internal transactions that the first crawl missed. They are no part of messages.
+TABLES["backfilled_traces"] = record(record(trace_id=BIGINT), TABLES["internal_transactions"])

@@ -3,23 +3,33 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.errors import SetupError
 
+_MARKERS = "_committed"
+
 
 class Folder:
-    """A location on a Hadoop-compatible file system."""
+    """A location, a folder or a file, on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -31,33 +41,63 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def matches(self, pattern: str) -> list[re.Match]:
-        """The names of the entries that match a regular expression as a whole."""
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def names(self) -> list[str]:
         entries = self._files.listStatus(self._location) if self.exists() else []
-        tried = (re.fullmatch(pattern, entry.getPath().getName()) for entry in entries)
-        return [match for match in tried if match]
+        return [entry.getPath().getName() for entry in entries]
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``prefix`` and a number, ascending."""
-        return sorted(int(name[1]) for name in self.matches(rf"{re.escape(prefix)}(\d+)"))
+        tried = (re.fullmatch(rf"{re.escape(prefix)}(\d+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in tried if match)
+
+    def write_text(self, text: str) -> None:
+        """Make this a small new file."""
+        with closing(self._files.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def move_to(self, target: "Folder") -> None:
-        """Rename this folder; an existing target is never touched."""
+        """Rename this; an existing target is never touched."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def committed(self) -> dict[str, "Folder"]:
+        """The children that were written to the end, by name."""
+        return {attempt.partition("~")[0]: self / attempt for attempt in (self / _MARKERS).names()}
+
+    def has_commits(self) -> bool:
+        markers = self / _MARKERS
+        return markers.exists() and len(markers._files.listStatus(markers._location)) > 0
+
     @contextmanager
-    def staging(self, name: str) -> Iterator[str]:
-        """Yield a hidden path to write to, which appears as child ``name`` once the block succeeds.
+    def committing(self, name: str) -> Iterator["Folder"]:
+        """Yield a new folder to write to, which counts as child ``name`` once the block succeeds.
 
-        Spark's readers skip hidden folders, so a writer that dies midway leaves nothing to see.
-        This needs atomic renames, as streaming checkpoints do.
+        The commit is the creation of an empty marker file, which is atomic on any storage. What a
+        failed attempt has written stays behind unmarked, and the next one takes another folder.
         """
-        draft = self / f"_staging-{uuid.uuid4().hex}"
-        yield draft.path
-        draft.move_to(self / name)
+        attempt = f"{name}~{uuid.uuid4().hex}" if (self / name).exists() else name
+        yield self / attempt
+        if name in self.committed():
+            raise FileExistsError(f"another writer has committed {self.path}/{name}")
+        (self / _MARKERS / attempt).write_text("")
+
+
+def length_of_series(exists: Callable[[int], bool]) -> int:
+    """The last of the numbers 1, 2, ... that exists, or 0, in logarithmically many probes."""
+    beyond = 1
+    while exists(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not exists(n)) - 1
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -107,12 +147,31 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch(spark)
 
 
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(path := f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a Parquet table in scratch space.
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, it also
     tells the optimizer the true size of the rows and lets later steps read single columns.
     """
-    path = f"{scratch(rows.sparkSession).path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch(rows.sparkSession))
+
+
+class Succession:
+    """The tables of an iteration in scratch space, of which only the latest is kept."""
+
+    def __init__(self):
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows, and then free the table that the last call made."""
+        folder = scratch(rows.sparkSession)
+        stored = _written(rows, folder)
+        if self._latest:
+            self._latest._files.delete(self._latest._location, True)
+        self._latest = folder
+        return stored

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.sources.folders import scratch
-from chainsift.sources.formats import ANY_FILE_AGE, MESSAGE_PARQUET
+from chainsift.sources.formats import MESSAGE_PARQUET
+from chainsift.sources.tables import Source
 
 
 class Replay:
@@ -19,6 +20,7 @@ class Replay:
     def __init__(self, table: DataFrame, order: str, deliveries: int = 2):
         spark = table.sparkSession
         folder = scratch(spark)
+        self._deliveries = deliveries
         self._waiting = folder / "waiting"
         self._arrived = (folder / "arrived").create()
 
@@ -26,10 +28,11 @@ class Replay:
         delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
         writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.options(**MESSAGE_PARQUET.write_options).parquet(self._waiting.path)
-        reader = spark.readStream.schema(table.schema).options(**ANY_FILE_AGE)
-        self.stream = reader.parquet(self._arrived.path, recursiveFileLookup=True)
+        self.source = Source(self._arrived.path, options={"recursiveFileLookup": "true"})
+        self.stream = self.source.stream(spark, table.schema)
 
     def __iter__(self) -> Iterator[int]:
-        for number in self._waiting.numbers("delivery="):
-            (self._waiting / f"delivery={number}").move_to(self._arrived / str(number))
+        for number in range(self._deliveries):
+            if (delivery := self._waiting / f"delivery={number}").exists():
+                delivery.move_to(self._arrived / str(number))
             yield number

@@ -1,11 +1,12 @@
-"""Written tables that a rerun or a replayed micro-batch can't damage.
+"""Written tables that a rerun replaces, and indexes outside the store.
 
-Every write goes to a new folder that becomes visible in one rename. Nothing is overwritten or
-removed, so readers are never disturbed and a failed job leaves the earlier state in force.
+Every write goes to a new folder that counts once it is marked as committed. Nothing is overwritten
+or removed, so readers are never disturbed and a failed job leaves the earlier state in force.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -13,15 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsift.operators.keyed import latest_per_key
-from chainsift.schemas import BIGINT, record
-from chainsift.sources.folders import Folder, materialize
+from chainsift.operators.unions import union_open
+from chainsift.sources.folders import Folder
 from chainsift.sources.formats import PARQUET, FileFormat
 from chainsift.sources.literals import literal_table
 
 _log = logging.getLogger(__name__)
 
 
+def _versions(folder: Folder) -> dict[int, Folder]:
+    return {int(name.removeprefix("v")): files for name, files in folder.committed().items()}
+
+
+@contextmanager
+def _next_version(folder: Folder) -> Iterator[Folder]:
+    with folder.committing(f"v{max(_versions(folder), default=0) + 1}") as target:
+        yield target
+    _log.info("wrote %s", target.path)
+
+
+def _load(files: Folder, schema: StructType, file_format: FileFormat) -> DataFrame:
+    rows = files.spark.read.load(files.path, file_format.name, schema, **file_format.read_options)
+    return rows.select(*schema.names)
+
+
 class Dataset:
     """A table that each run replaces: versions ``v1``, ``v2``, ..., of which the highest counts."""
 
@@ -39,26 +55,20 @@ class Dataset:
 
     def version(self) -> int | None:
         """The current version, None before the first write."""
-        return max(self.folder.numbers("v"), default=None)
+        return max(_versions(self.folder), default=None)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the table and return them as read back."""
-        if version is None:
-            version = (self.version() or 0) + 1
         writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
-        with self.folder.staging(f"v{version}") as path:
-            writer.save(path, self._format.name, **self._format.write_options)
-        _log.info("wrote %s/v%d", self.folder.path, version)
-        return self.read(version)
+        with _next_version(self.folder) as target:
+            writer.save(target.path, self._format.name, **self._format.write_options)
+        return _load(target, self.schema, self._format)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the given or else the current version; none before the first write."""
-        spark = self.folder.spark
-        if version is None and (version := self.version()) is None:
-            return literal_table(spark, [], self.schema)
-        path = f"{self.folder.path}/v{version}"
-        rows = spark.read.load(path, self._format.name, self.schema, **self._format.read_options)
-        return rows.select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The rows of the current version; none before the first write."""
+        if versions := _versions(self.folder):
+            return _load(versions[max(versions)], self.schema, self._format)
+        return literal_table(self.folder.spark, [], self.schema)
 
 
 def replace_table(
@@ -71,55 +81,21 @@ def replace_table(
     return Dataset(folder, rows.schema, file_format, partition_by).replace(rows)
 
 
-class BatchLog:
-    """An append-only Parquet table, partitioned by the ``batch_id`` of one streaming query.
+def replace_partitions(
+    parts: Mapping[tuple[str, ...], DataFrame], folder: Folder, file_format: FileFormat, column: str
+) -> DataFrame:
+    """Like ``replace_table``, where the rows with given values of ``column`` have their own fields.
 
-    ``foreachBatch`` may deliver a batch again after a failure; a batch that is already there is
-    not written twice. The log therefore belongs to its query's checkpoint and must be kept with it.
+    Files hold only the fields of their part. In what is returned, the others are null.
     """
-
-    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()):
-        self.folder = folder
-        self.schema = schema
-        self._partition_by = partition_by
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless it is there already, and return it as stored."""
-        batch = self.folder / f"batch_id={batch_id}"
-        if batch.exists():
-            _log.info("kept %s, which was stored before a restart", batch.path)
-        else:
-            with self.folder.staging(f"batch_id={batch_id}") as path:
-                rows.select(*self.schema.names).write.partitionBy(*self._partition_by).parquet(path)
-        stored = self.folder.spark.read.schema(self.schema).parquet(batch.path)
-        return stored.select(*self.schema.names)
-
-    def append_unseen(
-        self, rows: DataFrame, batch_id: int, keys: Sequence[str], time: str
-    ) -> DataFrame:
-        """Append those of ``rows`` whose keys no earlier batch holds, and return them as stored.
-
-        A key occurs once in ``rows``, and always with the same ``time``. Files are sorted by that,
-        so Parquet statistics skip the stored rows outside the batch's span of it. This finds a copy
-        however late it comes, without streaming state that would grow forever.
-        """
-        if self.folder.exists():
-            rows, keys, earlier = materialize(rows), list(keys), self.read(before=batch_id)
-            first, last = rows.agg(F.min(time), F.max(time)).first()
-            # A small batch is broadcast to the stored rows, which then aren't shuffled.
-            seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
-            rows = rows.join(seen, keys, "left_anti")
-        return self.append(rows.sortWithinPartitions(*self._partition_by, time), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` a given one."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return literal_table(spark, [], self.schema)
-        rows = spark.read.schema(record(self.schema, batch_id=BIGINT)).parquet(self.folder.path)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.select(*self.schema.names)
+    with _next_version(folder) as target:
+        for rows in parts.values():
+            writer = rows.write.mode("append").partitionBy(column)
+            writer.save(target.path, file_format.name, **file_format.write_options)
+    return union_open(
+        _load(target, rows.schema, file_format).where(F.col(column).isin(*values))
+        for values, rows in parts.items()
+    )
 
 
 class Index(Protocol):
@@ -136,52 +112,3 @@ class ExternalIndex:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
-
-
-class KeyedTable:
-    """A table with one row per key, into which a stream merges. The greatest ``order`` wins.
-
-    A merge costs as much as its batch, not as the table: it logs the batch's rows as changes, which
-    reads apply to the last snapshot. Every ``snapshot_every`` batches, they are folded into a new
-    one. Snapshot ``n`` holds everything before batch ``n``, and has a log of its own.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        keys: Sequence[str],
-        order: Sequence[str],
-        snapshot_every: int = 500,
-    ):
-        self.schema = schema
-        self._folder = folder
-        self._snapshots = Dataset(folder / "snapshots", schema)
-        self._keys = keys
-        self._order = order
-        self._snapshot_every = snapshot_every
-
-    def _changes(self, snapshot: int) -> BatchLog:
-        return BatchLog(self._folder / f"changes/v{snapshot}", self.schema)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Write the rows that the table starts from, one per key, unless it has a snapshot."""
-        if self._snapshots.version() is None:
-            self._snapshots.replace(rows, version=0)
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        snapshot = self._snapshots.version() or 0
-        if batch_id >= snapshot:
-            self._changes(snapshot).append(rows, batch_id)
-        if batch_id + 1 >= snapshot + self._snapshot_every:
-            self._snapshots.replace(self.read(), version=batch_id + 1)
-
-    def read(self, *columns: str) -> DataFrame:
-        """The current rows. Naming the ``columns`` that are needed spares reading the others."""
-        columns = columns or self.schema.names
-        snapshot = self._snapshots.version()
-        rows = self._changes(snapshot or 0).read()
-        if snapshot is not None:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        needed = dict.fromkeys([*self._keys, *self._order, *columns])
-        return latest_per_key(rows.select(*needed), self._keys, self._order).select(*columns)

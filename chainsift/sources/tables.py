@@ -1,7 +1,7 @@
-"""The twelve source tables, wherever a deployment keeps them."""
+"""The source tables, wherever a deployment keeps them."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,18 @@ class Source:
             reader = reader.schema(self._stored(schema))
         return self._conform(reader.load(self.path), schema)
 
+    def read_whole(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Like ``read``, followed by every further field of any record, under its own name.
+
+        Those are found in the footers of Parquet files, and by a pass over JSON or CSV.
+        """
+        options = ({"mergeSchema": "true"} if self.format == "parquet" else {}) | self._options()
+        found = spark.read.load(self.path, self.format, **options).schema
+        declared = {name.lower() for name in [*schema.names, *map(self._field, schema.names)]}
+        further = StructType([column for column in found if column.name.lower() not in declared])
+        unrenamed = replace(self, fields={**self.fields, **dict(zip(further.names, further.names))})
+        return unrenamed.read(spark, record(schema, further))
+
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.format(self.format).schema(self._stored(schema))
         options, path = self._options(), self.path
@@ -88,6 +100,18 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._sources = sources or {}
+        self._views: dict[str, Callable[[], DataFrame]] = {}
+
+    def with_sources(self, **sources: Sequence[Source]) -> "Tables":
+        """The same tables, but for those that come from the given sources instead."""
+        tables = Tables(self.spark, self._folder, {**self._sources, **sources})
+        return tables.with_views(**self._views)
+
+    def with_views(self, **views: Callable[[], DataFrame]) -> "Tables":
+        """The same tables, but for those that are read by the given functions instead."""
+        tables = Tables(self.spark, self._folder, self._sources)
+        tables._views = self._views | views
+        return tables
 
     def __contains__(self, name: str) -> bool:
         if name in self._sources or self._folder is None:
@@ -95,6 +119,8 @@ class Tables:
         return Folder(self.spark, self.sources(name)[0].path).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._views:
+            return self._views[name]()
         return union_all(source.read(self.spark, TABLES[name]) for source in self.sources(name))
 
     def stream(self, name: str) -> DataFrame:

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from chainsift.functions.payloads import message_payload
 from chainsift.operators.unions import union_all
 from chainsift.schemas import TOPIC_RECORD
-from chainsift.sources.folders import Folder
+from chainsift.sources.folders import Folder, length_of_series
 from chainsift.sources.formats import MESSAGE_PARQUET
 from chainsift.sources.tables import Source
 
 
 class Topic(Protocol):
+    """Records are in the order of their offsets, unless the topic is ``ordered_by_time``."""
+
+    ordered_by_time: bool
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append rows of the message schema. ``delivery`` names the call, to tell a repeat."""
 
@@ -52,8 +56,11 @@ class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
 
     Publishing is at least once. A repeated message is scored again and replaces its index entry.
+    Offsets say nothing about the order of records on different partitions; their times do.
     """
 
+    ordered_by_time = True
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -73,40 +80,57 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic kept as Parquet, in subfolders ``<first offset>-<delivery>``, with one publisher.
+    """A topic kept as Parquet, with one publisher and a numbered subfolder per publication.
 
     The records of ``archive`` come first; they are read in place and not copied. Offsets are unique
     and rise from one publication to the next, with gaps. A repeated ``delivery`` is ignored.
+
+    A publication is committed to a hidden outbox, and then sent file by file. The next one finishes
+    a sending that was cut short, so each record arrives once even without atomic renames.
     """
 
+    ordered_by_time = False
+
     def __init__(self, folder: Folder, archive: Sequence[Source] = ()):
         self._folder = folder.create()
         self._sources = [*archive, Source(folder.path, options={"recursiveFileLookup": "true"})]
         self._publishing = threading.Lock()
 
-    def _next_offset(self, publications: Mapping[int, str]) -> int:
-        """Looks only at the latest publication, or at the archive before the first."""
-        start = max(publications, default=-1)
-        if publications:
-            latest = Source(f"{self._folder.path}/{start}-{publications[start]}")
-            records = latest.read(self._folder.spark, TOPIC_RECORD)
-        else:
-            records = self.read()
-        return records.agg(F.greatest(F.max("record_offset"), F.lit(start))).first()[0] + 1
+    def _outbox(self, number: int) -> Folder:
+        return self._folder / f"_outbox/{number}"
+
+    def _receipt(self, delivery: str) -> Folder:
+        return self._folder / f"_sent/{delivery}"
+
+    def _send(self, number: int) -> int:
+        """Move what is left of a publication into sight, and return its first offset."""
+        ((name, waiting),) = self._outbox(number).committed().items()
+        start, delivery = name.split("_", 1)
+        if not self._receipt(delivery).exists():
+            sent = (self._folder / str(number)).create()
+            for file in sorted(set(waiting.names()) - set(sent.names())):
+                (waiting / file).move_to(sent / file)
+            self._receipt(delivery).write_text("")
+        return int(start)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        delivery = delivery or uuid.uuid4().hex
         with self._publishing:
-            publications = {int(name[1]): name[2] for name in self._folder.matches(r"(\d+)-(.+)")}
-            if delivery in publications.values():
+            latest = length_of_series(lambda number: self._outbox(number).has_commits())
+            start = self._send(latest) if latest else -1
+            if self._receipt(delivery).exists():
                 return
-            start = self._next_offset(publications)
+            last = Source(f"{self._folder.path}/{latest}")
+            before = last.read(self._folder.spark, TOPIC_RECORD) if latest else self.read()
+            start = before.agg(F.greatest(F.max("record_offset"), F.lit(start))).first()[0] + 1
             records = messages.select(
                 (F.monotonically_increasing_id() + start).alias("record_offset"),
                 F.current_timestamp().alias("arrived_at"),
                 message_payload().alias("payload"),
             )
-            with self._folder.staging(f"{start}-{delivery or uuid.uuid4().hex}") as path:
-                records.write.options(**MESSAGE_PARQUET.write_options).parquet(path)
+            with self._outbox(latest + 1).committing(f"{start}_{delivery}") as target:
+                records.write.options(**MESSAGE_PARQUET.write_options).parquet(target.path)
+            self._send(latest + 1)
 
     def read(self) -> DataFrame:
         return union_all(part.read(self._folder.spark, TOPIC_RECORD) for part in self._sources)

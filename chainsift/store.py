@@ -1,24 +1,30 @@
 """The layout of everything that the service keeps, under one root folder."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainsift.address_book import AddressBook
 from chainsift.domain.predictions import latest_predictions
 from chainsift.functions.verdicts import verdict_of
 from chainsift.models.registry import ModelRegistry
 from chainsift.schemas import (
     BIGINT,
+    INTS,
     MESSAGE,
     PREDICTION,
     RECORD_POSITION,
     STRING,
+    TABLES,
     TIMESTAMP,
     TOPIC_RECORD,
     record,
 )
 from chainsift.sources.folders import Folder
-from chainsift.sources.sinks import BatchLog, KeyedTable
+from chainsift.sources.formats import MESSAGE_PARQUET
+from chainsift.sources.logs import BatchLog, KeyedTable
 from chainsift.sources.tables import Tables
 
 LANDED = "landed"
@@ -26,41 +32,53 @@ QUARANTINED = "quarantined"
 
 _REJECTED = record(TOPIC_RECORD, reason=STRING)
 _ARRIVAL = record(_REJECTED, MESSAGE, outcome=STRING)
-_SCORING = record(PREDICTION, model_version=BIGINT, scored_at=TIMESTAMP)
+_POINT = record(time=BIGINT, counts=INTS, weight=BIGINT)
+
+# ``recency`` orders the topic's records: it is their offset, or their time in microseconds.
+_SCORING = record(PREDICTION, model_version=BIGINT, scored_at=TIMESTAMP, recency=BIGINT)
 
 # An index entry has ``origin`` "log" and a log id, or "topic" and a record offset. The topic's
 # records are newer than the log that the service starts from, and sort after it.
-_INDEX_ORDER = record(origin=STRING, origin_id=BIGINT)
+_ENTRY = record(_SCORING, origin=STRING, origin_id=BIGINT)
+INDEX_ORDER = ["origin", "recency", "origin_id"]
+
+# Beyond the ids of any log that the service starts from.
+_FIRST_LOG_ID = 2**62
+
+
+def as_log_rows(predictions: DataFrame) -> DataFrame:
+    """The scorer's predictions as rows that continue the table ``prediction_log``."""
+    ids = {"log_id": F.col("recency") + _FIRST_LOG_ID, "batch_id": F.unix_micros("scored_at")}
+    return predictions.withColumns(ids).select(*TABLES["prediction_log"].names)
 
 
 class Store:
     """The service's tables, models and stream positions. They belong together: move them as one.
 
-    ``predictions`` logs every scoring, ``index`` holds each address's latest, and ``unscorable``
-    the records that the scorer set aside. ``models`` include the ``saved_models`` of ``inherited``.
+    ``arrivals`` holds every record that landing has read, with its ``outcome``, and ``points`` what
+    training needs of them. ``predictions`` logs every scoring, ``index`` holds each address's
+    latest, and ``unscorable`` the records that the scorer set aside. ``models`` include the
+    ``saved_models`` of ``inherited``. Messages are built from ``addresses``.
     """
 
     def __init__(self, root: Folder, inherited: Tables | None = None):
         self.root = root
         inherited_models = (lambda: inherited["saved_models"]) if inherited else None
         self.models = ModelRegistry(root / "models", inherited_models)
+        self.arrivals = BatchLog(root / "arrivals", _ARRIVAL, ["outcome"], MESSAGE_PARQUET)
+        self.points = BatchLog(root / "points", _POINT)
         self.predictions = BatchLog(root / "predictions", record(RECORD_POSITION, _SCORING))
         self.unscorable = BatchLog(root / "unscorable", _REJECTED)
-        self.index = KeyedTable(
-            root / "index", record(_SCORING, _INDEX_ORDER), ["address"], _INDEX_ORDER.names
-        )
-        self.arrivals_folder = root / "arrivals"
+        self.index = KeyedTable(root / "index", _ENTRY, ["address"], INDEX_ORDER)
+        self.addresses = AddressBook(root / "addresses")
+        self.updating_addresses = threading.Lock()
         self.rejected_requests_folder = root / "rejected_requests"
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root.path}/checkpoints/{job}"
 
-    def arrivals(self) -> DataFrame:
-        """Every record that landing has stored, with its ``outcome``."""
-        return self.root.spark.read.schema(_ARRIVAL).parquet(self.arrivals_folder.create().path)
-
     def _arrived_as(self, outcome: str, schema: StructType) -> DataFrame:
-        return self.arrivals().where(F.col("outcome") == outcome).select(*schema.names)
+        return self.arrivals.read().where(F.col("outcome") == outcome).select(*schema.names)
 
     def landed(self) -> DataFrame:
         """The typed rows of all readable records."""
@@ -70,9 +88,9 @@ class Store:
         """The records that landing quarantined, with payload and reason."""
         return self._arrived_as(QUARANTINED, _REJECTED)
 
-    def verdicts(self) -> DataFrame:
-        """The ``verdict`` in force for each ``address`` of the index."""
-        entries = self.index.read("address", "prediction")
+    def verdicts(self, addresses: DataFrame | None = None) -> DataFrame:
+        """The ``verdict`` in force for each ``address`` of the index, or of an address list."""
+        entries = self.index.read("address", "prediction", wanted=addresses)
         return entries.select("address", verdict_of(F.col("prediction")).alias("verdict"))
 
     def adopt_log(self, log: DataFrame) -> None:
@@ -81,6 +99,7 @@ class Store:
         provenance = {
             "origin": F.lit("log"),
             "origin_id": F.col("log_id"),
+            "recency": F.col("log_id"),
             "model_version": F.lit(None).cast(BIGINT),
         }
         self.index.seed(latest.withColumns(provenance))

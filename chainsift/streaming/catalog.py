@@ -6,16 +6,13 @@ from chainsift.deployment import Deployment
 from chainsift.domain.addresses import address_list
 from chainsift.domain.wallets import active_wallets
 from chainsift.sources.folders import materialize
+from chainsift.streaming.discovery import start_discovery
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.monitors import start_daily_dedup, start_verdict_counts
 from chainsift.streaming.requests import start_request_desk, start_request_matching
 from chainsift.streaming.runner import Trigger
 from chainsift.streaming.scoring import start_scoring
-from chainsift.streaming.transactions import (
-    start_discovery,
-    start_payment_alerts,
-    start_transaction_extract,
-)
+from chainsift.streaming.transactions import start_payment_alerts, start_transaction_extract
 
 
 def landing(site: Deployment, trigger: Trigger) -> StreamingQuery:
@@ -25,7 +22,8 @@ def landing(site: Deployment, trigger: Trigger) -> StreamingQuery:
 
 def scoring(site: Deployment, trigger: Trigger) -> StreamingQuery:
     """Score the topic into the prediction log and the index."""
-    return start_scoring(site.topic.stream(), site.store, indexes=site.indexes, trigger=trigger)
+    records, by_time = site.topic.stream(), site.topic.ordered_by_time
+    return start_scoring(records, site.store, None, site.indexes, trigger, by_time)
 
 
 def requests(site: Deployment, trigger: Trigger) -> StreamingQuery:
@@ -34,7 +32,7 @@ def requests(site: Deployment, trigger: Trigger) -> StreamingQuery:
 
 
 def discovery(site: Deployment, trigger: Trigger) -> StreamingQuery:
-    """Publish the newest creations among the newly delivered transactions."""
+    """Publish every created contract, and again when its code changes."""
     return start_discovery(site.tables, site.topic, site.store, trigger=trigger)
 
 
@@ -56,9 +54,9 @@ def request_matching(site: Deployment, trigger: Trigger) -> StreamingQuery:
 
 
 def payment_alerts(site: Deployment, trigger: Trigger) -> StreamingQuery:
-    """Raise an alert for each payment to a contract that the prediction log rates risky."""
-    delivered, log = site.tables.stream("chain_transactions"), site.tables["prediction_log"]
-    return start_payment_alerts(delivered, site.store, log, trigger)
+    """Raise an alert for each payment to a contract that is rated risky at that moment."""
+    delivered = site.tables.stream("chain_transactions")
+    return start_payment_alerts(delivered, site.store, site.earlier_log(), trigger)
 
 
 def transaction_extract(site: Deployment, trigger: Trigger) -> StreamingQuery:

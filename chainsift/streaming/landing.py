@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.domain.messages import decode, without_good_payloads
-from chainsift.sources.formats import MESSAGE_PARQUET
 from chainsift.store import LANDED, QUARANTINED, Store
-from chainsift.streaming.runner import CATCH_UP, Trigger, writer
+from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 
 def start_landing(records: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Append readable records to ``store.landed()`` and the others to ``store.unreadable()``.
 
-    The two are partitions of one Parquet sink, so a record is parsed once and both are committed
+    The two are partitions of one table, so a record is parsed once and both are committed
     together, exactly once.
     """
     outcome = F.when(F.col("reason").isNull(), LANDED).otherwise(QUARANTINED)
     arrivals = without_good_payloads(decode(records)).withColumn("outcome", outcome)
-    sink = writer(arrivals, store, "landing", trigger).options(**MESSAGE_PARQUET.write_options)
-    return sink.start(store.arrivals_folder.path, format="parquet", partitionBy="outcome")
+    return start_batches(arrivals, store, "landing", trigger, store.arrivals.merge)

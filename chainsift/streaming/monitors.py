@@ -10,31 +10,38 @@ from chainsift.functions.payloads import message_fields
 from chainsift.functions.times import utc_day
 from chainsift.functions.verdicts import RISKY, SAFE
 from chainsift.models.clusters import ClusterModel
+from chainsift.operators.keyed import earliest_per_key
 from chainsift.schemas import BIGINT, DATE, RECORD_POSITION, STRING, TIMESTAMP, record
 from chainsift.sources.folders import materialize
-from chainsift.sources.sinks import BatchLog, KeyedTable
+from chainsift.sources.logs import KeyedTable
 from chainsift.store import Store
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 from chainsift.streaming.scoring import with_verdicts
 
+_CONTRACT_DAY = record(address=STRING, arrival_day=DATE)
 
-def daily_firsts(store: Store) -> BatchLog:
-    """Each contract's first usable message of each UTC day."""
-    schema = record(record(address=STRING, arrival_day=DATE), RECORD_POSITION, supply=STRING)
-    return BatchLog(store.root / "daily_firsts", schema)
+
+def daily_firsts(store: Store) -> KeyedTable:
+    """Each contract's usable message with the lowest offset of each UTC day."""
+    schema = record(_CONTRACT_DAY, RECORD_POSITION, supply=STRING)
+    folder = store.root / "daily_firsts"
+    return KeyedTable(folder, schema, _CONTRACT_DAY.names, ["record_offset"], earliest=True)
 
 
 def start_daily_dedup(
     records: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Fill ``daily_firsts`` from records that arrive in the order of their offsets."""
-    passed = daily_firsts(store)
-    keys = ["address", "arrival_day"]
+    """Append to ``daily_firsts`` each message that is the first of its day so far.
+
+    Records may be read in any order: one that comes late with a lower offset supersedes the other.
+    """
+    passed, keys = daily_firsts(store), _CONTRACT_DAY.names
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earliest = F.min(F.struct("record_offset", "arrived_at", "supply")).alias("earliest")
-        firsts = batch.groupBy(*keys).agg(earliest).select(*keys, "earliest.*")
-        passed.append_unseen(firsts, batch_id, keys, time="arrival_day")
+        firsts = materialize(earliest_per_key(batch, keys, ["record_offset"]))
+        so_far = passed.read(*keys, "record_offset", wanted=firsts).toDF(*keys, "lowest")
+        passes = F.col("lowest").isNull() | (F.col("record_offset") < F.col("lowest"))
+        passed.merge(firsts.join(so_far, keys, "left").where(passes), batch_id)
 
     messages = by_address(usable_messages(records, message_fields("supply")))
     dated = messages.withColumn("arrival_day", utc_day("arrived_at")).select(*passed.schema.names)

@@ -4,33 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsift.domain.addresses import address_list, by_address, only_listed
-from chainsift.domain.enrichment import build_messages
+from chainsift.domain.addresses import address_list, by_address, not_listed
+from chainsift.domain.contracts import contract_features
 from chainsift.domain.messages import usable_messages
-from chainsift.domain.requests import answer_requests, scoring_requests, triage
+from chainsift.domain.requests import (
+    answer_requests,
+    first_requests,
+    scoring_requests,
+    triage,
+    verdict_requests,
+)
 from chainsift.functions.text import is_filled
 from chainsift.functions.times import MICROS, floor_div
+from chainsift.operators.keyed import lookup
 from chainsift.operators.ordered import join_as_of
+from chainsift.operators.unions import union_open
 from chainsift.schemas import BIGINT, STRING, record
 from chainsift.sources.folders import materialize
-from chainsift.sources.sinks import BatchLog, KeyedTable
+from chainsift.sources.logs import BatchLog, KeyedTable
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
+from chainsift.streaming.addresses import current_addresses
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 _REQUEST = record(request_id=BIGINT, address=STRING)
 _EVENT = record(_REQUEST, record_offset=BIGINT, time=BIGINT)
 
 
-def request_outcomes(store: Store) -> BatchLog:
-    """What became of each scoring request."""
+def work_queue(store: Store) -> KeyedTable:
+    """Each ``contract`` that was queued for scoring, with its request of the lowest id."""
+    schema = record(record(contract=STRING), _REQUEST)
+    folder = store.root / "work_queue"
+    return KeyedTable(folder, schema, ["contract"], ["request_id"], earliest=True)
+
+
+def queued_among(addresses: DataFrame, store: Store) -> DataFrame:
+    """Each lower-cased ``address`` of the rows that is queued, with its ``first_id``."""
+    wanted = addresses.select(F.col("address").alias("contract"))
+    queued = work_queue(store).read("contract", "request_id", wanted=wanted)
+    return queued.toDF("address", "first_id")
+
+
+def _handled(store: Store) -> BatchLog:
     return BatchLog(store.root / "request_outcomes", record(_REQUEST, outcome=STRING))
 
 
-def work_queue(store: Store) -> BatchLog:
-    """The addresses that were queued for scoring, each once, with the request that queued it."""
-    return BatchLog(store.root / "work_queue", _REQUEST)
+def request_outcomes(store: Store) -> DataFrame:
+    """The ``outcome`` of each scoring request, as if all were read in the order of their ids."""
+    firsts = work_queue(store).read("contract", "request_id").toDF("contract", "first_id")
+    handled = _handled(store).read().withColumn("contract", F.lower("address"))
+    outcome = (
+        F.when(F.col("request_id") == F.col("first_id"), "queued")
+        .when(F.col("outcome") == "queued", "already_queued")
+        .otherwise(F.col("outcome"))
+    )
+    return lookup(handled, firsts, ["contract"]).select(*_REQUEST.names, outcome.alias("outcome"))
 
 
 def answers(store: Store) -> BatchLog:
@@ -39,20 +68,25 @@ def answers(store: Store) -> BatchLog:
 
 
 def _enqueue(requests: DataFrame, batch_id: int, scored: DataFrame, store: Store) -> DataFrame:
-    """Record the outcomes of a batch and return what it adds to the queue."""
-    queue = work_queue(store)
-    waiting = queue.read(before=batch_id)
-    outcomes = request_outcomes(store).append(triage(requests, scored, waiting), batch_id)
-    return queue.append(outcomes.where(F.col("outcome") == "queued"), batch_id)
+    """Record the outcomes of a batch and return the requests that bring a new address.
+
+    A request that is read after a later one takes that one's place in the queue.
+    """
+    firsts = materialize(first_requests(requests))
+    waiting = materialize(queued_among(by_address(firsts), store))
+    outcomes = _handled(store).append(triage(requests, scored, waiting), batch_id)
+    new = outcomes.where(F.col("outcome") == "queued").withColumn("contract", F.lower("address"))
+    overtaken = firsts.join(waiting.toDF("contract", "first_id"), "contract").where(
+        F.col("request_id") < F.col("first_id")
+    )
+    work_queue(store).merge(union_open([new, overtaken]), batch_id)
+    return new
 
 
 def start_request_queue(
     requests: DataFrame, store: Store, scored: DataFrame, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Queue each requested address once, unless it is on the address list ``scored``.
-
-    Requests must arrive in the order of their ids.
-    """
+    """Queue each requested address once, unless it is on the address list ``scored``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _enqueue(batch, batch_id, scored, store)
@@ -60,17 +94,33 @@ def start_request_queue(
     return start_batches(scoring_requests(requests), store, "requests", trigger, handle)
 
 
+def _with_pending(verdicts: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
+    """Add the verdicts that the scorer is about to store on contracts that are asked for."""
+    unscored = not_listed(address_list(verdict_requests(requests)), verdicts)
+    pending = materialize(queued_among(unscored, store))
+    if pending.isEmpty() or store.models.last_saved() is None:
+        return verdicts
+    features = contract_features(store.addresses.messages(pending), "address")
+    foreseen = store.models.newest().assign(features).select("address", "verdict")
+    return union_open([verdicts, foreseen.join(pending, "address")])
+
+
 def start_request_desk(
     tables: Tables, topic: Topic, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Answer verdict requests from the index, and queue and publish the contracts it lacks."""
+    """Queue and publish the requested contracts that the index lacks, and answer verdict requests.
+
+    A contract that an earlier request has queued is scored on the spot if the index doesn't have it
+    yet. So an answer depends neither on batching nor on how far the scorer has come.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(only_listed(store.verdicts(), address_list(batch)))
-        answers(store).append(answer_requests(batch, verdicts), batch_id)
+        verdicts = materialize(store.verdicts(by_address(batch)))
         queued = _enqueue(batch, batch_id, verdicts, store)
         if not queued.isEmpty():
-            topic.publish(build_messages(queued, tables), f"requests-{batch_id}")
+            topic.publish(current_addresses(tables, store).messages(queued), f"requests-{batch_id}")
+        told = answer_requests(batch, _with_pending(verdicts, batch, store))
+        answers(store).merge(told, batch_id)
 
     return start_batches(tables.stream("score_requests"), store, "requests", trigger, handle)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.sources.folders import scratch_scope
 from chainsift.store import Store
@@ -25,15 +25,6 @@ CATCH_UP: Trigger = {"availableNow": True}
 LIVE = every(1)
 
 
-def writer(stream: DataFrame, store: Store, job: str, trigger: Trigger) -> DataStreamWriter:
-    """A writer that keeps its position in the store under the name ``job``."""
-    return (
-        stream.writeStream.queryName(f"{job} ({store.root.path})")
-        .option("checkpointLocation", store.checkpoint(job))
-        .trigger(**trigger)
-    )
-
-
 def start_batches(
     stream: DataFrame,
     store: Store,
@@ -42,15 +33,24 @@ def start_batches(
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``, which must cope with seeing its last batch again."""
+    """Pass each micro-batch to ``handle``, which must cope with seeing its last batch again.
+
+    The stream's position is kept in the store under the name ``job``.
+    """
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
         _log.info("%s has handled batch %d", job, batch_id)
 
-    named = writer(stream, store, job, trigger)
-    return named.outputMode(output_mode).foreachBatch(handle_in_scope).start()
+    return (
+        stream.writeStream.queryName(f"{job} ({store.root.path})")
+        .option("checkpointLocation", store.checkpoint(job))
+        .trigger(**trigger)
+        .outputMode(output_mode)
+        .foreachBatch(handle_in_scope)
+        .start()
+    )
 
 
 def await_first_batch(query: StreamingQuery) -> None:

@@ -13,8 +13,9 @@ from chainsift.functions.payloads import list_lengths, message_fields, transacti
 from chainsift.functions.verdicts import prediction_of
 from chainsift.models.clusters import ClusterModel, assign_clusters, model_in_force
 from chainsift.operators.keyed import latest_per_key
+from chainsift.sources.folders import materialize
 from chainsift.sources.sinks import Index
-from chainsift.store import Store
+from chainsift.store import INDEX_ORDER, Store
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
@@ -43,7 +44,15 @@ def score_records(records: DataFrame, model: Column) -> DataFrame:
 
 def _index_entries(predictions: DataFrame) -> DataFrame:
     entries = by_address(predictions).withColumnRenamed("record_offset", "origin_id")
-    return latest_per_key(entries, ["address"], ["origin_id"]).withColumn("origin", F.lit("topic"))
+    latest = latest_per_key(entries, ["address"], ["recency", "origin_id"])
+    return latest.withColumn("origin", F.lit("topic"))
+
+
+def _model_at_arrival(records: DataFrame, store: Store) -> Column:
+    """Each record's model, from just the versions in force between the first and the last."""
+    arrival = F.unix_micros("arrived_at")
+    span = records.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    return model_in_force(store.models.in_force(*span), F.col("arrived_at"))
 
 
 def start_scoring(
@@ -52,31 +61,40 @@ def start_scoring(
     model: ClusterModel | None = None,
     indexes: Sequence[Index] = (),
     trigger: Trigger = CATCH_UP,
+    ordered_by_time: bool = False,
 ) -> StreamingQuery:
     """Log a prediction for each usable record, quarantine the others, and update the index.
 
     Without a fixed ``model``, every batch looks at the store's models afresh, and each record is
     scored by the version in force when it arrived. ``indexes`` are updated besides the store's own.
+    An address's entry is that of its highest offset, or latest record if ``ordered_by_time``.
 
     The log is written first and the indexes are fed from what it holds. After a failure in between,
     they therefore agree with the log even if the model has changed since.
     """
-
-    def current() -> Column:
-        return model.column() if model else model_in_force(store.models.all(), F.col("arrived_at"))
+    recency = F.unix_micros("arrived_at") if ordered_by_time else F.col("record_offset")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_records(batch, current()).persist()
+        scored = score_records(batch, model.column() if model else _model_at_arrival(batch, store))
+        scored = scored.withColumn("recency", recency).persist()
         try:
             logged = store.predictions.append(accepted(scored), batch_id)
             store.unscorable.append(rejected(scored), batch_id)
         finally:
             scored.unpersist()
-        for index in [*indexes, store.index]:
-            index.merge(_index_entries(logged), batch_id)
-
-    # A missing model is reported at once, and not when the first record comes.
-    current()
+        entries = _index_entries(logged)
+        if indexes:
+            # An external index keeps what it is told last, so late records are held back from it.
+            stored = store.index.read(wanted=by_address(logged))
+            both = entries.select(*stored.columns).unionByName(stored)
+            winners = materialize(latest_per_key(both, ["address"], INDEX_ORDER))
+            for index in indexes:
+                index.merge(winners, batch_id)
+        store.index.merge(entries, batch_id)
+
+    if model is None:
+        # A missing model is reported at once, and not when the first record comes.
+        store.models.newest()
     return start_batches(records, store, "scoring", trigger, handle)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.functions.times import DAY, HOUR
-from chainsift.jobs.training import train_due_nights
+from chainsift.jobs.training import Trainer, landed_points
 from chainsift.sources.sinks import Index
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
+from chainsift.streaming.discovery import start_discovery
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.requests import start_request_desk
 from chainsift.streaming.runner import (
@@ -25,14 +26,13 @@ from chainsift.streaming.runner import (
     start_batches,
 )
 from chainsift.streaming.scoring import start_scoring
-from chainsift.streaming.transactions import start_discovery
 
 
 class Service:
     """Landing, scoring and the request desk always on; discovery hourly; retraining at midnight.
 
     Use it as a context manager, which stops the queries on leaving. The store needs a first model,
-    of its own or inherited.
+    of its own or inherited. The registry's labels say which cluster of a model is the risky one.
     """
 
     def __init__(
@@ -59,40 +59,40 @@ class Service:
 
     def _start_retraining(self) -> StreamingQuery:
         """Now and at every UTC midnight, fit the nightly models that are due."""
-        tables, store = self._tables, self._store
+        store = self._store
 
         def retrain(tick: DataFrame, batch_id: int) -> None:
-            train_due_nights(store.landed(), store.models, time.time(), tables["smart_contracts"])
+            Trainer(landed_points(store), store.models).train_due_nights(time.time())
 
-        ticks = tables.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        ticks = store.root.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         return start_batches(ticks, store, "retraining", every(DAY), retrain)
 
-    def _catch_up_and_go_on(self, trigger: Trigger, **jobs: Callable[..., StreamingQuery]) -> None:
+    def _catch_up_and_go_on(self, **jobs: Callable[..., StreamingQuery]) -> None:
         """Work off the jobs' backlogs without pausing between batches, then leave them running."""
         for job, start in jobs.items():
             self.queries[job] = start(trigger=CATCH_UP)
         await_all(self.queries[job] for job in jobs)
         for job, start in jobs.items():
-            self.queries[job] = start(trigger=trigger)
+            self.queries[job] = start(trigger=every(HOUR) if job == "discovery" else self._trigger)
 
     def start(self) -> None:
         """Start all five jobs, each from its own position, and return once they have caught up.
 
-        The backlog is worked off from its old end: the topic, the missed nights, waiting requests,
-        and the missed hours of discovery. So nothing is queued that the topic already holds, and
-        new contracts meet the newest model.
+        Landing and discovery come first, then the missed nights, then scoring, and waiting requests
+        last. So every record meets its model, and nothing is queued that the topic already holds.
         """
         tables, topic, store = self._tables, self._topic, self._store
-        landing = partial(start_landing, topic.stream(), store)
-        scoring = partial(start_scoring, topic.stream(), store, indexes=self._indexes)
-        requests = partial(start_request_desk, tables, topic, store)
-        discovery = partial(start_discovery, tables, topic, store)
+        store.models.use_labels(lambda: tables["smart_contracts"])
+        options = {"indexes": self._indexes, "ordered_by_time": topic.ordered_by_time}
 
-        self._catch_up_and_go_on(self._trigger, landing=landing, scoring=scoring)
+        self._catch_up_and_go_on(
+            landing=partial(start_landing, topic.stream(), store),
+            discovery=partial(start_discovery, tables, topic, store),
+        )
         self.queries["retraining"] = self._start_retraining()
         await_first_batch(self.queries["retraining"])
-        self._catch_up_and_go_on(self._trigger, requests=requests)
-        self._catch_up_and_go_on(every(HOUR), discovery=discovery)
+        self._catch_up_and_go_on(scoring=partial(start_scoring, topic.stream(), store, **options))
+        self._catch_up_and_go_on(requests=partial(start_request_desk, tables, topic, store))
 
     def settle(self) -> None:
         """Wait for a pause in the traffic, by which all requests and records are handled."""

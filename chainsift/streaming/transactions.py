@@ -6,31 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsift.defaults import CHAINS, CUTOFF, DISCOVERY_SIZE
-from chainsift.domain.addresses import address_list, by_address, listed_in, only_listed
-from chainsift.domain.chain import (
-    EXTRACTED_FIELDS,
-    creations,
-    direct_payments,
-    is_creation,
-    newest_first,
-    on_chain,
-    successful_since,
-)
-from chainsift.domain.enrichment import build_messages
+from chainsift.defaults import CHAINS, CUTOFF
+from chainsift.domain.addresses import by_address, listed_in
+from chainsift.domain.chain import EXTRACTED_FIELDS, direct_payments, successful_since
 from chainsift.domain.predictions import rating
 from chainsift.functions.times import HOUR, MICROS, floor_div
 from chainsift.functions.verdicts import RISKY
-from chainsift.operators.keyed import top_per_key
 from chainsift.operators.ordered import join_as_of
 from chainsift.schemas import BIGINT, STRING, TABLES, pick, record
 from chainsift.sources.folders import materialize
-from chainsift.sources.sinks import BatchLog
-from chainsift.sources.tables import Tables
-from chainsift.sources.topics import Topic
-from chainsift.store import Store
+from chainsift.sources.logs import BatchLog, KeyedLog
+from chainsift.store import Store, as_log_rows
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
+_RATING = record(
+    address=STRING, block_timestamp=BIGINT, rating=record(log_id=BIGINT, verdict=STRING)
+)
+
 
 def extracted_transactions(store: Store) -> BatchLog:
     """The running transaction extract: one row per chain and hash, kept apart by chain."""
@@ -70,18 +62,28 @@ def alerts(store: Store) -> BatchLog:
     return BatchLog(store.root / "alerts", schema)
 
 
-def start_payment_alerts(
-    transactions: DataFrame, store: Store, log: DataFrame, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
-    """Fill ``alerts``, judging each payment by the prediction ``log`` as it stood at its block."""
-    raised = alerts(store)
+def _ratings(log: DataFrame) -> DataFrame:
     # Blocks have whole seconds, so a rating applies from the first whole second not before it.
     applies_from = -floor_div(-F.unix_micros("scored_at"), MICROS)
-    ratings = by_address(log).select("address", applies_from.alias("block_timestamp"), rating())
+    return by_address(log).select("address", applies_from.alias("block_timestamp"), rating())
+
+
+def start_payment_alerts(
+    transactions: DataFrame, store: Store, log: DataFrame | None, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Fill ``alerts``, judging each payment by the rating in force at its block.
+
+    Ratings are those of the earlier prediction ``log``, followed by what the store's scorer has
+    logged by the time that a payment is read. Each is copied once into a slim table by address.
+    """
+    raised, ratings = alerts(store), KeyedLog(store.root / "ratings", _RATING, "address")
+    if log is not None:
+        ratings.seed(_ratings(log))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        ratings.follow(store.predictions, lambda scored: _ratings(as_log_rows(scored)))
         paid = materialize(batch)
-        relevant = only_listed(ratings, address_list(paid))
+        relevant = ratings.read(wanted=paid)
         rated = join_as_of(paid, relevant, "address", "block_timestamp", "rating", F.max, HOUR)
         risky = (
             rated.where(F.col("rating.verdict") == RISKY)
@@ -92,33 +94,3 @@ def start_payment_alerts(
 
     paying = direct_payments(transactions).withColumnRenamed("receiver", "address")
     return start_batches(paying.drop("trace_index"), store, "payment_alerts", trigger, handle)
-
-
-def discoveries(store: Store) -> BatchLog:
-    """The creations that running discovery has published."""
-    schema = record(hash=STRING, block_timestamp=BIGINT, address=STRING)
-    return BatchLog(store.root / "discoveries", schema)
-
-
-def start_discovery(
-    tables: Tables,
-    topic: Topic,
-    store: Store,
-    contracts: int = DISCOVERY_SIZE,
-    trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
-    """Publish the newest ``contracts`` creations among those delivered since the last run.
-
-    A run that covers several hours of the chain, as after an outage, takes that many from each.
-    No creation is published twice.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        made = creations(batch).withColumn("hour", floor_div("block_timestamp", HOUR))
-        newest = top_per_key(made, ["hour"], newest_first(), contracts, "rank")
-        found = discoveries(store).append_unseen(newest, batch_id, ["hash"], time="block_timestamp")
-        if not found.isEmpty():
-            topic.publish(build_messages(found, tables), f"discovery-{batch_id}")
-
-    delivered = on_chain(tables.stream("chain_transactions")).where(is_creation())
-    return start_batches(delivered, store, "discovery", trigger, handle)

@@ -1,3 +1,4 @@
+import time
 import uuid
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from chainsift.deployment import Deployment, read_settings
 from chainsift.plans.catalog import queries
 from chainsift.sources.topics import KafkaTopic
 from chainsift.streaming.catalog import STREAMS
-from tests.support import address, write_tables
+from tests.support import address, at, topic_record, transaction, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,7 +62,28 @@ def test_from_an_empty_store_to_a_verdict(run, tmp_path, capsys):
 def test_all_streaming_jobs_run_side_by_side(run, awkward_data, tmp_path):
     run(awkward_data, "stream", *STREAMS)
     committed = {path.parent.parent.name for path in tmp_path.glob("store/checkpoints/*/commits/0")}
-    assert committed == STREAMS.keys()
+    assert committed == {*STREAMS, "addresses"}
+
+
+def test_alerts_and_reports_see_what_the_scorer_has_stored(run, tmp_path):
+    payment = {"from_address": address(9), "to_address": address(1), "receipt_status": 1}
+    model = {"feature_std": [1.0] * 10, "centre_0": [9.0] * 10, "centre_1": [0.0] * 10}
+    labelled = {"contract_id": "c", "chain_id": "0x38", "bytecode": "0x55", "is_malicious": True}
+    data = write_tables(
+        tmp_path / "data",
+        saved_models=[model | {"model_version": 1, "saved_at": at(0)}],
+        smart_contracts=[labelled | {"address": address(2)}],
+        contract_messages=[topic_record(0)],
+        chain_transactions=[transaction(int(time.time()), 0, value_wei="5", **payment)],
+        score_requests=[{"request_id": 1, "endpoint": "predict", "address": address(2)}],
+    )
+    for job in ("scoring", "payment_alerts", "requests"):
+        run(data, "stream", job)
+    (alert,) = pq.read_table(tmp_path / "store/alerts/g0/batch0").to_pylist()
+    (top,) = run(data, "query", "top_risky_contracts")
+    assert alert["contract_address"] == top["address"] == address(1)
+    assert [row["verdict"] for row in run(data, "query", "score_batch")] == ["RISKY"]
+    assert [len(row["tx"]) for row in run(data, "message", address(1))] == [1]
 
 
 def test_options_reach_the_jobs(run, awkward_data, tmp_path):

@@ -2,21 +2,14 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from chainsift.address_book import AddressBook, address_facts
+from chainsift.domain.enrichment import build_messages
 from chainsift.jobs.publishing import newest_creations, publish_newest, publish_requested
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import FolderTopic
-from tests.support import address, rows_of, tuples_of, write_tables
-
-
-def transaction(block: int, index: int, chain: str = "0x38", **fields) -> dict:
-    place = {"block_number": block, "transaction_index": index, "block_timestamp": block * 3}
-    return {"chain_id": chain, "hash": f"{block}.{index}", **place, **fields}
-
-
-def creation(block: int, index: int, contract: int, chain: str = "0x38") -> dict:
-    made = {"input_data": "0x60", "receipt_contract_address": address(contract)}
-    return transaction(block, index, chain, **made)
+from tests.support import address, creation, rows_of, transaction, tuples_of, write_tables
 
 
 @pytest.fixture
@@ -82,3 +75,24 @@ def test_requests_are_published_once_or_rejected_with_a_reason(spark, tables, to
         4: "missing_address",
         5: "malformed_address",
     }
+
+
+def test_a_late_entry_takes_its_place_in_a_full_list(spark, tables, folder):
+    book, facts = AddressBook(folder, cap=3), address_facts(lambda name: tables[name])
+    book.merge(facts.where("NOT block_number <=> 10"), 0)
+    book.facts.compact()
+    book.merge(facts.where("block_number = 10"), 1)
+    (message,) = rows_of(book.messages(spark.createDataFrame([(address(1),)], ["address"])))
+    assert [entry["blockNumber"] for entry in message["tx"]] == ["9", "10", "11"]
+
+
+def test_one_message_is_built_from_one_bucket_of_the_address_book(spark, tables, folder):
+    others = spark.range(200_000).select(
+        F.sha2(F.hex("id"), 256).alias("address"), F.lit("bytecode").alias("list_name")
+    )
+    book, facts = AddressBook(folder), address_facts(lambda name: tables[name])
+    book.merge(facts.unionByName(others, allowMissingColumns=True), 0)
+    contract = spark.createDataFrame([(address(1),)], ["address"])
+    message = book.messages(contract).drop("timestamp")
+    assert len(message.inputFiles()) == 1 and len(book.read().inputFiles()) >= 8
+    assert tuples_of(message) == tuples_of(build_messages(contract, tables).drop("timestamp"))

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -6,25 +7,29 @@ from chainsift.defaults import CUTOFF
 from chainsift.domain.messages import readable_messages
 from chainsift.errors import SetupError
 from chainsift.functions.times import DAY
-from chainsift.jobs.training import Trainer, train_due_nights
+from chainsift.jobs.training import Trainer, landed_points, nightly_points
 from chainsift.models.clusters import ClusterModel
 from chainsift.models.registry import ModelRegistry
 from chainsift.schemas import TABLES, TOPIC_RECORD
+from chainsift.sources.folders import materialize
+from chainsift.sources.tables import Source
+from chainsift.store import Store
+from chainsift.streaming.landing import start_landing
 from tests import awkward
-from tests.support import frame_of, topic_record
+from tests.support import frame_of, topic_record, write_rows
 
 MODEL = ClusterModel([0.1 + 0.2] * 10, [[1 / 3] * 10, [1e-9] * 10], ["SAFE", "RISKY"])
 
 
 @pytest.fixture
-def messages(spark):
-    """A few messages on each of the first, second and fourth day."""
+def points(spark):
+    """Those of a few messages on each of the first, second and fourth day."""
     records = [
         topic_record(day * 10 + n, day * DAY + n, bytecode="55" * n + "50" * day)
         for day in (0, 1, 3)
         for n in range(5)
     ]
-    return readable_messages(frame_of(spark, records, TOPIC_RECORD))
+    return materialize(nightly_points(readable_messages(frame_of(spark, records, TOPIC_RECORD))))
 
 
 def test_an_empty_registry_says_so(folder):
@@ -41,27 +46,61 @@ def test_a_saved_model_is_loaded_exactly_and_becomes_current(spark, folder):
     assert replace(registry.newest(), version=None, saved_at=None) == MODEL
 
 
-def test_repeating_a_night_replaces_only_that_version(folder, messages):
+def test_repeating_a_night_replaces_only_that_version(folder, points):
     registry = ModelRegistry(folder)
-    trainer = Trainer(messages, registry)
+    trainer = Trainer(points, registry)
     nightly = [fit.model for fit in trainer.train_nights(trainer.nights())]
     registry.save(replace(MODEL, version=nightly[1].version))
     trainer.train_nights([nightly[1].version])
     assert [model.geometry for model in registry.all()] == [model.geometry for model in nightly]
 
 
-def test_labels_decide_which_cluster_is_risky(spark, folder, messages):
+def test_labels_decide_which_cluster_is_risky(spark, folder, points):
     labelled = [("", False), ("55" * 4 + "50" * 3, True), ("", None)]
     contracts = spark.createDataFrame(labelled, ["bytecode", "is_malicious"])
-    trainer = Trainer(messages, ModelRegistry(folder), contracts)
+    registry = ModelRegistry(folder)
+    registry.use_labels(lambda: contracts)
+    trainer = Trainer(points, registry)
     models = [trainer.train(), *(fit.model for fit in trainer.train_nights(trainer.nights()))]
     assert [model.verdicts for model in models] == [["SAFE", "RISKY"]] * 4
     assert trainer.warm_start().model.verdicts == ["SAFE", "RISKY"]
 
 
-def test_only_complete_days_with_messages_are_due(folder, messages):
+def test_only_complete_days_with_messages_are_due(folder, points):
     def trained_by(day: float) -> list[int]:
-        fits = train_due_nights(messages, ModelRegistry(folder), CUTOFF + day * DAY)
+        fits = Trainer(points, ModelRegistry(folder)).train_due_nights(CUTOFF + day * DAY)
         return [(fit.model.version - CUTOFF) // DAY for fit in fits]
 
     assert [trained_by(day) for day in (0.9, 2, 3.5, 30, 31)] == [[], [1, 2], [], [4], []]
+
+
+def test_only_the_versions_in_force_are_loaded_however_many_there_are(folder):
+    registry = ModelRegistry(folder)
+    registry.save_all([replace(MODEL, version=n, saved_at=10 * n) for n in range(1, 12_000)])
+    spans = [(0, 5), (55, 70), (10**9, 10**9)]
+    loaded = [[model.version for model in registry.in_force(*span)] for span in spans]
+    assert loaded == [[1], [5, 6, 7], [11_999]] and len(registry.all()) == 11_999
+
+
+def test_half_a_model_is_ignored(spark, folder):
+    registry = ModelRegistry(folder)
+    first = registry.save(MODEL)
+    spark.range(1).selectExpr(f"{2**40} model_version").write.parquet(f"{folder.path}/g0/batch2")
+    assert registry.newest() == first
+    assert registry.save(MODEL) == registry.newest() != first
+
+
+def test_a_second_night_decodes_only_what_has_landed_since_the_first(spark, folder, tmp_path):
+    store, topic = Store(folder), tmp_path / "topic"
+    topic.mkdir()
+    sizes = []
+    for night, days in enumerate([[0, 0], [1, 0]], start=1):
+        for decoded in Path(folder.path).glob("arrivals/**/*.parquet"):
+            # Spoilt on purpose: reading this file again would fail.
+            decoded.write_bytes(b"spoilt")
+        records = [topic_record(10 * night + n, day * DAY) for n, day in enumerate(days)]
+        write_rows(topic / f"{night}.parquet", "contract_messages", records)
+        start_landing(Source(str(topic)).stream(spark, TOPIC_RECORD), store).awaitTermination()
+        (fit,) = Trainer(landed_points(store), store.models).train_due_nights(CUTOFF + night * DAY)
+        sizes.append(fit.sizes.sum())
+    assert sizes == [2, 4]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from chainsift.errors import SetupError
 from chainsift.schemas import BIGINT, DOUBLE, STRING, record
 from chainsift.session import concurrently
-from chainsift.sources.folders import scratch, scratch_scope
+from chainsift.sources.folders import Succession, length_of_series, scratch, scratch_scope
 from chainsift.sources.formats import FILE_FORMATS
 from chainsift.sources.literals import literal_table
-from chainsift.sources.sinks import BatchLog, Dataset, KeyedTable, replace_table
+from chainsift.sources.sinks import Dataset, replace_table
 from tests import awkward
 from tests.support import tuples_of
 
@@ -48,33 +48,29 @@ def test_a_failed_write_leaves_the_earlier_rows_in_force(folder, frame):
     assert (dataset.version(), tuples_of(dataset.read())) == (1, [("a", 1), ("b", 2)])
 
 
-def test_a_replayed_batch_is_logged_once(folder, frame):
-    log = BatchLog(folder, SCHEMA)
-    log.append(frame(("a", 1)), 0)
-    assert tuples_of(log.append(frame(("a", 99)), 0)) == [("a", 1)]
-    log.append(frame(("b", 2)), 1)
-    assert tuples_of(log.read()) == [("a", 1), ("b", 2)]
-    assert tuples_of(log.read(before=1)) == [("a", 1)]
-
-
-def test_a_copy_is_found_however_late_it_comes(folder, frame):
-    log = BatchLog(folder, SCHEMA)
-    batches = [[("a", 1)], [("b", 10**9)], [], [("a", 1), ("c", 1), ("b", 10**9)]]
-    for batch_id, rows in enumerate(batches):
-        added = log.append_unseen(frame(*rows), batch_id, ["key"], "time")
-    assert tuples_of(added) == [("c", 1)]
-    assert tuples_of(log.read()) == [("a", 1), ("b", 10**9), ("c", 1)]
-
-
-def test_the_greatest_order_wins_across_snapshots_and_replays(folder, frame):
-    table = KeyedTable(folder, SCHEMA, ["key"], ["time"], snapshot_every=2)
-    table.seed(frame(("a", 5), ("b", 5)))
-    table.seed(frame(("ignored", 0)))
-    for batch_id, rows in enumerate([[("a", 7)], [("b", 1), ("c", 1)], [("a", 6), ("c", 2)]]):
-        table.merge(frame(*rows), batch_id)
-        table.merge(frame(*rows), batch_id)
-    assert tuples_of(table.read()) == [("a", 7), ("b", 5), ("c", 2)]
-    assert (folder / "snapshots").numbers("v") == [0, 2]
+def test_a_version_without_its_marker_is_ignored_and_written_again(folder, frame):
+    dataset = Dataset(folder, SCHEMA)
+    dataset.replace(frame(("a", 1)))
+    frame(("half", 2)).write.parquet(f"{folder.path}/v2")
+    assert (dataset.version(), tuples_of(dataset.read())) == (1, [("a", 1)])
+    dataset.replace(frame(("b", 2)))
+    assert (dataset.version(), tuples_of(dataset.read())) == (2, [("b", 2)])
+
+
+def test_the_end_of_a_series_is_found_in_few_probes():
+    for length in (0, 1, 2, 3, 1_000, 1_024):
+        probes = []
+        assert length_of_series(lambda n: probes.append(n) or n <= length) == length
+        assert len(probes) <= 22
+
+
+def test_an_iteration_keeps_only_its_latest_table(frame):
+    tables = Succession()
+    first = tables.advance(frame(("a", 1)))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert tuples_of(tables.advance(first)) == [("a", 1)]
+    assert not any(file.exists() for file in files)
 
 
 def test_a_scope_removes_only_the_scratch_that_it_made(spark):

@@ -1,5 +1,8 @@
 """Streaming jobs give the same results in many batches, with restarts and replays, as in one."""
 
+import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -7,34 +10,55 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chainsift.domain.addresses import address_list
+from chainsift.domain.enrichment import build_messages
 from chainsift.domain.wallets import active_wallets
+from chainsift.functions.times import DAY
 from chainsift.models.clusters import ClusterModel
 from chainsift.plans import messages_sql, streams_sql
 from chainsift.schemas import PREDICTION
 from chainsift.sources.sinks import ExternalIndex
 from chainsift.sources.tables import Source, Tables
+from chainsift.sources.topics import FolderTopic, KafkaTopic, from_kafka
 from chainsift.store import Store
 from chainsift.streaming import monitors, requests, transactions
+from chainsift.streaming.addresses import current_addresses
+from chainsift.streaming.discovery import start_discovery
 from chainsift.streaming.landing import start_landing
 from chainsift.streaming.runner import LIVE, await_all
 from chainsift.streaming.scoring import start_consumers, start_scoring
 from tests import by_hand
-from tests.support import assert_same_rows, at, run_sql, topic_record, tuples_of, write_rows
+from tests.support import (
+    address,
+    assert_same_rows,
+    at,
+    creation,
+    run_sql,
+    topic_record,
+    transaction,
+    tuples_of,
+    write_rows,
+)
+
+# Empty code is risky under this model, and code with many SSTOREs is safe.
+MODEL = ClusterModel([1.0] * 10, [[0.0] * 10, [4.0] + [0.0] * 9])
 
 
 class Feed:
-    """A source table that arrives file by file."""
+    """A source table that arrives file by file, each written a month before the one before it."""
 
     def __init__(self, spark, folder: Path, table: str):
         self._folder, self._table = folder / table, table
         self._folder.mkdir()
-        self.stream = Tables(spark, sources={table: [Source(str(self._folder))]}).stream(table)
+        self.sources = [Source(str(self._folder))]
+        self.stream = Tables(spark, sources={table: self.sources}).stream(table)
 
     def deliver(self, rows: list[dict]) -> None:
         # Written under a hidden name, so that a running job never sees half a file.
         draft = self._folder / "_draft"
         write_rows(draft, self._table, rows)
-        draft.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        number = len(list(self._folder.iterdir()))
+        os.utime(draft, (time.time() - number * 30 * DAY,) * 2)
+        draft.rename(self._folder / f"{number}.parquet")
 
 
 def thirds(rows: list[dict], order: str | None = None) -> list[list[dict]]:
@@ -61,9 +85,9 @@ def topic(spark, tmp_path) -> Feed:
 def run_roughly(spark, awkward_data, tmp_path, store):
     """Run a job on each third of a table, and make it repeat the last batch after a crash."""
 
-    def run(start, table: str, order: str | None = None) -> None:
+    def run(start, table: str, order: str | None = None, step: int = 1) -> None:
         feed = Feed(spark, tmp_path, table)
-        for rows in thirds(by_hand.table(awkward_data, table), order):
+        for rows in thirds(by_hand.table(awkward_data, table), order)[::step]:
             feed.deliver(rows)
             start(feed.stream).awaitTermination()
         (commits,) = Path(store.root.path).glob("checkpoints/*/commits")
@@ -101,11 +125,12 @@ def test_scoring(run_roughly, store, tables, awkward_data):
     assert_same_rows(quarantine, run_sql(messages_sql.MESSAGE_QUARANTINE, awkward_data))
 
 
-def test_daily_dedup(run_roughly, store, awkward_data):
+@pytest.mark.parametrize("step", [1, -1])
+def test_daily_dedup(run_roughly, store, awkward_data, step):
     def start(records):
         return monitors.start_daily_dedup(records, store)
 
-    run_roughly(start, "contract_messages", order="record_offset")
+    run_roughly(start, "contract_messages", "record_offset", step)
     passed = monitors.daily_firsts(store).read()
     assert_same_rows(passed, run_sql(streams_sql.STREAM_DEDUP, awkward_data))
 
@@ -119,15 +144,16 @@ def test_verdict_counts(run_roughly, store, awkward_data):
     assert_same_rows(counts, run_sql(streams_sql.STREAM_VERDICT_COUNTS, awkward_data))
 
 
-def test_request_queue(run_roughly, store, tables, awkward_data):
+@pytest.mark.parametrize("step", [1, -1])
+def test_request_queue(run_roughly, store, tables, awkward_data, step):
     def start(asked):
         return requests.start_request_queue(asked, store, address_list(tables["prediction_log"]))
 
-    run_roughly(start, "score_requests", order="request_id")
-    outcomes = requests.request_outcomes(store).read()
+    run_roughly(start, "score_requests", "request_id", step)
+    outcomes = requests.request_outcomes(store)
     assert_same_rows(outcomes, run_sql(streams_sql.STREAM_REQUEST_QUEUE, awkward_data))
     queued = outcomes.where(F.col("outcome") == "queued").drop("outcome")
-    assert tuples_of(requests.work_queue(store).read()) == tuples_of(queued)
+    assert tuples_of(requests.work_queue(store).read(*queued.columns)) == tuples_of(queued)
 
 
 def test_payment_alerts(run_roughly, store, tables, awkward_data):
@@ -196,3 +222,92 @@ def test_a_failing_index_stops_only_the_scorer_and_is_caught_up(spark, topic, st
     documents = spark.read.json(str(tmp_path / "search"))
     assert tuples_of(documents.select("supply")) == tuples_of(store.index.read("supply"))
     assert tuples_of(documents.select("supply")) == [("new",)]
+
+
+def test_the_newer_of_two_records_on_different_partitions_wins(spark, topic, store, tmp_path):
+    search, by_time = ExternalIndex("json", {"path": f"{tmp_path}/es"}), KafkaTopic.ordered_by_time
+    for offset, partition, seconds, supply in [(5, 1, 60, "new"), (900, 0, 0, "old")]:
+        row = offset, partition, at(seconds), topic_record(0, supply=supply)["payload"]
+        fetched = spark.createDataFrame([row], ["offset", "partition", "timestamp", "value"])
+        topic.deliver(from_kafka(fetched).toArrow().to_pylist())
+        await_all([start_scoring(topic.stream, store, MODEL, [search], ordered_by_time=by_time)])
+    assert tuples_of(store.index.read("supply")) == [("new",)]
+    assert set(tuples_of(spark.read.json(f"{tmp_path}/es").select("supply"))) == {("new",)}
+
+
+def test_a_running_alert_job_picks_up_new_ratings(spark, topic, store, tmp_path):
+    chain, later = Feed(spark, tmp_path, "chain_transactions"), int(time.time()) + DAY
+    payment = {"to_address": address(1), "value_wei": "5", "receipt_status": 1}
+    alerting = transactions.start_payment_alerts(chain.stream, store, None, LIVE)
+    try:
+        for block, code in enumerate(["0x" + "55" * 4, "0x"]):
+            topic.deliver([topic_record(block, bytecode=code)])
+            start_scoring(topic.stream, store, MODEL).awaitTermination()
+            chain.deliver([transaction(block, 0, **payment) | {"block_timestamp": later}])
+            alerting.processAllAvailable()
+    finally:
+        alerting.stop()
+    assert tuples_of(transactions.alerts(store).read().select("hash")) == [("1.0",)]
+
+
+def test_the_address_book_gives_the_messages_of_a_full_scan(spark, tables, store, tmp_path):
+    names = "chain_transactions", "internal_transactions", "smart_contracts", "tokens"
+    feeds = {name: Feed(spark, tmp_path, name) for name in names}
+    delivered = Tables(spark, sources={name: feed.sources for name, feed in feeds.items()})
+    for part in (2, 0, 1, 0):
+        for name, feed in feeds.items():
+            feed.deliver(thirds(tables[name].toArrow().to_pylist())[part])
+        book = current_addresses(delivered, store)
+    contracts = spark.createDataFrame([(address(n).upper(),) for n in range(400)], ["address"])
+    expected = tuples_of(build_messages(contracts, tables).drop("timestamp"))
+    assert tuples_of(book.messages(contracts).drop("timestamp")) == expected
+    book.facts.compact()
+    assert tuples_of(book.messages(contracts).drop("timestamp")) == expected
+
+
+def published(topic: FolderTopic) -> list[tuple[str, str]]:
+    messages = (json.loads(row.payload) for row in topic.read().orderBy("record_offset").collect())
+    return [(message["address"], message["bytecode"]) for message in messages]
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_every_creation_of_a_busy_hour_is_published(spark, empty_data, folder, tmp_path, batches):
+    chain, topic = Feed(spark, tmp_path, "chain_transactions"), FolderTopic(folder / "topic")
+    tables = Tables(spark, empty_data, {"chain_transactions": chain.sources})
+    for batch in range(batches):
+        chain.deliver([creation(n, 0, n) for n in [0, *range(batch, 160, batches)]])
+        start_discovery(tables, topic, Store(folder)).awaitTermination()
+    assert sorted(published(topic)) == [(address(number), "0x") for number in range(160)]
+
+
+def test_a_contract_is_published_again_only_when_its_code_changes(
+    spark, empty_data, folder, tmp_path
+):
+    names = "chain_transactions", "score_requests", "smart_contracts"
+    chain, asked, registry = feeds = [Feed(spark, tmp_path, name) for name in names]
+    tables = Tables(spark, empty_data, {name: feed.sources for name, feed in zip(names, feeds)})
+    topic, store = FolderTopic(folder / "topic"), Store(folder)
+    asked.deliver([{"request_id": 1, "endpoint": "predict", "address": address(2)}])
+    requests.start_request_desk(tables, topic, store).awaitTermination()
+    chain.deliver([creation(1, 0, 1)])
+    for codes in [{}, {1: "0x55", 3: "0x55"}, {1: "0x50", 2: "not code"}, {2: "0x56"}]:
+        entries = [{"address": address(n), "bytecode": code} for n, code in codes.items()]
+        registry.deliver([entry | {"chain_id": "0x38"} for entry in entries])
+        start_discovery(tables, topic, store).awaitTermination()
+    expected = [(2, "0x"), (1, "0x"), (1, "0x55"), (2, "0x56")]
+    assert published(topic) == [(address(number), code) for number, code in expected]
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[0], [3], [1], [2]]])
+def test_the_desk_does_not_depend_on_batching(spark, empty_data, folder, tmp_path, batches):
+    asked, topic = Feed(spark, tmp_path, "score_requests"), FolderTopic(folder / "topic")
+    tables, store = Tables(spark, empty_data, {"score_requests": asked.sources}), Store(folder)
+    store.models.save(MODEL)
+    for ids in batches:
+        rows = [{"request_id": n, "endpoint": "predict" if n % 2 else "result"} for n in ids]
+        asked.deliver([row | {"address": address(1)} for row in rows])
+        requests.start_request_desk(tables, topic, store).awaitTermination()
+    told = tuples_of(requests.answers(store).read().drop("address"))
+    assert told == [(0, "Not Found", None), (2, "Completed", "RISKY")]
+    outcomes = tuples_of(requests.request_outcomes(store).drop("address"))
+    assert outcomes == [(1, "queued"), (3, "already_queued")] and len(published(topic)) == 1

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from chainsift.plans import discovery_sql
+from chainsift.plans.shared_sql import CHAIN
 from chainsift.plans.system import fraud_check_end_to_end, scheduled_system_run
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import FolderTopic
@@ -13,7 +14,16 @@ from chainsift.store import Store
 from chainsift.streaming.requests import answers, request_outcomes
 from chainsift.streaming.service import Service
 from tests import awkward, by_hand
-from tests.support import address, at, rows_of, run_sql, tuples_of, write_rows, write_tables
+from tests.support import (
+    address,
+    at,
+    rows_of,
+    run_sql,
+    topic_record,
+    tuples_of,
+    write_rows,
+    write_tables,
+)
 
 
 def last_counts_on_the_topic(data: str) -> dict[str, list[int]]:
@@ -55,7 +65,7 @@ def test_one_pass_answers_every_verdict_request(spark, data, folder):
         if request["endpoint"] == "result"
     )
     handled = store.predictions.read().count() + store.unscorable.read().count()
-    assert handled == store.arrivals().count()
+    assert handled == store.arrivals.read().count()
 
 
 def test_the_service_catches_up_and_a_restart_repeats_nothing(spark, sample_data, folder):
@@ -70,6 +80,8 @@ def test_the_service_catches_up_and_a_restart_repeats_nothing(spark, sample_data
         {row["address"] for row in index if row[way]} for way in ("discovered", "requested")
     )
     assert discovered and requested and not requested & (sent | logged)
+    created = run_sql(f"WITH {CHAIN} SELECT address FROM creations", sample_data)
+    assert discovered == set(created["address"].to_pylist())
     assert [row["address"] for row in index] == sorted(logged | sent | discovered | requested)
     assert all(row["origin"] == "topic" for row in index if row["address"] in sent | requested)
     # The last day's midnight was due, and what was published since then has met its model.
@@ -87,11 +99,29 @@ def test_the_service_handles_every_odd_record_and_request(spark, awkward_data, f
     assert sent <= {row["address"] for row in index if row["verdict"] in ("RISKY", "SAFE")}
 
     store = Store(folder)
-    handled = rows_of(answers(store).read()) + rows_of(request_outcomes(store).read())
+    handled = rows_of(answers(store).read()) + rows_of(request_outcomes(store))
     asked = by_hand.table(awkward_data, "score_requests")
     assert sorted(row["request_id"] for row in handled) == sorted(r["request_id"] for r in asked)
     scorings = store.predictions.read().count() + store.unscorable.read().count()
-    assert scorings == store.arrivals().count()
+    assert scorings == store.arrivals.read().count()
+
+
+def test_equal_code_keeps_its_verdict_when_inherited_clusters_swap(spark, tmp_path):
+    small, large = [0.0] * 10, [4.0] + [0.0] * 9
+    models = [
+        {"model_version": 1, "saved_at": at(0), "centre_0": small, "centre_1": large},
+        {"model_version": 2, "saved_at": at(100), "centre_0": large, "centre_1": small},
+    ]
+    data = write_tables(
+        tmp_path / "data",
+        saved_models=[model | {"feature_std": [1.0] * 10} for model in models],
+        smart_contracts=[{"bytecode": "55" * n, "is_malicious": n > 0} for n in (0, 4)],
+        contract_messages=[
+            topic_record(n, 60 * n, address=address(n), bytecode="55" * 5) for n in (1, 2)
+        ],
+    )
+    index = scheduled_system_run(spark, data).select("model_version", "verdict")
+    assert tuples_of(index) == [(1, "RISKY"), (2, "RISKY")]
 
 
 def test_the_service_starts_on_empty_tables(spark, empty_data):
@@ -140,7 +170,7 @@ def test_a_request_to_the_running_service_leads_to_a_verdict(service, folder):
     store = Store(folder)
     told = answers(store).read().drop("address")
     assert tuples_of(told) == [(0, "Not Found", None), (2, "Completed", "SAFE")]
-    outcomes = request_outcomes(store).read().drop("address")
+    outcomes = request_outcomes(store).drop("address")
     assert tuples_of(outcomes) == [(1, "queued"), (3, "already_scored")]
 
 
