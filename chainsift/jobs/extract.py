@@ -1,20 +1,24 @@
 """The batch extract: from the source databases to files for analysis."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType, StructType
 
 from chainsift.defaults import CHAINS, CUTOFF
 from chainsift.domain.addresses import address_list, listed_in
 from chainsift.domain.chain import on_chains, successful_since
 from chainsift.domain.wallets import active_multichain_wallets, active_wallets
-from chainsift.operators.unions import union_named
+from chainsift.operators.unions import union_named, union_open
+from chainsift.schemas import TABLES
 from chainsift.session import concurrently
 from chainsift.sources.folders import Folder
 from chainsift.sources.formats import CSV, JSON_LINES, FileFormat
-from chainsift.sources.sinks import replace_table
+from chainsift.sources.sinks import replace_partitions, replace_table
 from chainsift.sources.tables import Tables
 
 # What the extract keeps of a lending event.
@@ -35,12 +39,18 @@ _LENDING_FIELDS = (
 Datasets = dict[str, DataFrame]
 
 
+def _nested_as_json(rows: DataFrame) -> DataFrame:
+    nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+    return rows.withColumns({name: F.to_json(name) for name in nested})
+
+
 @dataclass(frozen=True)
 class Extract:
     """Each stage replaces one dataset under ``output`` and returns it as read back from its files.
 
     Values are written unchanged and repeated rows stay repeated. Token transfers are CSV and all
-    else is JSON lines, unless ``file_format`` names one format for everything.
+    else is JSON lines, unless ``file_format`` names one format for everything. Contracts, tokens
+    and transfers are exported whole, with any further fields that their sources have.
     """
 
     tables: Tables
@@ -54,6 +64,27 @@ class Extract:
     ) -> DataFrame:
         return replace_table(rows, self.output / name, self.file_format or usual, partition_by)
 
+    def _with_all_fields(self, name: str) -> dict[tuple[str, ...], DataFrame]:
+        """A table's rows with all their fields, for each set of chains that share their sources."""
+        sources, chains_of = self.tables.sources(name), defaultdict(list)
+        for chain in dict.fromkeys(self.chains):
+            holding = [n for n, source in enumerate(sources) if source.chain_id in (None, chain)]
+            chains_of[tuple(holding or [0])].append(chain)
+        whole = [source.read_whole(self.tables.spark, TABLES[name]) for source in sources]
+        return {
+            tuple(chains): on_chains(union_open(whole[n] for n in holding), chains)
+            for holding, chains in chains_of.items()
+        }
+
+    def _write_whole(
+        self, name: str, usual: FileFormat, keep: Callable[[DataFrame], DataFrame] = lambda r: r
+    ) -> DataFrame:
+        file_format = self.file_format or usual
+        parts = {chains: keep(rows) for chains, rows in self._with_all_fields(name).items()}
+        if file_format == CSV:
+            parts = {chains: _nested_as_json(rows) for chains, rows in parts.items()}
+        return replace_partitions(parts, self.output / name, file_format, "chain_id")
+
     def _wallets(self) -> DataFrame:
         return active_wallets(self.tables["wallets"], self.chains, self.cutoff)
 
@@ -71,7 +102,8 @@ class Extract:
         return self._write("multichain_wallets", active.drop("last_updated_at"))
 
     def smart_contracts(self) -> DataFrame:
-        return self._write("smart_contracts", self._contracts())
+        contracts = union_open(self._with_all_fields("smart_contracts").values())
+        return self._write("smart_contracts", contracts)
 
     def contract_addresses(self) -> DataFrame:
         return self._write("contract_addresses", address_list(self._contracts()))
@@ -88,13 +120,12 @@ class Extract:
         return self._write("lending_events", recent, "chain_id")
 
     def tokens(self) -> DataFrame:
-        return self._write("tokens", on_chains(self.tables["tokens"], self.chains), "chain_id")
+        return self._write_whole("tokens", JSON_LINES)
 
     def token_transfers(self, contract_addresses: DataFrame) -> DataFrame:
         """Transfers of the tokens with a listed address, on whichever chain."""
-        transfers = on_chains(self.tables["token_transfers"], self.chains)
-        registered = listed_in(transfers, "contract_address", contract_addresses)
-        return self._write("token_transfers", registered, "chain_id", usual=CSV)
+        registered = partial(listed_in, column="contract_address", addresses=contract_addresses)
+        return self._write_whole("token_transfers", CSV, registered)
 
     def _list_and_transactions(self) -> Datasets:
         listed = self.wallet_addresses()
@@ -104,9 +135,21 @@ class Extract:
         listed = self.contract_addresses()
         return {"contract_addresses": listed, "token_transfers": self.token_transfers(listed)}
 
+    def _side_by_side(self, *branches: Callable[[], Datasets]) -> Datasets:
+        written = concurrently(self.tables.spark, branches)
+        return {name: rows for branch in written for name, rows in branch.items()}
+
+    def whole_records(self) -> Datasets:
+        """Write the three datasets that keep all the fields of their sources."""
+        return self._side_by_side(
+            lambda: {"smart_contracts": self.smart_contracts()},
+            lambda: {"tokens": self.tokens()},
+            lambda: {"token_transfers": self.token_transfers(self.contract_addresses())},
+        )
+
     def run(self) -> Datasets:
         """Write all nine datasets, independent ones side by side, and return them by name."""
-        branches = [
+        return self._side_by_side(
             self._list_and_transactions,
             self._list_and_transfers,
             lambda: {"wallets": self.wallets()},
@@ -114,9 +157,7 @@ class Extract:
             lambda: {"smart_contracts": self.smart_contracts()},
             lambda: {"lending_events": self.lending_events()},
             lambda: {"tokens": self.tokens()},
-        ]
-        written = concurrently(self.tables.spark, branches)
-        return {name: rows for branch in written for name, rows in branch.items()}
+        )
 
 
 def row_counts(datasets: Datasets) -> DataFrame:
@@ -128,3 +169,33 @@ def row_counts(datasets: Datasets) -> DataFrame:
     }
     together = union_named(chains, "dataset")
     return together.groupBy("dataset", "chain_id").agg(F.count("*").alias("row_count"))
+
+
+def _field_values(record: Column | DataFrame, schema: StructType, prefix: str) -> Iterator[Column]:
+    """Each field's name and a digest of its value. The members of an object stand in its place."""
+    for field in schema:
+        name, value, kind = prefix + field.name, record[field.name], field.dataType
+        if isinstance(kind, StructType):
+            yield from _field_values(value, kind, f"{name}.")
+            continue
+        if isinstance(kind, FractionalType):
+            # Adding 0 turns -0.0 into 0.0.
+            value += 0
+        text = value.cast("string") if isinstance(kind, AtomicType) else F.to_json(value)
+        yield F.struct(F.lit(name).alias("field_name"), F.unhex(F.sha2(text, 256)).alias("value"))
+
+
+def field_counts(datasets: Datasets) -> DataFrame:
+    """Per ``dataset``, ``chain_id`` and field in use: how many values, and different ones."""
+    values = {
+        name: rows.select(
+            "chain_id", F.inline(F.array(*_field_values(rows, rows.drop("chain_id").schema, "")))
+        )
+        for name, rows in datasets.items()
+    }
+    return (
+        union_named(values, "dataset")
+        .dropna(subset="value")
+        .groupBy("dataset", "chain_id", "field_name")
+        .agg(F.count("*").alias("filled_rows"), F.count_distinct("value").alias("distinct_values"))
+    )

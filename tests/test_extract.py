@@ -9,7 +9,7 @@ from chainsift.jobs.extract import Extract
 from chainsift.plans import extract_sql
 from chainsift.plans.extract import extract_all
 from chainsift.sources.formats import PARQUET
-from chainsift.sources.tables import Tables
+from chainsift.sources.tables import Source, Tables
 from tests.support import assert_same_rows, run_sql, tuples_of, write_tables
 
 
@@ -70,3 +70,26 @@ def test_chains_cutoff_and_format_are_parameters(spark, folder, tmp_path):
     extract.chain_transactions(extract.wallet_addresses())
     written = spark.read.parquet(f"{folder.path}/chain_transactions/v1")
     assert tuples_of(written.select("hash", "from_address")) == [("kept", "0xaB")]
+
+
+def test_fields_that_only_some_sources_or_records_have_are_exported(spark, folder, tmp_path):
+    def source(name: str, chain: str | None, *records: dict) -> Source:
+        (tmp_path / name).write_text("\n".join(map(json.dumps, records)))
+        return Source(str(tmp_path / name), "json", chain_id=chain)
+
+    contract, transfer = {"chain_id": "0x1", "address": "a"}, {"contract_address": "A"}
+    sources = {
+        "smart_contracts": [source("c", None, contract, contract | {"audit": {"by": ["x"]}})],
+        "tokens": [source("t", "0x38", {"address": "a", "holders": 7})],
+        "token_transfers": [
+            source("first", "0x1", transfer),
+            source("second", "0x89", transfer | {"route": [1, 2]}),
+        ],
+    }
+    written = Extract(Tables(spark, sources=sources), folder).whole_records()
+    assert tuples_of(written["smart_contracts"].select("audit.by")) == [(["x"],), (None,)]
+    assert tuples_of(written["tokens"].select("holders")) == [(7,)]
+    routes = tuples_of(written["token_transfers"].select("chain_id", "route"))
+    assert routes == [("0x1", None), ("0x89", "[1,2]")]
+    files = Path(folder.path) / "token_transfers/v1"
+    assert first_line(files / "chain_id=0x1") + ",route" == first_line(files / "chain_id=0x89")
