@@ -62,6 +62,26 @@ def instructions_only(code: Column) -> Column:
     return F.encode(stripped, "ISO-8859-1")
 
 
+def without_metadata(code: Column) -> Column:
+    """Binary code without the compiler's trailer: a CBOR map, and its length in two bytes."""
+    size = F.length(code)
+    start = size - 2 - F.conv(F.hex(F.substr(code, F.lit(-2))), 16, 10).try_cast("int")
+    # The map has 1 to 7 entries, and its first key is a short text.
+    opens_map = F.hex(F.substr(code, start + 1, F.lit(2))).rlike("^A[1-7]6[1-9A-F]")
+    return F.substr(code, F.lit(1), F.when((start >= 0) & opens_map, start).otherwise(size))
+
+
+def skeleton(code: Column) -> Column:
+    """The instructions of binary code that can run, which stay when its constants are changed.
+
+    Data after the code is known by its form as metadata, or by following an INVALID instruction
+    (0xfe) with no JUMPDEST (0x5b) after it.
+    """
+    steps = F.decode(instructions_only(without_metadata(code)), "ISO-8859-1")
+    dead_end = r"((?:\A|\x5b)[^\x5b\xfe]*+)\xfe[^\x5b]*+\z"
+    return F.encode(F.regexp_replace(steps, dead_end, "$1"), "ISO-8859-1")
+
+
 def count_bytes(code: Column, values: Iterable[int]) -> Column:
     """An array that says how often each of the byte ``values`` occurs in binary code."""
     wanted = list(values)

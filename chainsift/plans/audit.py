@@ -12,6 +12,7 @@ from chainsift.sources.tables import Data, tables_of
 # Per source of the extract: the columns that identify a row, and the address it is matched on.
 _AUDITED = {
     "wallets": (["wallet_id"], "address"),
+    "multichain_wallets": (["wallet_id"], "address"),
     "smart_contracts": (["contract_id"], "address"),
     "chain_transactions": (["hash"], "from_address"),
     "lending_events": (["transaction_hash", "log_index"], "wallet"),
@@ -21,19 +22,29 @@ _AUDITED = {
 
 
 def _audit(rows: DataFrame, identity: Sequence[str], address: str) -> DataFrame:
-    return rows.groupBy("chain_id").agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count_distinct(*identity)).alias("copies"),
-        F.count_if(~is_filled(address)).alias("missing_address"),
-        F.count_if(is_filled(address) & ~is_address(address)).alias("malformed_address"),
+    if "chain_id" not in rows.columns:
+        rows = rows.withColumn("chain_id", F.lit("all"))
+    listed, count = F.lower(address).alias("listed"), F.col("count")
+    malformed = (is_filled(address) & ~is_address(address)).alias("malformed")
+    records = rows.groupBy("chain_id", *identity, listed, malformed).count()
+    # Events name the same address again and again, but a catalogue should list it once.
+    repeats = F.count_if(is_filled("listed")) - F.count_distinct(F.nullif("listed", F.lit("")))
+    return records.groupBy("chain_id").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(count - 1).alias("copies"),
+        (repeats if address == "address" else F.lit(None)).cast("bigint").alias("repeated_address"),
+        F.zeroifnull(F.sum(F.when(~is_filled("listed"), count))).alias("missing_address"),
+        F.zeroifnull(F.sum(F.when(F.col("malformed"), count))).alias("malformed_address"),
     )
 
 
 def source_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Per source and chain id: its rows, repeated rows, and rows without a proper address.
+    """Per source and chain id: its rows, repeats, and rows without a proper address.
 
     The extract silently leaves out unknown spellings of a chain, and a bad address matches nothing.
-    This shows how much that is.
+    This shows how much that is. ``copies`` are rows delivered again. ``repeated_address`` counts
+    the further records of a catalogue for an address that it has already, in whatever case; it is
+    null for tables of events. Multichain wallets have the chain id "all".
     """
     tables = tables_of(spark, data)
     audits = {name: _audit(tables[name], *columns) for name, columns in _AUDITED.items()}

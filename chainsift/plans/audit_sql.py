@@ -5,6 +5,7 @@ from chainsift.plans.shared_sql import PROPER_ADDRESS
 SOURCE_AUDIT = f"""
 WITH sources(source, chain_id, id, address) AS (
     SELECT 'wallets', chain_id, wallet_id, address FROM wallets
+    UNION ALL SELECT 'multichain_wallets', 'all', wallet_id, address FROM multichain_wallets
     UNION ALL SELECT 'smart_contracts', chain_id, contract_id, address FROM smart_contracts
     UNION ALL SELECT 'chain_transactions', chain_id, hash, from_address FROM chain_transactions
     UNION ALL SELECT 'lending_events', chain_id, transaction_hash || ' ' || log_index, wallet
@@ -14,6 +15,9 @@ WITH sources(source, chain_id, id, address) AS (
                      contract_address
               FROM token_transfers)
 SELECT source, chain_id, count(*) AS row_count, count(*) - count(DISTINCT id) AS copies,
+       IF(source IN ('wallets', 'multichain_wallets', 'smart_contracts', 'tokens'),
+          count(DISTINCT id) FILTER (address <> '')
+              - count(DISTINCT lower(address)) FILTER (address <> ''), NULL) AS repeated_address,
        count(*) FILTER (coalesce(address, '') = '') AS missing_address,
        count(*) FILTER (address <> '' AND NOT {PROPER_ADDRESS}) AS malformed_address
 FROM sources GROUP BY source, chain_id

@@ -96,10 +96,12 @@ def discovery_latency(spark: SparkSession, data: Data) -> DataFrame:
     """Per UTC day of creation: how many contracts reached the topic, and after how many seconds.
 
     A scam does most of its harm early, so this bounds how useful a verdict can be. The delay runs
-    from a contract's first creation to its first usable message.
+    from a contract's first creation to its first usable message. The topic is kept only for a
+    while, so a row in the prediction log counts as a message too, at the time of its scoring.
     """
     tables = tables_of(spark, data)
-    sent = by_address(usable_messages(tables["contract_messages"]))
+    kept = usable_messages(tables["contract_messages"]).select("address", "arrived_at")
+    sent = by_address(kept.union(tables["prediction_log"].select("address", "scored_at")))
     first_sent = sent.groupBy("address").agg(F.unix_seconds(F.min("arrived_at")).alias("sent_at"))
     day = day_of_epoch("created_at").alias("creation_day")
     histogram = materialize(

@@ -56,10 +56,12 @@ FROM creations LEFT JOIN published USING (hash) GROUP BY ALL
 
 DISCOVERY_LATENCY = f"""
 WITH {CHAIN}, {MESSAGES},
+sent AS (
+    SELECT address, arrived_at FROM usable UNION SELECT address, scored_at FROM prediction_log),
 delays AS (
     SELECT min(block_timestamp) AS created_at,
            floor(epoch_us(min(arrived_at)) / 1e6)::BIGINT - min(block_timestamp) AS delay
-    FROM creations c LEFT JOIN usable u ON lower(u.address) = c.address GROUP BY c.address)
+    FROM creations c LEFT JOIN sent s ON lower(s.address) = c.address GROUP BY c.address)
 SELECT {day_of("created_at")} AS creation_day, count(*) AS created, count(delay) AS published,
        max(delay) AS max_delay, median(delay)::DOUBLE AS median_delay
 FROM delays GROUP BY creation_day

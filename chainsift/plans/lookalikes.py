@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.domain.contracts import with_valid_code
-from chainsift.functions.bytecode import digest, instructions_only
+from chainsift.functions.bytecode import digest, skeleton
 from chainsift.operators.keyed import lookup
 from chainsift.sources.folders import materialize
 from chainsift.sources.tables import Data, tables_of
@@ -44,21 +44,24 @@ def malicious_code_matches(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def code_families(spark: SparkSession, data: Data) -> DataFrame:
-    """Groups of two or more contracts with the same instructions, whatever constants they push.
+    """Each contract that shares its instructions with another, and the labels of its family.
 
-    A scam is often deployed again with another owner, name or fee. That changes only push data, so
-    it escapes an exact match but stays in its family, which is named by a digest.
+    A scam is often deployed again with another owner, name or fee. That changes only push data and
+    the compiler's metadata, so it escapes an exact match but stays in its family, which is named by
+    a digest. ``variants`` counts the family's different codes.
     """
-    family = F.sha2(instructions_only(F.col("code")), 256).alias("family")
-    return (
-        _with_fingerprint(tables_of(spark, data)["smart_contracts"])
-        .groupBy(family)
+    member = ["contract_id", "address", "chain_id", "is_malicious"]
+    contracts = _with_fingerprint(tables_of(spark, data)["smart_contracts"])
+    family = F.sha2(skeleton(F.col("code")), 256).alias("family")
+    members = materialize(contracts.select(family, *member, "fingerprint"))
+    families = (
+        members.groupBy("family")
         .agg(
             F.count("*").alias("contracts"),
             F.count_distinct("fingerprint").alias("variants"),
             _labelled(True).alias("malicious"),
             _labelled(False).alias("harmless"),
-            F.min("contract_id").alias("example_id"),
         )
         .where(F.col("contracts") > 1)
     )
+    return lookup(members.drop("fingerprint"), families, ["family"], "inner")

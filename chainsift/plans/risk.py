@@ -18,6 +18,7 @@ from chainsift.functions.text import wei
 from chainsift.functions.verdicts import RISKY, SAFE
 from chainsift.operators.graph import connected_components, nearest_sources
 from chainsift.operators.keyed import lookup
+from chainsift.operators.unions import union_open
 from chainsift.sources.folders import materialize
 from chainsift.sources.tables import Data, Tables, tables_of
 
@@ -68,10 +69,11 @@ def deployer_risk(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _paid_between(tables: Tables) -> DataFrame:
+def _paid_between(tables: Tables, *more_traces: str) -> DataFrame:
     """The total ``value`` of the distinct payments from each ``sender`` to another ``receiver``."""
+    traces = union_open(tables[name] for name in ("internal_transactions", *more_traces))
     return (
-        payments(tables["chain_transactions"], tables["internal_transactions"])
+        payments(tables["chain_transactions"], traces)
         .where(F.col("sender") != F.col("receiver"))
         .select("hash", "trace_index", "sender", "receiver", wei("value_wei").alias("value"))
         .where(F.col("value").isNotNull())
@@ -86,11 +88,13 @@ def deployer_payouts(spark: SparkSession, data: Data) -> DataFrame:
 
     A ``payout_share`` near 1 means that the deployer has drained the users' money. It is null if no
     one else paid in. A contract that several creations name belongs to the least known deployer.
+    The ``backfilled_traces`` count too, where there is such a table.
     """
     tables = tables_of(spark, data)
     made = creations(tables["chain_transactions"])
     deployers = made.groupBy("address").agg(F.min("deployer").alias("deployer")).dropna()
-    sides = _paid_between(tables).withColumn("address", F.explode(F.array("sender", "receiver")))
+    paid = _paid_between(tables, *(name for name in ["backfilled_traces"] if name in tables))
+    sides = paid.withColumn("address", F.explode(F.array("sender", "receiver")))
     pays, value = F.col("address") == F.col("sender"), F.col("value")
     taken = F.zeroifnull(F.sum(F.when(~pays & (F.col("sender") != F.col("deployer")), value)))
     paid_out = F.zeroifnull(F.sum(F.when(pays & (F.col("receiver") == F.col("deployer")), value)))

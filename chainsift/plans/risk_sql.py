@@ -31,7 +31,10 @@ pairs AS (
 """
 
 DEPLOYER_PAYOUTS = f"""
-WITH {CHAIN}, {LOG}, {_PAIRS},
+WITH internal_transactions AS (
+    FROM main.internal_transactions
+    UNION BY NAME SELECT * EXCLUDE (trace_id) FROM backfilled_traces),
+{CHAIN}, {LOG}, {_PAIRS},
 deployed AS (SELECT address, min(sender) AS deployer FROM creations GROUP BY address),
 totals AS (
     SELECT address, deployer,

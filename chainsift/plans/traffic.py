@@ -1,10 +1,12 @@
 """Reports on what happens on the chains: transactions, creations and token transfers."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.defaults import SCORED_CHAIN
-from chainsift.domain.addresses import address_list, by_address, only_listed
+from chainsift.domain.addresses import address_list, by_address, listed_in, only_listed
 from chainsift.domain.chain import (
     is_creation,
     is_creation_attempt,
@@ -16,6 +18,7 @@ from chainsift.domain.chain import (
 from chainsift.domain.predictions import current_verdicts
 from chainsift.functions.times import day_of_epoch
 from chainsift.operators.keyed import lookup, with_membership
+from chainsift.sources.folders import materialize
 from chainsift.sources.tables import Data, tables_of
 
 # 2**13 registers give a standard error of about 1%. Sketches of few callers stay small and exact.
@@ -77,6 +80,35 @@ def contract_creations(spark: SparkSession, data: Data) -> DataFrame:
     return with_membership(attempts, registry, "registered").select(*attempts.columns, "registered")
 
 
+def token_holder_balances(spark: SparkSession, data: Data) -> DataFrame:
+    """Who holds each registered token and what share of it, to show tokens that sit in few hands.
+
+    A balance may be negative, since earlier transfers are missing. Shares are of the positive ones.
+    """
+    tables, token = tables_of(spark, data), ["chain_id", "contract_address"]
+    registered = address_list(on_chains(tables["smart_contracts"]))
+    amount, sends, balance = F.col("amount"), F.col("side") == 0, F.col("balance")
+    moves = on_chains(tables["token_transfers"]).where(
+        (amount > 0) & (amount < math.inf) & ~sender().eqNullSafe(receiver())
+    )
+    balances = materialize(
+        listed_in(moves, "contract_address", registered)
+        .withColumn("contract_address", F.lower("contract_address"))
+        .select("*", F.posexplode(F.array(sender(), receiver())).alias("side", "holder"))
+        .where(F.col("holder").isNotNull())
+        .groupBy(*token, "holder")
+        .agg(
+            F.zeroifnull(F.sum(F.when(~sends, amount))).alias("received"),
+            F.zeroifnull(F.sum(F.when(sends, amount))).alias("sent"),
+            F.max("block_number").alias("last_block"),
+        )
+        .withColumn("balance", F.col("received") - F.col("sent"))
+    )
+    held = balances.where(balance > 0).groupBy(*token).agg(F.sum(balance).alias("held"))
+    share = F.when(balance > 0, balance / F.col("held")).otherwise(0.0)
+    return lookup(balances, held, token).withColumn("holder_share", share).drop("held")
+
+
 def token_activity(spark: SparkSession, data: Data) -> DataFrame:
     """The transfers of each registered token, beside its symbol and verdict.
 

@@ -1,6 +1,6 @@
 """The results of the exact traffic reports in plain DuckDB SQL."""
 
-from chainsift.plans.shared_sql import IS_CREATION, LOG, REGISTERED, day_of
+from chainsift.plans.shared_sql import IS_CREATION, LISTED_CHAIN, LOG, REGISTERED, day_of
 
 CHAIN_DAILY_ACTIVITY = f"""
 SELECT chain_id, {day_of("block_timestamp")} AS activity_day, count(hash) AS tx_count,
@@ -35,3 +35,21 @@ SELECT chain_id, token AS contract_address,
        len([r FOR r IN receiving IF NOT list_contains(sending, r)]) AS receive_only
 FROM activity a
 """
+
+TOKEN_HOLDER_BALANCES = f"""
+WITH {REGISTERED},
+sides AS (
+    SELECT chain_id, lower(contract_address) AS token, block_number,
+           unnest([lower(to_address), lower(from_address)]) AS holder,
+           unnest([amount, 0]) AS gained, unnest([0, amount]) AS lost
+    FROM token_transfers
+    WHERE {LISTED_CHAIN} AND lower(contract_address) IN (FROM registered) AND isfinite(amount)
+      AND amount > 0 AND lower(from_address) IS DISTINCT FROM lower(to_address)),
+balances AS (
+    SELECT chain_id, token AS contract_address, holder, sum(gained) AS received, sum(lost) AS sent,
+           max(block_number) AS last_block, sum(gained) - sum(lost) AS balance
+    FROM sides WHERE holder IS NOT NULL GROUP BY ALL)
+SELECT *, IF(balance > 0, balance / sum(greatest(balance, 0)) OVER (
+                 PARTITION BY chain_id, contract_address), 0) AS holder_share
+FROM balances
+"""

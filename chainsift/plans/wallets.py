@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsift.defaults import CHAINS, CUTOFF, SCORED_CHAIN
@@ -61,6 +61,38 @@ def wallet_daily_activity(spark: SparkSession, data: Data, output: str | None =
     )
 
 
+def wallet_position_history(spark: SparkSession, data: Data) -> DataFrame:
+    """Each active wallet's balance, deposits and debt in USD, from one change of any to the next.
+
+    A value is the latest one in its change log so far, and null before the first.
+    """
+    logs = {f"{kind}_usd": f"{kind}_change_logs" for kind in ("balance", "deposit", "borrow")}
+    wallet = ["wallet_id", "address", "chain_id"]
+
+    def value_in(log: str) -> Column:
+        return F.max(F.when(F.col("log") == log, F.struct("key", "value")))["value"]
+
+    # The rows of a window come from one document, so none is large.
+    in_time = Window.partitionBy("wallet_id").orderBy("valid_from")
+    return (
+        active_wallets(tables_of(spark, data)["wallets"])
+        .unpivot(wallet, list(logs.values()), "log", "entries")
+        .repartition("wallet_id")
+        .select(*wallet, "log", F.explode("entries"))
+        .withColumn("valid_from", whole_number("key"))
+        .where(F.col("valid_from").isNotNull() & F.col("value").isNotNull())
+        .groupBy(*wallet, "valid_from")
+        .agg(*[value_in(log).alias(name) for name, log in logs.items()])
+        .select(
+            "wallet_id",
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+            *wallet[1:],
+            *[F.last(name, ignorenulls=True).over(in_time).alias(name) for name in logs],
+        )
+    )
+
+
 def multichain_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which a multichain wallet's stated transactions differ from its chains' sum."""
     days = zipped(

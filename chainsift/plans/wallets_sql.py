@@ -38,6 +38,26 @@ SELECT wallet_id, day_key, {day_of(number("day_key", 10))} AS activity_day,
 FROM cells WHERE activity_day IS NOT NULL GROUP BY ALL
 """
 
+WALLET_POSITION_HISTORY = f"""
+WITH {ACTIVE_WALLETS},
+logs AS (
+    SELECT wallet_id, unnest(['balance', 'deposit', 'borrow']) AS kind,
+           unnest([balance_change_logs, deposit_change_logs, borrow_change_logs]) AS entries
+    FROM active_wallets),
+changes AS (
+    SELECT *, {number("key")} AS changed_at
+    FROM (SELECT wallet_id, kind, unnest(map_entries(entries), recursive := true) FROM logs)
+    WHERE changed_at IS NOT NULL AND value IS NOT NULL),
+times AS (SELECT DISTINCT wallet_id, changed_at AS valid_from FROM changes),
+paired AS (SELECT *, IF(changed_at <= valid_from, kind, NULL) AS applies
+           FROM times JOIN changes USING (wallet_id))
+SELECT wallet_id, valid_from, min(changed_at) FILTER (applies IS NULL) AS valid_to, address,
+       chain_id, last(value ORDER BY changed_at, key) FILTER (applies = 'balance') AS balance_usd,
+       last(value ORDER BY changed_at, key) FILTER (applies = 'deposit') AS deposit_usd,
+       last(value ORDER BY changed_at, key) FILTER (applies = 'borrow') AS borrow_usd
+FROM paired JOIN active_wallets USING (wallet_id) GROUP BY ALL
+"""
+
 MULTICHAIN_RECONCILE = """
 WITH cells AS (
     SELECT wallet_id, address, unnest(map_keys(daily_number_of_transactions)) AS day_key,
