@@ -30,17 +30,17 @@ from chainsift.llm.kernels.words import Words, alphanumeric
 from chainsift.llm.sampling import Sampling
 from chainsift.sources.folders import materialize
 
-WINDOW_WORDS, STRIDE_WORDS = 48, 36
+WINDOW_WORDS, STRIDE_WORDS = 128, 96
 
-_RUN_CHARACTERS = range(3, 7)
+_RUN_CHARACTERS = range(4, 9)
 _FEATURES, _DIMENSIONS, _UNITS = 30_000, 4, 8
-_WINDOWS_AT_ONCE = 1_024
+_WINDOWS_AT_ONCE = 512
 
 # A count is trusted up to so many standard deviations when a feature's evidence is weighed.
-_DOUBT = 2.5
+_DOUBT = 3.0
 
 _VISITS, _STEPS_PER_VISIT, _BATCH_WINDOWS = 16, 16, 64
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
+_NETWORK_RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.02, 0.05, 0.02
 
 
 class _Spelling:
@@ -215,6 +215,8 @@ def _descend(
             by_network, by_embedding = model.gradient(windows, worst[batch], toxic[batch])
             optimiser.descend(by_network, pace * _NETWORK_RATE)
             model.embeddings[:] -= pace * _EMBEDDING_RATE * by_embedding
+            for weights in (model.network.from_input, model.network.from_state):
+                weights *= 1 - pace * _WEIGHT_DECAY
 
 
 def fit_toxicity(
