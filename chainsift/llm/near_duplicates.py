@@ -4,13 +4,16 @@
 2. A bucket with several members follows its best connected one, its hub. The members of all the
    buckets of a hub are its circle, so every two documents that collide share a circle.
 3. A circle is cut into blocks of bounded size, each of which meets the hub in a task. Whatever is
-   similar to the hub is in its class, and is never compared with the others that are.
-4. Only the rest, the strays, are compared with their block, and then with the circle's other ones.
-5. Each task returns a link per document, and the classes are the connected components.
+   similar to the hub is in its class, and only the rest is compared with the rest of its block.
+4. Each task returns at most one link per document, and classes are their connected components.
+5. Where a circle of several blocks still holds several classes, a count of its shingles shows which
+   members share too little with other classes to reach any. The others meet block by block.
 
-So a group of copies costs time in proportion to its size, and no collision is ever passed over.
+So groups of copies, and texts that share a template, cost time in proportion to their number. No
+collision is ever passed over unless it is proven to be no link.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +33,12 @@ from chainsift.sources.folders import materialize
 # Even the shortest text takes a thousand darts, so few texts are signed at once.
 _CHUNK_BYTES = 1 << 18
 
+# Members whose weights differ by about 2% are summed up together when partners are ruled out.
+_WEIGHT_STEP = 1.02
+
+_LINKS = "src bigint, dst bigint"
+_SHINGLES = "hub bigint, doc_id bigint, component bigint, shingle bigint, weight bigint"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -56,23 +65,35 @@ class Likeness:
         keys = mix(signatures.view(np.uint64)).reshape(-1, self.band_rows).sum(axis=1)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.bands, keys.view(np.int64))
 
-    def link(self, cell: pa.Table) -> pa.Table:
-        """Give members of one circle the least id that links among them lead to, as ``root``."""
-        ids, hubs = cell["doc_id"].to_numpy(), cell["hub"].to_numpy()
+    def links(self, cell: pa.Table) -> pa.Table:
+        """Links that span what is similar to the hub, or to a ``guest`` that isn't, in one task."""
+        ids = cell["doc_id"].to_numpy()
         similarities = self._shingles(cell["text"].combine_chunks()).comparer()
-        roots = ids.copy()
+        roots, guests = ids.copy(), cell["guest"].to_numpy()
 
         def join_similar(member: int) -> np.ndarray:
             similar = similarities(member) >= self.threshold
             roots[np.isin(roots, roots[similar])] = roots[similar].min()
             return similar
 
-        strays = np.ones(len(ids), bool)
-        for hub in np.flatnonzero(ids == hubs):
-            strays &= ~join_similar(hub)
-        for stray in np.flatnonzero(strays):
-            join_similar(stray)
-        return pa.table({"hub": hubs, "doc_id": ids, "root": roots, "stray": strays})
+        for hub in np.flatnonzero(ids == cell["hub"].to_numpy()):
+            guests = guests & ~join_similar(hub)
+        for guest in np.flatnonzero(guests):
+            join_similar(guest)
+        return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
+
+    def shingles_beside_hub(self, cell: pa.Table) -> pa.Table:
+        """Each member's shingles with their weights. All that the hub has count as shingle 0."""
+        elements, weights, owner = self._shingles(cell["text"].combine_chunks())
+        is_hub = cell["doc_id"].to_numpy() == cell["hub"].to_numpy()
+        own = ~np.isin(elements, elements[is_hub[owner]])
+        like_hub = np.bincount(owner, weights * ~own).astype(np.int64)
+        members = cell.select(["hub", "doc_id", "component"])
+        return (
+            members.take(np.append(owner[own], np.arange(len(cell))))
+            .append_column("shingle", [np.append(elements[own].view(np.int64), 0 * like_hub)])
+            .append_column("weight", [np.append(weights[own], like_hub)])
+        )
 
 
 def _digest() -> Column:
@@ -105,9 +126,10 @@ def _circles(originals: DataFrame) -> DataFrame:
 
 
 def _with_texts(circles: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = split_by_ids(docs.select(F.col("doc_id").cast("bigint"), "text"), circles)[0]
-    members = circles.join(texts.select("doc_id", whole_text().alias("text")), "doc_id")
-    return materialize(members.withColumn("size", F.octet_length("text") + TEXT_OVERHEAD))
+    needed = split_by_ids(docs.select(F.col("doc_id").cast("bigint"), "text"), circles)[0]
+    texts = needed.groupBy("doc_id").agg(F.min(whole_text()).alias("text"))
+    sized = texts.withColumn("size", F.octet_length("text") + TEXT_OVERHEAD)
+    return materialize(circles.join(sized, "doc_id"))
 
 
 def _block_counts(members: DataFrame, name: str, likeness: Likeness) -> DataFrame:
@@ -122,42 +144,92 @@ def _dealt(members: DataFrame, blocks: str, everywhere: Column) -> DataFrame:
     return members.withColumn(blocks, F.explode(F.when(everywhere, every).otherwise(own)))
 
 
-def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``src`` to ``dst`` that connect all the similar members of each circle."""
+def _per_block(members: DataFrame, work: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
+    """What ``work`` makes of each ``block`` of a circle together with its hub."""
+    cells = _dealt(members, "block", F.col("doc_id") == F.col("hub"))
+    return cells.groupBy("hub", "block").applyInArrow(lambda cell: work(cell), result)
+
+
+def _in_divided_circles(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of circles with several components. A ``guest`` isn't in that of its hub."""
+    placed = members.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    home = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("component"))).alias("home")
+    divided = placed.groupBy("hub").agg(home, _several_components()).where("several")
+    marked = lookup(placed, divided, ["hub"], "inner")
+    return marked.select(*placed.columns, (F.col("component") != F.col("home")).alias("guest"))
+
 
-    def compared(cells: DataFrame, *blocks: str) -> DataFrame:
-        groups = cells.select("hub", *blocks, "doc_id", "text").groupBy("hub", *blocks)
-        result = "hub bigint, doc_id bigint, root bigint, stray boolean"
-        return groups.applyInArrow(lambda cell: likeness.link(cell), result)
+def _several_components() -> Column:
+    return (F.min("component") != F.max("component")).alias("several")
 
-    is_hub = F.col("doc_id") == F.col("hub")
+
+def _within_reach(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that might be similar to one of another component.
+
+    Two such texts have at most the weight in common that either shares with other components. That
+    bounds how heavy a partner each can have, its ``reach``, and each must be within the other's.
+    """
+    shingles = materialize(_per_block(members, likeness.shingles_beside_hub, _SHINGLES))
+    holders = shingles.groupBy("hub", "shingle").agg(_several_components()).where("several")
+    shared = F.sum(F.col("weight") * F.col("several").isNotNull().cast("int"))
+    reach = F.ceil(shared / likeness.threshold) + shared - F.sum("weight")
+    bounds = materialize(
+        lookup(shingles, holders, ["hub", "shingle"])
+        .groupBy("hub", "doc_id")
+        .agg(F.sum("weight").alias("weight"), reach.alias("reach"))
+    )
+    partners = (
+        bounds.groupBy("hub", F.floor(F.log(_WEIGHT_STEP, "weight")))
+        .agg(F.struct(F.min("weight").alias("weight"), F.max("reach").alias("reach")).alias("best"))
+        .groupBy("hub")
+        .agg(F.collect_list("best").alias("partners"))
+    )
+    hopeful = lookup(bounds, partners, ["hub"]).where(
+        F.exists("partners", lambda p: (p.weight <= F.col("reach")) & (F.col("weight") <= p.reach))
+    )
+    return members.join(hopeful, ["hub", "doc_id"], "left_semi")
+
+
+def _links_across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Let every block of guests visit every block of its circle."""
+    guests = members.where("guest")
+    counts = _block_counts(members, "block", likeness).join(
+        _block_counts(guests, "visit", likeness), "hub"
+    )
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        counted = lookup(rows.drop("block"), counts, ["hub"], "inner")
+        return _dealt(_dealt(counted, own, F.lit(False)), every, F.lit(True))
+
+    hosts = members.withColumn("guest", F.lit(False))
+    cells = dealt(hosts, "block", "visit").unionByName(dealt(guests, "visit", "block"))
+    return cells.groupBy("hub", "block", "visit").applyInArrow(lambda c: likeness.links(c), _LINKS)
+
+
+def _components(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``vertex`` that is similar to another member of a circle, with its ``component``."""
     blocks = _block_counts(members, "block", likeness).where(F.col("block") > 1)
-    sized = lookup(members, blocks, ["hub"]).fillna({"block": 1})
-    linked = materialize(compared(_dealt(sized, "block", is_hub), "block"))
-
-    keys = ["hub", "doc_id"]
-    in_large = lookup(members, blocks, ["hub"], "inner")
-    strays = materialize(in_large.join(linked.where("stray").select(*keys), keys, "left_semi"))
-    if not strays.isEmpty():
-        visits = _block_counts(strays, "visit", likeness)
-        hosts = lookup(in_large, visits, ["hub"], "inner")
-        guests = lookup(strays, visits, ["hub"], "inner")
-        cells = _dealt(_dealt(hosts, "block", is_hub), "visit", F.lit(True)).unionByName(
-            _dealt(_dealt(guests, "visit", F.lit(False)), "block", F.lit(True))
-        )
-        linked = linked.unionByName(compared(cells, "block", "visit"))
-    return linked.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
+    sized = lookup(members, blocks, ["hub"]).fillna({"block": 1}).withColumn("guest", F.lit(True))
+    components = connected_components(_per_block(sized, likeness.links, _LINKS))
+
+    left = materialize(_in_divided_circles(lookup(members, blocks, ["hub"], "inner"), components))
+    if not left.isEmpty():
+        left = materialize(_within_reach(left, likeness))
+    if left.where("guest").isEmpty():
+        return components
+    return connected_components(_links_across_blocks(left, likeness).union(components))
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``doc_id`` of every row with its ``class_id``: the least id that links lead to.
 
     Null, empty and blank texts are copies of each other. Ids name documents, so rows that share one
-    should share their text; otherwise the classes of their texts may merge. A row without an id
-    only takes on the class of its exact copies, and a null class if none of them has an id.
+    are one document, which is compared by the least of their texts. A row without an id only
+    takes on the class of its exact copies, and a null class if none of them has an id.
     """
     originals = _originals(docs, likeness)
-    components = connected_components(_links(_with_texts(_circles(originals), docs), likeness))
+    components = _components(_with_texts(_circles(originals), docs), likeness)
     names = components.groupBy("component").agg(F.min("vertex").alias("class_id"))
     linked = lookup(components, names, ["component"], "inner").withColumnRenamed("vertex", "doc_id")
     classes = originals.join(linked, "doc_id", "left").select(

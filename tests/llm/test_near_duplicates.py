@@ -74,6 +74,25 @@ def test_no_link_is_lost_in_crowds_chains_or_among_strays(spark, block_bytes):
     assert tuples_of(classes) == exact_classes(dict(enumerate(texts)))
 
 
+def test_templates_and_rival_groups_are_settled_without_meeting_in_pairs(spark, monkeypatch):
+    rng, template = random.Random(0), prose(1, 200)
+    rivals = [f"{template} {prose(seed, 45)}" for seed in (2, 3)]
+    texts = [edited(text, 1, rng) for text in rivals * 100]
+    texts += [f"{template} {prose(seed, 35 + seed % 30)}" for seed in range(100, 300)]
+    monkeypatch.delattr("chainsift.llm.near_duplicates._links_across_blocks")
+    classes = duplicate_classes(documents(spark, enumerate(texts)), Likeness(block_bytes=20_000))
+    assert tuples_of(classes) == exact_classes(dict(enumerate(texts)))
+
+
+def test_two_texts_that_collide_only_in_a_crowd_are_linked_across_blocks(spark):
+    # Each text has one near copy, and nearly all of them fall into the same few buckets.
+    template, rng = prose(1, 300), random.Random(0)
+    texts = [f"{template} {edited(prose(n // 2, 60), 1, rng)}" for n in range(10, 130)]
+    likeness = Likeness(bands=4, band_rows=1, block_bytes=12_000)
+    classes = duplicate_classes(documents(spark, enumerate(texts)), likeness)
+    assert tuples_of(classes) == [(number, number - number % 2) for number in range(120)]
+
+
 def test_the_threshold_itself_links_and_repeats_weigh(spark):
     words = [f"w{number}" for number in range(14)]
     texts = [words, words[:12], words[3:], ["x"] * 14, ["x"] * 12, ["X"] * 40, ["y", "z"], ["y"]]
