@@ -33,6 +33,10 @@ MAX_LANGUAGES = 500
 # This share of a language's probability is spread over all pieces, so that none is impossible.
 _SMOOTHING = 1e-3
 
+# The languages compete with a model under which all pieces are equally likely. It stands for
+# foreign text and noise, which so score low instead of passing for the least unlikely language.
+_FOREIGN_PRIOR = 0.01
+
 _LETTER = r"\p{L}"
 _CHUNK_BYTES = 12 << 20
 _LATTICE_CELLS = 1 << 19
@@ -93,14 +97,16 @@ class LanguageModel:
         lexicon = _lexicon(texts)
         parts = chunks(lexicon.words, _LATTICE_CELLS // len(self.languages))
         lattices = (Lattice(self.trie, words) for words in parts)
-        words = np.hstack([lattice.log_likelihoods(self.probabilities) for lattice in lattices])
-        scores = np.column_stack([lexicon.sum_per_text(row) for row in words]) + np.log(self.priors)
-        certainty = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        rivals = np.pad(self.probabilities, [(0, 0), (0, 1)], constant_values=1 / self.trie.size)
+        words = np.hstack([lattice.log_likelihoods(rivals) for lattice in lattices])
+        scores = np.column_stack([lexicon.sum_per_text(row) for row in words])
+        scores += np.log([*self.priors, _FOREIGN_PRIOR])
+        known = (scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))[:, :-1]
         has_letter = pc.match_substring_regex(texts, _LETTER)
-        likeliest = pa.array(self.languages).take(scores.argmax(axis=1))
+        likeliest = pa.array(self.languages).take(known.argmax(axis=1))
         return as_structs(
             lang_pred=pc.if_else(has_letter, likeliest, UNDETERMINED),
-            score=pc.if_else(has_letter, certainty, 0.0),
+            score=pc.if_else(has_letter, np.exp(known.max(axis=1)), 0.0),
         )
 
     def prediction(self, column: str = "text") -> Column:

@@ -76,6 +76,12 @@ def test_the_end_of_a_text_counts_as_much_as_its_start(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).collect() == [(1, "bb", 1.0)]
 
 
+def test_foreign_text_and_noise_are_rejected(spark, model):
+    texts = [prose(1), "Это совсем другой язык.", "xqz vvjx qqwyp zzxj", "Words of another tongue."]
+    kept = keep_identified(documents(spark, enumerate(texts)), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_odd_rows_teach_and_are_judged(spark):
     docs = odd_documents(spark)
     own = fit_languages(docs, load_pieces())
@@ -89,7 +95,8 @@ def test_odd_rows_teach_and_are_judged(spark):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     tied = fit_languages(docs, load_pieces())
-    assert tuples_of(identify_languages(docs, tied)) == [(1, "yy", 0.5), (2, "yy", 0.5)]
+    half = pytest.approx(0.5)
+    assert tuples_of(identify_languages(docs, tied)) == [(1, "yy", half), (2, "yy", half)]
     assert keep_identified(docs, tied).isEmpty()
 
 
