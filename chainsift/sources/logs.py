@@ -12,6 +12,7 @@ Nothing is renamed, overwritten or removed.
 import json
 import logging
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainsift.operators.keyed import earliest_per_key, latest_per_key, lookup
-from chainsift.operators.unions import union_all
 from chainsift.schemas import BIGINT, record
 from chainsift.sources.folders import Folder, length_of_series, materialize
 from chainsift.sources.formats import PARQUET, FileFormat
@@ -28,18 +28,27 @@ from chainsift.sources.literals import literal_table
 
 FOLD_EVERY = 16
 
+# A fold takes in an older one that is at most so many times as large, or tiny. So there are few
+# folds, and a row is rewritten only a few times.
+_GROWTH, _TINY_BYTES = 4, 1 << 20
+
 _START, _BATCH, _LIST = "start", "batch", "parts.json"
 
 _log = logging.getLogger(__name__)
 
 
 class _Part(NamedTuple):
-    """A folder with batches from ``first`` to ``last``, perhaps in ``buckets``, some ``empty``."""
+    """A folder with batches from ``first`` to ``last``.
+
+    Once it is listed, it also knows its ``size``, and either the ``span`` of its rows' times or its
+    number of ``buckets`` and the ``empty`` ones among them.
+    """
 
     first: int
     last: int
     path: str
     size: int | None = None
+    span: Sequence[int] | None = None
     buckets: int = 0
     empty: Sequence[int] = ()
 
@@ -54,7 +63,15 @@ class _Generation(NamedTuple):
         return self.listed + self.fresh
 
 
-class _Log:
+def _with_older(chosen: list[_Part], older: list[_Part]) -> list[_Part]:
+    for part in reversed(older):
+        if part.size > max(_GROWTH * sum(each.size for each in chosen), _TINY_BYTES):
+            break
+        chosen = [part, *chosen]
+    return chosen
+
+
+class _Log(ABC):
     """Keeps track of the parts. Subclasses say which of them are folded, and how."""
 
     def __init__(self, folder: Folder, schema: StructType, fold_every: int):
@@ -65,6 +82,12 @@ class _Log:
     def _below(self, folder: Folder) -> str:
         return folder.path.removeprefix(f"{self.folder.path}/")
 
+    def _files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return literal_table(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((self.folder / path).path for path in paths))
+
     def _generation(self) -> _Generation:
         number = length_of_series(lambda n: (self.folder / f"g{n}").has_commits())
         entries = (self.folder / f"g{number}").committed()
@@ -76,16 +99,21 @@ class _Log:
     def last_batch(self) -> int | None:
         return max((part.last for part in self._generation().parts), default=None)
 
+    @abstractmethod
     def _write_batch(self, rows: DataFrame, batch_id: int, target: Folder) -> None:
-        raise NotImplementedError
+        """Write a batch as a part."""
 
+    @abstractmethod
     def _write_fold(self, parts: Sequence[_Part], target: Folder) -> int:
         """Write the rows of the parts as one, and return its number of buckets."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _due_for_folding(self, generation: _Generation) -> list[_Part] | None:
         """The parts to fold if the next generation should start now."""
-        raise NotImplementedError
+
+    @abstractmethod
+    def _described(self, part: _Part) -> _Part:
+        """The part with what lets readers skip it, as it is listed."""
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         generation = self._generation()
@@ -101,14 +129,14 @@ class _Log:
         generation = generation._replace(fresh=sized)
         if (chosen := choose(generation)) is None:
             return
-        parts = [part for part in generation.parts if part not in chosen]
+        kept = [part for part in generation.listed if part not in chosen]
+        added = [part for part in generation.fresh if part not in chosen]
         with (self.folder / f"g{generation.number + 1}").committing(_START) as start:
             if chosen:
                 buckets = self._write_fold(chosen, rows := start / "rows")
-                empty = sorted(set(range(buckets)) - set(rows.numbers("bucket=")))
-                span = min(part.first for part in chosen), max(part.last for part in chosen)
-                parts.append(_Part(*span, self._below(rows), rows.size(), buckets, empty))
-            (start / _LIST).write_text(json.dumps(parts))
+                batches = min(part.first for part in chosen), max(part.last for part in chosen)
+                added.append(_Part(*batches, self._below(rows), rows.size(), buckets=buckets))
+            (start / _LIST).write_text(json.dumps([*kept, *map(self._described, added)]))
 
     def compact(self) -> None:
         """Fold everything now, whatever its size. Writers fold what is worthwhile by themselves."""
@@ -127,7 +155,11 @@ class _Log:
 
 
 class BatchLog(_Log):
-    """An append-only table. Parts of a useful size are never rewritten."""
+    """An append-only table. Parts of a useful size are never rewritten.
+
+    Files are kept apart by the columns ``partition_by``. If ``time`` names a column of whole
+    numbers, a read of a span of it opens only the parts that reach into that.
+    """
 
     _FILE_BYTES = 128 << 20
 
@@ -137,16 +169,22 @@ class BatchLog(_Log):
         schema: StructType,
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        time: str | None = None,
         fold_every: int = FOLD_EVERY,
     ):
         super().__init__(folder, schema, fold_every)
-        self._partition_by = partition_by
         self._options = file_format.write_options
+        self._time = time
+        # Spark finds partitions below one folder only. A copy in the files lets one scan read all.
+        self._copies = {name: f"_{name}" for name in partition_by}
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
-        rows.write.options(**self._options).partitionBy(*self._partition_by).parquet(target.path)
+        rows = rows.withColumns({copy: F.col(name) for name, copy in self._copies.items()})
+        rows.write.options(**self._options).partitionBy(*self._copies).parquet(target.path)
 
     def _write_batch(self, rows: DataFrame, batch_id: int, target: Folder) -> None:
+        if self._time:
+            rows = rows.sortWithinPartitions(*self._copies, self._time)
         self._write(rows.withColumn("_batch", F.lit(batch_id).cast(BIGINT)), target)
 
     def _write_fold(self, parts: Sequence[_Part], target: Folder) -> int:
@@ -155,18 +193,25 @@ class BatchLog(_Log):
         return 0
 
     def _due_for_folding(self, generation: _Generation) -> list[_Part] | None:
+        def small(parts: list[_Part]) -> list[_Part]:
+            return [part for part in parts if part.size < self._FILE_BYTES]
+
         if len(generation.fresh) < self._fold_every:
             return None
-        return [part for part in generation.parts if part.size < self._FILE_BYTES]
+        return _with_older(small(generation.fresh), small(generation.listed))
+
+    def _span(self, rows: DataFrame) -> tuple[int, int]:
+        """The first and the last time of the rows; without any, a span that holds none."""
+        first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
+        return (2**63 - 1, -(2**63)) if first is None else (first, last)
+
+    def _described(self, part: _Part) -> _Part:
+        return part._replace(span=self._span(self._scan([part]))) if self._time else part
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        spark, schema = self.folder.spark, record(self.schema, _batch=BIGINT)
-        paths = [(self.folder / part.path).path for part in parts]
-        if not paths:
-            return literal_table(spark, [], schema)
-        if self._partition_by:
-            return union_all(spark.read.schema(schema).parquet(path) for path in paths)
-        return spark.read.schema(schema).parquet(*paths)
+        schema = record(self.schema, _batch=BIGINT)
+        stored = record(**{self._copies.get(c.name, c.name): c.dataType for c in schema})
+        return self._files([part.path for part in parts], stored).toDF(*schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Like ``merge``, and return the batch as it is stored."""
@@ -175,33 +220,43 @@ class BatchLog(_Log):
         self._fold(self._due_for_folding)
         return stored
 
-    def append_unseen(
-        self, rows: DataFrame, batch_id: int, keys: Sequence[str], time: str
-    ) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Append those of ``rows`` whose keys no earlier batch holds, and return them as stored.
 
-        A key occurs once in ``rows``, and always with the same ``time``. Batches are sorted by it,
-        so Parquet statistics skip the stored rows outside the batch's span of it. This finds a copy
-        however late it comes, without streaming state that would grow forever.
+        A key occurs once in ``rows``, and always with the same time, so only the stored rows within
+        the batch's span are read. This finds a copy however late it comes, without streaming state
+        that would grow forever.
         """
         if self.last_batch() is not None:
-            rows, keys, earlier = materialize(rows), list(keys), self.read(before=batch_id)
-            first, last = rows.agg(F.min(time), F.max(time)).first()
+            rows, keys = materialize(rows), list(keys)
+            earlier = self.read(before=batch_id, during=self._span(rows))
             # A small batch is broadcast to the stored rows, which then aren't shuffled.
-            seen = earlier.where(F.col(time).between(first, last)).join(rows, keys, "left_semi")
-            rows = rows.join(seen, keys, "left_anti")
-        return self.append(rows.sortWithinPartitions(*self._partition_by, time), batch_id)
+            rows = rows.join(earlier.join(rows, keys, "left_semi"), keys, "left_anti")
+        return self.append(rows, batch_id)
 
-    def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those between two given ones."""
+    def read(
+        self,
+        after: int | None = None,
+        before: int | None = None,
+        during: tuple[int, int] | None = None,
+    ) -> DataFrame:
+        """All rows, or those between two batches, or those whose time lies ``during`` a span."""
         low = -math.inf if after is None else after + 1
         high = math.inf if before is None else before - 1
-        parts = [p for p in self._generation().parts if p.last >= low and p.first <= high]
+        first, last = during or (-math.inf, math.inf)
+        parts = [
+            part
+            for part in self._generation().parts
+            if part.last >= low and part.first <= high
+            if not part.span or (part.span[1] >= first and part.span[0] <= last)
+        ]
         rows = self._scan(parts)
         if any(part.first < low for part in parts):
             rows = rows.where(F.col("_batch") >= low)
         if any(part.last > high for part in parts):
             rows = rows.where(F.col("_batch") <= high)
+        if during:
+            rows = rows.where(F.col(self._time).between(first, last))
         return rows.select(*self.schema.names)
 
 
@@ -209,12 +264,15 @@ class KeyedLog(_Log):
     """A table that is looked up by ``key``, and in which ``combine`` settles the rows of one.
 
     ``combine`` must give the same whether or not some of its rows were combined before. A fold is
-    spread over buckets by the hash of the key, and sorted by the key. It takes in older folds of
-    about its own size, so there are few, and a row is rewritten a few times at most.
+    spread over buckets by the hash of the key, and sorted by the key. Batches are folded as soon
+    as they reach a few megabytes, so a lookup reads those and one bucket of each fold.
     """
 
-    _FRESH_BYTES, _GROWTH = 4 << 20, 4
-    _MAX_BUCKETS, _PUSHED_KEYS = 1 << 16, 1_000
+    _FRESH_BYTES = 4 << 20
+    _MAX_BUCKETS = 1 << 16
+
+    # Up to so many wanted keys are also pushed into the scan of their buckets.
+    _PUSHED_KEYS = 1_000
 
     def __init__(
         self,
@@ -247,14 +305,14 @@ class KeyedLog(_Log):
         return buckets
 
     def _due_for_folding(self, generation: _Generation) -> list[_Part] | None:
-        chosen, size = list(generation.fresh), sum(part.size for part in generation.fresh)
-        if len(chosen) < self._fold_every and size < self._FRESH_BYTES:
+        fresh = generation.fresh
+        if len(fresh) < self._fold_every and sum(part.size for part in fresh) < self._FRESH_BYTES:
             return None
-        for older in reversed(generation.listed):
-            if older.size > max(self._GROWTH * size, self._FRESH_BYTES):
-                break
-            chosen, size = [older, *chosen], size + older.size
-        return chosen
+        return _with_older(fresh, generation.listed)
+
+    def _described(self, part: _Part) -> _Part:
+        filled = (self.folder / part.path).numbers("bucket=")
+        return part._replace(empty=sorted(set(range(part.buckets)) - set(filled)))
 
     def _scan(self, parts: Sequence[_Part], hashes: Collection[int] | None = None) -> DataFrame:
         paths = []
@@ -264,10 +322,7 @@ class KeyedLog(_Log):
                 paths += [f"{part.path}/bucket={bucket}" for bucket in buckets]
             else:
                 paths.append(part.path)
-        if not paths:
-            return literal_table(self.folder.spark, [], self.schema)
-        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self.folder / path).path for path in paths))
+        return self._files(paths, self.schema)
 
     def _rows(self, wanted: DataFrame | None) -> DataFrame:
         parts = self._generation().parts

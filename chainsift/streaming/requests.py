@@ -166,13 +166,13 @@ def start_request_matching(
     as slim events, and each batch settles again the requests within reach of its span of time.
     """
     within = within_seconds * MICROS
-    events = BatchLog(store.root / "request_events", _EVENT)
+    events = BatchLog(store.root / "request_events", _EVENT, time="time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first, last = events.append(batch, batch_id).agg(F.min("time"), F.max("time")).first()
         if first is None:
             return
-        nearby = events.read().where(F.col("time").between(first - within, last + within))
+        nearby = events.read(during=(first - within, last + within))
         matches = _first_message_after(
             nearby.where(F.col("request_id").isNotNull() & (F.col("time") <= last)),
             nearby.where(F.col("record_offset").isNotNull()),

@@ -27,7 +27,7 @@ _RATING = record(
 def extracted_transactions(store: Store) -> BatchLog:
     """The running transaction extract: one row per chain and hash, kept apart by chain."""
     schema = pick(TABLES["chain_transactions"], EXTRACTED_FIELDS)
-    return BatchLog(store.root / "transactions", schema, partition_by=["chain_id"])
+    return BatchLog(store.root / "transactions", schema, ["chain_id"], time="block_timestamp")
 
 
 def start_transaction_extract(
@@ -43,7 +43,7 @@ def start_transaction_extract(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sent = listed_in(batch, "from_address", senders).distinct()
-        extract.append_unseen(sent, batch_id, ["chain_id", "hash"], time="block_timestamp")
+        extract.append_unseen(sent, batch_id, ["chain_id", "hash"])
 
     recent = successful_since(transactions, chains, cutoff)
     return start_batches(recent, store, "transaction_extract", trigger, handle)
@@ -59,7 +59,7 @@ def alerts(store: Store) -> BatchLog:
         value_wei=STRING,
         log_id=BIGINT,
     )
-    return BatchLog(store.root / "alerts", schema)
+    return BatchLog(store.root / "alerts", schema, time="block_timestamp")
 
 
 def _ratings(log: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def start_payment_alerts(
             .withColumns({"contract_address": F.col("address"), "log_id": F.col("rating.log_id")})
             .select(*raised.schema.names)
         )
-        raised.append_unseen(risky.distinct(), batch_id, ["hash"], time="block_timestamp")
+        raised.append_unseen(risky.distinct(), batch_id, ["hash"])
 
     paying = direct_payments(transactions).withColumnRenamed("receiver", "address")
     return start_batches(paying.drop("trace_index"), store, "payment_alerts", trigger, handle)

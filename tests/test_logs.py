@@ -27,10 +27,10 @@ def test_a_replayed_batch_is_logged_once(folder, frame):
 
 
 def test_a_copy_is_found_however_late_it_comes(folder, frame):
-    log = BatchLog(folder, SCHEMA, fold_every=2)
+    log = BatchLog(folder, SCHEMA, time="time", fold_every=2)
     batches = [[("a", 1)], [("b", 10**9)], [], [("a", 1), ("c", 1), ("b", 10**9)]]
     for batch_id, rows in enumerate(batches):
-        added = log.append_unseen(frame(*rows), batch_id, ["key"], "time")
+        added = log.append_unseen(frame(*rows), batch_id, ["key"])
     assert tuples_of(added) == [("c", 1)]
     assert tuples_of(log.read()) == [("a", 1), ("b", 10**9), ("c", 1)]
 
@@ -72,11 +72,13 @@ def test_what_a_reader_lists_and_opens_does_not_grow_with_the_batches(folder, fr
     assert sorted(time for _, time in tuples_of(table.read())) == [*range(13, 20)]
 
 
-def test_large_batches_are_never_rewritten(folder, frame, monkeypatch):
+def test_large_batches_are_never_rewritten_and_are_skipped_by_time(folder, frame, monkeypatch):
     monkeypatch.setattr(BatchLog, "_FILE_BYTES", 1)
-    log = BatchLog(folder, SCHEMA, fold_every=2)
+    log = BatchLog(folder, SCHEMA, time="time", fold_every=2)
     written = [log.append(frame(("a", n)), n).inputFiles()[0] for n in range(5)]
     assert sorted(log.read().inputFiles()) == written
+    recent = log.read(during=(3, 3))
+    assert (sorted(recent.inputFiles()), tuples_of(recent)) == (written[3:], [("a", 3)])
 
 
 def test_the_greatest_order_wins_across_folds_and_replays(folder, frame):

@@ -5,6 +5,7 @@ import pytest
 from chainsift.domain.messages import readable_messages
 from chainsift.errors import SetupError
 from chainsift.schemas import MESSAGE, TABLES, TOPIC_RECORD
+from chainsift.sources.folders import Folder
 from chainsift.sources.replay import Replay
 from chainsift.sources.tables import Source, Tables
 from chainsift.sources.topics import FolderTopic, from_kafka, to_kafka
@@ -76,6 +77,23 @@ def test_publications_follow_the_archive_in_order_and_once(spark, folder, tmp_pa
     assert list(by_offset.values()) == ["old", "a", "b", "b"]
 
 
+def test_a_publication_that_was_sent_in_part_is_completed_once(spark, folder, monkeypatch):
+    def move_one_file(file: Folder, target: Folder) -> None:
+        if not topic.read().isEmpty():
+            raise ConnectionError("storage is down")
+        move(file, target)
+
+    topic, move = FolderTopic(folder), Folder.move_to
+    messages = frame_of(spark, [{"address": str(n)} for n in range(9)], MESSAGE).repartition(3)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_to", move_one_file)
+        topic.publish(messages, "delivery")
+    assert 0 < topic.read().count() < 9
+    topic.publish(messages, "delivery")
+    sent = readable_messages(topic.read()).select("address")
+    assert tuples_of(sent) == tuples_of(messages.select("address"))
+
+
 def test_kafka_offsets_stay_unique_and_ordered_within_a_partition(spark):
     rows = [(offset, partition, at(0), b"{}") for offset in (0, 1, 2**40) for partition in (0, 5)]
     records = from_kafka(spark.createDataFrame(rows, ["offset", "partition", "timestamp", "value"]))
