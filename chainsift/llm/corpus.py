@@ -15,6 +15,11 @@ from chainsift.llm.kernels.arrays import chunks
 CHUNK_BYTES = 1 << 20
 TEXT_OVERHEAD = 1 << 10
 
+# Those that work on each different word once need less, and gain from seeing more text together.
+LEXICON_BYTES = 8 << 20
+
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
@@ -38,6 +43,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts cross into Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's usual batch of 10,000 documents is held several times over, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array],
     result: str,
@@ -48,6 +62,7 @@ def per_text(
 
     The kernel gets about ``chunk_bytes`` at a time, however large Spark's batches are.
     """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result)
     def apply_kernel(texts: pa.Array) -> pa.Array:

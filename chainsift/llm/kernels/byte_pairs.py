@@ -1,4 +1,4 @@
-"""Encoding texts with the tokenizers library, paying once for each different word of a chunk."""
+"""Encoding texts with the tokenizers library, paying once for each different word of a task."""
 
 import os
 from collections.abc import Iterable
@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from chainsift.llm.kernels.arrays import as_binaries, byte_view, offsets_of
@@ -18,6 +19,9 @@ _WHITE_SPACE_LEADS = [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]
 # A call of the library costs as much as a word, so words are handed over joined into phrases.
 _WORDS_PER_PHRASE = 128
 
+# A task remembers the ids of the words that it meets first, among them all the frequent ones.
+_REMEMBERED_BYTES = 6 << 20
+
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level tokenizer, where a space before a word begins a token."""
@@ -51,6 +55,7 @@ class TextEncoder:
         added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added)]] = False
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         # A task has one core.
@@ -62,7 +67,7 @@ class TextEncoder:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
         words = as_binaries(data, cuts).dictionary_encode()
-        ids, bounds = byte_view(self._encode_words(words.dictionary).take(words.indices))
+        ids, bounds = byte_view(self._recall_or_encode(words.dictionary).take(words.indices))
         return as_binaries(ids, bounds[np.searchsorted(cuts, offsets.astype(np.int32))])
 
     def _ids(self, texts: Iterable[str]) -> np.ndarray:
@@ -78,6 +83,18 @@ class TextEncoder:
         starts[offsets - 1] = False
         return starts
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known_words, words)
+        known = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = known
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(rows)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = byte_view(words)
         opens_phrase = ~self._word_starts(data, offsets)[offsets]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.errors import SetupError
-from chainsift.llm.corpus import per_text, tokenizer_file, whole_text
+from chainsift.llm.corpus import LEXICON_BYTES, limit_batches, per_text, tokenizer_file, whole_text
 from chainsift.llm.kernels.arrays import as_structs, byte_sizes, chunks, even_ranges
 from chainsift.llm.kernels.lattice import Lattice, PieceTrie
 from chainsift.llm.kernels.words import Lexicon
@@ -38,7 +38,6 @@ _SMOOTHING = 1e-3
 _FOREIGN_PRIOR = 0.01
 
 _LETTER = r"\p{L}"
-_CHUNK_BYTES = 12 << 20
 _LATTICE_CELLS = 1 << 19
 
 
@@ -65,7 +64,7 @@ def _per_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.R
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, rows in _per_language(batches):
-        for texts in chunks(rows["text"], _CHUNK_BYTES):
+        for texts in chunks(rows["text"], LEXICON_BYTES):
             words, numbers, *_ = _lexicon(texts)
             counts = np.bincount(numbers, minlength=len(words))
             lang = pa.repeat(pa.scalar(language, words.type), len(words))
@@ -117,7 +116,7 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        chunk_bytes = _CHUNK_BYTES // -(-len(self.languages) // 8)
+        chunk_bytes = LEXICON_BYTES // -(-len(self.languages) // 8)
         result = "struct<lang_pred: string, score: double>"
         return per_text(self._predict, result, column, chunk_bytes)
 
@@ -128,6 +127,7 @@ def fit_languages(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 2)
     The texts are read once, into a table of word counts. Each iteration is a pass over that table,
     of which only the expected uses of pieces are collected. Repeated rows count each time.
     """
+    limit_batches(docs.sparkSession)
     known = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     words = materialize(
         known.where(F.col("lang").isNotNull())

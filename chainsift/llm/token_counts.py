@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from chainsift.llm.corpus import per_text, tokenizer_file
+from chainsift.llm.corpus import LEXICON_BYTES, per_text, tokenizer_file
 from chainsift.llm.kernels.arrays import as_structs, byte_sizes
 from chainsift.llm.kernels.automaton import PieceAutomaton
 from chainsift.llm.kernels.words import Lexicon
@@ -16,7 +16,6 @@ from chainsift.llm.kernels.words import Lexicon
 VOCABULARY = "piece_bpe_32k.model"
 
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CHUNK_BYTES = 12 << 20
 
 
 def load_word_pieces(vocabulary: Path | str | None = None) -> tuple[list[str], list[str]]:
@@ -57,7 +56,7 @@ def piece_counts(automaton: PieceAutomaton, column: str = "text") -> Column:
     stuck is one unknown token. A null or blank text counts nothing.
     """
     result = "struct<n_words: bigint, n_tokens: bigint, n_unknown: bigint>"
-    return per_text(partial(_count, automaton), result, column, _CHUNK_BYTES)
+    return per_text(partial(_count, automaton), result, column, LEXICON_BYTES)
 
 
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:

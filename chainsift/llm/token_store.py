@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from chainsift.llm.corpus import per_text, tokenizer_file
+from chainsift.llm.corpus import LEXICON_BYTES, per_text, tokenizer_file
 from chainsift.llm.kernels.addressable import Level, encode_levels, read_levels
 from chainsift.llm.kernels.arrays import as_binaries, byte_view, even_ranges, offsets_of
 from chainsift.llm.kernels.byte_pairs import TextEncoder
@@ -39,9 +39,6 @@ _SEGMENTS = pa.schema(
     }
 )
 
-# The more text is encoded at once, the more of its words are repeats.
-_CHUNK_BYTES = 32 << 20
-
 # A read of single tokens fetches a row group, so these are kept small.
 _FILE_OPTIONS = {
     "compression": "none",
@@ -173,7 +170,7 @@ def write_token_store(
         docs.select(
             ranges.number().alias("shard"),
             F.col("doc_id").cast("bigint"),
-            per_text(encoder, "binary", chunk_bytes=_CHUNK_BYTES).alias("ids"),
+            per_text(encoder, "binary", chunk_bytes=LEXICON_BYTES).alias("ids"),
         )
         .repartitionById(len(ranges), "shard")
         .sortWithinPartitions("doc_id", "ids")
