@@ -5,6 +5,8 @@ but the last return rows of their input unchanged, further columns included. Eac
 as an empty one, and makes no rows of no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.llm.corpus import read_table
@@ -14,6 +16,7 @@ from chainsift.llm.mixing import mix
 from chainsift.llm.near_duplicates import drop_near_duplicates
 from chainsift.llm.recipes import document_tokens, pretraining_recipe
 from chainsift.llm.token_store import write_token_store
+from chainsift.session import build_session
 from chainsift.sources.folders import materialize
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for _, stage in selections:
         docs = materialize(stage(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the tables")
+    parser.add_argument("output", help="new folder for the token store")
+    args = parser.parse_args()
+    stored = run(build_session(), args.corpus, args.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
