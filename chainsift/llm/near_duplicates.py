@@ -13,17 +13,17 @@ So groups of copies, and texts that share a template, cost time in proportion to
 collision is ever passed over unless it is proven to be no link.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.llm.corpus import TEXT_OVERHEAD, per_text, whole_text
 from chainsift.llm.id_filter import split_by_ids
-from chainsift.llm.kernels.arrays import mix
+from chainsift.llm.kernels.arrays import distinct, mix
 from chainsift.llm.kernels.darts import WeightedSets
 from chainsift.llm.kernels.words import Words, not_space
 from chainsift.operators.graph import connected_components
@@ -37,7 +37,9 @@ _CHUNK_BYTES = 1 << 18
 _WEIGHT_STEP = 1.02
 
 _LINKS = "src bigint, dst bigint"
-_SHINGLES = "hub bigint, doc_id bigint, component bigint, shingle bigint, weight bigint"
+_CONTESTED = "hub bigint, block bigint, shingle array<bigint>"
+_HOLDERS = f"{_CONTESTED}, shard bigint, least array<bigint>, greatest array<bigint>"
+_REACHES = "hub bigint, doc_id bigint, weight double, reach double"
 
 
 @dataclass(frozen=True)
@@ -82,18 +84,50 @@ class Likeness:
             join_similar(guest)
         return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
 
-    def shingles_beside_hub(self, cell: pa.Table) -> pa.Table:
-        """Each member's shingles with their weights. All that the hub has count as shingle 0."""
-        elements, weights, owner = self._shingles(cell["text"].combine_chunks())
-        is_hub = cell["doc_id"].to_numpy() == cell["hub"].to_numpy()
-        own = ~np.isin(elements, elements[is_hub[owner]])
-        like_hub = np.bincount(owner, weights * ~own).astype(np.int64)
-        members = cell.select(["hub", "doc_id", "component"])
-        return (
-            members.take(np.append(owner[own], np.arange(len(cell))))
-            .append_column("shingle", [np.append(elements[own].view(np.int64), 0 * like_hub)])
-            .append_column("weight", [np.append(weights[own], like_hub)])
+    def holders(self, block: pa.Table) -> pa.Table:
+        """A block's different shingles with their least and greatest component, listed by shard."""
+        elements, _, owner = self._shingles(block["text"].combine_chunks())
+        shards = elements % block["blocks"][0].as_py()
+        held = (
+            block.select(["hub", "block", "component"])
+            .take(owner)
+            .append_column("shard", [shards.view(np.int64)])
+            .append_column("shingle", [elements.view(np.int64)])
+            .group_by(["hub", "block", "shard", "shingle"], use_threads=False)
+            .aggregate([("component", "min"), ("component", "max")])
+            .rename_columns({"component_min": "least", "component_max": "greatest"})
         )
+        return _listed(held, ["hub", "block", "shard"])
+
+    def reaches(self, block: pa.Table, contested: pa.Table) -> pa.Table:
+        """Each member's ``weight``, and its ``reach``: the most that a partner could weigh.
+
+        A text of another component has at most the member's contested shingles in common with it.
+        """
+        elements, weights, owner = self._shingles(block["text"].combine_chunks())
+        is_contested = np.isin(elements.view(np.int64), pc.list_flatten(contested["shingle"]))
+        weight, shared = np.bincount(owner, weights), np.bincount(owner, weights * is_contested)
+        reach = np.ceil(shared / self.threshold) + shared - weight
+        members = block.select(["hub", "doc_id"])
+        return members.append_column("weight", [weight]).append_column("reach", [reach])
+
+
+def _listed(rows: pa.Table, keys: list[str]) -> pa.Table:
+    """One row per key, with the values of each other column in a list."""
+    lists = {f"{name}_list": name for name in rows.column_names if name not in keys}
+    grouped = rows.group_by(keys, use_threads=False)
+    return grouped.aggregate([(name, "list") for name in lists.values()]).rename_columns(lists)
+
+
+def _contested(shard: pa.Table) -> pa.Table:
+    """For each block, those of its shingles in a shard that several components hold."""
+    held = {name: pc.list_flatten(shard[name]) for name in ("shingle", "least", "greatest")}
+    numbers, places = distinct(held["shingle"].to_numpy())
+    least, greatest = held["least"].to_numpy(), held["greatest"].to_numpy()
+    several = np.bincount(numbers, (least != greatest) | (least != least[places][numbers])) > 0
+    blocks = shard.select(["hub", "block"]).take(pc.list_parent_indices(shard["shingle"]))
+    found = blocks.append_column("shingle", held["shingle"]).filter(several[numbers])
+    return _listed(found, ["hub", "block"])
 
 
 def _digest() -> Column:
@@ -144,40 +178,31 @@ def _dealt(members: DataFrame, blocks: str, everywhere: Column) -> DataFrame:
     return members.withColumn(blocks, F.explode(F.when(everywhere, every).otherwise(own)))
 
 
-def _per_block(members: DataFrame, work: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
-    """What ``work`` makes of each ``block`` of a circle together with its hub."""
-    cells = _dealt(members, "block", F.col("doc_id") == F.col("hub"))
-    return cells.groupBy("hub", "block").applyInArrow(lambda cell: work(cell), result)
-
-
 def _in_divided_circles(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of circles with several components. A ``guest`` isn't in that of its hub."""
     placed = members.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     home = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("component"))).alias("home")
-    divided = placed.groupBy("hub").agg(home, _several_components()).where("several")
+    several = (F.min("component") != F.max("component")).alias("several")
+    divided = placed.groupBy("hub").agg(home, several).where("several")
     marked = lookup(placed, divided, ["hub"], "inner")
     return marked.select(*placed.columns, (F.col("component") != F.col("home")).alias("guest"))
 
 
-def _several_components() -> Column:
-    return (F.min("component") != F.max("component")).alias("several")
-
-
 def _within_reach(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that might be similar to one of another component.
+    """The members that might be similar to one of another component: each in the other's reach.
 
-    Two such texts have at most the weight in common that either shares with other components. That
-    bounds how heavy a partner each can have, its ``reach``, and each must be within the other's.
+    A circle's shingles are counted in as many shards as it has blocks. A block sends each of its
+    shingles once, however many members hold it.
     """
-    shingles = materialize(_per_block(members, likeness.shingles_beside_hub, _SHINGLES))
-    holders = shingles.groupBy("hub", "shingle").agg(_several_components()).where("several")
-    shared = F.sum(F.col("weight") * F.col("several").isNotNull().cast("int"))
-    reach = F.ceil(shared / likeness.threshold) + shared - F.sum("weight")
+    dealt = _dealt(members.withColumn("blocks", F.col("block")), "block", F.lit(False))
+    blocks = dealt.groupBy("hub", "block")
+    holders = blocks.applyInArrow(lambda block: likeness.holders(block), _HOLDERS)
+    contested = holders.groupBy("hub", "shard").applyInArrow(_contested, _CONTESTED)
     bounds = materialize(
-        lookup(shingles, holders, ["hub", "shingle"])
-        .groupBy("hub", "doc_id")
-        .agg(F.sum("weight").alias("weight"), reach.alias("reach"))
+        blocks.cogroup(contested.groupBy("hub", "block")).applyInArrow(
+            lambda block, found: likeness.reaches(block, found), _REACHES
+        )
     )
     partners = (
         bounds.groupBy("hub", F.floor(F.log(_WEIGHT_STEP, "weight")))
@@ -211,7 +236,8 @@ def _components(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``vertex`` that is similar to another member of a circle, with its ``component``."""
     blocks = _block_counts(members, "block", likeness).where(F.col("block") > 1)
     sized = lookup(members, blocks, ["hub"]).fillna({"block": 1}).withColumn("guest", F.lit(True))
-    components = connected_components(_per_block(sized, likeness.links, _LINKS))
+    cells = _dealt(sized, "block", F.col("doc_id") == F.col("hub")).groupBy("hub", "block")
+    components = connected_components(cells.applyInArrow(lambda c: likeness.links(c), _LINKS))
 
     left = materialize(_in_divided_circles(lookup(members, blocks, ["hub"], "inner"), components))
     if not left.isEmpty():
