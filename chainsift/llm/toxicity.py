@@ -101,11 +101,15 @@ def _choose_features(drawn: DataFrame) -> pa.Table:
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
     clean, toxic = F.col("clean"), F.col("toxic")
-    all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum(clean), F.sum(toxic)).first())
+    totals = counts.agg(F.count("*"), F.sum(clean), F.sum(toxic)).first()
+    features, all_clean, all_toxic = (total or 1 for total in totals)
+    # Without this bar, every partition would send its own most frequent features to the final sort.
+    (frequent,) = counts.agg(F.percentile(clean + toxic, max(1 - _FEATURES / features, 0))).first()
     at_least = (toxic - _DOUBT * F.sqrt(toxic)) / all_toxic
     at_most = (clean + _DOUBT * F.sqrt(clean) + _DOUBT**2 / 2) / all_clean
     return (
         counts.withColumn("evidence", F.log(F.greatest(at_least / at_most, F.lit(1.0))))
+        .where((F.col("evidence") > 0) | (clean + toxic >= frequent))
         .orderBy(F.desc("evidence"), F.desc(clean + toxic), "feature")
         .limit(_FEATURES)
         .toArrow()
