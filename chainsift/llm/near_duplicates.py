@@ -68,21 +68,21 @@ class Likeness:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.bands, keys.view(np.int64))
 
     def links(self, cell: pa.Table) -> pa.Table:
-        """Links that span what is similar to the hub, or to a ``guest`` that isn't, in one task."""
-        ids = cell["doc_id"].to_numpy()
+        """Link the components of what is similar to the hub, or to a ``guest`` that isn't."""
+        components = cell["component"].to_numpy()
         similarities = self._shingles(cell["text"].combine_chunks()).comparer()
-        roots, guests = ids.copy(), cell["guest"].to_numpy()
+        roots, guests = components.copy(), cell["guest"].to_numpy()
 
         def join_similar(member: int) -> np.ndarray:
             similar = similarities(member) >= self.threshold
             roots[np.isin(roots, roots[similar])] = roots[similar].min()
             return similar
 
-        for hub in np.flatnonzero(ids == cell["hub"].to_numpy()):
+        for hub in np.flatnonzero(pc.equal(cell["doc_id"], cell["hub"])):
             guests = guests & ~join_similar(hub)
         for guest in np.flatnonzero(guests):
             join_similar(guest)
-        return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
+        return pa.table({"src": components, "dst": roots}).filter(components != roots)
 
     def holders(self, block: pa.Table) -> pa.Table:
         """A block's different shingles with their least and greatest component, listed by shard."""
@@ -235,7 +235,8 @@ def _links_across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _components(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``vertex`` that is similar to another member of a circle, with its ``component``."""
     blocks = _block_counts(members, "block", likeness).where(F.col("block") > 1)
-    sized = lookup(members, blocks, ["hub"]).fillna({"block": 1}).withColumn("guest", F.lit(True))
+    apart = members.withColumns({"component": F.col("doc_id"), "guest": F.lit(True)})
+    sized = lookup(apart, blocks, ["hub"]).fillna({"block": 1})
     cells = _dealt(sized, "block", F.col("doc_id") == F.col("hub")).groupBy("hub", "block")
     components = connected_components(cells.applyInArrow(lambda c: likeness.links(c), _LINKS))
 
@@ -244,7 +245,10 @@ def _components(members: DataFrame, likeness: Likeness) -> DataFrame:
         left = materialize(_within_reach(left, likeness))
     if left.where("guest").isEmpty():
         return components
-    return connected_components(_links_across_blocks(left, likeness).union(components))
+    mergers = connected_components(_links_across_blocks(left, likeness))
+    moved = lookup(components, mergers.toDF("component", "merged"), ["component"])
+    moved = moved.select("vertex", F.coalesce("merged", "component").alias("component"))
+    return materialize(moved.union(mergers.join(components, "vertex", "left_anti")))
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
