@@ -1,10 +1,11 @@
 """The bounded sample of labelled documents that a classifier learns from."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.llm.corpus import whole_text
@@ -52,13 +53,14 @@ class Sampling:
 
     def fetch(self, drawn: DataFrame) -> tuple[pa.Array, np.ndarray]:
         """The different texts and labels, shuffled, of the first drawn documents that fit."""
-        so_far = F.sum("size").over(Window.partitionBy("label").orderBy("lot"))
-        fitting = (
-            drawn.where(F.col("size") <= self.text_bytes)
-            .select("lot", so_far.alias("so_far"))
-            .where(F.col("so_far") <= self.text_bytes)
-        )
-        rows = drawn.join(F.broadcast(fitting), "lot").select("text", "label").toArrow()
+        drawn = drawn.where(F.col("size") <= self.text_bytes)
+        used, last_lots = Counter(), {}
+        for lot, label, size in sorted(drawn.select("lot", "label", "size").collect()):
+            used[label] += size
+            if used[label] <= self.text_bytes:
+                last_lots[label] = lot
+        fits = F.col("lot") <= F.lit([last_lots.get(label) for label in _LABELS])[F.col("label")]
+        rows = drawn.where(fits).select("text", "label").toArrow()
         rows = rows.group_by(["text", "label"]).aggregate([])
         rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
         rows = rows.take(np.random.default_rng(self.seed).permutation(len(rows)))
