@@ -173,7 +173,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     ``items`` has ``item_id``, ``question`` and ``answer``. A null part is empty and has a null
     overlap, and repeated items count once. The result has ``doc_id``, ``item_id``, ``score``,
     ``question_overlap`` and ``answer_overlap``. Repeated documents are reported each time, and null
-    or empty texts never.
+    or empty texts never. Every passage of a very long text is searched; of two with the same score,
+    that with more overlap counts. Null ids are reported as they are, further columns are ignored,
+    and either table being empty gives no rows.
     """
     return union_all(
         [

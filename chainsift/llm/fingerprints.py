@@ -89,7 +89,11 @@ def to_hex(lanes: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Every row with the ``fingerprint`` of its text, which replaces a column of that name."""
+    """Every row with the ``fingerprint`` of its text, which replaces a column of that name.
+
+    Null and empty texts get all zeros, and every paragraph of a very long one counts. Repeated rows
+    stay, with equal fingerprints. No other column is read or changed, and no rows give no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint(whole_text()))
 
 

@@ -154,7 +154,11 @@ def fit_languages(docs: DataFrame, pieces: Sequence[bytes], iterations: int = 2)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``doc_id`` and the model's ``prediction`` for every row, with no shuffle."""
+    """The ``doc_id`` and the model's ``prediction`` for every row, with no shuffle.
+
+    Rows with null or repeated ids are judged like any other, and texts of any length whole.
+    Further columns, ``lang`` among them, are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", model.prediction().alias("found")).select("doc_id", "found.*")
 
 

@@ -143,7 +143,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     The result depends on the ids and the seed, not on partitioning. Rows of a leaf that share an
     id, or have none, share a lot and are taken together. A document without tokens is taken like
     any other, unless its leaf has no tokens at all. If the corpus can't supply the mixture, every
-    leaf gives all it may.
+    leaf gives all it may. No document is cut, so a very long one may take its leaf past its budget.
+    Further columns stay inside ``document`` whatever their names, and no rows give no rows.
     """
     placed = docs.select(F.struct("*").alias("document"), recipe.path(), "doc_id")
     once_more = F.coalesce(recipe.lot() <= F.col("cut_off"), F.lit(False))

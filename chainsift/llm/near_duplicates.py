@@ -10,7 +10,8 @@
    members share too little with other classes to reach any. The others meet block by block.
 
 So groups of copies, and texts that share a template, cost time in proportion to their number. No
-collision is ever passed over unless it is proven to be no link.
+collision is ever passed over unless it is proven to be no link. Only the last step can be
+quadratic: for a crowd of texts that are nearly similar and have nothing of their own.
 """
 
 from dataclasses import dataclass
@@ -256,7 +257,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
     Null, empty and blank texts are copies of each other. Ids name documents, so rows that share one
     are one document, which is compared by the least of their texts. A row without an id only
-    takes on the class of its exact copies, and a null class if none of them has an id.
+    takes on the class of its exact copies, and a null class if none of them has an id. Texts of any
+    length are compared whole. Further columns are ignored, and no rows give no rows.
     """
     originals = _originals(docs, likeness)
     components = _components(_with_texts(_circles(originals), docs), likeness)

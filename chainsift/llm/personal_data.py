@@ -188,5 +188,9 @@ def personal_spans(text: Column, kinds: Sequence[Kind] = KINDS, min_score: float
 def find_personal_data(
     docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5
 ) -> DataFrame:
-    """The ``doc_id`` and the ``personal_spans`` of every row, repeated or not, as ``spans``."""
+    """The ``doc_id`` and the ``personal_spans`` of every row, as ``spans``.
+
+    A null or empty text has none, and a very long one is searched to its end. Rows with null or
+    repeated ids are searched like any other. Further columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", personal_spans(whole_text(), kinds, min_score).alias("spans"))

@@ -159,7 +159,11 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The ``doc_id`` and ``score`` of every row, with no shuffle. Null and blank texts get 0."""
+    """The ``doc_id`` and ``score`` of every row, with no shuffle.
+
+    Null and blank texts get 0, and a very long one is a single chain. Rows with null or repeated
+    ids are scored like any other. Further columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 

@@ -8,11 +8,11 @@ from chainsift.llm.token_counts import load_automaton, piece_counts
 
 # The curated sources by domain. Any other source is web text.
 CURATED_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "wikis": ("src1", "src2", "src3"),
     "books": ("src4", "src5"),
     "forums": ("src6", "src7", "src8", "src9"),
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.2, "books": 0.15, "forums": 0.1}
+DOMAIN_WEIGHTS = {"web": 0.55, "wikis": 0.2, "books": 0.15, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 3.0}
 
 

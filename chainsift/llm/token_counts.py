@@ -60,6 +60,10 @@ def piece_counts(automaton: PieceAutomaton, column: str = "text") -> Column:
 
 
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
-    """The ``doc_id`` and the ``piece_counts`` of every row, repeated or not, with no shuffle."""
+    """The ``doc_id`` and the ``piece_counts`` of every row, with no shuffle.
+
+    Rows with null or repeated ids are counted like any other, and texts of any length whole.
+    Further columns are ignored, and no rows give no rows.
+    """
     counted = docs.select("doc_id", piece_counts(automaton).alias("counts"))
     return counted.select("doc_id", "counts.*")

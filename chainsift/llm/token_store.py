@@ -159,7 +159,8 @@ def write_token_store(
     shuffle partition, and only the ids are shuffled to them.
 
     A null or empty text is the end id alone. Null ids come first. Rows with one id are all stored,
-    in the order of their encoded bytes. No rows make an empty store.
+    in the order of their encoded bytes. A text is never cut, so a very long one makes a long
+    segment. Further columns are ignored, and no rows make an empty store.
     """
     spark = docs.sparkSession
     folder = output_folder(spark, path).path

@@ -244,5 +244,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The ``doc_id`` and the ``score`` of every row, with no shuffle. Texts without words get 0."""
+    """The ``doc_id`` and the ``score`` of every row, with no shuffle.
+
+    Texts that are null or have no word get 0, and every window of a very long one counts. Rows with
+    null or repeated ids are scored like any other. Further columns are ignored, and no rows give no
+    rows.
+    """
     return docs.select("doc_id", model.score().alias("score"))
