@@ -67,8 +67,8 @@ def test_contracts_that_differ_only_in_constants_are_one_family(spark, tmp_path)
     codes = ["0x60aa55", "0x60AA55", "0x61bbcc55", "0x60aa56"]
     contracts = [{"contract_id": f"c{i}", "bytecode": code} for i, code in enumerate(codes)]
     families = code_families(spark, write_tables(tmp_path, smart_contracts=contracts))
-    assert rows_of(families.select("contracts", "variants", "example_id")) == [
-        {"contracts": 3, "variants": 2, "example_id": "c0"}
+    assert rows_of(families.select("contracts", "variants", "contract_id").sort("contract_id")) == [
+        {"contracts": 3, "variants": 2, "contract_id": member} for member in ("c0", "c1", "c2")
     ]
 
 
