@@ -66,6 +66,9 @@ def per_text(
 
     @F.arrow_udf(result)
     def apply_kernel(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(kernel, chunks(texts, chunk_bytes, TEXT_OVERHEAD))))
+        results = pa.concat_arrays(list(map(kernel, chunks(texts, chunk_bytes, TEXT_OVERHEAD))))
+        # Arrow would keep what it has freed, where NumPy and the next kernel can't use it.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return apply_kernel(whole_text(column))
