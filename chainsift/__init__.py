@@ -1,3 +1,3 @@
 """Extract chain data and flag risky smart contracts with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -118,7 +118,7 @@ class _Log(ABC):
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         generation = self._generation()
         if any(part.last >= batch_id for part in generation.parts):
-            _log.debug("%s holds batch %d already", self.folder.path, batch_id)
+            _log.info("%s holds batch %d already", self.folder.path, batch_id)
             return
         with (self.folder / f"g{generation.number}").committing(f"{_BATCH}{batch_id}") as target:
             self._write_batch(rows.select(*self.schema.names), batch_id, target)
