@@ -33,11 +33,17 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and all(token.content.isascii() and not set(" ,.") & set(token.content) for token in added)
         and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where a comma or full stop follows a small letter, and so begins a token."""
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+
+
 class TextEncoder:
     """Gives each text's ids, exactly the library's, as one binary of ``dtype`` numbers."""
 
@@ -64,7 +70,7 @@ class TextEncoder:
             return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()])
         data, offsets = byte_view(texts)
         cuts = self._word_starts(data, offsets)
-        cuts[offsets] = True
+        cuts[offsets] = cuts[_word_ends(data)] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
         words = as_binaries(data, cuts).dictionary_encode()
         ids, bounds = byte_view(self._recall_or_encode(words.dictionary).take(words.indices))

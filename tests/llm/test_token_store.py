@@ -17,7 +17,7 @@ from chainsift.llm.token_store import TOKENIZER, TokenStore, write_token_store
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, read_rows
 from tests.support import final_plan, tuples_of
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0 　aé日😀7.<'", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0 　aé日😀7.,<'", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
