@@ -1,11 +1,13 @@
 """Strict decoding, and encoding, of the JSON payloads of the contract topic."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from chainsift.schemas import BOOLEAN, MESSAGE, MESSAGE_ENTRY, STRING, pick, record
 
@@ -21,6 +23,18 @@ _STRICT_JSON = {
 # A JSON key that no payload holds, because no sender can guess it.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
+# A number that Spark's parser would round or respell: one with a fraction or an exponent.
+_EXPONENT = "[eE][+-]?[0-9]++"
+_INEXACT = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?|{_EXPONENT})"
+
+# The strings, other words and punctuation up to the next such number, and then that number.
+_UP_TO_INEXACT = rf'\G((?:"(?:[^"\\]+|\\.)*+"|[^-+.\w"]+|(?!{_INEXACT})[-+.\w]+)*+)({_INEXACT})'
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
 
 def _parse_flawless(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is exactly one JSON object that fits ``schema``, else null.
@@ -37,8 +51,33 @@ def _parse_flawless(text: Column, schema: StructType) -> Column:
         intact = parsed["fault"].isNull() & F.get(items, 1)[_SEAL]
         return F.when(intact, F.get(items, 0).dropFields(_SEAL))
 
-    # A one-element ``transform`` binds the parsed value, so that it is computed once.
-    return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), unwrap)[0]
+    return _let(F.from_json(wrapped, envelope, _STRICT_JSON), unwrap)
+
+
+def _parse_object(text: Column, schema: StructType) -> Column:
+    """Like ``_parse_flawless``, but a field that doesn't fit is null while the others hold."""
+    is_object = _parse_flawless(text, message_fields("address")).isNotNull()
+    salvaged = F.when(is_object, F.from_json(text, schema, _STRICT_JSON))
+    return F.coalesce(_parse_flawless(text, schema), salvaged)
+
+
+def _may_be_respelled(message: Column, field: StructField) -> Column:
+    """Whether a parsed field could hold a double in the parser's spelling. Hex and digits can't."""
+    text = message[field.name].cast("string")
+    if isinstance(field.dataType, ArrayType):
+        return text.contains(".") | text.contains("Infinity")
+    return text.rlike(r'^(?:-?[0-9]+\.|"?-?Infinity|[\[{])')
+
+
+def _parse_verbatim(text: Column, schema: StructType) -> Column:
+    """A valid JSON object as a struct whose numbers are as they were written.
+
+    Inexact numbers pass the parser as sealed strings. The seals come off afterwards, together with
+    the quotes where the number is part of a list or an object that is kept as text.
+    """
+    sealed = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{_SEAL}$2"')
+    all_text = F.to_json(F.from_json(sealed, schema, _STRICT_JSON))
+    return F.from_json(F.regexp_replace(all_text, rf'\\"{_SEAL}([^\\]*)\\"|{_SEAL}', "$1"), schema)
 
 
 def message_fields(*names: str, entry: Sequence[str] = tuple(MESSAGE_ENTRY.names)) -> StructType:
@@ -50,14 +89,17 @@ def message_fields(*names: str, entry: Sequence[str] = tuple(MESSAGE_ENTRY.names
 def parse_message(payload: Column, schema: StructType = MESSAGE) -> Column:
     """The message as a struct; null unless the payload is one complete JSON object in UTF-8.
 
-    Unknown keys are ignored, missing ones are null, and a number where text is due becomes its
-    digits. A list of the wrong shape is null while the other fields hold. Only such messages, and
-    unreadable ones, are parsed more than once.
+    Unknown keys are ignored, missing ones are null, and a number where text is due stays as it was
+    written. A list of the wrong shape is null while the other fields hold. Only such messages,
+    unreadable ones and those that seem to hold a fraction are parsed more than once.
     """
     text = payload.cast("string")
-    is_object = _parse_flawless(text, message_fields("address")).isNotNull()
-    salvaged = F.when(is_object, F.from_json(text, schema, _STRICT_JSON))
-    return F.when(F.is_valid_utf8(text), F.coalesce(_parse_flawless(text, schema), salvaged))
+
+    def exact(message: Column) -> Column:
+        in_doubt = reduce(or_, (_may_be_respelled(message, field) for field in schema))
+        return F.when(in_doubt, _parse_verbatim(text, schema)).otherwise(message)
+
+    return F.when(F.is_valid_utf8(text), _let(_parse_object(text, schema), exact))
 
 
 def message_payload() -> Column:

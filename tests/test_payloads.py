@@ -60,6 +60,31 @@ def test_a_number_keeps_every_digit(spark):
     assert message["supply"] == str(2**256)
 
 
+def test_a_number_with_a_fraction_or_an_exponent_stays_as_written(spark):
+    numbers = ["1e30", "1E+2", "-2.50e-07", "0.10", "-0.0", "1e999", "-1e999", f"{2**256}.0"]
+    texts = [*numbers, *(f'[{number},{{"value":{number}}},"{number}"]' for number in numbers)]
+    supplies = [f'{{"itx":{text},"supply":{text}}}'.encode() for text in texts]
+    values = [f'{{"tx":[null,{{}},{{"value": {text} }}]}}'.encode() for text in texts]
+    blank = dict.fromkeys(MESSAGE.names)
+    assert evaluate(spark, supplies + values, parse_message) == [
+        *(blank | {"supply": text} for text in texts),
+        *(blank | {"tx": [None, ENTRY, ENTRY | {"value": text}]} for text in texts),
+    ]
+
+
+def test_numbers_within_strings_are_left_alone(spark):
+    texts = ["a:1.50,", '":1.50}', "\\", '\\":[1e3]', '"\\' * 200_000]
+    payloads = [f'{{"address":{json.dumps(text)},"supply":1.50}}'.encode() for text in texts]
+    messages = evaluate(spark, payloads, parse_message)
+    assert [(m["address"], m["supply"]) for m in messages] == [(text, "1.50") for text in texts]
+
+
+def test_malformed_numbers_make_a_payload_unreadable(spark):
+    numbers = ["01.5", "+1.5", "--1.5", ".5", "1.", "1e", "1.5.5", "1.5 2.5", '"a"1.5', "{1.5:1}"]
+    payloads = [f'{{"supply":{number}}}'.encode() for number in numbers]
+    assert evaluate(spark, payloads, parse_message) == [None] * len(numbers)
+
+
 def test_messages_survive_the_round_trip(spark):
     messages = [
         dict.fromkeys(MESSAGE.names, text) | {"tx": [ENTRY | {"input": text}, None], "itx": []}
