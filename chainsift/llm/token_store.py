@@ -13,12 +13,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from chainsift.llm.corpus import LEXICON_BYTES, per_text, tokenizer_file
+from chainsift.llm.corpus import LEXICON_BYTES, limit_batches, per_text, tokenizer_file
 from chainsift.llm.kernels.addressable import Level, encode_levels, read_levels
 from chainsift.llm.kernels.arrays import as_binaries, byte_view, even_ranges, offsets_of
 from chainsift.llm.kernels.byte_pairs import TextEncoder
@@ -47,6 +47,9 @@ _FILE_OPTIONS = {
     "parquet.page.size.row.check.min": "8",
 }
 
+# Wanted positions meet their segments by pages of 65,536 tokens, which bounds every group.
+_PAGE_BITS = 16
+
 
 def _segments(
     batches: Iterable[pa.RecordBatch], dtype: np.dtype, end_id: int, segment_tokens: int
@@ -93,19 +96,40 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _tokens(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment, levels in _opened(batches):
-        start = segment["start"]
-        first, last = np.searchsorted(wanted, [start, start + segment["end"] - segment["begin"]])
-        positions = wanted[first:last]
-        tokens = read_levels(levels, positions - start)
+        positions = np.array(segment["positions"], np.int64)
+        tokens = read_levels(levels, positions - segment["start"])
         yield pa.record_batch({"position": positions, "token_id": tokens})
 
 
+def _page(position: Column) -> Column:
+    return F.shiftright(position, _PAGE_BITS)
+
+
+def _gather(segments: DataFrame, positions: DataFrame) -> DataFrame:
+    """Find each position's segment by its bounds alone, and only then fetch that one's codes."""
+    position, first = F.col("position").cast("bigint"), F.col("start")
+    last = first + F.col("end") - F.col("begin") - 1
+    pages = positions.groupBy(_page(position).alias("page")).agg(
+        F.collect_set(position).alias("positions")
+    )
+    own = F.filter("positions", lambda wanted: wanted.between(first, last)).alias("positions")
+    requests = (
+        segments.withColumn("page", F.explode(F.sequence(_page(first), _page(last))))
+        .join(pages, "page")
+        .select("shard", "begin", own)
+        .where(F.size("positions") > 0)
+    )
+    opened = segments.join(requests, ["shard", "begin"]).select("start", "levels", "positions")
+    return opened.mapInArrow(_tokens, "position bigint, token_id bigint")
+
+
 class TokenStore:
     """Reads the store in the folder ``path``. Positions count the tokens of the corpus from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
+        limit_batches(spark)
         self.path = path
         self._shards = spark.read.parquet(f"{path}/shards")
         self._segments = (
@@ -135,13 +159,21 @@ class TokenStore:
         wanted = sorted({int(position) for position in positions if shards and position >= 0})
         homes = [shards[bisect_right(shards, (position, np.inf)) - 1] for position in wanted]
         places = [position - start for position, (start, _) in zip(wanted, homes)]
-        return self._segments.where(
+        nearby = self._segments.where(
             F.col("shard").isin({shard for _, shard in homes})
             & (F.col("end") > min(places, default=0))
             & (F.col("begin") <= max(places, default=0))
-        ).mapInArrow(
-            partial(_tokens, wanted=np.array(wanted, np.int64)), "position bigint, token_id bigint"
         )
+        table = pa.table({"position": pa.array(wanted, pa.int64())})
+        return _gather(nearby, nearby.sparkSession.createDataFrame(table))
+
+    def gather(self, positions: DataFrame) -> DataFrame:
+        """Like ``tokens_at``, for a table of any size with a column ``position``.
+
+        Null positions and those outside the corpus give no row, and repeated ones give one.
+        Further columns are ignored.
+        """
+        return _gather(self._segments, positions)
 
 
 def write_token_store(

@@ -95,6 +95,19 @@ def test_single_tokens_are_read_across_shards_and_segments(spark, folder, name):
     assert spark.read.parquet(f"{folder.path}/shards").count() == 4
 
 
+def test_a_table_of_positions_is_read_across_pages_whatever_it_repeats(spark, library):
+    rows = [(number, prose(number, 60_000 if number == 50 else 300)) for number in range(100)]
+    store = write_token_store(documents(spark, rows), shards=3, segment_tokens=5_000)
+    corpus = [token for _, text in rows for token in (*ids_of(library, text), 0)]
+    assert len(corpus) > 3 << 16
+
+    spaced = spark.range(-6, len(corpus) + 9, 3).toDF("position")
+    hot = spark.range(200_000).selectExpr("IF(id % 9 = 0, NULL, 3) AS position")
+    wanted = spaced.union(hot).selectExpr("*", "1 AS start", "2 AS page", "3 AS positions")
+    assert tuples_of(store.gather(wanted)) == list(enumerate(corpus))[::3]
+    assert store.gather(wanted.limit(0)).isEmpty()
+
+
 def test_a_read_of_one_token_is_pushed_into_the_scan_and_a_store_is_never_overwritten(
     spark, folder
 ):
