@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from chainsift.llm.kernels.arrays import byte_view, spread
+from chainsift.llm.kernels.arrays import byte_view, offsets_of, spread
 
-_STOP = 256
-_SYMBOLS = 257
+_SYMBOLS = 256
+_NO_PIECE = -1
 
 # Longer words are taken in runs of so many bytes, which keeps probabilities within a double.
 RUN_BYTES = 32
 
+_Places = slice | np.ndarray
+
 
 class PieceTrie:
-    """The pieces as a trie in which many walks take a step at once. Node 0 is the root."""
+    """The pieces as a trie in which many walks take a step at once. Node 0 is the root.
+
+    A node's children lie in one shared table, at its base plus their symbol. Other symbols land on
+    an empty slot or on the child of another node, which its parent gives away.
+    """
 
     def __init__(self, pieces: Sequence[bytes]):
         steps: dict[int, int] = {}
@@ -27,66 +32,99 @@ class PieceTrie:
                 node = steps.setdefault(node * _SYMBOLS + byte, len(steps) + 1)
             ends.append(node)
         self.size = len(pieces)
-        self.piece = np.full(len(steps) + 1, -1, np.int32)
+        self.piece = np.full(len(steps) + 1, _NO_PIECE)
         self.piece[ends] = np.arange(len(pieces))
-        self._steps = pd.Index(list(steps))
 
-    def children(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Where each symbol leads from its node, or 0 if nowhere."""
-        return self._steps.get_indexer(nodes * _SYMBOLS + symbols) + 1
+        parents, symbols = np.divmod(np.fromiter(steps, np.int64), _SYMBOLS)
+        lowest, highest = np.full(len(self.piece), _SYMBOLS), np.full(len(self.piece), -1)
+        np.minimum.at(lowest, parents, symbols)
+        np.maximum.at(highest, parents, symbols)
+        spans = _SYMBOLS + offsets_of(np.maximum(highest - lowest + 1, 0))
+        self._base, self._parent = spans[:-1] - lowest, np.append(-1, parents)
+        self._child = np.zeros(spans[-1] + _SYMBOLS, np.int32)
+        self._child[self._base[parents] + symbols] = np.arange(1, len(self.piece))
+
+    def step(self, nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The walks whose symbol leads somewhere from their node, and the nodes that they reach."""
+        children = self._child.take(self._base.take(nodes) + symbols).astype(np.int64)
+        going = np.flatnonzero(self._parent.take(children) == nodes)
+        return going, children.take(going)
+
+
+def _with_no_piece(probabilities: np.ndarray) -> np.ndarray:
+    """The probabilities with a last row of zeros, which ``_NO_PIECE`` selects."""
+    return np.concatenate([probabilities, np.zeros_like(probabilities[:1])])
 
 
 class Lattice:
     """Every occurrence of a piece in the words, as an edge between the places before and after it.
 
     The vocabulary must hold all single bytes, so that there is a way through every word.
+
+    Places are numbered by their distance from the start of their run, and then by run, longest
+    first. So short pieces, which nearly every run has, join two stretches of neighbouring places.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, offsets = byte_view(words)
-        self._words = len(words)
-        self._word, part = spread(-(-np.diff(offsets) // RUN_BYTES))
-        begins = offsets[self._word] + part * RUN_BYTES
-        ends = np.minimum(begins + RUN_BYTES, offsets[self._word + 1])
-        symbols = np.insert(data.astype(np.int16), ends, _STOP)
-        self._places = len(symbols)
-        self._first, self._last = begins + np.arange(len(ends)), ends + np.arange(len(ends))
+        word, part = spread(-(-np.diff(offsets) // RUN_BYTES))
+        begins = offsets[word] + part * RUN_BYTES
+        sizes = np.minimum(offsets[word + 1] - begins, RUN_BYTES).astype(np.int8)
+        order = np.argsort(-sizes, kind="stable")
+        self._words, self._word = len(words), word[order]
+        begins, sizes = begins[order], sizes[order]
+
+        reaching = np.cumsum(np.bincount(sizes, minlength=1)[::-1])[::-1]
+        symbols = [data.take(begins[:runs] + at) for at, runs in enumerate(reaching[1:])]
+        self._stretches = offsets_of(reaching)
+        self._last = self._stretches[sizes] + np.arange(len(sizes))
 
         # Edges come in groups of one length and one distance from the run's start, nearest first.
-        self._edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        origins = self._first
-        while len(origins):
-            starts, nodes, length = origins, np.zeros(len(origins), np.int64), 0
-            while len(starts):
-                nodes = trie.children(nodes, symbols[starts + length])
-                going = np.flatnonzero(nodes > 0)
-                starts, nodes, length = starts[going], nodes[going], length + 1
-                pieces = trie.piece[nodes]
-                whole = np.flatnonzero(pieces >= 0)
-                self._edges.append((starts[whole], starts[whole] + length, pieces[whole]))
-            origins = origins[symbols[origins + 1] != _STOP] + 1
+        self._edges: list[tuple[_Places, _Places, np.ndarray]] = []
+        for start, walks in enumerate(reaching[1:]):
+            runs, nodes = np.arange(walks), np.zeros(walks, np.int64)
+            for end in range(start + 1, len(reaching)):
+                runs = runs[: runs.searchsorted(reaching[end])]
+                going, nodes = trie.step(nodes[: len(runs)], symbols[end - 1].take(runs))
+                if not len(runs := runs.take(going)):
+                    break
+                self._edges.append(self._group(start, end, runs, trie.piece.take(nodes)))
+
+    def _group(
+        self, start: int, end: int, runs: np.ndarray, pieces: np.ndarray
+    ) -> tuple[_Places, _Places, np.ndarray]:
+        """The edges of some runs between two distances: one by one if few, else as stretches."""
+        before, after, beyond = self._stretches[[start, end, end + 1]]
+        if 4 * len(runs) < beyond - after:
+            whole = np.flatnonzero(pieces != _NO_PIECE)
+            return before + runs[whole], after + runs[whole], pieces[whole]
+        every = np.full(beyond - after, _NO_PIECE)
+        every[runs] = pieces
+        return slice(before, before + len(every)), slice(after, beyond), every
 
     def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        mass = np.zeros((self._places, *probabilities.shape[1:]))
-        mass[self._first] = 1
+        mass = np.zeros((self._stretches[-1], *probabilities.shape[1:]))
+        mass[: len(self._last)] = 1
         for starts, ends, pieces in self._edges:
-            arriving = mass.take(starts, axis=0) * probabilities.take(pieces, axis=0)
-            mass[ends] = mass.take(ends, axis=0) + arriving
+            arriving = probabilities.take(pieces, axis=0)
+            arriving *= mass[starts]
+            mass[ends] += arriving
         return mass
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """For each column of piece probabilities, the log of each word's sum over spellings."""
-        runs = np.log(self._forward(probabilities)[self._last])
+        runs = np.log(self._forward(_with_no_piece(probabilities))[self._last])
         return np.stack([np.bincount(self._word, column, self._words) for column in runs.T])
 
     def expected_uses(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used if every word is spelled in proportion to its chances."""
+        probabilities = _with_no_piece(probabilities)
         before = self._forward(probabilities)
-        after = np.zeros(self._places)
+        after = np.zeros_like(before)
         after[self._last] = word_counts[self._word] / before[self._last]
         uses = np.zeros(len(probabilities))
         for starts, ends, pieces in reversed(self._edges):
             leaving = after[ends] * probabilities[pieces]
             after[starts] += leaving
             np.add.at(uses, pieces, before[starts] * leaving)
-        return uses
+        return uses[:_NO_PIECE]

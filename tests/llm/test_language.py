@@ -44,6 +44,16 @@ def test_the_forward_pass_sums_over_every_spelling():
     assert np.allclose(lattice.log_likelihoods(chances), np.log(sums).T)
 
 
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_a_word_has_the_same_likelihood_among_any_others(count):
+    rng = np.random.default_rng(count)
+    words = ["".join(rng.choice(["a", "b"], rng.integers(11))) for _ in range(count)]
+    chances = rng.dirichlet(np.ones(len(PIECES)))
+    sums = [sum(chances[way].prod() for way in spellings(word.encode())) for word in words]
+    lattice = Lattice(PieceTrie(PIECES), pa.array(words, pa.string()))
+    assert np.allclose(lattice.log_likelihoods(chances[:, None])[0], np.log(sums))
+
+
 def test_expected_uses_weigh_every_spelling_by_its_chance():
     chances, counts = np.random.default_rng(0).dirichlet(np.ones(len(PIECES))), np.arange(1, 6)
     expected = np.zeros(len(PIECES))
