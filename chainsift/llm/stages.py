@@ -16,7 +16,8 @@ _ORIGIN = "_origin"
 
 def _edition(docs: DataFrame) -> str:
     """A checksum of the names, sizes and times of a table's files. No column is read."""
-    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time")))
+    facts = docs.metadataColumn("_metadata")
+    file = F.xxhash64(facts["file_name"], facts["file_size"], facts["file_modification_time"])
     return str(docs.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
 
 

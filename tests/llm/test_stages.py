@@ -12,7 +12,9 @@ from tests.llm.support import prose, table_of
 
 
 def write_corpus(path: Path, size: int) -> str:
-    pq.write_table(table_of((n, prose(n)) for n in range(size)), path / "documents.parquet")
+    """Documents with a further column that clashes with Spark's hidden one."""
+    docs = table_of((n, prose(n)) for n in range(size))
+    pq.write_table(docs.append_column("_metadata", docs["text"]), path / "documents.parquet")
     return str(path)
 
 
