@@ -15,9 +15,10 @@ from chainsift.llm.language import fit_languages, keep_identified, load_pieces
 from chainsift.llm.mixing import mix
 from chainsift.llm.near_duplicates import drop_near_duplicates
 from chainsift.llm.recipes import document_tokens, pretraining_recipe
+from chainsift.llm.stages import run_stages
 from chainsift.llm.token_store import write_token_store
 from chainsift.session import build_session
-from chainsift.sources.folders import materialize
+from chainsift.sources.folders import output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +60,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, each to the written result of the one before.
 
-    The token store goes to the folder ``output``, or else to scratch space.
+    The token store goes to the folder ``output``, and the documents that each stage kept to
+    ``work``; either is scratch space if it isn't named. A run that is given the ``work`` of an
+    earlier one goes on after the last stage that was finished there.
     """
     *selections, (_, encode) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in selections:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs = run_stages(spark, selections, sf_dir, output_folder(spark, work))
     return encode(spark, docs, sf_dir, output)
 
 
@@ -75,8 +78,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder of the tables")
     parser.add_argument("output", help="new folder for the token store")
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
     args = parser.parse_args()
-    stored = run(build_session(), args.corpus, args.output)
+    stored = run(build_session(), args.corpus, args.output, args.work)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
