@@ -1,4 +1,4 @@
-"""Finding personal data in texts, with built-in functions alone and no shuffle.
+"""Finding and masking personal data in texts, with built-in functions alone and no shuffle.
 
 For each kind, a regular expression proposes its leftmost matches that don't overlap, a validator
 confirms or drops each, and the words around one raise or lower its score. Kinds are searched
@@ -7,6 +7,7 @@ independently, so spans of different kinds may overlap.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _SUPPORT, _DOUBT = 0.35, 0.25
 # Words that say that a number nearby names a thing, or is made up.
 _DOUBTING_WORDS = "build|dummy|example|invoice|isbn|order|sample|serial|test|tracking|version"
 
+# Cutting a string reads it from its start, so a text with spans is first split into pages.
+_PAGE_CHARACTERS = 1024
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however many lambdas of ``body`` use it."""
@@ -125,16 +129,16 @@ KINDS = (
 )
 
 
-def _running_sums(values: Column, count: Column) -> Column:
-    """By doubling strides, since appending to an array would take quadratic time."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.log2(count).cast("int")),
-        values,
-        lambda sums, power: F.transform(
-            sums,
-            lambda own, at: own + F.zeroifnull(F.get(sums, at - F.pow(2, power).cast("int"))),
-        ),
-    )
+def _running(combine: Callable[[Column, Column], Column], values: Column, count: Column) -> Column:
+    """Sums or maxima so far, by doubling strides: appending would take quadratic time."""
+
+    def widened(totals: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(
+            totals, lambda own, at: combine(own, F.zeroifnull(F.get(totals, at - stride)))
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, widened)
 
 
 def _score(kind: Kind, before: Column, after: Column) -> Column:
@@ -153,7 +157,7 @@ def _confirmed(text: Column, kind: Kind) -> Column:
     def placed(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         spans = F.transform(
-            _running_sums(steps, F.size(matches)),
+            _running(add, steps, F.size(matches)),
             lambda end, at: F.struct(
                 F.lit(kind.name).alias("kind"),
                 (end - F.length(matches[at])).alias("start"),
@@ -194,3 +198,53 @@ def find_personal_data(
     repeated ids are searched like any other. Further columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", personal_spans(whole_text(), kinds, min_score).alias("spans"))
+
+
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    first, last = ((place / _PAGE_CHARACTERS).cast("int") for place in (start, end))
+    nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substr(nearby, start % _PAGE_CHARACTERS + 1, end - start)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """What lies before each span and its mask, in turn. An empty span at the end adds the rest."""
+
+    def cut(start: Column, end: Column, mask: Column) -> Column:
+        order = start.alias("start"), (-end).alias("longest_first")
+        return F.struct(*order, end.alias("end"), mask.alias("mask"))
+
+    def joined(cuts: Column, reached: Column, pages: Column) -> Column:
+        def piece(own: Column, at: Column) -> Column:
+            since, start = F.zeroifnull(F.get(reached, at - 1)), own["start"]
+            return F.when(since <= start, F.concat(_excerpt(pages, since, start), own["mask"]))
+
+        return F.array_join(F.transform(cuts, piece), "")
+
+    def applied(cuts: Column) -> Column:
+        reached = _running(F.greatest, cuts["end"], F.size(cuts))
+        pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0)
+        both = F.struct(reached.alias("reached"), pages.alias("pages"))
+        return _let(both, lambda known: joined(cuts, known["reached"], known["pages"]))
+
+    masks = F.transform(
+        spans, lambda s: cut(s["start"], s["end"], F.format_string("<%S>", s["kind"]))
+    )
+    ending = cut(F.length(text), F.length(text), F.lit(""))
+    cuts = F.sort_array(F.concat(masks, F.array(ending)))
+    return F.when(F.size(spans) > 0, _let(cuts, applied)).otherwise(text)
+
+
+def mask_personal_data(
+    docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5
+) -> DataFrame:
+    """Every row, with a mask such as ``<EMAIL>`` in place of each of its ``personal_spans``.
+
+    Spans that overlap share one mask: that of the first, of those the longest, and then the first
+    by name. A null text stays null, an empty one empty, and a very long one is masked to its end.
+    Repeated rows stay. No other column is read or changed, and no rows give no rows.
+    """
+
+    def masked(text: Column) -> Column:
+        return _let(personal_spans(text, kinds, min_score), lambda spans: _masked(text, spans))
+
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), _let(whole_text(), masked)))
