@@ -1,6 +1,6 @@
 """Running stages over a corpus one after the other, so that a failure costs only one of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,20 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _ORIGIN = "_origin"
 
 
-def _edition(docs: DataFrame) -> str:
+def _edition(table: DataFrame) -> str:
     """A checksum of the names, sizes and times of a table's files. No column is read."""
-    facts = docs.metadataColumn("_metadata")
+    facts = table.metadataColumn("_metadata")
     file = F.xxhash64(facts["file_name"], facts["file_size"], facts["file_modification_time"])
-    return str(docs.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
+    (checksum,) = table.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()
+    return f"{(checksum or 0) % 2**64:016x}"
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], corpus: str, work: Folder
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    corpus: str,
+    work: Folder,
+    further_tables: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """What the named stages leave of the corpus's ``documents``.
 
@@ -30,12 +35,18 @@ def run_stages(
     tables behind it are freed before the next stage starts. A stage that is committed there already
     isn't run again; one that failed halfway is.
 
+    ``further_tables`` says, by its name, what a stage reads besides the documents. Once the files
+    of such a table change, that stage and the later ones run again, beside their old results.
+
     A result that came from other files of documents, or through other stages, is refused. Changes
-    to a stage's code, settings or further tables aren't noticed, and call for a new ``work``.
+    to a stage's code or settings aren't noticed, and call for a new ``work``.
     """
     docs = read_table(spark, corpus, "documents")
-    origin = _edition(docs)
-    for name, stage in stages:
+    origin, editions = _edition(docs), []
+    for stage_name, stage in stages:
+        tables = (further_tables or {}).get(stage_name, ())
+        editions += [_edition(read_table(spark, corpus, table)) for table in tables]
+        name = "-".join([stage_name, *editions])
         if name not in work.committed():
             with scratch_scope(), work.committing(name) as attempt:
                 stage(spark, docs, corpus).write.parquet(attempt.path)
