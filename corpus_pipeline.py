@@ -59,6 +59,8 @@ STAGES = [
     ("token_ids", encode_tokens),
 ]
 
+_FURTHER_TABLES = {"decontamination": ["benchmark"]}
+
 
 def run(
     spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
@@ -67,10 +69,11 @@ def run(
 
     The token store goes to the folder ``output``, and the documents that each stage kept to
     ``work``; either is scratch space if it isn't named. A run that is given the ``work`` of an
-    earlier one goes on after the last stage that was finished there.
+    earlier one goes on after the last stage that was finished there. If the benchmark has changed
+    since, it starts from the deduplicated documents.
     """
     *selections, (_, encode) = STAGES
-    docs = run_stages(spark, selections, sf_dir, output_folder(spark, work))
+    docs = run_stages(spark, selections, sf_dir, output_folder(spark, work), _FURTHER_TABLES)
     return encode(spark, docs, sf_dir, output)
 
 
