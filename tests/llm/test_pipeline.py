@@ -53,3 +53,21 @@ def test_a_run_stores_the_tokens_of_its_mixture(spark, corpus, folder, size):
     assert texts == [prose(row.doc_id) for row in report]
     assert [zlib.crc32(row.ids) for row in stored] == [row.ids_crc32 for row in report]
     assert len(report) == pytest.approx(size / 2, rel=0.05)
+
+
+def test_a_changed_benchmark_takes_effect_without_repeating_the_first_stages(
+    spark, corpus, folder, monkeypatch
+):
+    def refuse(spark, docs, sf_dir):
+        raise AssertionError("a finished stage ran again")
+
+    rows = [(n, prose(n), "aa", "src1") for n in range(20)]
+    pq.write_table(table_of(rows), f"{corpus}/documents.parquet")
+    leaked = corpus_pipeline.run(spark, corpus, work=folder.path).first().doc_id
+
+    items = pa.table({"item_id": [0, 1], "text": [ITEM, prose(leaked)]})
+    pq.write_table(items, f"{corpus}/benchmark.parquet")
+    finished = [(name, refuse) for name, _ in corpus_pipeline.STAGES[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[2:])
+    stored = {row.doc_id for row in corpus_pipeline.run(spark, corpus, work=folder.path).collect()}
+    assert stored and leaked not in stored
