@@ -1,8 +1,8 @@
 """What a message needs of every address, kept by address so that no request scans the chain."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.defaults import LIST_CAP
@@ -10,12 +10,12 @@ from chainsift.domain.addresses import by_address
 from chainsift.domain.chain import on_chain
 from chainsift.domain.enrichment import CHAIN_ORDER, DETAILS, as_lists, as_messages, list_entries
 from chainsift.functions.payloads import LISTS
-from chainsift.operators.keyed import top_per_bounded_key
 from chainsift.operators.lists import leading_rows
+from chainsift.operators.packing import repartition_packed
 from chainsift.operators.unions import union_named, union_open
 from chainsift.schemas import STRING, TABLES, pick, record
 from chainsift.sources.folders import Folder
-from chainsift.sources.logs import KeyedLog
+from chainsift.sources.logs import WideLog, stored_size
 
 # Each text of an address, of which the greatest counts, and the table that it comes from.
 _TEXTS = {"bytecode": "smart_contracts", "total_supply": "tokens"}
@@ -46,27 +46,46 @@ class AddressBook:
 
     def __init__(self, folder: Folder, cap: int = LIST_CAP):
         self._cap = cap
-        self.facts = KeyedLog(folder, _FACT, "address", self._in_force)
+        self.facts = WideLog(folder, _FACT, "address", self._in_force)
 
-    def _in_force(self, facts: DataFrame) -> DataFrame:
-        """The facts that count, among a few times ``cap`` for each address."""
-        different = facts.repartition("address").distinct()
-        order = [*CHAIN_ORDER, F.desc("text")]
-        ranked = top_per_bounded_key(different, _KEYS, order, self._cap, "rank")
-        return ranked.where(F.col("list_name").isin(*LISTS) | (F.col("rank") == 1)).drop("rank")
+    def _in_force(self, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The facts that count, among a few times ``cap`` for each address.
+
+        They are ordered by all their columns, so only copies tie, and one sort also drops those.
+        """
+        details = [name for name in DETAILS if name in facts.columns]
+        order = Window.partitionBy(*by, "list_name").orderBy(*CHAIN_ORDER, F.desc("text"), *details)
+        places = F.when(F.col("list_name").isin(*LISTS), self._cap).otherwise(1)
+        is_first_copy = F.row_number().over(order) == F.rank().over(order)
+        counts = is_first_copy & (F.dense_rank().over(order) <= places)
+        return facts.withColumn("counts", counts).where("counts").drop("counts")
 
     def merge(self, facts: DataFrame, batch_id: int) -> None:
+        """Add a batch. It is scanned several times, since a copy would outweigh its sources."""
         is_entry = F.col("list_name").isin(*LISTS)
-        entries = leading_rows(facts.where(is_entry), None, _KEYS, CHAIN_ORDER, self._cap)
+        entries = leading_rows(
+            facts.where(is_entry), None, _KEYS, CHAIN_ORDER, self._cap, bound_copies=True
+        )
         texts = facts.where(~is_entry).groupBy(*_KEYS).agg(F.max("text").alias("text"))
-        self.facts.merge(union_open([entries.distinct(), texts]), batch_id)
+        self.facts.merge(union_open([entries, texts]), batch_id, stored_size(facts))
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Per known ``address``, or ``wanted`` one: ``tx``, ``itx``, and its texts or nulls."""
-        texts = (F.max(F.when(F.col("list_name") == n, F.col("text"))).alias(n) for n in _TEXTS)
-        per_address = self.facts.read(wanted=wanted).groupBy("address")
-        return per_address.agg(*as_lists(DETAILS, self._cap), *texts)
+    def read(
+        self,
+        wanted: DataFrame | None = None,
+        texts: Sequence[str] = tuple(_TEXTS),
+    ) -> DataFrame:
+        """Per known ``address``, or ``wanted`` one: ``tx``, ``itx``, and its ``texts`` or nulls."""
+        greatest = (F.max(F.when(F.col("list_name") == n, F.col("text"))).alias(n) for n in texts)
+        facts = self.facts.read(wanted=wanted)
+        per_address = facts.where(F.col("list_name").isin(*LISTS, *texts)).groupBy("address")
+        return per_address.agg(*as_lists(DETAILS, self._cap), *greatest)
 
     def messages(self, contracts: DataFrame) -> DataFrame:
         """What ``build_messages`` would give, from the buckets of these addresses alone."""
         return as_messages(contracts, self.read(by_address(contracts)).hint("merge"))
+
+    def messages_with_code(self, contracts: DataFrame) -> DataFrame:
+        """Like ``messages``, for distinct contracts that each bring the ``bytecode`` to send."""
+        codes = by_address(contracts.select("address", "bytecode"))
+        known = self.read(codes, texts=["total_supply"]), repartition_packed(codes, "address")
+        return as_messages(contracts, *(table.hint("merge") for table in known))

@@ -1,6 +1,7 @@
 """Joins and picks by key, for data in which one key may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # Into how many independent parts the rows of one key are split before they are ranked.
 _SALTS = 256
 
+# The 64-bit words of a Bloom filter. They keep out most other keys for up to a few million wanted.
+_FILTER_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with possibly hot keys to a table with one row per key, of the same types.
@@ -28,6 +32,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_route")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, of the same type, and a few others.
+
+    The rows aren't shuffled: they meet a Bloom filter, which is small enough to broadcast however
+    many keys are wanted. An exact join after it moves only those that passed.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48, 56))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a row occurs in ``members``, on all the columns of that."""
     marked = members.distinct().withColumn(flag, F.lit(True))

@@ -26,12 +26,18 @@ def _limits(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
 
 
 def leading_rows(
-    rows: DataFrame, wanted: DataFrame | None, keys: Sequence[str], order: Sequence[str], n: int
+    rows: DataFrame,
+    wanted: DataFrame | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    bound_copies: bool = False,
 ) -> DataFrame:
     """The rows of the ``wanted`` or else all keys, each cut to its first ``n`` or up to twice that.
 
     ``wanted`` holds values of some of the ``keys``. The columns of ``order`` are never null, and
-    rows equal in ``keys`` and ``order`` are copies, which count once but stay.
+    rows equal in ``keys`` and ``order`` are copies, which count once but stay. With
+    ``bound_copies`` they stay only where the key is within its bound even so.
 
     A census over the narrow columns comes first. It finds the few keys that need a limit, and the
     range of ``order`` that is of interest, so that the scan of the wide columns can skip the rest.
@@ -49,9 +55,14 @@ def leading_rows(
     rows = rows.where(lead.between(first, last))
     if crowded:
         crowded_keys = materialize(census.where(is_crowded).select(*keys))
-        limits = materialize(_limits(lookup(rows, crowded_keys, keys, "left_semi"), keys, order, n))
+        crowd = lookup(rows, crowded_keys, keys, "left_semi")
+        limits = materialize(_limits(crowd, keys, order, n))
         within = F.col("_limit").isNull() | (F.struct(*order) <= F.col("_limit"))
-        rows = lookup(rows, limits, keys).where(within).drop("_limit")
+        if bound_copies:
+            kept = lookup(crowd, limits, keys).where(within).drop("_limit").distinct()
+            rows = lookup(rows, crowded_keys, keys, "left_anti").unionByName(kept)
+        else:
+            rows = lookup(rows, limits, keys).where(within).drop("_limit")
     return rows if wanted is None else lookup(rows, census.select(*keys), keys, "inner")
 
 

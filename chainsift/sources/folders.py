@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.errors import SetupError
+from chainsift.sources.formats import PARQUET, FileFormat
 
 _MARKERS = "_committed"
 
@@ -147,18 +148,18 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch(spark)
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(path := f"{folder.path}/rows")
+def _written(rows: DataFrame, folder: Folder, file_format: FileFormat = PARQUET) -> DataFrame:
+    rows.write.options(**file_format.write_options).parquet(path := f"{folder.path}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
     """Compute rows once, into a Parquet table in scratch space.
 
     This cuts the lineage and survives the loss of executors. Unlike ``checkpoint()``, it also
     tells the optimizer the true size of the rows and lets later steps read single columns.
     """
-    return _written(rows, scratch(rows.sparkSession))
+    return _written(rows, scratch(rows.sparkSession), file_format)
 
 
 class Succession:

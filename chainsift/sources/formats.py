@@ -13,6 +13,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For hashes, addresses and code, which Snappy, Spark's default, hardly shrinks.
+HEX_PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
+
 # For whole messages: unique hex text, from a few bytes to megabytes a row. The writer looks at the
 # size of a page more often than usual, so that a run of large rows can't outgrow its buffer.
 MESSAGE_PARQUET = FileFormat(

@@ -14,16 +14,18 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsift.operators.keyed import earliest_per_key, latest_per_key, lookup
+from chainsift.operators.keyed import earliest_per_key, latest_per_key, lookup, probably_among
+from chainsift.operators.packing import repartition_packed
 from chainsift.schemas import BIGINT, record
 from chainsift.sources.folders import Folder, length_of_series, materialize
-from chainsift.sources.formats import PARQUET, FileFormat
+from chainsift.sources.formats import HEX_PARQUET, PARQUET, FileFormat
 from chainsift.sources.literals import literal_table
 
 FOLD_EVERY = 16
@@ -123,17 +125,25 @@ class _Log(ABC):
         with (self.folder / f"g{generation.number}").committing(f"{_BATCH}{batch_id}") as target:
             self._write_batch(rows.select(*self.schema.names), batch_id, target)
 
-    def _fold(self, choose: Callable[[_Generation], list[_Part] | None]) -> None:
+    def _sized_generation(self) -> _Generation:
         generation = self._generation()
         sized = [part._replace(size=(self.folder / part.path).size()) for part in generation.fresh]
-        generation = generation._replace(fresh=sized)
-        if (chosen := choose(generation)) is None:
-            return
+        return generation._replace(fresh=sized)
+
+    def _fold(self, choose: Callable[[_Generation], list[_Part] | None]) -> None:
+        generation = self._sized_generation()
+        if (chosen := choose(generation)) is not None:
+            self._start_next(generation, chosen, partial(self._write_fold, chosen))
+
+    def _start_next(
+        self, generation: _Generation, chosen: list[_Part], write: Callable[[Folder], int]
+    ) -> None:
+        """Commit the next generation, where the fold that ``write`` makes replaces ``chosen``."""
         kept = [part for part in generation.listed if part not in chosen]
         added = [part for part in generation.fresh if part not in chosen]
         with (self.folder / f"g{generation.number + 1}").committing(_START) as start:
             if chosen:
-                buckets = self._write_fold(chosen, rows := start / "rows")
+                buckets = write(rows := start / "rows")
                 batches = min(part.first for part in chosen), max(part.last for part in chosen)
                 added.append(_Part(*batches, self._below(rows), rows.size(), buckets=buckets))
             (start / _LIST).write_text(json.dumps([*kept, *map(self._described, added)]))
@@ -270,6 +280,7 @@ class KeyedLog(_Log):
 
     _FRESH_BYTES = 4 << 20
     _MAX_BUCKETS = 1 << 16
+    _FORMAT = PARQUET
 
     # Up to so many wanted keys are also pushed into the scan of their buckets.
     _PUSHED_KEYS = 1_000
@@ -287,18 +298,26 @@ class KeyedLog(_Log):
         self._combine = combine
 
     def _write_batch(self, rows: DataFrame, batch_id: int, target: Folder) -> None:
-        rows.write.parquet(target.path)
+        rows.write.options(**self._FORMAT.write_options).parquet(target.path)
 
     def _write_fold(self, parts: Sequence[_Part], target: Folder) -> int:
+        return self._write_buckets(self._scan(parts), parts, target)
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int"))
+
+    def _combined_by_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return self._with_bucket(self._combine(rows), buckets).hint("rebalance", "bucket")
+
+    def _write_buckets(self, rows: DataFrame, parts: Sequence[_Part], target: Folder) -> int:
         # Buckets grow in number as in size: 8 at 10 MB, 256 at 10 GB, 32,768 at 100 TB.
         root = math.isqrt(sum(part.size for part in parts) >> 18)
         buckets = min(1 << root.bit_length(), self._MAX_BUCKETS)
         (
-            self._combine(self._scan(parts))
-            .withColumn("bucket", F.pmod(F.xxhash64(self._key), F.lit(buckets)))
-            .hint("rebalance", "bucket")
+            self._combined_by_bucket(rows, buckets)
             .sortWithinPartitions("bucket", self._key)
-            .write.option(f"parquet.bloom.filter.enabled#{self._key}", True)
+            .write.options(**self._FORMAT.write_options)
+            .option(f"parquet.bloom.filter.enabled#{self._key}", True)
             .option("parquet.bloom.filter.adaptive.enabled", True)
             .parquet(target.path, partitionBy="bucket")
         )
@@ -324,25 +343,86 @@ class KeyedLog(_Log):
                 paths.append(part.path)
         return self._files(paths, self.schema)
 
-    def _rows(self, wanted: DataFrame | None) -> DataFrame:
+    def _combined_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return self._combine(lookup(rows, keys, [self._key], "left_semi"))
+
+    def _combined(self, columns: Collection[str], wanted: DataFrame | None) -> DataFrame:
         parts = self._generation().parts
         if wanted is None or not parts:
-            return self._scan(parts)
+            return self._combine(self._scan(parts).select(*columns))
         hashed = F.pmod(F.xxhash64(self._key), F.lit(self._MAX_BUCKETS)).alias("hash")
         few = dict(wanted.select(self._key, hashed).distinct().take(self._PUSHED_KEYS + 1))
         if len(few) <= self._PUSHED_KEYS:
-            return self._scan(parts, few.values()).where(F.col(self._key).isin(list(few)))
+            rows = self._scan(parts, few.values()).select(*columns)
+            return self._combine(rows.where(F.col(self._key).isin(list(few))))
         hashes = [row.hash for row in wanted.select(hashed).distinct().collect()]
-        return lookup(self._scan(parts, hashes), wanted.select(self._key), [self._key], "left_semi")
+        rows = probably_among(self._scan(parts, hashes).select(*columns), wanted, self._key)
+        return self._combined_among(rows, wanted.select(self._key))
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, unless it has been written to."""
         if self.last_batch() is None:
             self.merge(rows, -1)
 
-    def read(self, *, wanted: DataFrame | None = None) -> DataFrame:
-        """The combined rows of all keys, or of those in ``wanted``, from their buckets alone."""
-        return self._combine(self._rows(wanted))
+    def read(self, *columns: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The combined rows of all keys, or of those in ``wanted``, from their buckets alone.
+
+        If ``columns`` are named, no others are read. They must include what ``combine`` needs.
+        """
+        return self._combined(columns or self.schema.names, wanted)
+
+
+def stored_size(rows: DataFrame) -> int:
+    """Roughly the bytes that rows of hex text take in a ``WideLog``: a third of their texts."""
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return rows.agg(F.zeroifnull(F.sum(sum(lengths, F.lit(0).cast(BIGINT))))).first()[0] // 3
+
+
+class WideLog(KeyedLog):
+    """A ``KeyedLog`` of bulky hex text, which is shuffled once for a write and once for a read.
+
+    A batch may bring only a bounded number of rows for each key. ``settle`` combines the rows, and
+    must group them by the columns that it is given, since they are partitioned by those already.
+    """
+
+    _FORMAT = HEX_PARQUET
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: str,
+        settle: Callable[[DataFrame, Sequence[str]], DataFrame],
+        fold_every: int = FOLD_EVERY,
+    ):
+        def combine(rows: DataFrame) -> DataFrame:
+            return settle(repartition_packed(rows, key), [key])
+
+        super().__init__(folder, schema, key, combine, fold_every)
+        self._settle = settle
+
+    def _combined_by_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        gathered = repartition_packed(self._with_bucket(rows, buckets), "bucket", buckets)
+        return self._settle(gathered, ["bucket", self._key])
+
+    def _combined_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        # Spark would move a semi join below the packing, and shuffle the rows as text for it.
+        return self._combine(rows).join(keys.distinct().hint("merge"), self._key)
+
+    def merge(self, rows: DataFrame, batch_id: int, size: int | None = None) -> None:
+        """Store a batch. One that would be folded at once goes straight into the fold's buckets.
+
+        Unless their ``stored_size`` is given, the rows are computed a second time to find it.
+        """
+        size = stored_size(rows) if size is None else size
+        generation = self._sized_generation()
+        if size < self._FRESH_BYTES or any(part.last >= batch_id for part in generation.parts):
+            super().merge(rows, batch_id)
+            return
+        unwritten = _Part(batch_id, batch_id, "", size)
+        chosen = _with_older([*generation.fresh, unwritten], generation.listed)
+        rows = self._scan(chosen[:-1]).unionByName(rows.select(*self.schema.names))
+        self._start_next(generation, chosen, partial(self._write_buckets, rows, chosen))
 
 
 class KeyedTable(KeyedLog):
@@ -368,4 +448,4 @@ class KeyedTable(KeyedLog):
         """The current rows. Naming the ``columns`` that are needed spares reading the others."""
         columns = columns or self.schema.names
         needed = dict.fromkeys([*self._deciding, *columns])
-        return self._combine(self._rows(wanted).select(*needed)).select(*columns)
+        return self._combined(needed, wanted).select(*columns)

@@ -1,9 +1,6 @@
 """Keep the address book up with the chain, the registry and the token catalogue."""
 
-from pyspark.sql import DataFrame
-
 from chainsift.address_book import AddressBook, address_facts
-from chainsift.sources.folders import materialize
 from chainsift.sources.tables import Tables
 from chainsift.store import Store
 from chainsift.streaming.runner import CATCH_UP, start_batches
@@ -15,11 +12,7 @@ def current_addresses(tables: Tables, store: Store) -> AddressBook:
     Jobs call this before they build messages, so none is built from a book that lags behind. The
     stream resumes from its position in the store, and reads no delivery twice.
     """
-
-    def handle(facts: DataFrame, batch_id: int) -> None:
-        store.addresses.merge(materialize(facts), batch_id)
-
     with store.updating_addresses:
         facts = address_facts(tables.stream)
-        start_batches(facts, store, "addresses", CATCH_UP, handle).awaitTermination()
+        start_batches(facts, store, "addresses", CATCH_UP, store.addresses.merge).awaitTermination()
     return store.addresses

@@ -1,5 +1,7 @@
 """Publish every created contract as it appears, and again when the registry brings its code."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +10,12 @@ from chainsift.domain.addresses import by_address
 from chainsift.domain.chain import is_creation, on_chain
 from chainsift.domain.contracts import with_valid_code
 from chainsift.domain.enrichment import code_or_empty
-from chainsift.operators.keyed import with_membership
+from chainsift.operators.packing import repartition_packed
 from chainsift.operators.unions import union_open
 from chainsift.schemas import BOOLEAN, STRING, record
 from chainsift.sources.folders import materialize
-from chainsift.sources.logs import KeyedLog
+from chainsift.sources.formats import HEX_PARQUET
+from chainsift.sources.logs import WideLog
 from chainsift.sources.tables import Tables
 from chainsift.sources.topics import Topic
 from chainsift.store import Store
@@ -21,27 +24,31 @@ from chainsift.streaming.requests import queued_among
 from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 
-def _per_address(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("address").agg(
+def _per_address(sightings: DataFrame, by: Sequence[str] = ("address",)) -> DataFrame:
+    return sightings.groupBy(*by).agg(
         F.bool_or("created").alias("created"), F.max("bytecode").alias("bytecode")
     )
 
 
-def discoveries(store: Store) -> KeyedLog:
+def discoveries(store: Store) -> WideLog:
     """Per address, whether it has been ``created``, and its greatest valid code so far, if any."""
     schema = record(address=STRING, created=BOOLEAN, bytecode=STRING)
-    return KeyedLog(store.root / "discoveries", schema, "address", _per_address)
+    return WideLog(store.root / "discoveries", schema, "address", _per_address)
 
 
 def _due(news: DataFrame, store: Store) -> DataFrame:
     """The ``address`` and ``bytecode`` of the contracts for which the news call for a message."""
-    known = materialize(discoveries(store).read(wanted=news))
+    known = discoveries(store).read(wanted=news)
     before = known.select("address", F.struct("created", "bytecode").alias("before"))
-    now = _per_address(news.unionByName(known)).join(before, "address", "left")
+    requested = queued_among(news, store).select("address", F.lit(True).alias("requested"))
+    now = {name: F.greatest(name, f"before.{name}") for name in ("created", "bytecode")}
     is_new = F.col("created") & ~F.col("before.created").eqNullSafe(True)
     has_new_code = code_or_empty("bytecode") != code_or_empty("before.bytecode")
     return (
-        with_membership(now, queued_among(news, store).select("address"), "requested")
+        repartition_packed(news, "address")
+        .join(before.hint("merge"), "address", "left")
+        .join(requested, "address", "left")
+        .withColumns(now)
         .where(is_new | (has_new_code & (F.col("created") | F.col("requested"))))
         .select("address", code_or_empty("bytecode").alias("bytecode"))
     )
@@ -57,11 +64,11 @@ def start_discovery(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        news = materialize(_per_address(batch))
-        due = materialize(_due(news, store))
+        news = materialize(_per_address(batch), HEX_PARQUET)
+        due = materialize(_due(news, store), HEX_PARQUET)
         if not due.isEmpty():
-            messages = current_addresses(tables, store).messages(due).drop("bytecode")
-            topic.publish(messages.join(due.hint("merge"), "address"), f"discovery-{batch_id}")
+            messages = current_addresses(tables, store).messages_with_code(due)
+            topic.publish(messages, f"discovery-{batch_id}")
         # Only now, so that a batch which fails before it has published is still due when replayed.
         discoveries(store).merge(news, batch_id)
 

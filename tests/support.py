@@ -122,3 +122,19 @@ def final_plan(frame) -> str:
     """The physical plan as it was after running the query."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(frame) -> int:
+    """What running the query writes to all its shuffles."""
+
+    def from_here(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return from_here(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return from_here(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = node.metrics().apply("shuffleBytesWritten").value() if is_shuffle else 0
+        return own + sum(from_here(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return from_here(frame._jdf.queryExecution().executedPlan())
