@@ -9,6 +9,7 @@ from chainsift.address_book import AddressBook
 from chainsift.operators.lists import leading_rows
 from chainsift.operators.packing import repartition_packed
 from chainsift.sources.folders import Folder
+from chainsift.sources.logs import KeyedTable
 from tests.support import rows_of, settings, shuffled_bytes, tuples_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -78,6 +79,19 @@ def test_many_new_contracts_get_their_messages_without_moving_the_book(spark, fa
     assert tuples_of(sent) == tuples_of(contracts.withColumn("entries", F.lit(3)))
 
 
+def test_a_backlog_of_requests_moves_neither_the_book_nor_an_index(spark, facts, folder):
+    book = AddressBook(folder / "book")
+    index = KeyedTable(folder / "index", facts.schema, ["address"], ["block_number"])
+    for table in (book, index):
+        table.merge(facts, 0)
+    requested = facts.where("block_number < 1100").select("address")
+    everything = shuffled_bytes(facts.repartition("address"))
+    with settings(spark, NO_BROADCAST):
+        for found in (book.messages(requested), index.read(wanted=requested)):
+            assert shuffled_bytes(found) < everything / 8
+            assert tuples_of(found.select("address")) == tuples_of(requested)
+
+
 def test_a_crowd_of_copies_is_bounded_too(spark):
     rows = spark.range(1_000).selectExpr("id < 998 key", "id % 2 place")
     kept = leading_rows(rows, None, ["key"], ["place"], 3, bound_copies=True)
