@@ -73,12 +73,16 @@ class AddressBook:
         self,
         wanted: DataFrame | None = None,
         texts: Sequence[str] = tuple(_TEXTS),
+        details: Sequence[str] = DETAILS,
     ) -> DataFrame:
-        """Per known ``address``, or ``wanted`` one: ``tx``, ``itx``, and its ``texts`` or nulls."""
+        """Per known ``address``, or ``wanted`` one: ``tx``, ``itx``, and its ``texts`` or nulls.
+
+        An entry has the columns that place it on the chain, and ``details``. No others are read.
+        """
         greatest = (F.max(F.when(F.col("list_name") == n, F.col("text"))).alias(n) for n in texts)
-        facts = self.facts.read(wanted=wanted)
+        facts = self.facts.read(*_KEYS, "text", *CHAIN_ORDER, *details, wanted=wanted)
         per_address = facts.where(F.col("list_name").isin(*LISTS, *texts)).groupBy("address")
-        return per_address.agg(*as_lists(DETAILS, self._cap), *greatest)
+        return per_address.agg(*as_lists(details, self._cap), *greatest)
 
     def messages(self, contracts: DataFrame) -> DataFrame:
         """What ``build_messages`` would give, from the buckets of these addresses alone."""

@@ -137,7 +137,7 @@ def stream_tx_extract(spark: SparkSession, data: Data) -> DataFrame:
 def stream_address_store(spark: SparkSession, data: Data) -> DataFrame:
     """Keep every address's transaction lists, code and supply in a store keyed by address."""
     book = current_addresses(*_fresh_store(spark, data))
-    return book.read().select(
+    return book.read(details=()).select(
         "address",
         F.col("tx.hash").alias("tx_hashes"),
         F.col("itx.hash").alias("itx_hashes"),

@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from chainsift.address_book import AddressBook
 from chainsift.operators.lists import leading_rows
 from chainsift.operators.packing import repartition_packed
+from chainsift.plans.streams import stream_address_store
 from chainsift.sources.folders import Folder
 from chainsift.sources.logs import KeyedTable
-from tests.support import rows_of, settings, shuffled_bytes, tuples_of
+from tests.support import (
+    address,
+    final_plan,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    transaction,
+    tuples_of,
+    write_tables,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -92,6 +102,14 @@ def test_a_backlog_of_requests_moves_neither_the_book_nor_an_index(spark, facts,
             assert tuples_of(found.select("address")) == tuples_of(requested)
 
 
+def test_listing_the_hashes_leaves_the_call_data_in_the_book_unread(spark, tmp_path):
+    calls = [transaction(block, 0, to_address=address(1), input_data="0x60") for block in (2, 1, 2)]
+    listing = stream_address_store(spark, write_tables(tmp_path, chain_transactions=calls))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "input_data" not in final_plan(listing)
+    assert tuples_of(listing) == [(address(1), ["1.0", "2.0"], [], 2, "0")]
+
+
 def test_a_crowd_of_copies_is_bounded_too(spark):
     rows = spark.range(1_000).selectExpr("id < 998 key", "id % 2 place")
     kept = leading_rows(rows, None, ["key"], ["place"], 3, bound_copies=True)
