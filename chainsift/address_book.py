@@ -11,7 +11,7 @@ from chainsift.domain.chain import on_chain
 from chainsift.domain.enrichment import CHAIN_ORDER, DETAILS, as_lists, as_messages, list_entries
 from chainsift.functions.payloads import LISTS
 from chainsift.operators.lists import leading_rows
-from chainsift.operators.packing import repartition_packed
+from chainsift.operators.packing import greatest_packed, join_packed
 from chainsift.operators.unions import union_named, union_open
 from chainsift.schemas import STRING, TABLES, pick, record
 from chainsift.sources.folders import Folder
@@ -66,7 +66,7 @@ class AddressBook:
         entries = leading_rows(
             facts.where(is_entry), None, _KEYS, CHAIN_ORDER, self._cap, bound_copies=True
         )
-        texts = facts.where(~is_entry).groupBy(*_KEYS).agg(F.max("text").alias("text"))
+        texts = greatest_packed(facts.where(~is_entry), _KEYS, "text")
         self.facts.merge(union_open([entries, texts]), batch_id, stored_size(facts))
 
     def read(
@@ -91,5 +91,5 @@ class AddressBook:
     def messages_with_code(self, contracts: DataFrame) -> DataFrame:
         """Like ``messages``, for distinct contracts that each bring the ``bytecode`` to send."""
         codes = by_address(contracts.select("address", "bytecode"))
-        known = self.read(codes, texts=["total_supply"]), repartition_packed(codes, "address")
-        return as_messages(contracts, *(table.hint("merge") for table in known))
+        known = join_packed(codes, self.read(codes, texts=["total_supply"]), "address")
+        return as_messages(contracts, known.hint("merge"))

@@ -3,7 +3,7 @@
 The usual shuffle codec only finds repeats, so it can't shrink hex digits. As bytes they take half.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +24,44 @@ def _unpacked(packed: Column) -> Column:
     return F.when(F.startswith(packed, F.lit(_HEX)), as_hex).otherwise(content.cast("string"))
 
 
-def repartition_packed(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def _moved_packed(rows: DataFrame, key: str, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != key]
+
+    def each(convert: Callable[[Column], Column]) -> dict[str, Column]:
+        return {name: convert(F.col(name)) for name in texts}
+
+    return move(rows.withColumns(each(_packed))).withColumns(each(_unpacked))
+
+
+def repartition_packed(
+    rows: DataFrame, key: str, partitions: int | None = None, by_id: bool = False
+) -> DataFrame:
     """The same rows, partitioned by ``key``. Lower-case hex text in them travels as bytes.
 
     Aggregations, windows and joins that follow and include ``key`` need no shuffle of their own.
-    Nothing is combined on the map side, so a key should have a bounded number of rows. If the
-    number of ``partitions`` is given, ``key`` is an int that names each row's own.
+    Nothing is combined on the map side, so a key should have a bounded number of rows. With
+    ``by_id``, ``key`` is an int that names each row's own among the ``partitions``.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string" and name != key]
 
-    def each(convert: Callable[[Column], Column]) -> dict[str, Column]:
-        return {name: convert(F.col(name)) for name in texts}
+    def move(packed: DataFrame) -> DataFrame:
+        if by_id:
+            return packed.repartitionById(partitions, key)
+        return packed.repartition(partitions, key) if partitions else packed.repartition(key)
+
+    return _moved_packed(rows, key, move)
+
 
-    packed = rows.withColumns(each(_packed))
-    moved = packed.repartitionById(partitions, key) if partitions else packed.repartition(key)
-    return moved.withColumns(each(_unpacked))
+def join_packed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join in which the rows travel packed to a ``table`` that is partitioned by ``key``."""
+    return _moved_packed(rows, key, lambda packed: packed.join(table.hint("merge"), key, "left"))
+
+
+def greatest_packed(rows: DataFrame, keys: Sequence[str], text: str, *others: Column) -> DataFrame:
+    """Per key, the aggregates ``others`` and the greatest ``text``, which travels packed.
+
+    Packing keeps the order among hex texts and among the rest, but not between the two. So the
+    greatest of each kind is found, on the map side first, and those two are compared as text.
+    """
+    kinds = (F.when(F.startswith(text, F.lit(kind)), F.col(text)) for kind in (_TEXT, _HEX))
+    greatest = F.greatest(*(_unpacked(F.max(kind)) for kind in kinds)).alias(text)
+    return rows.withColumn(text, _packed(F.col(text))).groupBy(*keys).agg(*others, greatest)

@@ -15,6 +15,8 @@ _STARTUP = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # No result depends on these, and each gives way to a value that the cluster sets.
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +25,7 @@ _TUNING = {
     # A message may take megabytes, so the usual 4,096 rows of a read batch may not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Outputs have a handful of partitions. Keeping a file open for each saves sorting the rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_FILES: "8",
 }
 
 _CONCURRENT_JOBS = 8
@@ -42,6 +44,15 @@ def build_session(
     return spark
 
 
+def keep_partition_files_open(spark: SparkSession) -> None:
+    """Spare partitioned writes their sort, also in a session that ``build_session`` didn't make.
+
+    A value that the session has stays. Ours isn't taken back, since another thread may have
+    planned a write that relies on it.
+    """
+    spark.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, _TUNING[_OPEN_FILES]))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

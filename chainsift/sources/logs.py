@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from chainsift.operators.keyed import earliest_per_key, latest_per_key, lookup, probably_among
 from chainsift.operators.packing import repartition_packed
 from chainsift.schemas import BIGINT, record
+from chainsift.session import keep_partition_files_open
 from chainsift.sources.folders import Folder, length_of_series, materialize
 from chainsift.sources.formats import HEX_PARQUET, PARQUET, FileFormat
 from chainsift.sources.literals import literal_table
@@ -73,6 +74,17 @@ def _with_older(chosen: list[_Part], older: list[_Part]) -> list[_Part]:
     return chosen
 
 
+def _scanned_size(parts: Sequence[_Part], hashes: Collection[int] | None = None) -> int:
+    """Roughly the bytes of the listed parts, or of their buckets for the given hashes."""
+
+    def share(part: _Part) -> float:
+        if not part.buckets or hashes is None:
+            return 1
+        return len({value % part.buckets for value in hashes}) / part.buckets
+
+    return int(sum(part.size * share(part) for part in parts if part.size))
+
+
 class _Log(ABC):
     """Keeps track of the parts. Subclasses say which of them are folded, and how."""
 
@@ -189,6 +201,8 @@ class BatchLog(_Log):
         self._copies = {name: f"_{name}" for name in partition_by}
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
+        if self._copies:
+            keep_partition_files_open(rows.sparkSession)
         rows = rows.withColumns({copy: F.col(name) for name, copy in self._copies.items()})
         rows.write.options(**self._options).partitionBy(*self._copies).parquet(target.path)
 
@@ -343,21 +357,23 @@ class KeyedLog(_Log):
                 paths.append(part.path)
         return self._files(paths, self.schema)
 
-    def _combined_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return self._combine(lookup(rows, keys, [self._key], "left_semi"))
+    def _settled(self, rows: DataFrame, size: int, keys: DataFrame | None = None) -> DataFrame:
+        """Combine the rows of a scan of ``size`` bytes: all of them, or those of ``keys``."""
+        return self._combine(rows if keys is None else lookup(rows, keys, [self._key], "left_semi"))
 
     def _combined(self, columns: Collection[str], wanted: DataFrame | None) -> DataFrame:
         parts = self._generation().parts
         if wanted is None or not parts:
-            return self._combine(self._scan(parts).select(*columns))
+            return self._settled(self._scan(parts).select(*columns), _scanned_size(parts))
         hashed = F.pmod(F.xxhash64(self._key), F.lit(self._MAX_BUCKETS)).alias("hash")
         few = dict(wanted.select(self._key, hashed).distinct().take(self._PUSHED_KEYS + 1))
         if len(few) <= self._PUSHED_KEYS:
             rows = self._scan(parts, few.values()).select(*columns)
-            return self._combine(rows.where(F.col(self._key).isin(list(few))))
+            rows = rows.where(F.col(self._key).isin(list(few)))
+            return self._settled(rows, _scanned_size(parts, few.values()))
         hashes = [row.hash for row in wanted.select(hashed).distinct().collect()]
         rows = probably_among(self._scan(parts, hashes).select(*columns), wanted, self._key)
-        return self._combined_among(rows, wanted.select(self._key))
+        return self._settled(rows, _scanned_size(parts, hashes), wanted.select(self._key))
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts from, unless it has been written to."""
@@ -387,6 +403,9 @@ class WideLog(KeyedLog):
 
     _FORMAT = HEX_PARQUET
 
+    # The stored bytes for one task of a read. In each of its sorts they take several times as much.
+    _TASK_BYTES = 16 << 20
+
     def __init__(
         self,
         folder: Folder,
@@ -395,19 +414,22 @@ class WideLog(KeyedLog):
         settle: Callable[[DataFrame, Sequence[str]], DataFrame],
         fold_every: int = FOLD_EVERY,
     ):
-        def combine(rows: DataFrame) -> DataFrame:
-            return settle(repartition_packed(rows, key), [key])
-
-        super().__init__(folder, schema, key, combine, fold_every)
+        super().__init__(folder, schema, key, fold_every=fold_every)
         self._settle = settle
 
     def _combined_by_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        gathered = repartition_packed(self._with_bucket(rows, buckets), "bucket", buckets)
+        rows = self._with_bucket(rows, buckets)
+        gathered = repartition_packed(rows, "bucket", buckets, by_id=True)
         return self._settle(gathered, ["bucket", self._key])
 
-    def _combined_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def _settled(self, rows: DataFrame, size: int, keys: DataFrame | None = None) -> DataFrame:
+        # Spark sizes tasks by packed and compressed bytes, which will do only for a small read.
+        tasks = size // self._TASK_BYTES
+        is_large = tasks > self.folder.spark.sparkContext.defaultParallelism
+        gather = partial(repartition_packed, key=self._key, partitions=tasks if is_large else None)
+        rows = self._settle(gather(rows), [self._key])
         # Spark would move a semi join below the packing, and shuffle the rows as text for it.
-        return self._combine(rows).join(keys.distinct().hint("merge"), self._key)
+        return rows if keys is None else rows.join(gather(keys.distinct()).hint("merge"), self._key)
 
     def merge(self, rows: DataFrame, batch_id: int, size: int | None = None) -> None:
         """Store a batch. One that would be folded at once goes straight into the fold's buckets.

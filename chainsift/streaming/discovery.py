@@ -10,7 +10,7 @@ from chainsift.domain.addresses import by_address
 from chainsift.domain.chain import is_creation, on_chain
 from chainsift.domain.contracts import with_valid_code
 from chainsift.domain.enrichment import code_or_empty
-from chainsift.operators.packing import repartition_packed
+from chainsift.operators.packing import greatest_packed, join_packed
 from chainsift.operators.unions import union_open
 from chainsift.schemas import BOOLEAN, STRING, record
 from chainsift.sources.folders import materialize
@@ -25,9 +25,7 @@ from chainsift.streaming.runner import CATCH_UP, Trigger, start_batches
 
 
 def _per_address(sightings: DataFrame, by: Sequence[str] = ("address",)) -> DataFrame:
-    return sightings.groupBy(*by).agg(
-        F.bool_or("created").alias("created"), F.max("bytecode").alias("bytecode")
-    )
+    return greatest_packed(sightings, by, "bytecode", F.bool_or("created").alias("created"))
 
 
 def discoveries(store: Store) -> WideLog:
@@ -45,8 +43,7 @@ def _due(news: DataFrame, store: Store) -> DataFrame:
     is_new = F.col("created") & ~F.col("before.created").eqNullSafe(True)
     has_new_code = code_or_empty("bytecode") != code_or_empty("before.bytecode")
     return (
-        repartition_packed(news, "address")
-        .join(before.hint("merge"), "address", "left")
+        join_packed(news, before, "address")
         .join(requested, "address", "left")
         .withColumns(now)
         .where(is_new | (has_new_code & (F.col("created") | F.col("requested"))))

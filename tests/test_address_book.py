@@ -1,5 +1,6 @@
 """How much the address book writes and shuffles. Hashes and addresses are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from chainsift.address_book import AddressBook
 from chainsift.operators.lists import leading_rows
-from chainsift.operators.packing import repartition_packed
+from chainsift.operators.packing import greatest_packed, repartition_packed
 from chainsift.plans.streams import stream_address_store
 from chainsift.sources.folders import Folder
-from chainsift.sources.logs import KeyedTable
+from chainsift.sources.logs import KeyedTable, WideLog
 from tests.support import (
     address,
     final_plan,
@@ -102,6 +103,24 @@ def test_a_backlog_of_requests_moves_neither_the_book_nor_an_index(spark, facts,
             assert tuples_of(found.select("address")) == tuples_of(requested)
 
 
+@pytest.mark.parametrize("partitions", ["2", "200"])
+def test_the_size_of_the_book_decides_how_many_tasks_build_messages(
+    spark, facts, folder, monkeypatch, partitions
+):
+    book = AddressBook(folder)
+    book.merge(facts, 0)
+    contracts = facts.where("block_number < 15000").selectExpr("address", "hash bytecode")
+    in_few_tasks = book.messages_with_code(contracts).drop("timestamp")
+    moved_once = shuffled_bytes(in_few_tasks)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(WideLog, "_TASK_BYTES", folder.size() // tasks)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        messages = book.messages_with_code(contracts).drop("timestamp")
+        assert shuffled_bytes(messages) < 1.5 * moved_once
+        assert messages.rdd.getNumPartitions() in (tasks - 1, tasks)
+        assert tuples_of(messages) == tuples_of(in_few_tasks)
+
+
 def test_listing_the_hashes_leaves_the_call_data_in_the_book_unread(spark, tmp_path):
     calls = [transaction(block, 0, to_address=address(1), input_data="0x60") for block in (2, 1, 2)]
     listing = stream_address_store(spark, write_tables(tmp_path, chain_transactions=calls))
@@ -128,3 +147,20 @@ def test_packing_keeps_every_text_as_it_was(spark):
 def test_packing_shrinks_a_shuffle_of_hex_text(facts):
     packed, plain = repartition_packed(facts, "block_number"), facts.repartition("block_number")
     assert shuffled_bytes(packed) < 0.7 * shuffled_bytes(plain)
+
+
+def test_the_greatest_text_is_the_same_when_packed(spark):
+    # Malformed on purpose, so that other texts fall before, between and after the hex ones.
+    texts = [None, "", "0x", "0x0", "0x00", "0x00ff", "0x0a", "0x0A", "0x7f", "0x80", "0xf", "55"]
+    pairs = [(n, text) for n, pair in enumerate(product(texts, texts)) for text in pair]
+    rows = spark.createDataFrame(pairs, "key int, text string")
+    expected = rows.groupBy("key").agg(F.count("*"), F.max("text"))
+    assert tuples_of(greatest_packed(rows, ["key"], "text", F.count("*"))) == tuples_of(expected)
+
+
+def test_the_greatest_code_is_found_without_shuffling_it_as_text(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.md5(F.concat_ws(".", "id", n)))
+    code = F.concat(F.lit("0x"), F.array_join(words, ""))
+    rows = spark.range(2_000).select(F.expr("id % 1900 key"), code.alias("code"))
+    plain = rows.groupBy("key").agg(F.max("code"))
+    assert shuffled_bytes(greatest_packed(rows, ["key"], "code")) < 0.6 * shuffled_bytes(plain)

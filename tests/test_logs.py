@@ -81,6 +81,20 @@ def test_large_batches_are_never_rewritten_and_are_skipped_by_time(folder, frame
     assert (sorted(recent.inputFiles()), tuples_of(recent)) == (written[3:], [("a", 3)])
 
 
+def test_a_partitioned_batch_flows_into_its_files_in_any_session(spark, tmp_path):
+    @F.udf("string")
+    def files_by_the_last_row(time):
+        files = len(list(tmp_path.rglob("*.parquet"))) if time == 49_999 else 0
+        # The padding fills Python's output buffers, so that it can't run far ahead of the writer.
+        return str(files).ljust(2_000)
+
+    session = spark.newSession()
+    rows = session.range(0, 50_000, 1, 1).selectExpr("id time", "string(id % 2) key")
+    rows = rows.withColumn("files", files_by_the_last_row("time").cast("int"))
+    stored = BatchLog(Folder(session, tmp_path), rows.schema, ["key"]).append(rows, 0)
+    assert tuples_of(stored.agg(F.count("*"), F.max("files"))) == [(50_000, 2)]
+
+
 def test_the_greatest_order_wins_across_folds_and_replays(folder, frame):
     table = KeyedTable(folder, SCHEMA, ["key"], ["time"], fold_every=2)
     table.seed(frame(("a", 5), ("b", 5)))
